@@ -4,18 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The fewest digits that identify the float v. A cast gives just that for everyday sizes. Before
-# Java 19 it gives a digit or two too many for some values that need an exponent, so for those
-# the shortest spelling that reads back as v is searched. Below a power of two floats lie twice
-# as close as above it; the second aim is the middle of that lopsided interval.
-_FLOAT_TEXT = """
-    CASE WHEN v = 0 OR (abs(v) >= 1e-3 AND abs(v) < 1e7) THEN string(v)
-    ELSE aggregate(
-        flatten(transform(sequence(1, 7), digits ->
-            transform(array(double(v), v * (1 + pow(2, -26))), aim -> regexp_replace(
-                format_string(concat('%.', digits, 'E'), aim), 'E[+]?(-?)0*', 'E$1')))),
-        string(v),
-        (best, text) -> if(length(text) < length(best) AND try_cast(text AS float) = v, text, best))
-    END"""
+# Java 19 it gives too many for some values that need an exponent, and rounds some large ones
+# badly, so there the first spelling that reads back as v is searched. Below a power of two floats
+# lie twice as close as above it; the second aim is the middle of that lopsided interval.
+_SPELLINGS = """flatten(transform(sequence(1, 8), digits ->
+    transform(array(double(v), v * (1 + pow(2, -26))), aim ->
+        regexp_replace(format_string(concat('%.', digits, 'E'), aim), 'E[+]?(-?)0*', 'E$1'))))"""
+_IS_BETTER = "try_cast(text AS float) = v AND (abs(v) > 1 OR length(text) < length(string(v)))"
+_FLOAT_TEXT = f"""if(
+    v = 0 OR (abs(v) >= 1e-3 AND abs(v) < 1e7),
+    string(v),
+    coalesce(get(filter({_SPELLINGS}, text -> {_IS_BETTER}), 0), string(v)))"""
 
 
 def member_text(time_ms: str, vals: str) -> Column:

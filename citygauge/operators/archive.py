@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygauge.functions.row_keys import key_location, key_time
+from citygauge.operators.columns import computed_once
 from citygauge.operators.joins import lookup
 from citygauge.operators.series import Series
 from citygauge.session import materialize
@@ -98,8 +99,9 @@ def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
     def in_chunks(rows: DataFrame) -> DataFrame:
-        chunk = F.col(series.cuts.column) if series.is_cut else F.isnull("row_key").cast("int")
-        return series.chunked(rows).select(*rows.columns, chunk.alias("chunk"))
+        if series.is_cut:
+            return series.cuts.assign(rows).withColumnRenamed(series.cuts.column, "chunk")
+        return computed_once(rows, chunk=F.lit(0))
 
     def end_points(ranges: DataFrame) -> DataFrame:
         # With the rest of the cell null, an end point sorts before all cells of its row.

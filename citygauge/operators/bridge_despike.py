@@ -138,4 +138,6 @@ class BridgeDespiker:
             opener=F.expr(f"if(role = {_OPENS}, struct(packet_id, pos, time_ms), NULL)"),
             last_good=F.expr(f"CASE WHEN {is_good} THEN v WHEN role = {_OPENS} THEN {midpoint} END"),
         )
-        return rows.withColumn("repaired", F.expr(f"(closer.is_spike AND NOT ({is_good})) IS TRUE"))
+        repaired = f"(closer.is_spike AND NOT ({is_good})) IS TRUE AS repaired"
+        judged = ("v", "opener", "closer", "last_good", repaired)
+        return materialize(rows.selectExpr(*self._identity, *SAMPLE, *judged))

@@ -1,31 +1,52 @@
 """Joins of a large, skewed fact table with a dimension that grows with the number of sensors.
 
-The dimension is measured first. It is broadcast if it fits the session's broadcast threshold;
-otherwise the join shuffles, with the large keys cut into chunks.
+The dimension is measured first. If it is small it is broadcast, and the facts stay where they are.
+Otherwise the join shuffles, with the facts of large keys spread over chunks and their dimension
+rows copied to each.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.operators.series import Series
 from citygauge.session import materialize
 
-# A broadcast as-of join tests each row against every version of its key.
-MAX_BROADCAST_VERSIONS_PER_KEY = 128
+MAX_BROADCAST_BYTES_SETTING = "spark.citygauge.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
+# A join on validity intervals tests each fact against every version of its key.
+MAX_JOINED_VERSIONS = 128
 
-def lookup(rows: DataFrame, table: DataFrame, series: Series, how: str = "inner") -> DataFrame:
-    """Join `rows` to a `table` with at most one row per key of `series`."""
-    table = materialize(table)
-    size = table.agg(F.sum(_bytes(*table.columns))).collect()[0][0]
-    if _may_broadcast(rows.sparkSession, size):
-        return rows.join(F.broadcast(table), list(series.keys), how)
-    if series.is_cut:
-        table = series.cuts.replicate(table)
-    return series.chunked(rows).join(table.hint("merge"), series.groups, how)
+
+class Dimension:
+    """A table with a few rows per key, computed and measured once for any number of joins."""
+
+    def __init__(self, table: DataFrame):
+        self.table = materialize(table)
+        # JSON text with all its field names is a generous measure of a row's size.
+        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        size = self.table.agg(F.sum(F.octet_length(as_text))).collect()[0][0] or 0
+        self.is_small = size <= _broadcast_limit(table.sparkSession)
+
+    def join(
+        self, facts: DataFrame, series: Series, how: str = "inner", condition: str = "true"
+    ) -> DataFrame:
+        """Join `facts` to the table on the keys of `series` and a further SQL `condition`."""
+        table, keys, hidden = self.table, list(series.keys), []
+        if not self.is_small and series.is_cut:
+            facts, table = series.cuts.assign(facts), series.cuts.replicate(table)
+            keys, hidden = series.groups, [series.cuts.column]
+        own_keys = {key: f"_own_{key}" for key in keys}
+        table = table.withColumnsRenamed(own_keys).hint("broadcast" if self.is_small else "merge")
+        matches = " AND ".join([*(f"{key} = {own}" for key, own in own_keys.items()), condition])
+        return facts.join(table, F.expr(matches), how).drop(*own_keys.values(), *hidden)
+
+
+def lookup(facts: DataFrame, table: DataFrame, series: Series, how: str = "inner") -> DataFrame:
+    """Join `facts` to a `table` that is used just once and has a row per key of `series` at most."""
+    return Dimension(table).join(facts, series, how)
 
 
 class History:
@@ -34,59 +55,51 @@ class History:
     def __init__(self, updates: DataFrame, keys: Sequence[str], time: str, tiebreak: str):
         self._keys = list(keys)
         self._values = [name for name in updates.columns if name not in (*keys, time, tiebreak)]
-        self._updates = materialize(updates.withColumnsRenamed({time: "_from", tiebreak: "_id"}))
-
-    def attach(self, rows: DataFrame, series: Series) -> DataFrame:
-        """Add the values as of each row's time; an update at that very time counts.
+        self._updates = updates.withColumnsRenamed({time: "_from", tiebreak: "_id"})
 
-        `series` has the history's keys and is ordered by the rows' time and id.
-        """
-        if self._is_small:
-            return self._join_intervals(rows, time=series.order[0])
-        return self._merge(rows, series)
-
-    @cached_property
-    def _is_small(self) -> bool:
-        widest_version = sum(F.max(_bytes(name)) for name in self._updates.columns)
-        per_key = self._updates.groupBy(self._keys).agg(
-            F.count("*").alias("versions"), widest_version.alias("bytes")
-        )
-        size, versions = per_key.selectExpr("sum(versions * bytes)", "max(versions)").collect()[0]
-        few_versions = (versions or 0) <= MAX_BROADCAST_VERSIONS_PER_KEY
-        return few_versions and _may_broadcast(self._updates.sparkSession, size)
-
-    def _join_intervals(self, rows: DataFrame, time: str) -> DataFrame:
-        """Broadcast one validity interval per update, so that `rows` aren't shuffled at all."""
+        # One version beyond the limit is enough to tell that intervals won't do, and Spark applies
+        # that limit before the shuffle.
         along = Window.partitionBy(self._keys).orderBy("_from", "_id")
-        intervals = self._updates.select(
-            *[F.col(key).alias(f"_{key}") for key in self._keys],
-            "_from",
-            F.lead("_from").over(along).alias("_until"),
-            *[F.last(name, ignorenulls=True).over(along).alias(name) for name in self._values],
+        versions = self._updates.withColumn("_version", F.row_number().over(along))
+        self._intervals = Dimension(
+            versions.where(f"_version <= {MAX_JOINED_VERSIONS + 1}").select(
+                *self._keys,
+                "_version",
+                "_from",
+                F.lead("_from").over(along).alias("_until"),
+                *[F.last(name, ignorenulls=True).over(along).alias(name) for name in self._values],
+            )
         )
-        same_key = " AND ".join(f"{key} = _{key}" for key in self._keys)
-        in_force = F.expr(f"{same_key} AND _from <= {time} AND (_until IS NULL OR {time} < _until)")
-        joined = rows.join(F.broadcast(intervals), in_force, "left")
-        return joined.select(*rows.columns, *self._values)
-
-    def _merge(self, rows: DataFrame, series: Series) -> DataFrame:
-        """Sort rows and updates into one timeline and fill the values forward along it."""
-        time, row_id = series.order[:2]
-        updates = self._updates.withColumn("_is_row", F.lit(False))
-
-        def timeline(facts: DataFrame) -> DataFrame:
-            placed = {"_from": F.col(time), "_is_row": F.lit(True), "_id": F.col(row_id)}
-            return facts.withColumns(placed).unionByName(updates, allowMissingColumns=True)
-
-        merged = Series.of(timeline(series.cuts.probe), self._keys, ["_from", "_is_row", "_id"])
-        filled = merged.latest(timeline(rows), **{name: F.col(name) for name in self._values})
-        return filled.where("_is_row").select(*rows.columns, *self._values)
+        self._is_shallow = self._intervals.table.where(f"_version > {MAX_JOINED_VERSIONS}").isEmpty()
 
+    def attach(self, facts: DataFrame, series: Series) -> DataFrame:
+        """Add the values as of each fact's time; an update at that very time counts.
 
-def _bytes(*columns: str) -> Column:
-    """A generous measure of what some columns take up in a row: the size of their JSON text."""
-    return F.octet_length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
-
-
-def _may_broadcast(spark: SparkSession, size: int | None) -> bool:
-    return (size or 0) <= spark._jconf.autoBroadcastJoinThreshold()
+        `series` has the history's keys and is ordered by the facts' time and id.
+        """
+        if self._is_shallow:
+            time = series.order[0]
+            in_force = f"_from <= {time} AND (_until IS NULL OR {time} < _until)"
+            attached = self._intervals.join(facts, series, "left", in_force)
+        else:
+            attached = self._fill_forward(facts, series)
+        return attached.select(*facts.columns, *self._values)
+
+    def _fill_forward(self, facts: DataFrame, series: Series) -> DataFrame:
+        """Sort facts and updates into one timeline, which takes any number of versions per key."""
+        time, fact_id = series.order[:2]
+        updates = materialize(self._updates.withColumn("_is_fact", F.lit(False)))
+
+        def timeline(rows: DataFrame) -> DataFrame:
+            placed = {"_from": F.col(time), "_is_fact": F.lit(True), "_id": F.col(fact_id)}
+            return rows.withColumns(placed).unionByName(updates, allowMissingColumns=True)
+
+        merged = Series.of(timeline(series.cuts.probe), self._keys, ["_from", "_is_fact", "_id"])
+        values = {name: F.col(name) for name in self._values}
+        return merged.latest(timeline(facts), **values).where("_is_fact")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))

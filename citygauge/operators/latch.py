@@ -10,6 +10,7 @@ Chaining the functions gives each chunk's true start, and a forward pass then de
 """
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citygauge.operators.series import Series
-from citygauge.session import materialize
 
 # What the latch holds before any rule has fired, and the upper end of the interval with only that.
 EMPTY = -np.inf
@@ -82,7 +82,8 @@ def run_latch(rows: DataFrame, series: Series, latch: Latch) -> DataFrame:
         ordered = ordered.withColumn("_start", F.lit(EMPTY))
     ordered = ordered.sortWithinPartitions(*series.groups, *series.order)
     schema = _extended(ordered, "fired array<tinyint>")
-    return ordered.mapInArrow(partial(_decide, latch), schema).drop("_opens", "_start")
+    decided = ordered.mapInArrow(partial(_decide, latch), schema)
+    return decided.drop("_opens", "_start", series.cuts.column)
 
 
 def _chunk_starts(rows: DataFrame, series: Series, latch: Latch) -> DataFrame:
@@ -100,36 +101,37 @@ def _chunk_starts(rows: DataFrame, series: Series, latch: Latch) -> DataFrame:
         )
     )
     opens_key = F.row_number().over(Window.partitionBy(*series.keys).orderBy(chunk)) == 1
-    starts = (
+    return (
         effects.withColumn("_opens", opens_key)
         .sortWithinPartitions(groups)
         .mapInArrow(partial(_chain, groups), _extended(rows.select(groups), "_start double"))
     )
-    return materialize(starts)
 
 
 def _extended(rows: DataFrame, fields: str) -> StructType:
     return StructType(rows.schema.fields + StructType.fromDDL(fields).fields)
 
 
-class _Steps:
+class _Steps(NamedTuple):
     """The rules that apply in a batch, flattened into the order in which they are tried."""
 
-    def __init__(self, latch: Latch, batch: pa.RecordBatch):
-        self.sizes, rules = latch.rules(batch)
-        row_of_sample = np.repeat(np.arange(batch.num_rows), self.sizes)
-        low, high, value, applies = (
-            np.column_stack([np.broadcast_to(part, len(row_of_sample)) for part in field])
-            for field in zip(*rules)
-        )
-        applies = applies & (low < high)
-        self.sample, self.rule = np.nonzero(applies)
-        self._first_of_row = np.searchsorted(row_of_sample[self.sample], range(batch.num_rows + 1))
-        parts = (part[applies].astype(float).tolist() for part in (low, high, value))
-        self._steps = list(zip(*parts))
+    row: np.ndarray
+    sample: np.ndarray
+    rule: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    value: np.ndarray
+
 
-    def of_row(self, row: int) -> list[tuple[float, float, float]]:
-        return self._steps[self._first_of_row[row] : self._first_of_row[row + 1]]
+def _flatten(sizes: np.ndarray, rules: Sequence[Rule]) -> _Steps:
+    row_of_sample = np.repeat(np.arange(len(sizes)), sizes)
+    low, high, value, applies = (
+        np.column_stack([np.broadcast_to(part, len(row_of_sample)) for part in field])
+        for field in zip(*rules)
+    )
+    sample, rule = used = np.nonzero(applies & (low < high))
+    bounds = (part[used].astype(float) for part in (low, high, value))
+    return _Steps(row_of_sample[sample], sample, rule, *bounds)
 
 
 class ChunkEffect:
@@ -164,21 +166,19 @@ class ChunkEffect:
 def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = EMPTY
     for batch in batches:
-        steps = _Steps(latch, batch)
-        starts = batch["_start"].to_numpy()
-        hits = []
-        for row, opens in enumerate(batch["_opens"].to_numpy(zero_copy_only=False)):
-            if opens:
-                held = float(starts[row])
-            for low, high, value in steps.of_row(row):
-                hits.append(low <= held < high)
-                if hits[-1]:
-                    held = value
-        hits = np.array(hits, bool)
-        fired = np.zeros(steps.sizes.sum(), int)
-        np.maximum.at(fired, steps.sample[hits], steps.rule[hits] + 1)
-        offsets = np.append(0, np.cumsum(steps.sizes))
-        yield batch.append_column("fired", pa.ListArray.from_arrays(offsets, fired.astype(np.int8)))
+        sizes, rules = latch.rules(batch)
+        offsets = np.append(0, np.cumsum(sizes))
+        # Rule number 0 sets the latch to the chunk's start before the chunk's first sample.
+        opens = np.zeros(offsets[-1], bool)
+        opens[offsets[:-1]] = batch["_opens"].to_numpy(zero_copy_only=False)
+        restart = Rule(EMPTY, np.inf, np.repeat(batch["_start"].to_numpy(), sizes), opens)
+        steps = _flatten(sizes, [restart, *rules])
+        fired = bytearray(int(offsets[-1]))
+        for sample, rule, low, high, value in zip(*(field.tolist() for field in steps[1:])):
+            if low <= held < high:
+                held, fired[sample] = value, rule
+        per_row = pa.ListArray.from_arrays(offsets, np.frombuffer(fired, np.int8))
+        yield batch.append_column("fired", per_row)
 
 
 def _summarize(
@@ -187,10 +187,10 @@ def _summarize(
     doubles = pa.list_(pa.float64())
     effect = ChunkEffect()
     for batch in newest_first:
-        steps = _Steps(latch, batch)
+        steps = _net_steps(_flatten(*latch.rules(batch)))
         ceilings = batch["_ceiling"].to_numpy().tolist()
-        for row, opens in enumerate(batch["_opens"].to_numpy(zero_copy_only=False)):
-            for step in reversed(steps.of_row(row)):
+        for row, opens in enumerate(batch["_opens"].to_numpy(zero_copy_only=False).tolist()):
+            for step in reversed(steps[row]):
                 effect.prepend(*step)
             effect.forget_above(ceilings[row])
             if opens:
@@ -200,6 +200,22 @@ def _summarize(
                 effect = ChunkEffect()
 
 
+def _net_steps(steps: _Steps) -> dict[int, list[list[float]]]:
+    """Per row, fewer steps with the same effect.
+
+    Steps that only confirm the latch's value go, and neighbours that differ only in `high` merge.
+    """
+    changing = (steps.low != steps.value) | (steps.high > np.nextafter(steps.value, np.inf))
+    alike = np.column_stack([steps.row, steps.low, steps.value])[changing]
+    is_first = np.ones(len(alike), bool)
+    is_first[1:] = (alike[1:] != alike[:-1]).any(axis=1)
+    highs = np.maximum.reduceat(steps.high[changing], np.flatnonzero(is_first))
+    by_row = defaultdict(list)
+    for (row, low, value), high in zip(alike[is_first].tolist(), highs.tolist()):
+        by_row[int(row)].append([low, high, value])
+    return by_row
+
+
 def _chain(groups: list[str], effects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = EMPTY
     for batch in effects:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citygauge.functions import strict_json
 from citygauge.functions.clock import SECOND_MS, utc_text
-from citygauge.operators.joins import lookup
+from citygauge.operators.joins import Dimension
 from citygauge.operators.packets import PacketLog, samples_of
 
 # How long after its own time a sample may reach the collector; negative is before.
@@ -82,11 +82,11 @@ class QualityChecks:
     `state` is what `last_sample_times` returned for the packets before these.
     """
 
-    def __init__(self, log: PacketLog, rules: DataFrame, state: DataFrame | None = None):
+    def __init__(self, log: PacketLog, rules: Dimension, state: DataFrame | None = None):
         self._series = log.by_arrival("location_id")
         self._state = state
         located = log.sound.where("location_id IS NOT NULL")
-        self._matched = lookup(located, rules, self._series, "left")
+        self._matched = rules.join(located, self._series, "left")
         self._unlocated = log.sound.where("location_id IS NULL")
         self.ruled = self._matched.where("qdoc_id IS NOT NULL")
 

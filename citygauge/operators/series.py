@@ -155,14 +155,21 @@ class Series:
         return [*self.keys, self.cuts.column] if self.is_cut else list(self.keys)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
-        """`rows` with all the `groups` columns. These stay, so a chain of operators shuffles once."""
+        """`rows` with all the `groups` columns. These stay, so a chain of operators shuffles once.
+
+        Cut keys are read a second time for what their chunks hand on, so the rows are then stored.
+        """
         needs_chunk = self.is_cut and self.cuts.column not in rows.columns
-        return self.cuts.assign(rows) if needs_chunk else rows
+        return materialize(self.cuts.assign(rows)) if needs_chunk else rows
 
     def of_cut_keys(self, chunked: DataFrame) -> DataFrame:
         """Only the rows of keys that are cut."""
         return chunked.where(f"{self.cuts.column} > 0")
 
+    def of_whole_keys(self, chunked: DataFrame) -> DataFrame:
+        """Only the rows of keys that aren't cut."""
+        return chunked.where(f"{self.cuts.column} = 0")
+
     def window(self, backward: bool = False) -> WindowSpec:
         """The window over one chunk."""
         direction = F.desc if backward else F.asc
@@ -265,7 +272,7 @@ class Series:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         past = [fold.of_frame(F.col(name)).over(other_chunks).alias(name) for name in values]
-        carried = materialize(totals.select(*self.groups, F.struct(past).alias("_past")))
+        carried = totals.select(*self.groups, F.struct(past).alias("_past"))
         return (
             rows.withColumns(own)
             .join(F.broadcast(carried), self.groups, "left")

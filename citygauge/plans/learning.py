@@ -62,9 +62,10 @@ def sensor_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     training = sensors.where("split = 'train'").selectExpr("features", "double(label) AS label")
     faulty_share = training.agg(F.avg("label")).collect()[0][0] or 0.0
     if 0 < faulty_share < 1:
-        # Without bootstrapping, the forest doesn't depend on the order of the training rows.
+        # Each fault shows in the last few percent of one feature, so the bins must be fine. Without
+        # bootstrapping, the forest doesn't depend on the order of the training rows.
         forest = RandomForestClassifier(
-            numTrees=40, maxDepth=6, minInstancesPerNode=2, bootstrap=False, seed=0
+            numTrees=40, maxDepth=6, maxBins=256, minInstancesPerNode=2, bootstrap=False, seed=0
         )
         scored = forest.fit(training).transform(sensors.withColumnRenamed("label", "verdict"))
         sensors = scored.withColumnRenamed("verdict", "label")
@@ -93,7 +94,7 @@ def _fault_features(packets: DataFrame) -> DataFrame:
     )
     sensors = materialize(
         samples.groupBy("sensor_id").agg(
-            F.expr("max(xxhash64(sensor_type)) FILTER (WHERE sensor_type IS NOT NULL) AS kind"),
+            F.expr("max_by(xxhash64(sensor_type), nvl2(sensor_type, day, -1)) AS kind"),
             *[F.expr(feature).alias(name) for name, feature in _FAULT_FEATURES.items()],
         )
     )

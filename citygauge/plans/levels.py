@@ -132,7 +132,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     both = match_slots(lookup(then, today, log.arrivals, "left"))
     samples = samples_of(both, "applied_slot", "old_applied_slot").selectExpr("*", "vals AS old_vals")
 
-    regraded = grade_samples(samples).withColumn("new_level", level)
+    regraded = grade_samples(samples).withColumn("new_level", level).drop("classified")
     restored = regraded.withColumns({name: F.col(f"old_{name}") for name in (*graded_by, "vals")})
     return (
         grade_samples(restored)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.functions.clock import DAY_MS, utc_day
+from citygauge.operators.joins import Dimension
 from citygauge.operators.quality import QualityChecks, unreadable_documents
 from citygauge.session import concurrently
 from citygauge.sources.tables import Tables
@@ -131,4 +132,4 @@ def location_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checks(spark: SparkSession, data_dir: str) -> QualityChecks:
     tables = Tables(spark, data_dir)
-    return QualityChecks(tables.packet_log(["bridge"]), tables.quality_rules())
+    return QualityChecks(tables.packet_log(["bridge"]), Dimension(tables.quality_rules()))

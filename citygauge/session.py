@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Details go to a handful of topics, so a task can write them side by side instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -56,7 +56,8 @@ class Tables:
         changes = self.read("config_changes")
         edition = (tuple(sectors), frozenset(changes.inputFiles()))
         if edition not in self._configuration:
-            served = changes.where(changes.sector.isin(*sectors))
+            others = [sector for sector in sector_groups.ALL if sector not in sectors]
+            served = changes.where(~changes.sector.isin(others))
             self._configuration = {edition: Configuration.from_changes(served)}
         return self._configuration[edition]
 
