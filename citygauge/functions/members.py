@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The fewest digits that identify the float v. A cast gives just that for everyday sizes. Before
-# Java 19 it gives too many for some values that need an exponent, and rounds some large ones
-# badly, so there the first spelling that reads back as v is searched. Below a power of two floats
+# Java 19 it gives too many for some values that need an exponent, and misspells some large ones,
+# so there the first spelling that reads back as v is searched. Below a power of two floats
 # lie twice as close as above it; the second aim is the middle of that lopsided interval.
 _SPELLINGS = """flatten(transform(sequence(1, 8), digits ->
     transform(array(double(v), v * (1 + pow(2, -26))), aim ->

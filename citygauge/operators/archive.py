@@ -93,46 +93,49 @@ def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
     That turns a key range into a range of row numbers, which an equi-join on blocks of numbers
     resolves with work in proportion to the answer.
     """
-    series = Series.of(cells, keys=[], order=CELL_VERSION)
     scans = requests.where("kind = 'SCAN' AND row_key < stop_key").selectExpr(
-        "request_id", "row_key AS start_key", "stop_key"
+        "request_id", "array(row_key, stop_key) AS ends"
     )
-
-    def in_chunks(rows: DataFrame) -> DataFrame:
-        if series.is_cut:
-            return series.cuts.assign(rows).withColumnRenamed(series.cuts.column, "chunk")
-        return computed_once(rows, chunk=F.lit(0))
-
-    def end_points(ranges: DataFrame) -> DataFrame:
-        # With the rest of the cell null, an end point sorts before all cells of its row.
-        points = ranges.withColumn("row_key", F.expr("explode(array(start_key, stop_key))"))
-        return points.unionByName(cells.limit(0), allowMissingColumns=True)
+    # With the rest of the cell null, an end point sorts before all cells of its row.
+    end_points = _end_points(scans).unionByName(cells.limit(0), allowMissingColumns=True)
+    everything = end_points.unionByName(cells, allowMissingColumns=True)
+    series = Series.of(everything, keys=[], order=[*CELL_VERSION, "request_id"])
 
     parts = (
-        in_chunks(end_points(scans))
-        .groupBy(scans.columns)
+        _in_chunks(end_points, series)
+        .groupBy("request_id", "ends")
         .agg(F.expr("sequence(min(chunk), max(chunk)) AS chunk"))
         .withColumn("chunk", F.explode("chunk"))
     )
-    earlier = Window.partitionBy("chunk").orderBy(*CELL_VERSION)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    numbered = materialize(
-        end_points(parts)
-        .drop("start_key", "stop_key")
-        .unionByName(in_chunks(cells), allowMissingColumns=True)
-        .withColumn("number", F.count("version_ms").over(earlier))
-    )
+    stored = _in_chunks(everything.where("request_id IS NULL"), series)
+    cells_so_far = F.count("version_ms").over(Window.partitionBy("chunk").orderBy(*series.order))
+    numbered = stored.unionByName(_end_points(parts), allowMissingColumns=True)
+    return _between_numbers(materialize(numbered.drop("ends").withColumn("number", cells_so_far)))
+
+
+def _end_points(scans: DataFrame) -> DataFrame:
+    return scans.withColumn("row_key", F.explode("ends"))
+
+
+def _in_chunks(rows: DataFrame, series: Series) -> DataFrame:
+    if series.is_cut:
+        return series.cuts.assign(rows).withColumnRenamed(series.cuts.column, "chunk")
+    return computed_once(rows, chunk=F.lit(0))
+
+
+def _between_numbers(numbered: DataFrame) -> DataFrame:
+    """For each request and chunk, the cells numbered after its start and up to its stop."""
     spanned_blocks = f"sequence(first div {SCAN_BLOCK}, last div {SCAN_BLOCK})"
     blocks = (
         numbered.where("request_id IS NOT NULL")
         .groupBy("request_id", "chunk")
-        .agg(F.min("number").alias("first"), F.expr("max(number) - 1 AS last"))
+        .agg(F.expr("min(number) + 1 AS first"), F.max("number").alias("last"))
         .where("first <= last")
         .withColumn("block", F.explode(F.expr(spanned_blocks)))
     )
-    stored = numbered.where("request_id IS NULL").drop("request_id")
     return (
-        stored.withColumn("block", F.expr(f"number div {SCAN_BLOCK}"))
+        numbered.where("request_id IS NULL")
+        .selectExpr("* EXCEPT (request_id)", f"number div {SCAN_BLOCK} AS block")
         .join(blocks, ["chunk", "block"])
         .where("number BETWEEN first AND last")
         .select("request_id", *CELL_VERSION, "cell_value")

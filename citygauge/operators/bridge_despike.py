@@ -45,6 +45,16 @@ _WINDOWS = Latch(
     highest=f"array_max(entries.time_ms) + {WINDOW_MS}",
 )
 
+# The verdict looks at the last held sample for the upper bound and at the closer for the lower one.
+_CLOSER = f"""if(role = {_CLOSES}, struct(
+    (v_before < burr_max AND v > burr_min) IS TRUE AS is_spike, burr_min, burr_max, pos, packet
+), NULL)"""
+_OPENER = f"if(role = {_OPENS}, struct(packet_id, pos, time_ms), NULL)"
+# The closer's bounds also govern the repair. Until a window has a good value, it uses their middle.
+_IS_GOOD = "closer.burr_min < v AND v < closer.burr_max"
+_REPAIR_VALUE = f"""CASE WHEN {_IS_GOOD} THEN v
+    WHEN role = {_OPENS} THEN float((closer.burr_min + closer.burr_max) / 2) END"""
+
 
 class BridgeDespiker:
     """The suspect windows of bridge packets that carry their ``settings``.
@@ -94,25 +104,17 @@ class BridgeDespiker:
 
     def windows(self) -> DataFrame:
         """One row per suspect window, with its opener, its closer and the verdict."""
-        return (
-            self._held.groupBy(
-                "opener.packet_id",
-                "opener.pos",
-                "sensor_id",
-                F.col("opener.time_ms").alias("opened_ms"),
-            )
-            .agg(
-                F.count("*").alias("n_held"),
-                F.min("v").alias("min_v"),
-                F.max("v").alias("max_v"),
-                F.expr(
-                    "CASE any(closer.is_spike) WHEN true THEN 'spike' WHEN false THEN 'real' "
-                    "ELSE 'open' END AS outcome"
-                ),
-                F.count_if("repaired").alias("n_repaired"),
-                F.max("closer.packet.release_packet_id").alias("closer_packet_id"),
-                F.max("closer.pos").alias("closer_pos"),
-            )
+        outcome = """CASE any(closer.is_spike)
+            WHEN true THEN 'spike' WHEN false THEN 'real' ELSE 'open' END"""
+        return self._held.groupBy("opener.packet_id", "opener.pos", "sensor_id").agg(
+            F.min("opener.time_ms").alias("opened_ms"),
+            F.count("*").alias("n_held"),
+            F.min("v").alias("min_v"),
+            F.max("v").alias("max_v"),
+            F.expr(outcome).alias("outcome"),
+            F.count_if("repaired").alias("n_repaired"),
+            F.max("closer.packet.release_packet_id").alias("closer_packet_id"),
+            F.max("closer.pos").alias("closer_pos"),
         )
 
     def still_held(self) -> DataFrame:
@@ -122,22 +124,13 @@ class BridgeDespiker:
     @cached_property
     def _held(self) -> DataFrame:
         """Every held sample with its ``opener``, its ``closer`` and the value to repair it with."""
-        # The verdict looks at the last held sample for the upper bound and at the closer for the
-        # lower one. The closer's bounds also govern the repair.
-        closer = f"""if(role = {_CLOSES}, struct(
-            (v_before < burr_max AND v > burr_min) IS TRUE AS is_spike,
-            burr_min, burr_max, pos, struct({', '.join(self._context)}) AS packet), NULL)"""
-        is_good = "closer.burr_min < v AND v < closer.burr_max"
-        midpoint = "float((closer.burr_min + closer.burr_max) / 2)"
-
-        rows = self._samples.where(f"role != {_PASSES}")
-        rows = self._series.previous(rows, v_before=F.col("v"))
-        rows = self._series.following(rows, closer=F.expr(closer)).where(f"role != {_CLOSES}")
-        rows = self._series.latest(
-            rows,
-            opener=F.expr(f"if(role = {_OPENS}, struct(packet_id, pos, time_ms), NULL)"),
-            last_good=F.expr(f"CASE WHEN {is_good} THEN v WHEN role = {_OPENS} THEN {midpoint} END"),
+        packet = f"if(role = {_CLOSES}, struct({', '.join(self._context)}), NULL) AS packet"
+        rows = self._samples.where(f"role != {_PASSES}").selectExpr(
+            *self._identity, *SAMPLE, "v", "role", "burr_min", "burr_max", packet
         )
-        repaired = f"(closer.is_spike AND NOT ({is_good})) IS TRUE AS repaired"
+        rows = self._series.previous(rows, v_before=F.col("v"))
+        rows = self._series.following(rows, closer=F.expr(_CLOSER)).where(f"role != {_CLOSES}")
+        rows = self._series.latest(rows, opener=F.expr(_OPENER), last_good=F.expr(_REPAIR_VALUE))
+        repaired = f"(closer.is_spike AND NOT ({_IS_GOOD})) IS TRUE AS repaired"
         judged = ("v", "opener", "closer", "last_good", repaired)
         return materialize(rows.selectExpr(*self._identity, *SAMPLE, *judged))

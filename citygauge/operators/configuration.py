@@ -198,15 +198,16 @@ def _settings_object() -> Column:
 
 
 def _slot_list() -> Column:
-    def slots(start: str, end: str, bounds: Iterable[str]) -> str:
+    def array_of(start: str, end: str, bounds: Iterable[str]) -> str:
         return f"array<struct<{start} bigint, {end} bigint, {_doubles(bounds)}>>"
 
-    usual = _member(SLOTS_KEY, slots(SLOT_START_KEY, SLOT_END_KEY, BOUND_KEYS.values()))
-    older = _member(LEGACY_SLOTS_KEY, slots(LEGACY_SLOT_START_KEY, SLOT_END_KEY, BOUND_KEYS.values()))
-    renamed = slots("start_ms", "end_ms", BOUND_KEYS)
-    return F.when(F.expr("sector = 'legacy'"), older.cast(renamed)).when(
-        F.expr("sector IN ('water', 'heat', 'drain')"), usual.cast(renamed)
-    )
+    def listed(key: str, start_key: str) -> Column:
+        written = _member(key, array_of(start_key, SLOT_END_KEY, BOUND_KEYS.values()))
+        return written.cast(array_of("start_ms", "end_ms", BOUND_KEYS))
+
+    slots = F.when(F.expr("sector = 'legacy'"), listed(LEGACY_SLOTS_KEY, LEGACY_SLOT_START_KEY))
+    usual = listed(SLOTS_KEY, SLOT_START_KEY)
+    return slots.when(F.expr("sector IN ('water', 'heat', 'drain')"), usual)
 
 
 def _sorted_mentions() -> Column:

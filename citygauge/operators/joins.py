@@ -45,7 +45,7 @@ class Dimension:
 
 
 def lookup(facts: DataFrame, table: DataFrame, series: Series, how: str = "inner") -> DataFrame:
-    """Join `facts` to a `table` that is used just once and has a row per key of `series` at most."""
+    """Join `facts` to a `table` that is used just once, with at most a row per key of `series`."""
     return Dimension(table).join(facts, series, how)
 
 
@@ -70,7 +70,8 @@ class History:
                 *[F.last(name, ignorenulls=True).over(along).alias(name) for name in self._values],
             )
         )
-        self._is_shallow = self._intervals.table.where(f"_version > {MAX_JOINED_VERSIONS}").isEmpty()
+        beyond_limit = self._intervals.table.where(f"_version > {MAX_JOINED_VERSIONS}")
+        self._is_shallow = beyond_limit.isEmpty()
 
     def attach(self, facts: DataFrame, series: Series) -> DataFrame:
         """Add the values as of each fact's time; an update at that very time counts.

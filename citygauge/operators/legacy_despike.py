@@ -62,6 +62,7 @@ _KEPT_VALUE = Latch(
     highest="array_max(flatten(entries.vals))",
 )
 
+_LAST_KEPT = f"try_element_at(filter(entries, (e, i) -> fired[i] >= {_FIRST}), -1)"
 # Samples inside the bounds leave the disturbed flag alone; all others set or clear it.
 _FLAG_CHANGES = f"""filter(
     transform(fired, (rule, pos) -> struct(pos, rule, rule != {_NEAR} AS jumps)),
@@ -81,7 +82,7 @@ _UNCHANGED = "transform(entries, e -> struct(e.time_ms, e.alarm_level, e.vals, f
 def despike_legacy(
     packets: DataFrame, arrivals: Series, state: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the ``entries`` of packets that carry their ``settings``; each is flagged if ``held``.
+    """Replace the ``entries`` of packets that carry their ``settings``, flagging those ``held``.
 
     ``memory`` is the sensor's kept sample and flag after the packet. Its last value per sensor is
     the `state` for the next packets.
@@ -96,7 +97,7 @@ def despike_legacy(
         run_latch(rows, arrivals, _KEPT_VALUE)
         .withColumn("flag_changes", F.expr(_FLAG_CHANGES))
         .withColumn("disturbed", F.expr("nvl(try_element_at(flag_changes, -1).jumps, disturbed)"))
-        .withColumn("kept", F.expr("try_element_at(filter(entries, (e, i) -> fired[i] > 0), -1)"))
+        .withColumn("kept", F.expr(_LAST_KEPT))
     )
     return (
         arrivals.previous(rows, kept_before=F.col("kept"), disturbed_before=F.col("disturbed"))

@@ -81,7 +81,7 @@ def grade_samples(samples: DataFrame) -> DataFrame:
     bounds = "settings.bounds"
     if "applied_slot" in samples.columns:
         bounds = f"coalesce(get(slots, applied_slot).bounds, {bounds})"
-    shifted = [f"_bounds.{name} - coalesce(settings.zero_value, 0) AS {name}" for name in BOUND_KEYS]
+    shifted = [f"_bounds.{name} - nvl(settings.zero_value, 0) AS {name}" for name in BOUND_KEYS]
     bounded = (
         subtract_zero(samples)
         .selectExpr("*", f"{bounds} AS _bounds")

@@ -4,7 +4,7 @@ The same code serves a replay of years and a micro-batch of seconds. Whatever a
 remember between two runs goes in as `state` and comes out as `Outcome.state`.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -38,7 +38,7 @@ STATE_TABLES = {
     "legacy": {"kept_samples": legacy_despike.STATE_FIELDS},
 }
 
-State = Mapping[str, DataFrame]
+State = dict[str, DataFrame]
 
 
 class Outcome(NamedTuple):
@@ -48,6 +48,7 @@ class Outcome(NamedTuple):
     alarms: DataFrame
     members: DataFrame
     state: State
+    throttle_decisions: DataFrame | None = None
 
 
 def raw_details(packets: DataFrame) -> DataFrame:
@@ -90,6 +91,11 @@ class Monitor:
         """The new members for the latest-samples store."""
         return _union(outcome.members for outcome in self._outcomes)
 
+    def throttle_decisions(self) -> DataFrame:
+        """The bridge breaches that were due an alarm, flagged if the throttle had them ``sent``."""
+        decisions = (outcome.throttle_decisions for outcome in self._outcomes)
+        return _union(rows for rows in decisions if rows is not None)
+
     def state(self) -> State:
         """The state to pass in with the packets that follow these."""
         return {name: rows for outcome in self._outcomes for name, rows in outcome.state.items()}
@@ -128,16 +134,20 @@ def _bridge_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome
     candidates = graded.where(f"to_alarm AND {IS_BREACH}").selectExpr(
         "topic", "polled_ms", *_DETAIL, f"{throttle.ALARM_INTERVAL_MS}L AS interval_ms"
     )
-    sent = throttle.throttle(candidates, by_sample, state.get("last_alarms")).where("sent")
-    next_state = {}
+    decisions = throttle.throttle(candidates, by_sample, state.get("last_alarms"))
+    sent, next_state = decisions.where("sent"), {}
     if "open_windows" in state:
         sent = materialize(sent)
+        next_state = _advance(state, "last_alarms", sent, by_sample)
         next_state["open_windows"] = despiker.still_held()
+
+    passed_on = (graded.where("to_processed"), summaries)
     return Outcome(
-        _union(_caused(rows, "processed") for rows in (graded.where("to_processed"), summaries)),
-        _caused(sent, "threshold"),
-        members_of(graded, now_ms="release_polled_ms"),
-        {**next_state, **_advance(state, "last_alarms", sent, by_sample)},
+        processed=_union(_caused(rows, "processed") for rows in passed_on),
+        alarms=_caused(sent, "threshold"),
+        members=members_of(graded, now_ms="release_polled_ms"),
+        state=next_state,
+        throttle_decisions=decisions,
     )
 
 

@@ -116,11 +116,11 @@ class PacketLog:
 
     def quarantined(self) -> DataFrame:
         """Every received packet that isn't sound, whole, with ``reason`` and ``bad_pos``."""
-        failures = [f"WHEN ({need}) IS NOT TRUE THEN '{why}'" for why, need in _REQUIREMENTS.items()]
+        cases = [f"WHEN ({need}) IS NOT TRUE THEN '{why}'" for why, need in _REQUIREMENTS.items()]
         first_bad = f"array_position(transform(entries, entry -> {_SOUND_ENTRY}), false) - 1"
         return (
             self.received.where(f"({IS_SOUND}) IS NOT TRUE")
-            .withColumn("reason", F.expr(f"CASE {' '.join(failures)} END"))
+            .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
             .withColumn("bad_pos", F.expr(f"if(reason = 'bad_sample', int({first_bad}), NULL)"))
             .drop("sector")
         )

@@ -57,7 +57,9 @@ def _verdicts(signal: str) -> str:
         ELSE {replaced(ZIGZAG, before)} END)"""
 
 
-def despike_water(packets: DataFrame, arrivals: Series, state: DataFrame | None = None) -> DataFrame:
+def despike_water(
+    packets: DataFrame, arrivals: Series, state: DataFrame | None = None
+) -> DataFrame:
     """Replace the ``entries`` of packets that carry their ``settings`` with the cleaned rows.
 
     Each row has the ``pos`` of the sample that triggered it, and its ``rule_no``. The original

@@ -1,6 +1,6 @@
 """The alarms that the monitors send, replayed in batch, and reports on them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.functions.clock import HOUR_MS, MINUTE_MS, floor_to, utc_day
@@ -98,7 +98,7 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = probes.join(sums.where("n IS NULL"), ["sensor_id", "at_ms"])
     parts = parts.withColumn("part", F.expr("if(is_tail, tail, head)"))
 
-    def summary(side: str) -> list:
+    def summary(side: str) -> list[Column]:
         n, total = (f"sum(part.{c}) FILTER (WHERE side = '{side}')" for c in ("n", "total"))
         return [F.expr(f"zeroifnull({n}) AS n_{side}"), F.expr(f"{total} / {n} AS mean_{side}")]
 
@@ -119,7 +119,7 @@ def alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_incidents(alarms: DataFrame) -> DataFrame:
-    """One row per incident among alarms that have a sensor, a ``time_ms`` and perhaps a ``site``."""
+    """One row per incident among alarms with a sensor, a ``time_ms`` and perhaps a ``site``."""
     in_time = ["time_ms", *ALARM_KEY]
     by_sensor = Series.of(alarms, SENSOR, in_time)
     alarms = by_sensor.sessions(alarms, "time_ms", SENSOR_LINK_MS, "sensor_since")

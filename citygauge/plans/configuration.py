@@ -38,6 +38,19 @@ _SENSOR_PROBLEMS = {
     "no_slots": "sector IN ('water', 'legacy') AND slot_no < 0",
 }
 
+# A slot covers the whole milliseconds strictly between its ends: from `low` up to `high`.
+_SLOT_SPANS = f"""filter(
+    transform(slots, (slot, slot_no) -> struct(
+        slot_no,
+        slot.start_ms < slot.end_ms AS is_whole,
+        least(greatest(slot.start_ms, -1), {DAY_MS}) + 1 AS low,
+        least(slot.end_ms, {DAY_MS}) AS high)),
+    span -> span.is_whole AND span.low < span.high)"""
+_SPAN_EDGES = f"array_sort(array_distinct(concat(array(0L, {DAY_MS}L), spans.low, spans.high)))"
+_STRETCHES = """transform(slice(edges, 1, size(edges) - 1), (edge, i) -> struct(
+    edges[i + 1] - edge AS length,
+    filter(spans, span -> span.low <= edge AND edge < span.high).slot_no AS covering))"""
+
 
 def config_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each sensor's current thresholds to ``sensor_config``, one typed row per time slot.
@@ -82,7 +95,8 @@ def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "version_no",
         "changed_ms AS valid_from_ms",
         "successor.changed_ms AS valid_to_ms",
-        "CASE successor.is_live WHEN true THEN 'replaced' WHEN false THEN 'removed' END AS ended_by",
+        """CASE successor.is_live WHEN true THEN 'replaced'
+                                  WHEN false THEN 'removed' END AS ended_by""",
     )
 
 
@@ -129,8 +143,8 @@ def config_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     is_bare = "settings IS NULL AND slots IS NULL"
     traffic = configuration.attach(tables.packet_log()).groupBy(*SENSOR)
     traffic = traffic.agg(F.count("*").alias("sent"), F.expr(f"count_if({is_bare}) AS bare"))
-    nodes = configuration.current().where(f"NOT ({is_bare})").selectExpr(*SENSOR, "true AS has_node")
-    return traffic.join(nodes, list(SENSOR), "full").selectExpr(
+    nodes = configuration.current().selectExpr(*SENSOR, f"NOT ({is_bare}) AS has_node")
+    return traffic.join(nodes.where("has_node"), list(SENSOR), "full").selectExpr(
         *SENSOR,
         "zeroifnull(sent) AS n_packets",
         "zeroifnull(bare) AS n_unconfigured",
@@ -147,36 +161,25 @@ def slot_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from one document, so this is array work on a single row.
     """
     current = Tables(spark, data_dir).configuration(["water", "heat", "drain"]).current()
-    # A slot covers the whole milliseconds strictly between its ends: from `low` up to `high`.
-    spans = f"""filter(
-        transform(slots, (slot, slot_no) -> struct(
-            slot_no,
-            slot.start_ms < slot.end_ms AS is_whole,
-            least(greatest(slot.start_ms, -1), {DAY_MS}) + 1 AS low,
-            least(slot.end_ms, {DAY_MS}) AS high)),
-        span -> span.is_whole AND span.low < span.high)"""
-    edges = f"array_sort(array_distinct(concat(array(0L, {DAY_MS}L), spans.low, spans.high)))"
-    stretches = """transform(slice(edges, 1, size(edges) - 1), (edge, i) -> struct(
-        edges[i + 1] - edge AS length,
-        filter(spans, span -> span.low <= edge AND edge < span.high).slot_no AS covering))"""
-
-    def covered_by(least: int) -> str:
-        return f"aggregate(stretches, 0L, (ms, s) -> ms + if(size(s.covering) >= {least}, s.length, 0))"
 
+    def total_length(covering_at_least: int) -> str:
+        chosen = f"filter(stretches, s -> size(s.covering) >= {covering_at_least})"
+        return f"aggregate({chosen}, 0L, (ms, s) -> ms + s.length)"
+
+    gaps = "filter(stretches, s -> size(s.covering) = 0)"
+    reachable = "array_distinct(array_compact(transform(stretches, s -> get(s.covering, 0))))"
     return (
         current.where("slots IS NOT NULL")
-        .withColumn("spans", F.expr(spans))
-        .withColumn("edges", F.expr(edges))
-        .withColumn("stretches", F.expr(stretches))
-        .withColumn("winners", F.expr("array_compact(transform(stretches, s -> get(s.covering, 0)))"))
+        .withColumn("spans", F.expr(_SLOT_SPANS))
+        .withColumn("edges", F.expr(_SPAN_EDGES))
+        .withColumn("stretches", F.expr(_STRETCHES))
         .selectExpr(
             *SENSOR,
             "bigint(size(slots)) AS n_slots",
-            f"{covered_by(1)} AS covered_ms",
-            f"{covered_by(2)} AS overlap_ms",
-            "zeroifnull(array_max(filter(stretches, s -> size(s.covering) = 0).length)) "
-            "AS longest_gap_ms",
-            "bigint(size(slots) - size(array_distinct(winners))) AS n_unreachable",
+            f"{total_length(covering_at_least=1)} AS covered_ms",
+            f"{total_length(covering_at_least=2)} AS overlap_ms",
+            f"zeroifnull(array_max({gaps}.length)) AS longest_gap_ms",
+            f"bigint(size(slots) - size({reachable})) AS n_unreachable",
         )
     )
 

@@ -35,7 +35,7 @@ def packet_quarantine(
 
 
 def packet_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each sound packet whether it reaches the store, the alarms and the processed feed."""
+    """Tell whether each sound packet reaches the store, the alarms and the processed output."""
     packets = route(Tables(spark, data_dir).configured_packets())
     return packets.select("packet_id", *SENSOR, "status", *DESTINATIONS)
 

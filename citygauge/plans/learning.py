@@ -77,9 +77,10 @@ def sensor_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fault_features(packets: DataFrame) -> DataFrame:
     """A vector of the `_FAULT_FEATURES` per sensor id; noise is relative to the sensor's type."""
+    steps = "transform(entries, (e, i) -> abs(double(e.vals[0]) - get(entries, i - 1).vals[0]))"
     described = packets.selectExpr(
         "*",
-        "transform(entries, (e, i) -> abs(double(e.vals[0]) - get(entries, i - 1).vals[0])) AS step",
+        f"{steps} AS step",
         "size(entries) AS n_readings",
         "rtime - array_max(entries.time_ms) AS lag_ms",
     )
@@ -171,8 +172,9 @@ def hourly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*SENSOR, last_day, "overall")
     )
     reach_ms = FORECAST_REACH_HOURS * HOUR_MS
+    shifts = f"explode(sequence(-{reach_ms}, {reach_ms}, {HOUR_MS})) AS shift_ms"
     seasonal = (
-        training.selectExpr("*", f"explode(sequence(-{reach_ms}, {reach_ms}, {HOUR_MS})) AS shift_ms")
+        training.selectExpr("*", shifts)
         .groupBy(*SENSOR, F.expr(f"cut_ms + pmod(hour_ms + shift_ms, {DAY_MS}) AS hour_ms"))
         .agg(F.median("actual").alias("seasonal"))
     )

@@ -76,7 +76,7 @@ def muted_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each sensor's consecutive breaches into episodes, with the time at which they cleared."""
+    """Fold each sensor's consecutive breaches into episodes, and tell when they cleared."""
     tables = Tables(spark, data_dir)
     log = tables.packet_log()
     series = log.arrivals.then_by("pos")
@@ -130,9 +130,10 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     then = then.withColumnsRenamed({name: f"old_{name}" for name in graded_by})
     today = configuration.current().select(*SENSOR, "settings", "slots")
     both = match_slots(lookup(then, today, log.arrivals, "left"))
-    samples = samples_of(both, "applied_slot", "old_applied_slot").selectExpr("*", "vals AS old_vals")
+    samples = samples_of(both, "applied_slot", "old_applied_slot")
 
-    regraded = grade_samples(samples).withColumn("new_level", level).drop("classified")
+    regraded = grade_samples(samples.withColumn("old_vals", F.col("vals")))
+    regraded = regraded.withColumn("new_level", level).drop("classified")
     restored = regraded.withColumns({name: F.col(f"old_{name}") for name in (*graded_by, "vals")})
     return (
         grade_samples(restored)
@@ -142,7 +143,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_throttle_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how many bridge breaches would be sent under shorter and longer throttle intervals."""
+    """Compare how many bridge breaches would be sent under shorter and longer throttles."""
     tables = Tables(spark, data_dir)
     log = tables.packet_log(["bridge"])
     graded = grade_packets(tables.configuration(["bridge"]).attach(log).where(IS_SIGNAL))

@@ -130,12 +130,14 @@ def bridge_sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def strain_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line from each bridge's temperature to its strain, for a temperature-aware zero."""
     readings = Tables(spark, data_dir).ruled_readings("bridge_id")
-    temperatures = readings.where("sensor_type = 'temperature'")
-    temperatures = temperatures.groupBy("bridge_id", F.expr(_SECOND)).agg(F.avg("v").alias("x"))
-    strains = readings.where("sensor_type = 'strain'")
-    strains = strains.groupBy("location_id", "bridge_id", F.expr(_SECOND)).agg(F.avg("v").alias("y"))
+
+    def per_second(sensor_type: str, keys: list[str], name: str) -> DataFrame:
+        of_type = readings.where(readings.sensor_type == sensor_type)
+        return of_type.groupBy(*keys, F.expr(_SECOND)).agg(F.avg("v").alias(name))
+
     return (
-        strains.join(temperatures, ["bridge_id", "second"])
+        per_second("strain", ["location_id", "bridge_id"], "y")
+        .join(per_second("temperature", ["bridge_id"], "x"), ["bridge_id", "second"])
         .groupBy("location_id", "bridge_id")
         .agg(
             F.count("*").alias("n_points"),

@@ -105,8 +105,8 @@ def sensor_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the packet headers where each sensor was mounted, and when it moved."""
     log = Tables(spark, data_dir).packet_log()
     series = log.by_arrival("sensor_id")
-    packets = log.sound.where("location_id IS NOT NULL").select("sensor_id", *ARRIVAL, "location_id")
-    packets = series.runs(packets, F.col("location_id"))
+    packets = log.sound.select("sensor_id", *ARRIVAL, "location_id")
+    packets = series.runs(packets.where("location_id IS NOT NULL"), F.col("location_id"))
     return (
         series.following(packets, next_ms=F.col("polled_ms"))
         .groupBy("sensor_id", F.col("run_no").alias("stay_no"), "location_id")

@@ -12,6 +12,7 @@ from citygauge.operators.joins import lookup
 from citygauge.operators.packets import IS_MEASURED, PacketLog, Routes, samples_of
 from citygauge.operators.quality import parse_rules
 from citygauge.schemas import INPUT_TABLES
+from citygauge.session import spread
 
 
 class Tables:
@@ -20,7 +21,6 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._configuration: dict[tuple, Configuration] = {}
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands now."""
@@ -52,14 +52,10 @@ class Tables:
         return PacketLog(self.read("packets"), self.routes, sectors)
 
     def configuration(self, sectors: Sequence[str] = sector_groups.ALL) -> Configuration:
-        """The configuration history of some sectors, parsed anew only if the log has new files."""
-        changes = self.read("config_changes")
-        edition = (tuple(sectors), frozenset(changes.inputFiles()))
-        if edition not in self._configuration:
-            others = [sector for sector in sector_groups.ALL if sector not in sectors]
-            served = changes.where(~changes.sector.isin(others))
-            self._configuration = {edition: Configuration.from_changes(served)}
-        return self._configuration[edition]
+        """The configuration history of some sectors."""
+        others = [sector for sector in sector_groups.ALL if sector not in sectors]
+        changes = self.read("config_changes").where(~F.col("sector").isin(others))
+        return Configuration.from_changes(spread(changes))
 
     def configured_packets(self, sectors: Sequence[str] = sector_groups.ALL) -> DataFrame:
         """The sound packets of some sectors, each with the configuration in force for it."""

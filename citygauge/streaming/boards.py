@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge import sectors
@@ -151,18 +151,8 @@ def stream_reporting_sessions(
     ongoing = run.state("open_sessions", f"{_SESSION_FIELDS}, sensor_id string, since bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        packets = PacketLog(batch, tables.routes, sectors.ALL).sound.where("terminal_id IS NOT NULL")
-        spells = packets.selectExpr(
-            "*", "polled_ms AS first_ms", "polled_ms AS last_ms", "1 AS n_packets"
-        ).withColumn("n_samples", F.size("entries"))
-        # No pause within a bin is long enough to end a session.
-        spells = spells.groupBy("terminal_id", "sensor_id", floor_to("polled_ms", SESSION_PAUSE_MS))
-        carried = ongoing.newest(before=batch_id).drop("since")
-        spells = materialize(carried.union(spells.agg(*_session_totals()).select(carried.columns)))
-
-        series = Series.of(spells, ["terminal_id"], ["first_ms", "sensor_id", "last_ms"])
-        parts = series.sessions(spells, "last_ms", SESSION_PAUSE_MS, "since")
-        parts = materialize(parts.groupBy("terminal_id", "since", "sensor_id").agg(*_session_totals()))
+        packets = PacketLog(batch, tables.routes, sectors.ALL).sound
+        parts = materialize(_session_parts(packets, ongoing.newest(before=batch_id)))
         now_ms = parts.agg(F.max("last_ms")).scalar()
         ended = _whole_sessions(parts).where(now_ms - F.col("last_ms") > SESSION_PAUSE_MS)
         remaining = parts.join(ended, ["terminal_id", "since"], "anti")
@@ -176,7 +166,28 @@ def stream_reporting_sessions(
     return closed.since().unionByName(_whole_sessions(ongoing.newest()).drop("since"))
 
 
-def _session_totals() -> list:
+def _session_parts(packets: DataFrame, ongoing: DataFrame) -> DataFrame:
+    """Each sensor's share of each session, which is known by its terminal and start, ``since``."""
+    # No pause within a bin is long enough to end a session.
+    bin_ms = floor_to("polled_ms", SESSION_PAUSE_MS)
+    spells = materialize(
+        packets.where("terminal_id IS NOT NULL")
+        .groupBy("terminal_id", "sensor_id", bin_ms.alias("bin_ms"))
+        .agg(
+            F.min("polled_ms").alias("first_ms"),
+            F.max("polled_ms").alias("last_ms"),
+            F.count("*").alias("n_packets"),
+            F.sum(F.size("entries")).alias("n_samples"),
+        )
+        .drop("bin_ms")
+        .unionByName(ongoing.drop("since"))
+    )
+    series = Series.of(spells, ["terminal_id"], ["first_ms", "sensor_id", "last_ms"])
+    spells = series.sessions(spells, "last_ms", SESSION_PAUSE_MS, "since")
+    return spells.groupBy("terminal_id", "since", "sensor_id").agg(*_session_totals())
+
+
+def _session_totals() -> list[Column]:
     return [
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),

@@ -48,7 +48,8 @@ class StreamRun:
     def within(self, name: str) -> StreamRun:
         """The same run, with its tables in subfolders, for one of several jobs that share it."""
         part = copy(self)
-        part.output_dir, part.restart_dir = f"{self.output_dir}/{name}", f"{self.restart_dir}/{name}"
+        part.output_dir = f"{self.output_dir}/{name}"
+        part.restart_dir = f"{self.restart_dir}/{name}"
         return part
 
     def output(self, name: str, schema: StructType | str) -> VersionedTable:
@@ -96,7 +97,7 @@ class StreamRun:
     def _table(self, path: str, schema: StructType | str) -> VersionedTable:
         table = VersionedTable(self.spark, path, schema)
         if table.last_version() >= 0 and not self._resumes:
-            raise ValueError(f"{path} was written with a restart folder other than {self.restart_dir}")
+            raise ValueError(f"{path} belongs to another restart folder than {self.restart_dir}")
         return table
 
 

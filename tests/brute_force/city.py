@@ -263,10 +263,8 @@ def despike_water(signal):
         if not burr_bounds(packet[0]):
             rows += [sample.but(rule_no=0) for sample in packet]
             continue
-        limited = None not in (settings.range_min, settings.range_max)
-        skipped = {
-            x.pos for x in packet if limited and (x.v < settings.range_min or x.v > settings.range_max)
-        }
+        low, high = settings.range_min, settings.range_max
+        skipped = {x.pos for x in packet if None not in (low, high) and (x.v < low or x.v > high)}
         flagged = [x.but(alarm_level=9) if x.pos in skipped else x for x in packet]
         alarms += [flagged[pos].but(cause="range") for pos in skipped]
         ramp = 0
@@ -342,7 +340,8 @@ class City:
     @cached_property
     def changes(self):
         distinct = {change.change_id: change for change in self.table("config_changes")}
-        return sorted(map(read_change, distinct.values()), key=lambda c: (c.changed_ms, c.change_id))
+        in_order = sorted(distinct.values(), key=lambda c: (c.changed_ms, c.change_id))
+        return [read_change(change) for change in in_order]
 
     @cached_property
     def item_changes(self):
@@ -354,7 +353,8 @@ class City:
                 if change.change_type == "REMOVED" or item in change:
                     events.append(node.but(item=item, is_live=item in change, status=None))
             for sensor_id, status in change.statuses.items():
-                events.append(node.but(sensor_id=sensor_id, item="status", is_live=True, status=status))
+                listed = node.but(sensor_id=sensor_id, status=status)
+                events.append(listed.but(item="status", is_live=True))
         return grouped(events, "sector", "sensor_id")
 
     def in_force(self, sector, sensor_id, at_ms=math.inf):
@@ -415,7 +415,7 @@ class City:
 
     @cached_property
     def alarms(self):
-        breaches = [row.but(cause="threshold") for row in self.cleaned if row.to_alarm and row.breach]
+        breaches = [r.but(cause="threshold") for r in self.cleaned if r.to_alarm and r.breach]
         of_bridges = throttled((row for row in breaches if row.sector == "bridge"), 10_000)
         others = [row for row in breaches if row.sector != "bridge"]
         return others + [row for row in of_bridges if row.sent] + self.despiked["water"][1]

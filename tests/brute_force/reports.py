@@ -255,7 +255,7 @@ def despike_impact(city):
         yield rows[0].but(
             n_in=len(before),
             n_out=len(after),
-            n_replaced=sum(bool(r.repaired or r.held or r.rule_no in (2, 5)) for r in given[sensor]),
+            n_replaced=sum(r.repaired or r.held or r.rule_no in (2, 5) for r in given[sensor]),
             min_in=min(before),
             max_in=max(before),
             min_out=min(after, default=None),
@@ -387,12 +387,14 @@ def alarm_daily_rollup(city):
     alarms = [row.but(alarm_day=moment(row.time_ms).date()) for row in city.alarms]
     totals = [row.but(alarm_day=None, sector=s) for row in alarms for s in (row.sector, None)]
     for rows in groups(alarms + totals, "sector", "alarm_day"):
-        kinds = Counter(f"level{r.alarm_level}" if r.cause == "threshold" else r.cause for r in rows)
+        kinds = Counter(row.alarm_level if row.cause == "threshold" else row.cause for row in rows)
         sensors = Counter(column(rows, "sensor_id"))
         top = min(sensors, key=lambda sensor_id: (-sensors[sensor_id], sensor_id))
         yield rows[0].but(
             n_alarms=len(rows),
-            **{f"n_{kind}": kinds[kind] for kind in ("level1", "level2", "level3", "range", "burst")},
+            **{f"n_level{k}": kinds[k] for k in (1, 2, 3)},
+            n_range=kinds["range"],
+            n_burst=kinds["burst"],
             n_sensors=len(sensors),
             top_sensor_id=top,
             top_alarms=sensors[top],
@@ -569,12 +571,12 @@ def quality_timeliness(city):
 
 
 def quality_interruptions(city):
-    for packets in groups([packet for packet in ranged(city) if packet.frequency_ms], "location_id"):
+    for packets in groups([p for p in ranged(city) if p.frequency_ms], "location_id"):
         for before, packet in pairwise(packets):
             last, first = before.entries[-1]["time_ms"], packet.entries[0]["time_ms"]
             if first - last > packet.frequency_ms:
-                gap_seconds = (first - last) // 1000
-                yield packet.but(prev_time=stamp(last), next_time=stamp(first), gap_seconds=gap_seconds)
+                times = {"prev_time": stamp(last), "next_time": stamp(first)}
+                yield packet.but(gap_seconds=(first - last) // 1000, **times)
 
 
 def bridge_quality_job(city):
@@ -605,7 +607,7 @@ def quality_unknown_locations(city):
 
 def with_violations(city):
     found = grouped(bridge_quality_job(city), "packet_id")
-    return [packet.but(broken=column(found[packet.packet_id], "check_name")) for packet in city.ruled]
+    return [p.but(broken=column(found[p.packet_id], "check_name")) for p in city.ruled]
 
 
 def quality_cube(city):
@@ -660,7 +662,7 @@ def clock_skew_report(city):
         skews, sector = [row.time_ms - row.polled_ms for row in rows], rows[0].sector
         yield rows[0].but(
             n_samples=len(rows),
-            n_ahead=sum(sector != "gas" and s > (600_000 if sector in RINGED else 0) for s in skews),
+            n_ahead=sum(sector != "gas" and skew > 600_000 * (sector in RINGED) for skew in skews),
             n_behind=sum(sector in RINGED and skew < -600_000 for skew in skews),
             min_skew_ms=min(skews),
             max_skew_ms=max(skews),
@@ -669,7 +671,8 @@ def clock_skew_report(city):
 
 def terminal_clock_offsets(city):
     packets = [p.but(rtime_day=moment(p.rtime).date()) for p in city.sound]
-    for rows in groups([p for p in packets if p.terminal_id is not None], "terminal_id", "rtime_day"):
+    packets = [packet for packet in packets if packet.terminal_id is not None]
+    for rows in groups(packets, "terminal_id", "rtime_day"):
         lags = [packet.rtime - max(column(packet.entries, "time_ms")) for packet in rows]
         median = statistics.median_low(lags)
         yield rows[0].but(
@@ -773,7 +776,8 @@ def regular_grid_fill(city):
     for readings in groups(of_sectors(city.readings, *BANDED), "sensor_id"):
         points = {}
         for row in one_per_time(readings):
-            for grid_ms in range(row.time_ms + -row.time_ms % 600_000, row.time_ms + 3_600_000, 600_000):
+            next_point = row.time_ms + -row.time_ms % 600_000
+            for grid_ms in range(next_point, row.time_ms + 3_600_000, 600_000):
                 points[grid_ms] = row
         for grid_ms, row in points.items():
             yield Record(row.pick("sensor_id", "v"), grid_ms=grid_ms, age_ms=grid_ms - row.time_ms)
@@ -848,3 +852,35 @@ def zero_baseline_estimate(city):
             baseline=statistics.fmean(kept),
             configured_zero=(city.in_force(*sensor).settings or {}).get("zero_value"),
         )
+
+
+def masked_escalations(city):
+    due = [row for row in of_sectors(city.cleaned, "bridge") if row.to_alarm and row.breach]
+    for rows in groups(throttled(due, 10_000), "sensor_id"):
+        starts = [at for at, row in enumerate(rows) if row.sent]
+        for told, *held_back in (rows[a:b] for a, b in pairwise([*starts, len(rows)])):
+            if masked := [row for row in held_back if row.alarm_level < told.alarm_level]:
+                yield told.but(
+                    n_masked=len(masked),
+                    masked_level=min(column(masked, "alarm_level")),
+                    first_masked_ms=min(column(masked, "time_ms")),
+                )
+
+
+def config_version_outcomes(city):
+    for rows in groups(city.levels, *SENSOR, "settings_change_id", "slots_change_id"):
+        levels = Counter(row.alarm_level if row.classified else None for row in rows)
+        counts = {f"n_level{k}": levels[k] for k in (1, 2, 3)} | {"n_unchecked": levels[None]}
+        yield rows[0].but(n_samples=len(rows), **counts, **span(rows, "polled_ms"))
+
+
+def latest_store_health(city):
+    for members in groups(city.store, *SENSOR):
+        ages = [city.packets[-1].polled_ms - member.score_ms for member in members]
+        yield members[0].but(
+            n_members=len(ages),
+            is_full=len(ages) == 1000,
+            n_future=sum(age < 0 for age in ages),
+            newest_age_ms=min(ages),
+            oldest_age_ms=max(ages),
+        )

@@ -7,7 +7,9 @@ from tests.brute_force import reports
 from tests.compare import assert_same_rows
 
 JOBS = {
-    name: job for name, job in jobs().items() if ".plans." in job.__module__ and name in vars(reports)
+    name: job
+    for name, job in jobs().items()
+    if ".plans." in job.__module__ and name in vars(reports)
 }
 
 

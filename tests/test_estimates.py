@@ -26,7 +26,8 @@ def write_signals(folder, topic, signals):
             "rtime": ms,
             "data_type": "PV",
             "entries": [
-                {"time_ms": ms + 100 * at, "alarm_level": 0, "vals": [v]} for at, v in enumerate(values)
+                {"time_ms": ms + 100 * at, "alarm_level": 0, "vals": [v]}
+                for at, v in enumerate(values)
             ],
         }
         for packet_id, (sensor_id, ms, values) in enumerate(signals)
@@ -129,9 +130,13 @@ def test_learning_jobs_cope_with_too_little_history(spark, town):
 
 def test_classifier_finds_faults_without_seeing_held_out_labels(spark, tmp_path):
     rng = random.Random(0)
-    faults = {1: lambda day: 5.0, 2: lambda day: rng.gauss(5 * day, 1)}
+    stuck, drifting = faults = (1, 2)
+
+    def value(kind, day):
+        return 5.0 if kind == stuck else rng.gauss(5 * day if kind == drifting else 0, 1)
+
     signals = [
-        (str(n), MIDNIGHT + day * DAY, [faults.get(n % 5, lambda _: rng.gauss(0, 1))(day) for _ in range(12)])
+        (str(n), MIDNIGHT + day * DAY, [value(n % 5, day) for _ in range(12)])
         for n, day in product(range(200), range(4))
     ]
     folder = write_signals(tmp_path, "t.gas", signals)

@@ -54,7 +54,8 @@ def test_only_whole_standard_json_objects_are_readable(spark):
 
 def test_settings_keep_every_digit_and_leave_missing_keys_null(spark):
     body = '{"burrMax":1.1499977111816406,"burrMin":-1.1499977111816406,"dynamic":true}'
-    changes = spark.createDataFrame([(1, "legacy", "s", "ADDED", body, 0)], INPUT_TABLES["config_changes"])
+    change = (1, "legacy", "s", "ADDED", body, 0)
+    changes = spark.createDataFrame([change], INPUT_TABLES["config_changes"])
     settings = Configuration.from_changes(changes).current().first().settings
     assert (settings.burr_max, settings.is_dynamic) == (1.1499977111816406, True)
     assert settings.zero_value is None
@@ -68,7 +69,8 @@ def test_binary_records_at_the_limits_of_their_numbers(spark):
         for at, n in enumerate(numbers)
     ]
     details = [header | entry for header, entry in zip(headers, entries)]
-    encoded = spark.createDataFrame(details, f"{HEADER_FIELDS}, {SAMPLE_FIELDS}").select(encode_detail())
+    frame = spark.createDataFrame(details, f"{HEADER_FIELDS}, {SAMPLE_FIELDS}")
+    encoded = frame.select(encode_detail())
     assert [row[0] for row in encoded.collect()] == [wire.detail_record(row) for row in details]
 
     packets = [header | {"entries": entries} for header in headers]

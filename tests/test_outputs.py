@@ -35,7 +35,7 @@ def test_upsert_table_compacts_and_removes_only_its_own_versions(spark, tmp_path
         return stored.union(changes).agg(F.sum("id").alias("id"))
 
     def reopen():
-        parts = [VersionedTable(spark, str(tmp_path / name), "id bigint") for name in ("all", "log")]
+        parts = [VersionedTable(spark, str(tmp_path / n), "id bigint") for n in ("all", "log")]
         return UpsertTable(*parts, add_up, initial=spark.range(100, 101), compact_every=2)
 
     for batch_ids in (range(2), range(1, 8)):
@@ -92,8 +92,9 @@ def test_a_choice_of_sectors_reaches_the_scan(spark, town):
 
 
 def test_command_line_backfills_some_sectors_and_a_second_run_replaces_them(spark, town, tmp_path):
+    folders = ["--input", town.folder, "--output", str(tmp_path)]
     for sector in ("heat", "gas"):
-        main(["city_backfill_job", "--input", town.folder, "--output", str(tmp_path), "--sectors", sector])
+        main(["city_backfill_job", *folders, "--sectors", sector])
     output = Output(spark, str(tmp_path))
     assert_same_rows(output.read("details").drop("rtime_day"), reports.gas_monitor_job(town))
     assert_same_rows(output.read("latest_members"), reports.of_sectors(town.store, "gas"))

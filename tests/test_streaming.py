@@ -98,7 +98,7 @@ def test_quality_job_sets_aside_packets_without_a_rule(job, runs, spark, town):
     _, (_, output_dir, _) = runs[job].result()
     set_aside = VersionedTable(spark, f"{output_dir}/quarantined_packets").since()
     bridges = reports.of_sectors(town.packets, "bridge")
-    expected = [packet for packet in bridges if packet.fault or packet.location_id not in town.rules]
+    expected = [p for p in bridges if p.fault or p.location_id not in town.rules]
     assert_same_rows(set_aside.select("packet_id"), expected)
 
 

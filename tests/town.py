@@ -7,6 +7,7 @@ and times lie on coarse grids, so that they often fall exactly on a bound, a lim
 import json
 import math
 import random
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,8 +82,9 @@ def _rarely(rng, usual, *odd, chance=0.06):
 
 def _signal(rng):
     """Endless values around 10: calm, spikes, level shifts, ramps and stuck stretches."""
+    shapes = ["calm"] * 5 + ["spike"] * 3 + ["shift", "shift", "ramp", "stuck", "wild"]
     while True:
-        shape = rng.choice(["calm"] * 5 + ["spike"] * 3 + ["shift", "shift", "ramp", "stuck", "wild"])
+        shape = rng.choice(shapes)
         far = rng.choice([-30, -2, 0, 2, 4, 6, 14, 16, 18, 20, 22, 45])
         if shape == "calm":
             yield from (10 + rng.randint(-6, 6) / 4 for _ in range(rng.randint(1, 14)))
@@ -105,7 +107,8 @@ def _packets(rng):
             signal = _signal(rng)
             starts = [MIDNIGHT - 6000, MIDNIGHT + 6 * HOUR - 3000]
             if number < 3:
-                starts += [MIDNIGHT + 6 * HOUR + rng.choice([604_000, 605_000, HOUR]), MIDNIGHT + 2 * DAY]
+                pause = rng.choice([604_000, 605_000, HOUR])
+                starts += [MIDNIGHT + 6 * HOUR + pause, MIDNIGHT + 2 * DAY]
             for start in starts:
                 location = f"{sector}{_rarely(rng, 0, 1, chance=0.2)}#{number}"
                 for second in range(8 if number else 25):
@@ -213,7 +216,10 @@ def _node_body(rng, sector):
         dynamic = rng.choice([True, False, False, None, "true"])
         return settings | {"dynamic": dynamic, "alarmConfigs": _slots(rng, sector, "startTime")}
     key = {"gas": "gas_fixation", "bridge": "bridge_dynamic"}.get(sector, "sensorRangeValue")
-    body = {key: _rarely(rng, settings, {}, None, [settings]), "statics": _slots(rng, sector, "staTime")}
+    body = {
+        key: _rarely(rng, settings, {}, None, [settings]),
+        "statics": _slots(rng, sector, "staTime"),
+    }
     return {key: value for key, value in body.items() if rng.random() > 0.1}
 
 
@@ -231,7 +237,8 @@ def _changes(rng, packets):
         planned = [(node, "ADDED", MIDNIGHT - DAY) for node in nodes]
         for changed_ms in rng.sample(moments, 10) * 2 + [MIDNIGHT + 9 * DAY] * 2:
             change_type = _rarely(rng, "UPDATED", "REMOVED", "REMOVED", "added", chance=0.15)
-            planned.append((rng.choice([*nodes, nodes[0], "list", "list"]), change_type, changed_ms))
+            node_name = rng.choice([*nodes, nodes[0], "list", "list"])
+            planned.append((node_name, change_type, changed_ms))
         for node_name, change_type, changed_ms in planned:
             body = _status_list(rng, sector)
             if node_name != "list":
@@ -311,7 +318,8 @@ def _wire_records(rng, packets):
 
 
 def _cells(rng):
-    keys = [f"{salt}:B#{n}:{LONG_MAX - t}" for salt in ("00ab1f", "c0ffee") for n in "12" for t in range(20)]
+    places = product(("00ab1f", "c0ffee"), ("B#1", "B#2"), range(20))
+    keys = [f"{salt}:{location}:{LONG_MAX - time_ms}" for salt, location, time_ms in places]
     keys += ["", "probe", "试验:x", "\U0001f309", "Ａ", f"00AB1F:x:{LONG_MAX}", f"00ab1f::{LONG_MAX}"]
     keys += [f"00ab1f:a:b\nc:{LONG_MAX}", f"00ab1f:x:{LONG_MAX + 1}", f"00ab1f:x:{LONG_MAX}\n"]
     return [
