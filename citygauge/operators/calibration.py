@@ -12,18 +12,24 @@ _OFFSET_VALUES = """
          WHEN data_type = 'S10M' AND pos = 0 THEN least(size(vals), 3)
          ELSE 0
     END"""
+_ZERO = "float(settings.zero_value)"
 # Spelled out rather than with transform(), which would take the projection out of generated code.
-_LEADING = ", ".join(f"get(vals, {at}) - float(settings.zero_value)" for at in range(3))
-_ZEROED_VALUES = f"""
-    if(_offset = 0, vals,
-       concat(slice(array({_LEADING}), 1, _offset), slice(vals, _offset + 1, size(vals))))"""
+_LEADING = f"array({', '.join(f'get(vals, {at}) - {_ZERO}' for at in range(3))})"
+_ZEROED = {
+    "vals": f"""
+        CASE WHEN _offset = 0 THEN vals
+             WHEN size(vals) = 1 THEN array(vals[0] - {_ZERO})
+             ELSE concat(slice({_LEADING}, 1, _offset), slice(vals, _offset + 1, size(vals)))
+        END""",
+    "v": f"if(_offset = 0, vals[0], vals[0] - {_ZERO})",
+    "zeroed": "_offset > 0",
+}
 
 
 def subtract_zero(samples: DataFrame) -> DataFrame:
     """Offset ``vals`` and ``v`` by the zero in ``settings``, in 32 bits, and add ``zeroed``."""
     return (
         samples.withColumn("_offset", F.expr(_OFFSET_VALUES))
-        .withColumns({"vals": F.expr(_ZEROED_VALUES), "zeroed": F.expr("_offset > 0")})
-        .withColumn("v", F.expr("vals[0]"))
+        .withColumns({name: F.expr(value) for name, value in _ZEROED.items()})
         .drop("_offset")
     )

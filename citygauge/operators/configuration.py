@@ -138,6 +138,7 @@ class Configuration:
 
     @classmethod
     def from_changes(cls, changes: DataFrame) -> Configuration:
+        """The configuration that a change log describes."""
         return cls(sensor_updates(parse_changes(changes)))
 
     def attach(self, log: PacketLog) -> DataFrame:

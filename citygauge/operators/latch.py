@@ -164,6 +164,7 @@ class ChunkEffect:
 
 
 def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The forward pass: try the rules on each sample of a partition's sorted chunks."""
     held = EMPTY
     for batch in batches:
         sizes, rules = latch.rules(batch)
@@ -174,7 +175,7 @@ def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         restart = Rule(EMPTY, np.inf, np.repeat(batch["_start"].to_numpy(), sizes), opens)
         steps = _flatten(sizes, [restart, *rules])
         fired = bytearray(int(offsets[-1]))
-        for sample, rule, low, high, value in zip(*(field.tolist() for field in steps[1:])):
+        for sample, rule, low, high, value in zip(*map(memoryview, steps[1:])):
             if low <= held < high:
                 held, fired[sample] = value, rule
         per_row = pa.ListArray.from_arrays(offsets, np.frombuffer(fired, np.int8))
@@ -184,6 +185,7 @@ def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _summarize(
     latch: Latch, groups: list[str], newest_first: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The backward pass: one row with its `ChunkEffect` for each chunk of a partition."""
     doubles = pa.list_(pa.float64())
     effect = ChunkEffect()
     for batch in newest_first:
@@ -217,6 +219,7 @@ def _net_steps(steps: _Steps) -> dict[int, list[list[float]]]:
 
 
 def _chain(groups: list[str], effects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply the effects of each key's chunks in turn, noting what each chunk starts with."""
     held = EMPTY
     for batch in effects:
         starts = []

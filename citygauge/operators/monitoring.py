@@ -1,7 +1,7 @@
 """The monitoring chain of every sector: clean, zero, grade, alarm, store.
 
 The same code serves a replay of years and a micro-batch of seconds. Whatever a sector must
-remember between two runs goes in as `state` and comes out as `Outcome.state`.
+remember between two runs goes in as `state` and comes out of `Monitor.state`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -59,7 +59,10 @@ def raw_details(packets: DataFrame) -> DataFrame:
 
 
 class Monitor:
-    """Runs the packets of a log through their sectors' chains."""
+    """Runs the packets of a log through their sectors' chains.
+
+    Despiking happens on construction and is stored, so that all outputs share one pass of it.
+    """
 
     def __init__(self, log: PacketLog, configuration: Configuration, state: State | None = None):
         self._log = log
@@ -71,7 +74,11 @@ class Monitor:
             mine = self.packets.where(log.routes.reads(served) & F.col("sector").isin(*served))
             return chain(mine.select(*carried, *DESTINATIONS), log.arrivals, state or {})
 
-        needed = [partial(run, *entry) for entry in _CHAINS if set(entry[1]) & set(log.sectors)]
+        needed = [
+            partial(run, chain, served)
+            for served, chain in _CHAINS.items()
+            if set(served) & set(log.sectors)
+        ]
         self._outcomes = concurrently(self.packets.sparkSession, *needed)
 
     def alarms(self) -> DataFrame:
@@ -151,12 +158,12 @@ def _bridge_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome
     )
 
 
-_CHAINS = (
-    (_band_chain, sectors.BANDED),
-    (_water_chain, ("water",)),
-    (_bridge_chain, ("bridge",)),
-    (_legacy_chain, ("legacy",)),
-)
+_CHAINS = {
+    sectors.BANDED: _band_chain,
+    ("water",): _water_chain,
+    ("bridge",): _bridge_chain,
+    ("legacy",): _legacy_chain,
+}
 
 
 def _deliver(graded: DataFrame) -> Outcome:

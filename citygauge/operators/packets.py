@@ -39,6 +39,8 @@ IS_MEASURED = "data_type = 'PV'"
 
 
 class Route(NamedTuple):
+    """A row of the route table."""
+
     topic: str
     sector: str
     alarm_topic: str
@@ -52,6 +54,7 @@ class Routes:
 
     @classmethod
     def load(cls, table: DataFrame) -> Routes:
+        """Read the route table, which must be within `MAX_ROUTES`."""
         rows = table.select(*Route._fields).take(MAX_ROUTES + 1)
         if len(rows) > MAX_ROUTES:
             raise ValueError(f"the route table has more than {MAX_ROUTES} topics")
@@ -102,9 +105,9 @@ class PacketLog:
         return Series.of(self.routed, keys, ARRIVAL)
 
     def by_sample_time(self, *keys: str) -> Series:
-        """Samples in the order of their own time, per value of some header columns."""
-        probe = self.routed.selectExpr(*keys, "get(entries.time_ms, 0) AS time_ms")
-        return Series.of(probe, keys, ["time_ms"])
+        """Samples by their own time and then by arrival, per value of some header columns."""
+        probe = self.routed.selectExpr(*keys, "get(entries.time_ms, 0) AS time_ms", *ARRIVAL)
+        return Series.of(probe, keys, ["time_ms", *ARRIVAL]).then_by("pos")
 
     def samples(self) -> DataFrame:
         """The samples of the sound packets."""
@@ -146,10 +149,13 @@ def samples_of(packets: DataFrame, *per_sample: str) -> DataFrame:
     return rows.withColumn("v", F.expr("vals[0]"))
 
 
-def last_per_time(samples: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One `value` per key and ``time_ms``: that of the sample that arrived last."""
-    newest = F.max_by(value, F.struct(*ARRIVAL, "pos")).alias(value)
-    return samples.groupBy(*keys, "time_ms").agg(newest)
+def last_per_time(samples: DataFrame, in_time: Series, value: str) -> DataFrame:
+    """One `value` per key and ``time_ms``: that of the sample that arrived last.
+
+    `in_time` comes from `PacketLog.by_sample_time`. ``next_ms`` is the key's next time, if any.
+    """
+    rows = samples.select(*in_time.keys, *in_time.order, value)
+    return in_time.following(rows, next_ms=F.col("time_ms")).where("NOT next_ms <=> time_ms")
 
 
 def content() -> Column:

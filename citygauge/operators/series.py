@@ -9,6 +9,7 @@ large, every operator here is just the plain window.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -22,8 +23,8 @@ from citygauge.operators.columns import computed_once
 from citygauge.session import materialize
 
 # Keys with fewer rows than this aren't worth the extra passes that cutting costs.
-MIN_CHUNK_ROWS_SETTING = "spark.citygauge.minChunkRows"
-DEFAULT_MIN_CHUNK_ROWS = 25_000
+BUSY_KEY_ROWS_SETTING = "spark.citygauge.busyKeyRows"
+DEFAULT_BUSY_KEY_ROWS = 25_000
 CHUNKS_PER_PARTITION = 4
 SAMPLED_ROWS_PER_CHUNK = 32
 
@@ -60,19 +61,20 @@ class Cuts:
         settings = self.probe.sparkSession.conf
         sizes = self.probe.groupBy(self.keys).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
-        most_chunks = CHUNKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        least_rows = int(settings.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-        chunk_rows = max(least_rows, (total or 0) // most_chunks)
-        if not total or largest <= chunk_rows:
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        least_rows = int(settings.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+        busy_rows = max(least_rows, (total or 0) / partitions)
+        if not total or largest <= busy_rows:
             return _CutPoints(None, 0)
 
+        chunk_rows = math.ceil(total / (CHUNKS_PER_PARTITION * partitions))
         stride = min(SAMPLED_ROWS_PER_CHUNK, chunk_rows)
         table = (
             self.probe.select(*self.keys, F.struct(self.order).alias("_cuts"))
             .sample(stride / chunk_rows, seed=0)
             .groupBy(self.keys)
             .agg(F.sort_array(F.collect_list("_cuts")).alias("_cuts"))
-            .where(f"size(_cuts) > {stride}")
+            .where(F.size("_cuts") > busy_rows * stride / chunk_rows)
             .withColumn("_cuts", F.expr(f"filter(_cuts, (cut, i) -> i > 0 AND i % {stride} = 0)"))
         )
         return _CutPoints(materialize(table), (2 * largest // chunk_rows).bit_length())

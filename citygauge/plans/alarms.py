@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citygauge.functions.clock import HOUR_MS, MINUTE_MS, floor_to, utc_day
 from citygauge.operators.components import connected_components
+from citygauge.operators.joins import lookup
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR
@@ -74,8 +75,7 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
     answer all alarms at once.
     """
     tables = Tables(spark, data_dir)
-    readings = tables.packet_log().readings().groupBy("sensor_id", F.col("time_ms").alias("at_ms"))
-    readings = readings.agg(F.count("*").alias("n"), F.sum("v").alias("total"))
+    readings = tables.packet_log().readings()
     edges = f"""inline(array(
         ('before' AS side, true AS is_tail, time_ms - {CONTEXT_MS} AS at_ms),
         ('before' AS side, false AS is_tail, time_ms AS at_ms),
@@ -83,19 +83,8 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
         ('after' AS side, false AS is_tail, time_ms + 1 + {CONTEXT_MS} AS at_ms)))"""
     probes = materialize(sent_alarms(tables).selectExpr(*ALARM_KEY, "sensor_id", "time_ms", edges))
 
-    # One row per millisecond and kind at most, which bounds every window partition.
-    points = probes.select("sensor_id", "at_ms").distinct()
-    timeline = readings.unionByName(points, allowMissingColumns=True)
-    minute = Window.partitionBy("sensor_id", floor_to("at_ms", CONTEXT_MS))
-    head, tail = minute.orderBy("at_ms", "n"), minute.orderBy(F.desc("at_ms"), F.desc("n"))
-    sums = timeline.select(
-        "*",
-        *[
-            F.struct(*[F.sum(c).over(part).alias(c) for c in ("n", "total")]).alias(name)
-            for name, part in (("head", head), ("tail", tail))
-        ],
-    )
-    parts = probes.join(sums.where("n IS NULL"), ["sensor_id", "at_ms"])
+    sums = _sums_around(probes.select("sensor_id", "at_ms").distinct(), readings)
+    parts = lookup(probes, sums, Series.of(probes, ["sensor_id", "at_ms"], ALARM_KEY))
     parts = parts.withColumn("part", F.expr("if(is_tail, tail, head)"))
 
     def summary(side: str) -> list[Column]:
@@ -106,6 +95,25 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.agg(*summary("before"), *summary("after"))
 
 
+def _sums_around(points: DataFrame, readings: DataFrame) -> DataFrame:
+    """Count and sum of the readings in a point's minute: ``head`` before it, ``tail`` from it."""
+    per_time = readings.groupBy("sensor_id", F.col("time_ms").alias("at_ms"))
+    per_time = per_time.agg(F.count("*").alias("n"), F.sum("v").alias("total"))
+    # A window partition has at most two rows per millisecond. Points have no `n`, and sort first.
+    minute = Window.partitionBy("sensor_id", floor_to("at_ms", CONTEXT_MS))
+
+    def running(*order: Column | str) -> Column:
+        so_far = minute.orderBy(*order)
+        return F.struct([F.sum(name).over(so_far).alias(name) for name in ("n", "total")])
+
+    return (
+        per_time.unionByName(points, allowMissingColumns=True)
+        .withColumns({"head": running("at_ms", "n"), "tail": running(F.desc("at_ms"), F.desc("n"))})
+        .where("n IS NULL")
+        .drop("n", "total")
+    )
+
+
 def alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group alarms that chain through the same sensor or the same site into incidents.
 

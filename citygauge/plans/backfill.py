@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.functions.clock import utc_day
-from citygauge.operators.latest_store import merge_members
 from citygauge.operators.monitoring import Monitor
+from citygauge.plans.store import updated_store
 from citygauge.sectors import ALL
 from citygauge.session import concurrently
 from citygauge.sources.tables import Tables
@@ -29,7 +29,7 @@ def city_backfill_job(
     log = tables.packet_log(sectors)
     monitor = Monitor(log, tables.configuration(sectors))
     details = monitor.details().withColumn("rtime_day", utc_day("rtime"))
-    members = merge_members(tables.stored_members(sectors), monitor.members())
+    members = updated_store(tables, sectors, monitor.members())
     skipped_sectors = [sector for sector in ALL if sector not in sectors]
     quarantined = log.quarantined().where(~log.routes.reads(skipped_sectors))
 

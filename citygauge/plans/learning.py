@@ -1,5 +1,8 @@
 """Models learned from the sensors' histories: faults, daily shapes and hourly forecasts."""
 
+import math
+from functools import partial
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,7 +16,7 @@ from citygauge.operators.packets import IS_MEASURED, samples_of
 from citygauge.operators.quality import MAX_DELAY_MS, MIN_DELAY_MS
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR
-from citygauge.session import materialize
+from citygauge.session import concurrently, materialize
 from citygauge.sources.tables import Tables
 
 # Sensors whose id's MD5 starts with one of these digits, a quarter of all, are held out.
@@ -21,6 +24,7 @@ HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 PROFILE_PARTS = 6
 PROFILE_CLUSTERS = 4
+CLUSTERING_STARTS = 4
 
 # An hour is forecast from the training hours up to this far from it on the clock.
 FORECAST_REACH_HOURS = 2
@@ -129,12 +133,7 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*SENSOR, "transform(means, mean -> (mean - centre) / scale) AS profile")
         .withColumn("features", array_to_vector("profile"))
     )
-    if profiles.isEmpty():
-        clustered = profiles.withColumn("cluster_no", F.lit(0))
-    else:
-        k_means = KMeans(k=PROFILE_CLUSTERS, predictionCol="cluster_no", maxIter=100, seed=0)
-        clustered = k_means.fit(profiles).transform(profiles)
-
+    clustered = _cluster(profiles)
     # The model's centres lag one iteration behind its assignment, so the means are taken anew.
     means = clustered.groupBy("cluster_no").agg(
         F.array([F.expr(f"avg(profile[{at}])") for at in parts]).alias("mean")
@@ -145,6 +144,19 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _cluster(profiles: DataFrame) -> DataFrame:
+    """Add ``cluster_no`` by the best of several k-means runs, since one often merges two shapes."""
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster_no", F.lit(0))
+    k_means = partial(KMeans, k=PROFILE_CLUSTERS, predictionCol="cluster_no", maxIter=100)
+    fits = [partial(k_means(seed=seed).fit, profiles) for seed in range(CLUSTERING_STARTS)]
+    models = concurrently(profiles.sparkSession, *fits)
+    # Equal clusterings differ in the last digits of their cost; the first of them wins.
+    costs = [model.summary.trainingCost for model in models]
+    best = next(model for model, cost in zip(models, costs) if math.isclose(cost, min(costs)))
+    return best.transform(profiles)
+
+
 def hourly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each gas, heat and drain sensor's hourly means for the last day, beside the actuals.
 

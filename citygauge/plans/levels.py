@@ -107,12 +107,12 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.packet_log()
     series = log.by_sample_time(*SENSOR)
     graded = grade_packets(tables.configuration().attach(log).where(IS_SIGNAL)).where(_HAS_LEVEL)
-    levels = last_per_time(graded, SENSOR, "alarm_level")
+    levels = last_per_time(graded, series, "alarm_level")
     return (
-        series.previous(levels, from_level=F.col("alarm_level"), from_ms=F.col("time_ms"))
-        .where(f"time_ms - from_ms <= {MAX_STEP_MS}")
-        .groupBy(*SENSOR, "from_level", F.col("alarm_level").alias("to_level"))
-        .agg(F.count("*").alias("n_steps"), F.expr("sum(time_ms - from_ms) AS total_ms"))
+        series.following(levels, to_level=F.col("alarm_level"))
+        .where(f"next_ms - time_ms <= {MAX_STEP_MS}")
+        .groupBy(*SENSOR, F.col("alarm_level").alias("from_level"), "to_level")
+        .agg(F.count("*").alias("n_steps"), F.expr("sum(next_ms - time_ms) AS total_ms"))
     )
 
 

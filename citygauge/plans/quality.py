@@ -116,11 +116,11 @@ def location_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     intervals = tables.ruled_readings("frequency_ms").select(
         "location_id",
         utc_day("time_ms").alias("sample_day"),
-        "time_ms",
+        *series.order,
         F.expr(f"time_ms + least(frequency_ms, {DAY_MS} - time_ms % {DAY_MS}) AS end_ms"),
     )
     return (
-        series.max_before(intervals.distinct(), covered_to=F.col("end_ms"))
+        series.max_before(intervals, covered_to=F.col("end_ms"))
         .groupBy("location_id", "sample_day")
         .agg(
             F.expr("sum(end_ms - greatest(time_ms, covered_to)) AS covered_ms"),

@@ -29,7 +29,8 @@ def ten_minute_summaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Condense the readings into ``ten_minute_summaries`` per sensor, partitioned by day."""
-    readings = last_per_time(Tables(spark, data_dir).packet_log().readings(), ["sensor_id"], "v")
+    log = Tables(spark, data_dir).packet_log()
+    readings = last_per_time(log.readings(), log.by_sample_time("sensor_id"), "v")
     summaries = readings.groupBy("sensor_id", floor_to("time_ms", GRID_MS).alias("window_ms")).agg(
         F.count("*").alias("n_readings"),
         F.min("v").alias("min_v"),
@@ -65,9 +66,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find long stretches of one repeated value, a fault that no range or threshold reveals."""
     log = Tables(spark, data_dir).packet_log()
     series = log.by_sample_time("sensor_id")
-    readings = series.runs(last_per_time(log.readings(), ["sensor_id"], "v"), F.col("v"))
     return (
-        series.following(readings, next_ms=F.col("time_ms"))
+        series.runs(last_per_time(log.readings(), series, "v"), F.col("v"))
         .groupBy("sensor_id", "run_no")
         .agg(
             F.min("time_ms").alias("first_ms"),

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citygauge import sectors
 from citygauge.operators.latest_store import merge_members, read_members
@@ -30,6 +31,14 @@ def latest_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_members(Tables(spark, data_dir).read("latest_members"))
 
 
+def updated_store(tables: Tables, served: Sequence[str], fresh: DataFrame) -> DataFrame:
+    """The whole store, with fresh members merged into the sets of some sectors."""
+    untouched = tables.read("latest_members").where(~F.col("sector").isin(*served))
+    merged = merge_members(tables.stored_members(served), fresh)
+    return merged.unionByName(untouched, allowMissingColumns=True)
+
+
 def _merge_store(tables: Tables, served: Sequence[str], output: Output) -> DataFrame:
     fresh = Monitor(tables.packet_log(served), tables.configuration(served)).members()
-    return output.publish("latest_members", merge_members(tables.stored_members(served), fresh))
+    written = output.publish("latest_members", updated_store(tables, served, fresh))
+    return written.where(written.sector.isin(*served))

@@ -12,7 +12,10 @@ from citygauge.operators.joins import lookup
 from citygauge.operators.packets import IS_MEASURED, PacketLog, Routes, samples_of
 from citygauge.operators.quality import parse_rules
 from citygauge.schemas import INPUT_TABLES
-from citygauge.session import spread
+from citygauge.sources.versioned import VersionedTable
+
+# Jobs add to these tables, and replace the others.
+_APPENDED_TABLES = ("packets",)
 
 
 class Tables:
@@ -23,11 +26,18 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands now."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A table as it stands now.
+
+        If a job has written it to this folder, that takes the place of ``<name>.parquet``. So one
+        job's output can be another's input, and a job can update its own input in place.
+        """
+        written = VersionedTable(self.spark, f"{self.folder}/{name}", INPUT_TABLES[name])
+        if written.last_version() >= 0:
+            return written.since() if name in _APPENDED_TABLES else written.newest()
+        return self.spark.read.schema(written.schema).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, in the order in which they landed."""
+        """The files of ``<name>.parquet`` as a stream, in the order in which they landed."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -55,7 +65,7 @@ class Tables:
         """The configuration history of some sectors."""
         others = [sector for sector in sector_groups.ALL if sector not in sectors]
         changes = self.read("config_changes").where(~F.col("sector").isin(others))
-        return Configuration.from_changes(spread(changes))
+        return Configuration.from_changes(changes)
 
     def configured_packets(self, sectors: Sequence[str] = sector_groups.ALL) -> DataFrame:
         """The sound packets of some sectors, each with the configuration in force for it."""

@@ -98,8 +98,8 @@ def stream_alarm_floods(
 ) -> DataFrame:
     """Find terminals that raise more than ten alarms in a sliding ten-minute window.
 
-    The first run writes the alarms of the stored packets to ``alarms``, which is then read as a
-    stream. To watch a running monitor instead, pass its alarms to `watch_floods`.
+    The first run writes the alarms of the stored packets to ``alarms``, which is then streamed
+    in one batch. To watch a running monitor instead, pass its alarms to `watch_floods`.
     """
     run = StreamRun(spark, output_dir, restart_dir, pace)
     fields = "terminal_id string, sensor_id string, rtime bigint, alarm_level int"

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from citygauge.operators.series import MIN_CHUNK_ROWS_SETTING
+from citygauge.operators.series import BUSY_KEY_ROWS_SETTING
 from citygauge.session import build_session
 from tests.brute_force.city import City
 from tests.town import write_town
 
+SHUFFLE_PARTITIONS = "8"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": SHUFFLE_PARTITIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -49,12 +51,17 @@ def data_root():
 @pytest.fixture(scope="module")
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: busy keys are cut and nothing is broadcast."""
-    settings = {MIN_CHUNK_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        BUSY_KEY_ROWS_SETTING: "2",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
     for name in settings:
         spark.conf.unset(name)
+    spark.conf.set("spark.sql.shuffle.partitions", SHUFFLE_PARTITIONS)
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """What the jobs leave on disk: complete versions only, in the promised layout."""
 
+import shutil
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from citygauge.cli import jobs, main
-from citygauge.operators.archive import apply_mutations
 from citygauge.operators.latest_store import merge_members
 from citygauge.plans.archive import archive_bulk_load
 from citygauge.plans.ingest import packet_quarantine
@@ -69,19 +69,26 @@ def test_archive_files_are_sorted_and_do_not_overlap(spark, town, tmp_path):
     assert all(a < b for a, b in pairwise(key for keys in files for key in keys))
 
 
-def test_applying_the_mutations_again_changes_nothing(spark, town):
-    tables = Tables(spark, town.folder)
-    once = apply_mutations(tables.read("archive_cells"), tables.read("cell_mutations"))
-    twice = apply_mutations(once, tables.read("cell_mutations"))
-    assert_same_rows(twice, reports.archive_mutation_job(town))
+@pytest.mark.parametrize("name", ["archive_mutation_job", "latest_store_merge"])
+def test_updating_a_table_in_place_twice_is_the_same_as_once(spark, town, tmp_path, name):
+    folder = str(shutil.copytree(town.folder, tmp_path / "data"))
+    for _ in range(2):
+        assert_same_rows(jobs()[name](spark, folder, folder), getattr(reports, name)(town))
+    others = reports.of_sectors(town.table("latest_members"), "water")
+    assert_same_rows(Tables(spark, folder).stored_members(["water"]), others)
 
 
-def test_store_merge_is_idempotent_and_trims_before_the_shuffle(spark, town):
+def test_decoded_packets_are_the_input_of_the_next_job(spark, town, tmp_path):
+    jobs()["wire_ingest_job"](spark, town.folder, str(tmp_path))
+    decoded = {row.record_id for row in reports.wire_ingest_job(town) if row.decoded}
+    landed = Tables(spark, str(tmp_path)).read("packets").collect()
+    assert sorted(row.packet_id for row in landed) == sorted(decoded)
+
+
+def test_store_is_trimmed_before_the_shuffle(spark, town):
     stored = Tables(spark, town.folder).stored_members()
-    fresh = stored.withColumn("member_text", F.expr("replace(member_text, '.0', '.5')"))
-    once = merge_members(stored, fresh)
-    assert_same_rows(merge_members(once, fresh), once.toArrow().to_pylist())
-    assert "1000, Partial" in once._jdf.queryExecution().executedPlan().toString()
+    plan = merge_members(stored, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "1000, Partial" in plan
 
 
 def test_a_choice_of_sectors_reaches_the_scan(spark, town):
@@ -97,7 +104,8 @@ def test_command_line_backfills_some_sectors_and_a_second_run_replaces_them(spar
         main(["city_backfill_job", *folders, "--sectors", sector])
     output = Output(spark, str(tmp_path))
     assert_same_rows(output.read("details").drop("rtime_day"), reports.gas_monitor_job(town))
-    assert_same_rows(output.read("latest_members"), reports.of_sectors(town.store, "gas"))
+    members = output.read("latest_members").where("sector = 'gas'")
+    assert_same_rows(members, reports.of_sectors(town.store, "gas"))
     assert list(Path(tmp_path).glob("details/commit=*/out_topic=t.gas-DR/rtime_day=*"))
 
 
