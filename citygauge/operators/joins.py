@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from citygauge.operators.series import Series
 from citygauge.session import materialize
-
-MAX_BROADCAST_BYTES_SETTING = "spark.citygauge.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+from citygauge.settings import MAX_BROADCAST_BYTES
 
 # A join on validity intervals tests each fact against every version of its key.
 MAX_JOINED_VERSIONS = 128
@@ -103,4 +101,4 @@ class History:
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return MAX_BROADCAST_BYTES.of(spark)

@@ -1,29 +1,30 @@
 """The store of each sensor's newest samples, which dashboards read."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygauge.functions.members import member_text, member_time, member_values
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR, SENSOR_FIELDS
+from citygauge.settings import CLOCK_TOLERANCE_MS
 
 STORE_LENGTH = 1000
-CLOCK_TOLERANCE_MS = 600_000
 
 MEMBER_FIELDS = f"{SENSOR_FIELDS}, member_text string, score_ms bigint"
 
-_TOLERANT = "sector IN ('bridge', 'water', 'legacy')"
 
+def check_clocks(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
+    """Add each sample's ``skew_ms`` from `now_ms`, and whether it ``is_ahead`` or ``is_behind``.
 
-def is_ahead(skew_ms: str) -> Column:
-    """Whether a sample's time lies too far after its polling time for the store."""
-    strict = f"sector IN ('heat', 'drain') AND {skew_ms} > 0"
-    return F.expr(f"({_TOLERANT} AND {skew_ms} > {CLOCK_TOLERANCE_MS}) OR ({strict})")
-
-
-def is_behind(skew_ms: str) -> Column:
-    """Whether a sample's time lies too far before its polling time for the store."""
-    return F.expr(f"{_TOLERANT} AND {skew_ms} < -{CLOCK_TOLERANCE_MS}")
+    Heat and drain samples may be late but never early, and gas has no clock rule at all.
+    """
+    tolerance_ms = CLOCK_TOLERANCE_MS.of(samples.sparkSession)
+    tolerant = "sector IN ('bridge', 'water', 'legacy')"
+    return samples.withColumn("skew_ms", F.expr(f"time_ms - {now_ms}")).selectExpr(
+        "*",
+        f"sector != 'gas' AND skew_ms > if({tolerant}, {tolerance_ms}, 0) AS is_ahead",
+        f"{tolerant} AND skew_ms < -{tolerance_ms} AS is_behind",
+    )
 
 
 def members_of(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
@@ -31,9 +32,9 @@ def members_of(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
 
     Gas, heat and drain keep all of a sample's values, the despiked sectors only the first.
     """
-    skew_ms = f"time_ms - {now_ms}"
+    plausible = check_clocks(samples, now_ms).where("NOT (is_ahead OR is_behind)")
     vals = "if(sector IN ('gas', 'heat', 'drain'), vals, slice(vals, 1, 1))"
-    return samples.where(~(is_ahead(skew_ms) | is_behind(skew_ms))).select(
+    return plausible.select(
         *SENSOR,
         member_text("time_ms", vals).alias("member_text"),
         F.col("time_ms").alias("score_ms"),

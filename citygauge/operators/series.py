@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from citygauge.operators.columns import computed_once
 from citygauge.session import materialize
+from citygauge.settings import BUSY_KEY_ROWS
 
-# Keys with fewer rows than this aren't worth the extra passes that cutting costs.
-BUSY_KEY_ROWS_SETTING = "spark.citygauge.busyKeyRows"
-DEFAULT_BUSY_KEY_ROWS = 25_000
 CHUNKS_PER_PARTITION = 4
 SAMPLED_ROWS_PER_CHUNK = 32
 
@@ -53,17 +51,17 @@ class Cuts:
 
     @property
     def points(self) -> _CutPoints:
+        """The cut points, sampled once even if several threads ask."""
         with self._lock:
             self._points = self._points or self._sample_points()
         return self._points
 
     def _sample_points(self) -> _CutPoints:
-        settings = self.probe.sparkSession.conf
+        spark = self.probe.sparkSession
         sizes = self.probe.groupBy(self.keys).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        least_rows = int(settings.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-        busy_rows = max(least_rows, (total or 0) / partitions)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        busy_rows = max(BUSY_KEY_ROWS.of(spark), (total or 0) / partitions)
         if not total or largest <= busy_rows:
             return _CutPoints(None, 0)
 

@@ -45,13 +45,21 @@ def sent_alarms(tables: Tables) -> DataFrame:
 
 
 def alarm_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the city's threshold, range and burst alarms to ``alarms``, partitioned by sector."""
+    """Write the city's threshold, range and burst alarms to ``alarms``, partitioned by sector.
+
+    These are exactly the alarms that the monitors would have sent, each with its ``cause`` and its
+    cleaned and zeroed first value ``v``.
+    """
     alarms = sent_alarms(Tables(spark, data_dir))
     return Output(spark, output_dir).publish("alarms", alarms, ["sector"])
 
 
 def alarm_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count alarms per sector and day by cause and level, with totals and the noisiest sensor."""
+    """Count alarms per sector and day by cause and level, with totals and the noisiest sensor.
+
+    A null ``alarm_day`` marks a sector's total, and a null ``sector`` the city's. Only threshold
+    alarms are counted by level. Of equally noisy sensors the least id is shown.
+    """
     alarms = sent_alarms(Tables(spark, data_dir)).withColumn("alarm_day", utc_day("time_ms"))
     finest = ["sensor_id", "sector", "alarm_day"]
     per_sensor = alarms.groupingSets([finest, finest[:2], finest[:1]], *finest).agg(

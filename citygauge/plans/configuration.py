@@ -69,7 +69,11 @@ def config_current(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List gaps and contradictions in the current configuration that would break or mute alarms."""
+    """List gaps and contradictions in the current configuration that would break or mute alarms.
+
+    One row per problem: a missing bound, bounds out of order or a slot that can never match, under
+    its ``slot_no``; no burr bounds, no zero or no slots, once per sensor under -1.
+    """
     findings = [
         f"if({test}, (slot_no, '{problem}' AS problem), NULL)"
         for problem, test in _ROW_PROBLEMS.items()
@@ -82,7 +86,11 @@ def config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every version of a sensor's settings and slots its validity interval, end excluded."""
+    """Give every version of a sensor's settings and slots its validity interval, end excluded.
+
+    A version lasts until the same piece is set again or its node is removed; the current one has no
+    end. Versions that lasted no time stay, and numbering goes on after a removal.
+    """
     changes = Tables(spark, data_dir).configuration().item_changes()
     changes = materialize(changes.where("item != 'status'").drop("status").distinct())
     series = Series.of(changes, [*SENSOR, "item"], CHANGE_ORDER)
@@ -101,7 +109,11 @@ def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which each sensor was live, on trial or switched off."""
+    """List the periods in which each sensor was live, on trial or switched off.
+
+    Setting the same status again doesn't start a period, and removing a node doesn't end one. The
+    current period has no ``valid_to_ms``.
+    """
     changes = Tables(spark, data_dir).configuration().item_changes()
     changes = materialize(changes.where("item = 'status'"))
     series = Series.of(changes, SENSOR, CHANGE_ORDER)
@@ -112,7 +124,11 @@ def sensor_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell what each change really did, so that operators see which ones were silently ignored."""
+    """Tell what each change really did, so that operators see which ones were silently ignored.
+
+    ``effect`` is 'removed', 'unreadable', 'applied' or 'ignored'. Each change is judged alone, so
+    one that repeats the current values still counts as applied.
+    """
     effects = parse_changes(Tables(spark, data_dir).read("config_changes")).selectExpr(
         "change_id",
         "sector",
@@ -129,7 +145,11 @@ def config_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packet_config_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the changes behind the settings, slots and status that governed each sound packet."""
+    """Name the changes behind the settings, slots and status that governed each sound packet.
+
+    A change counts from its own millisecond on. An id is null if that item was never set, or had
+    been removed.
+    """
     packets = Tables(spark, data_dir).configured_packets()
     return packets.select(
         "packet_id", *SENSOR, "settings_change_id", "slots_change_id", "status_change_id", "status"
@@ -137,7 +157,11 @@ def packet_config_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that report without a configuration, and configurations that serve nobody."""
+    """Find sensors that report without a configuration, and configurations that serve nobody.
+
+    ``coverage`` goes by the state after all changes, while ``n_unconfigured`` counts the packets
+    that had neither settings nor slots at their own time. A status alone is no configuration.
+    """
     tables = Tables(spark, data_dir)
     configuration = tables.configuration()
     is_bare = "settings IS NULL AND slots IS NULL"

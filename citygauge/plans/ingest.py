@@ -35,7 +35,11 @@ def packet_quarantine(
 
 
 def packet_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each sound packet reaches the store, the alarms and the processed output."""
+    """Tell whether each sound packet reaches the store, the alarms and the processed output.
+
+    This depends only on the status in force and, for bridges, the data type. It answers the
+    question why a sensor's data is missing from one of the outputs.
+    """
     packets = route(Tables(spark, data_dir).configured_packets())
     return packets.select("packet_id", *SENSOR, "status", *DESTINATIONS)
 
@@ -43,7 +47,10 @@ def packet_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_detail_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every sample as received to ``raw_details``, partitioned by output topic and day."""
+    """Write every sample as received to ``raw_details``, partitioned by output topic and day.
+
+    The day is that of the sample's own time, however wrong its clock. Resent packets stay.
+    """
     details = raw_details(_spread_log(spark, data_dir).sound).select(
         "packet_id",
         "pos",
@@ -58,7 +65,10 @@ def raw_detail_archive(
 def raw_detail_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every sample to ``raw_records`` as the keyed binary record for its raw topic."""
+    """Write every sample to ``raw_records`` as the keyed binary record for its raw topic.
+
+    The key is the sensor id. The result shows each payload in hex, for inspection.
+    """
     records = raw_details(_spread_log(spark, data_dir).sound).select(
         "packet_id",
         "pos",

@@ -30,7 +30,11 @@ _HAS_LEVEL = "classified AND alarm_level IS NOT NULL"
 
 
 def slot_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each sample's time-of-day slot, and say why a sample goes unchecked."""
+    """Find each sample's time-of-day slot, and say why a sample goes unchecked.
+
+    ``outcome`` is 'no_slots', 'no_match', 'stopped' if an earlier sample of the packet had no
+    match, or 'matched'. Only the last kind is ever graded.
+    """
     packets = match_slots(Tables(spark, data_dir).configured_packets(sectors.SLOTTED))
     return samples_of(packets, "slot_no", "applied_slot").selectExpr(
         "packet_id",
@@ -46,13 +50,21 @@ def slot_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade all gas, heat and drain samples by the value bands of their time."""
+    """Grade all gas, heat and drain samples by the value bands of their time.
+
+    A sample gets the first level whose band holds its value, else 0. One that isn't ``classified``
+    had no bounds and shows the level that it came with.
+    """
     graded = grade_packets(Tables(spark, data_dir).configured_packets(sectors.BANDED))
     return graded.select("packet_id", "pos", *SENSOR, "time_ms", "v", "classified", "alarm_level")
 
 
 def ring_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade all water, legacy and measured bridge samples by the rings of their time."""
+    """Grade all water, legacy and measured bridge samples by the rings of their time.
+
+    ``x`` is the value after zeroing, and the further out it lies, the graver its level. One that
+    isn't ``classified`` had no bounds and shows the level that it came with.
+    """
     packets = Tables(spark, data_dir).configured_packets(sectors.RINGED)
     return grade_packets(packets.where(IS_SIGNAL)).selectExpr(
         "packet_id", "pos", *SENSOR, "time_ms", "v AS x", "classified", "alarm_level"
@@ -60,7 +72,11 @@ def ring_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def muted_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the breaches that raised no alarm because the sensor was on trial or switched off."""
+    """Count the breaches that raised no alarm because the sensor was on trial or switched off.
+
+    One row per sensor and status. Gas and water sensors on trial do raise alarms, so only their
+    other statuses appear.
+    """
     packets = route(Tables(spark, data_dir).configured_packets())
     return (
         grade_packets(packets.where(f"{IS_SIGNAL} AND NOT to_alarm"))
@@ -76,7 +92,11 @@ def muted_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each sensor's consecutive breaches into episodes, and tell when they cleared."""
+    """Fold each sensor's consecutive breaches into episodes, and tell when they cleared.
+
+    An episode is known by its first sample, and runs across packets and pauses until a sample of
+    level 0 comes. Samples without a level neither count nor end it.
+    """
     tables = Tables(spark, data_dir)
     log = tables.packet_log()
     series = log.arrivals.then_by("pos")
@@ -102,7 +122,11 @@ def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sensor's moves between levels, to reveal chattering and sudden escalation."""
+    """Count each sensor's moves between levels, to reveal chattering and sudden escalation.
+
+    A step joins two samples that are neighbours in time and at most an hour apart. Steps that stay
+    on one level count too, so ``total_ms`` tells how long the sensor spends there.
+    """
     tables = Tables(spark, data_dir)
     log = tables.packet_log()
     series = log.by_sample_time(*SENSOR)
@@ -143,7 +167,11 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alarm_throttle_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how many bridge breaches would be sent under shorter and longer throttles."""
+    """Compare how many bridge breaches would be sent under shorter and longer throttles.
+
+    One row per interval and sensor, over the uncleaned breaches. ``n_grave_dropped`` is the price
+    of an interval: the level-1 breaches that it keeps from the operators.
+    """
     tables = Tables(spark, data_dir)
     log = tables.packet_log(["bridge"])
     graded = grade_packets(tables.configuration(["bridge"]).attach(log).where(IS_SIGNAL))

@@ -33,27 +33,46 @@ def quality_config_load(
 
 
 def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List bridge packets with more or fewer samples than one second at their location's rate."""
+    """List bridge packets with more or fewer samples than one second at their location's rate.
+
+    ``count_differs`` is the plain test. ``coarse_differs`` is the older whole-number one, which
+    misses most short packets but is kept for comparison with earlier reports.
+    """
     return _checks(spark, data_dir).completeness()
 
 
 def quality_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List bridge samples outside their instrument's range, with the count per packet."""
+    """List bridge samples outside their instrument's range, with the count per packet.
+
+    Only a sample's first value counts, and a value exactly on a limit is fine.
+    """
     return _checks(spark, data_dir).range_violations()
 
 
 def quality_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List bridge samples received over ten seconds late or over five seconds early."""
+    """List bridge samples received over ten seconds late or over five seconds early.
+
+    ``delay_ms`` runs from the sample's own time to its packet's arrival at the collector. Locations
+    without a usable range aren't checked.
+    """
     return _checks(spark, data_dir).timeliness()
 
 
 def quality_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the breaks in each bridge location's signal from one packet to the next."""
+    """List the breaks in each bridge location's signal from one packet to the next.
+
+    A break is more than one sample interval from a packet's last sample to the first sample of the
+    next to arrive. For gaps that late packets never filled, see `location_availability`.
+    """
     return _checks(spark, data_dir).interruptions()
 
 
 def quality_unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List bridge locations that escape some or all checks for lack of a usable rule."""
+    """List bridge locations that escape some or all checks for lack of a usable rule.
+
+    Their silence in the violation tables would otherwise pass for good quality. Packets without any
+    location form one row.
+    """
     unchecked = _checks(spark, data_dir).unchecked()
     return unchecked.groupBy("location_id", "reason").agg(
         F.count("*").alias("n_packets"),
@@ -90,7 +109,11 @@ def quality_cube(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def quality_worst_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each bridge's three locations with the most flawed packets, as a maintenance list."""
+    """Rank each bridge's three locations with the most flawed packets, as a maintenance list.
+
+    A packet is flawed if it breaks any check, and counts once. On a tie the location with fewer
+    packets is the worse.
+    """
     worst_first = Window.partitionBy("bridge_id").orderBy(
         F.desc("n_flawed"), "n_packets", "location_id"
     )

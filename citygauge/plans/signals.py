@@ -28,7 +28,11 @@ _SECOND = f"time_ms div {SECOND_MS} AS second"
 def ten_minute_summaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Condense the readings into ``ten_minute_summaries`` per sensor, partitioned by day."""
+    """Condense the readings into ``ten_minute_summaries`` per sensor, partitioned by day.
+
+    A reading belongs to the window of its own time, however late it came. Of several with one time
+    only the last to arrive counts.
+    """
     log = Tables(spark, data_dir).packet_log()
     readings = last_per_time(log.readings(), log.by_sample_time("sensor_id"), "v")
     summaries = readings.groupBy("sensor_id", floor_to("time_ms", GRID_MS).alias("window_ms")).agg(
@@ -63,7 +67,11 @@ def regular_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find long stretches of one repeated value, a fault that no range or threshold reveals."""
+    """Find long stretches of one repeated value, a fault that no range or threshold reveals.
+
+    One row per run of at least twenty readings in time order. It is ``ongoing`` if it includes the
+    sensor's newest reading.
+    """
     log = Tables(spark, data_dir).packet_log()
     series = log.by_sample_time("sensor_id")
     return (
@@ -82,7 +90,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag readings far from their sensor's last thirty, which needs no configured bounds."""
+    """Flag readings far from their sensor's last thirty, which needs no configured bounds.
+
+    ``score`` is the distance from their mean in standard deviations, and must exceed six. A reading
+    with a shorter or a constant history isn't judged.
+    """
     log = Tables(spark, data_dir).packet_log()
     readings = log.readings().select("sensor_id", *ARRIVAL, "pos", "time_ms", "v")
     history = {"n": F.count("v"), "mean_v": F.avg("v"), "sd_v": F.stddev_samp("v")}
@@ -128,7 +140,11 @@ def bridge_sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strain_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line from each bridge's temperature to its strain, for a temperature-aware zero."""
+    """Fit a line from each bridge's temperature to its strain, for a temperature-aware zero.
+
+    One least-squares line per strain location, over the per-second means of both. It needs ten
+    shared seconds and a temperature that varies.
+    """
     readings = Tables(spark, data_dir).ruled_readings("bridge_id")
 
     def per_second(sensor_type: str, keys: list[str], name: str) -> DataFrame:

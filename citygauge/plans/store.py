@@ -15,19 +15,29 @@ from citygauge.sources.versioned import Output
 def latest_store_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the gas, heat and drain samples into the stored sets and write ``latest_members``."""
+    """Merge the gas, heat and drain samples into the stored sets and write ``latest_members``.
+
+    The other sectors' sets are written unchanged. The result is the merged sets, ranked from the
+    newest member. Merging the same packets again changes nothing.
+    """
     return _merge_store(Tables(spark, data_dir), sectors.BANDED, Output(spark, output_dir))
 
 
 def latest_store_merge_cleaned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the despiked, zeroed bridge, water and legacy samples and write ``latest_members``."""
+    """Merge the despiked, zeroed bridge, water and legacy samples and write ``latest_members``.
+
+    Works like `latest_store_merge`, but these sectors store only a sample's first value.
+    """
     return _merge_store(Tables(spark, data_dir), sectors.RINGED, Output(spark, output_dir))
 
 
 def latest_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every sensor's stored set back as an ordered series of times and values."""
+    """Read every sensor's stored set back as an ordered series of times and values.
+
+    ``seq_no`` counts from the oldest member. Fields that aren't plain numbers become null.
+    """
     return read_members(Tables(spark, data_dir).read("latest_members"))
 
 

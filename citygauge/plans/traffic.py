@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citygauge.functions.clock import DAY_MS, HOUR_MS, floor_to, utc_day
 from citygauge.operators.configuration import Configuration
-from citygauge.operators.latest_store import is_ahead, is_behind
+from citygauge.operators.latest_store import check_clocks
 from citygauge.operators.quality import MAX_DELAY_MS, MIN_DELAY_MS
 from citygauge.operators.routing import IS_SWITCHED_ON
 from citygauge.operators.statistics import QUANTILE_ACCURACY, median_and_spread
@@ -23,15 +23,19 @@ SKETCH_PRECISION = 14
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per sensor the samples that the latest-samples store would refuse for their clock."""
+    """Count per sensor the samples that the latest-samples store would refuse for their clock.
+
+    A sample's skew is its time minus its polling time. All samples of sound packets count, whatever
+    the status.
+    """
     samples = Tables(spark, data_dir).packet_log().samples()
     return (
-        samples.withColumn("skew_ms", F.expr("time_ms - polled_ms"))
+        check_clocks(samples)
         .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("n_samples"),
-            F.count_if(is_ahead("skew_ms")).alias("n_ahead"),
-            F.count_if(is_behind("skew_ms")).alias("n_behind"),
+            F.count_if("is_ahead").alias("n_ahead"),
+            F.count_if("is_behind").alias("n_behind"),
             F.min("skew_ms").alias("min_skew_ms"),
             F.max("skew_ms").alias("max_skew_ms"),
         )
@@ -62,7 +66,11 @@ def terminal_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per topic and day how long samples take from being measured to being read."""
+    """Estimate per topic and day how long samples take from being measured to being read.
+
+    Count and extremes are exact. The percentiles come from a bounded sketch, so a busy topic costs
+    no more memory than a quiet one.
+    """
     samples = Tables(spark, data_dir).packet_log().samples()
     quantiles = F.percentile_approx("delay_ms", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -78,7 +86,11 @@ def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per sensor the readings that come late, repeat a time or contradict each other."""
+    """Count per sensor the readings that come late, repeat a time or contradict each other.
+
+    A reading is late if an earlier arrival had a later time. A conflict is a time that comes with
+    more than one value.
+    """
     log = Tables(spark, data_dir).packet_log()
     readings = log.readings().select("sensor_id", *ARRIVAL, "pos", "time_ms", "v")
     series = log.by_arrival("sensor_id").then_by("pos")
@@ -102,7 +114,11 @@ def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from the packet headers where each sensor was mounted, and when it moved."""
+    """Derive from the packet headers where each sensor was mounted, and when it moved.
+
+    One row per stay, a run of packets from one location. ``to_ms`` is when the next stay began, and
+    null for the current one.
+    """
     log = Tables(spark, data_dir).packet_log()
     series = log.by_arrival("sensor_id")
     packets = log.sound.select("sensor_id", *ARRIVAL, "location_id")

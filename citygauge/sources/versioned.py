@@ -58,17 +58,17 @@ class VersionedTable:
         self._folders[version] = folder
         self._written_here.add(version)
 
-    def version(self, number: int) -> DataFrame:
-        """The rows of one version; none if it doesn't exist."""
-        return self.since(number, before=number + 1)
-
     def newest(self, before: float = float("inf")) -> DataFrame:
         """The rows of the greatest version below `before`."""
-        return self.version(self.last_version(before))
+        return self.versions(self.last_version(before))
 
     def since(self, first: int = 0, before: float = float("inf")) -> DataFrame:
         """The rows of all versions from `first` up to, but without, `before`."""
-        folders = [folder for at, folder in list(self._folders.items()) if first <= at < before]
+        return self.versions(*[at for at in list(self._folders) if first <= at < before])
+
+    def versions(self, *numbers: int) -> DataFrame:
+        """The rows of some versions. One that doesn't exist has none."""
+        folders = [self._folders[number] for number in numbers if number in self._folders]
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
             if not folders:
@@ -137,7 +137,7 @@ class UpsertTable:
     def _snapshot(self, version: int) -> DataFrame:
         if version < 0 and self._initial is not None:
             return self._initial
-        return self._snapshots.version(version)
+        return self._snapshots.versions(version)
 
 
 class Output:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from citygauge import sectors
 from citygauge.functions.clock import MINUTE_MS, floor_to
-from citygauge.operators.latest_store import CLOCK_TOLERANCE_MS
 from citygauge.operators.packets import IS_SOUND, PacketLog
 from citygauge.operators.series import Series
 from citygauge.plans.alarms import sent_alarms
 from citygauge.schemas import ARRIVAL, SENSOR
 from citygauge.session import concurrently, materialize
+from citygauge.settings import CLOCK_TOLERANCE_MS
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import VersionedTable
 from citygauge.streaming.runner import Pace, StreamRun, save_state
@@ -77,7 +77,7 @@ def stream_last_reading(
     log = PacketLog(tables.stream("packets", pace.files_per_batch), tables.routes, sectors.ALL)
     newest = (
         log.readings()
-        .where(f"time_ms - polled_ms <= {CLOCK_TOLERANCE_MS}")
+        .where(f"time_ms - polled_ms <= {CLOCK_TOLERANCE_MS.of(spark)}")
         .groupBy(*SENSOR)
         .agg(
             F.max(F.struct("time_ms", *ARRIVAL, "pos", "location_id", "vals")).alias("newest"),

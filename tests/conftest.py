@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from citygauge.operators.series import BUSY_KEY_ROWS_SETTING
 from citygauge.session import build_session
+from citygauge.settings import BUSY_KEY_ROWS
 from tests.brute_force.city import City
 from tests.town import write_town
 
@@ -52,7 +52,7 @@ def data_root():
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: busy keys are cut and nothing is broadcast."""
     settings = {
-        BUSY_KEY_ROWS_SETTING: "2",
+        BUSY_KEY_ROWS.name: "2",
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

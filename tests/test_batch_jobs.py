@@ -3,7 +3,11 @@
 import pytest
 
 from citygauge.cli import jobs
+from citygauge.operators.monitoring import Monitor
+from citygauge.settings import CLOCK_TOLERANCE_MS
+from citygauge.sources.tables import Tables
 from tests.brute_force import reports
+from tests.brute_force.city import City
 from tests.compare import assert_same_rows
 
 JOBS = {
@@ -29,3 +33,18 @@ def test_job_matches_brute_force(job, results, town):
     assert_same_rows(rows, getattr(reports, job)(town))
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
+
+
+def test_all_details_of_the_sample_data_match_brute_force(spark, data_root):
+    city = City(data_root / "sf0.001")
+    tables = Tables(spark, city.folder)
+    assert_same_rows(Monitor(tables.packet_log(), tables.configuration()).details(), city.details)
+
+
+def test_clock_tolerance_is_a_session_setting(spark, town):
+    session = spark.newSession()
+    session.conf.set(CLOCK_TOLERANCE_MS.name, "5000")
+    report = JOBS["clock_skew_report"](session, town.folder).where("sector = 'water'").collect()
+    samples = reports.of_sectors(town.samples, "water")
+    n_behind = sum(sample.polled_ms - sample.time_ms > 5000 for sample in samples)
+    assert sum(row.n_behind for row in report) == n_behind

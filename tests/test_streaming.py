@@ -11,6 +11,7 @@ from citygauge.cli import jobs
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import VersionedTable
 from citygauge.streaming.boards import watch_floods
+from citygauge.streaming.latency import stamped
 from citygauge.streaming.monitors import SectorMonitor
 from citygauge.streaming.runner import Pace, StreamRun
 from tests.brute_force import reports
@@ -144,3 +145,15 @@ def test_latency_report_counts_exactly_and_is_ordered(spark, town, caplog):
         assert 0 <= row.min_ms <= row.p50_ms <= row.p95_ms <= row.p99_ms <= row.max_ms
         assert row.min_ms <= row.mean_ms <= row.max_ms
     assert "processing latency" in caplog.text
+
+
+def test_running_monitor_picks_up_a_change_that_lands_between_batches(spark, town, tmp_path):
+    inbox = shutil.copytree(town.folder, tmp_path / "in", ignore=shutil.ignore_patterns("config*"))
+    tables = Tables(spark, str(inbox))
+    monitor = SectorMonitor(["gas"], tables, StreamRun(spark, str(tmp_path / "out"), None, Pace()))
+    for batch_id, is_later in enumerate((False, True)):
+        changes = [c for c in town.table("config_changes") if (c.changed_ms > MIDNIGHT) == is_later]
+        write_table(inbox, "config_changes", changes, part=batch_id)
+        packets = tables.read("packets").where(f"(polled_ms > {MIDNIGHT}) = {is_later}")
+        monitor.handle(stamped(packets), batch_id)
+    assert_same_rows(monitor.details.since(), reports.gas_monitor_job(town))
