@@ -135,6 +135,7 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clustered = _cluster(profiles)
     # The model's centres lag one iteration behind its assignment, so the means are taken anew.
+    # There is a row per cluster, which is few enough to broadcast.
     means = clustered.groupBy("cluster_no").agg(
         F.array([F.expr(f"avg(profile[{at}])") for at in parts]).alias("mean")
     )

@@ -4,9 +4,12 @@ import pytest
 
 from citygauge import sectors
 from citygauge.cli import jobs
+from citygauge.operators.monitoring import STATE_TABLES, Monitor
+from citygauge.operators.packets import PacketLog
 from citygauge.sources.tables import Tables
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
+from tests.town import HOUR, MIDNIGHT
 
 JOBS = [
     "city_backfill_job",
@@ -54,3 +57,19 @@ def test_no_chunk_holds_much_of_a_busy_sensor(spark, town, as_if_huge):
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_brute_force(job, results, town):
     assert_same_rows(results[job].result(), getattr(reports, job)(town))
+
+
+def test_state_passes_between_batches_whose_keys_are_cut(spark, town, as_if_huge):
+    tables = Tables(spark, town.folder)
+    configuration = tables.configuration()
+    fields = {name: f for of_sector in STATE_TABLES.values() for name, f in of_sector.items()}
+    state = {name: spark.createDataFrame([], f) for name, f in fields.items()}
+    details = []
+    for side in ("<=", ">"):
+        packets = tables.read("packets").where(f"polled_ms {side} {MIDNIGHT + 6 * HOUR + 2000}")
+        monitor = Monitor(PacketLog(packets, tables.routes, sectors.RINGED), configuration, state)
+        details.append(monitor.details())
+        state = {name: rows.checkpoint() for name, rows in monitor.state().items()}
+        assert not any(rows.isEmpty() for rows in state.values())
+    expected = reports.of_sectors(town.details, *sectors.RINGED)
+    assert_same_rows(details[0].union(details[1]), expected)
