@@ -16,7 +16,7 @@ from citygauge.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node in the string columns ``a`` and ``b`` of `edges`."""
+    """``(node, component)`` for every node in the string or bigint columns ``a`` and ``b``."""
     passes = []
     while True:
         leaders = materialize(_elect_leaders(edges, seed=len(passes)))
@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
-    proposals = ranked.mapInArrow(_propose_leaders, "node string, rank bigint, leader string")
+    kind = edges.schema["a"].dataType.simpleString()
+    proposals = ranked.mapInArrow(_propose_leaders, f"node {kind}, rank bigint, leader {kind}")
     return proposals.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS leader"))
 
 
