@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of a held-out third."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    model = ToxicityModel.fit(*labelled_sample(docs, labels))
+    model = ToxicityModel.fit(labelled_sample(docs, labels))
     scored = spread(docs).select(
         "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
     )

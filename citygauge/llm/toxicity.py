@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from citygauge.llm.batches import (
     PerWorker,
@@ -46,6 +47,9 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_LIFT = 25
 _MINING_PASSES = 3
 _SCORE_SLOPE = 3.0
+_MACHINE = pa.schema(
+    {"subsequences": pa.list_(pa.int64()), "weights": pa.list_(pa.float64()), "bias": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -57,22 +61,33 @@ class ToxicityModel:
     @classmethod
     def fit(
         cls,
-        toxic: Sequence[str],
-        clean: Sequence[str],
+        sample: DataFrame,
         kernel: SubsequenceKernel = SubsequenceKernel(),
         n_landmarks: int = 1024,
         cost: float = 10.0,
         seed: int = 0,
     ) -> "ToxicityModel":
-        """Learn from sentences or documents, such as those of `labelled_sample`.
+        """Learn, in one task, from a bounded `sample` of sentences or documents.
 
-        Copies and near copies count once. If no word tells the two kinds apart, as when either is
-        missing, the model finds nothing toxic.
+        Its columns are ``text`` and the flag ``toxic``, as `labelled_sample` gives them. Copies and
+        near copies count once. If no word tells the two kinds apart, as when either is missing,
+        the model finds nothing toxic.
         """
-        insults, harmless = _label_sentences(_without_copies(toxic), _without_copies(clean))
-        if not insults or not harmless:
-            return cls(KernelMachine(kernel, np.empty(0, np.int64), np.empty(0), -1.0))
-        return cls(_train(insults, harmless, kernel, n_landmarks, cost, seed))
+
+        def learn(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("lot")
+            kinds = rows["toxic"], pc.invert(rows["toxic"])
+            toxic, clean = (_without_copies(rows["text"].filter(kind)) for kind in kinds)
+            insults, harmless = _label_sentences(toxic, clean)
+            machine = _train(insults, harmless, kernel, n_landmarks, cost, seed)
+            columns = [[machine.subsequences], [machine.weights], [machine.bias]]
+            return pa.table(columns, schema=_MACHINE)
+
+        rows = sample.select("toxic", whole_text("text").alias("text")).dropna()
+        as_one = rows.withColumn("lot", F.xxhash64("text")).groupBy()
+        learned = as_one.applyInArrow(learn, from_arrow_schema(_MACHINE)).collect()
+        subsequences, weights, bias = learned[0] if learned else ([], [], -1.0)
+        return cls(KernelMachine(kernel, np.array(subsequences, np.int64), np.array(weights), bias))
 
     def score(self, text: Column | str) -> Column:
         """The toxicity of each whole text, from 0 to 1, where 0.5 is the machine's boundary.
@@ -108,12 +123,12 @@ def labelled_sample(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-) -> tuple[list[str], list[str]]:
-    """Whole toxic and clean texts to learn from, within the given bounds for each kind.
+) -> DataFrame:
+    """``(text, toxic)``: whole texts to learn from, within the given bounds for each kind.
 
     The choice is pseudo-random and depends only on the ids. Rows with a null id, text or label
     aren't used, repeated rows count once, and an id with conflicting labels counts as toxic. Only
-    the chosen texts are ever shuffled or collected.
+    the chosen texts are ever shuffled.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     verdicts = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic")
@@ -127,10 +142,7 @@ def labelled_sample(
         drawn = kind.orderBy("lot").limit(max_rows).toArrow()
         chosen.append(drawn.filter(pa.array(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)))
     ids = docs.sparkSession.createDataFrame(pa.concat_tables(chosen), sized.schema)
-    sample = texts.join(F.broadcast(ids), "id").withColumn("text", whole_text("text"))
-    sample = sample.toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
-    found, is_toxic = sample["text"], sample["toxic"]
-    return found.filter(is_toxic).to_pylist(), found.filter(pc.invert(is_toxic)).to_pylist()
+    return texts.join(F.broadcast(ids), "id").select("text", "toxic")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -169,21 +181,19 @@ def _readings(tokens: Sequence[str]) -> tuple[list[str], np.ndarray]:
     return list(chain.from_iterable(readings)), np.array([len(some) for some in readings], np.int64)
 
 
-def _without_copies(texts: Sequence[str]) -> list[str]:
+def _without_copies(texts: pa.ChunkedArray) -> pa.Array:
     """Drop texts whose least shingles were mostly seen before, lest their words seem telling."""
-    kept, seen = [], set()
-    texts = [text for text in texts if text]
-    for text, shingles in zip(texts, shingle_sets(pa.array(texts, pa.large_string()), 5)):
+    texts, is_new, seen = texts.combine_chunks(), [], set()
+    for shingles in shingle_sets(texts, 5):
         sketch = shingles[:16].tolist()
-        if 2 * len(seen.intersection(sketch)) <= len(sketch):
-            kept.append(text)
+        is_new.append(2 * len(seen.intersection(sketch)) <= len(sketch))
         seen.update(sketch)
-    return kept
+    return texts.filter(pa.array(is_new, pa.bool_()))
 
 
-def _word_sets(texts: Sequence[str], numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _word_sets(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text and word, with new words added to `numbers`."""
-    texts, pairs = pa.array(texts, pa.string()), [np.empty(0, np.int64)]
+    pairs = [np.empty(0, np.int64)]
     for portion in text_portions(texts):
         tokens, rows = _tokens(texts[portion])
         tokens = tokens.dictionary_encode()
@@ -195,7 +205,7 @@ def _word_sets(texts: Sequence[str], numbers: dict[str, int]) -> tuple[np.ndarra
     return np.divmod(np.concatenate(pairs), 1 << 32)
 
 
-def _label_sentences(toxic: list[str], clean: list[str]) -> tuple[Counter, Counter]:
+def _label_sentences(toxic: pa.Array, clean: pa.Array) -> tuple[Counter, Counter]:
     """How many toxic sentences have each telling word, and how many clean ones each other word."""
     numbers = {}
     in_toxic, in_clean = _word_sets(toxic, numbers), _word_sets(clean, numbers)
@@ -203,8 +213,8 @@ def _label_sentences(toxic: list[str], clean: list[str]) -> tuple[Counter, Count
         return Counter(), Counter()
     is_telling = _find_telling(list(numbers), in_toxic, in_clean)
 
-    def sentence_counts(texts: list[str], is_wanted: np.ndarray) -> Counter:
-        sentences = pc.split_pattern_regex(pa.array(texts), _SENTENCE_END).flatten()
+    def sentence_counts(texts: pa.Array, is_wanted: np.ndarray) -> Counter:
+        sentences = pc.split_pattern_regex(texts, _SENTENCE_END).flatten()
         counts = np.bincount(_word_sets(sentences, numbers)[1], minlength=len(numbers))
         counts = (counts[: len(is_wanted)] * is_wanted).tolist()
         return Counter({word: count for word, count in zip(numbers, counts) if count})
@@ -260,6 +270,8 @@ def _train(
     seed: int,
 ) -> KernelMachine:
     """Most harmless words are far from the boundary, so only those that come near are added."""
+    if not insults or not harmless:
+        return KernelMachine(kernel, np.empty(0, np.int64), np.empty(0), -1.0)
     random = np.random.default_rng(seed)
     plain = [word for word, _ in insults.most_common(4 * n_landmarks)]
     shares = np.array([insults[word] for word in plain]) ** 0.5
