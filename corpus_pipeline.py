@@ -38,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic by a model of the folder's ``labels``. Null texts stay."""
-    model = ToxicityModel.fit(*labelled_sample(docs, read_table(spark, sf_dir, "labels")))
+    model = ToxicityModel.fit(labelled_sample(docs, read_table(spark, sf_dir, "labels")))
     return spread(docs).where(model.score("text") < TOXIC_FROM)
 
 
