@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from citygauge.llm.batches import ranges, run_bounds
 from citygauge.llm.cross_polytope import CrossPolytopeHash, unit_rows
-from citygauge.llm.skew import HOT_KEY_ROWS, lookup, salted_join, smallest_reachable, tiles
+from citygauge.llm.skew import (
+    HOT_KEY_ROWS,
+    least_connected,
+    lookup,
+    salted_join,
+    smallest_reachable,
+    tiles,
+)
 from citygauge.session import materialize
 
 _FINGERPRINT = ["print_a", "print_b"]
@@ -69,7 +76,7 @@ def near_duplicates(
     links = materialize(_links_across_labels(labelled, hashing, cosine, dimension))
 
     edges = labelled.select("id", "label").union(links.select("id", "root")).toDF("a", "b")
-    components = smallest_reachable(materialize(edges.where("a != b"))).toDF("id", "component_id")
+    components = smallest_reachable(edges.where("a != b")).toDF("id", "component_id")
     per_vector = (
         labelled.select(*_FINGERPRINT, "id", "label_size")
         .join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
@@ -144,7 +151,8 @@ def _links_across_labels(
     entries = entries.withColumn("is_indexed", F.col("nth") % hashing.n_probes == 0).drop("nth")
     details = labelled.select("id", "copies", "vector", "buckets")
     tile = ["bucket", "low_block", "high_block"]
-    tiled = salted_join(materialize(tiles(entries)), details, ["id"])
+    tiled = tiles(entries.withColumn("weight", F.lit(1)), HOT_KEY_ROWS.of(entries.sparkSession))
+    tiled = salted_join(materialize(tiled), details, ["id"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_groups(batches, tile):
@@ -195,10 +203,7 @@ class _Verifier:
         a, b = np.concatenate([a[is_due], b[is_due]]), np.concatenate([b[is_due], a[is_due]])
 
         n_links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
-        roots = np.arange(len(ids))
-        while (roots[a] != roots[b]).any():
-            np.minimum.at(roots, a, roots[b])
-            roots = roots[roots]
+        roots = least_connected(len(ids), a, b)
         return np.stack([ids, n_links, ids[roots]])[:, n_links > 0]
 
     @staticmethod

@@ -10,7 +10,10 @@ Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
    documents thus costs one number per chunk.
 2. Shingles that occur once can't be shared. They only take up places at the start of the prefix,
    and most documents, having nothing else there, leave the join at this point. Equal sets merge.
-3. Prefixes meet in tiles of bounded size, and pairs with enough matches are verified in full.
+3. Every prefix shingle names one of its sets as a hub, and each set goes to the hubs of its prefix.
+   Similar sets thus meet, and since their shingles mostly agree on the hub, few copies travel.
+4. A task indexes the prefixes of the sets at a hub, counts matches and verifies the pairs that have
+   enough. A crowded hub is cut into tiles of bounded size. Candidate pairs never leave the task.
 """
 
 import hashlib
@@ -20,19 +23,25 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from citygauge.llm.batches import binary_array, bounds_of, flat, tally
-from citygauge.llm.skew import lookup, salted_join, smallest_reachable, tiles
+from citygauge.llm.batches import binary_array, bounds_of, flat, ranges, tally
+from citygauge.llm.skew import lookup, smallest_reachable, tiles, with_summary
 from citygauge.llm.words import shingle_sets, whole_text
 from citygauge.session import materialize
 
 # Verifying this many shingles of a pair costs about as much as handling one index hit.
 _SHINGLES_PER_HIT = 16
 
-_HUBS_PER_SET = 3
+# In a block a set weighs as much as its shingles, but at least this, which bounds their number.
+_MIN_SET_WEIGHT = 512
+
+# Corpus-wide counts travel as one byte, on a scale with so many steps per doubling.
+_STEPS_PER_DOUBLING = 6
+
+_TILE = ("bucket", "low_block", "high_block")
 
 _PROFILE = pa.schema(
     {
@@ -40,7 +49,8 @@ _PROFILE = pa.schema(
         "size": pa.int64(),
         "set_key": pa.binary(),
         "matches": pa.int64(),
-        "n_prefix": pa.int64(),
+        "n_indexed": pa.int32(),
+        "n_prefix": pa.int32(),
         "shared": pa.list_(pa.int64()),
     }
 )
@@ -68,15 +78,17 @@ class PrefixRule:
         candidates = np.minimum(hits[0], hits / np.arange(1, len(hits) + 1))
         return int(np.argmin(hits + candidates * len(counts) / _SHINGLES_PER_HIT)) + 1
 
-    def prefix_length(self, size: int, matches: int) -> int:
-        """Enough for a set's own `matches` with smaller sets, and any choice of larger ones."""
-        as_smaller = size - math.ceil(2 * size * self.threshold / (1 + self.threshold))
-        return min(size, max(self.spare(size) + matches, as_smaller + self.max_matches))
-
-    def overlap_sql(self, total_size: str) -> str:
+    def overlap(self, total_size: int | np.ndarray) -> int | np.ndarray:
         """The least number of shared shingles that links two sets whose sizes add up to this."""
-        above, both = self.threshold.numerator, sum(self.threshold.as_integer_ratio())
-        return f"((({total_size}) * {above} + {both - 1}) div {both})"
+        return -(-total_size * self.threshold.numerator // sum(self.threshold.as_integer_ratio()))
+
+    def indexed_length(self, size: int) -> int:
+        """The prefix in which a larger set may look for matches, however many it asks for."""
+        return min(size, size - self.overlap(2 * size) + self.max_matches)
+
+    def prefix_length(self, size: int, matches: int) -> int:
+        """The indexed prefix, or that which `matches` with smaller sets take, if it is longer."""
+        return max(self.spare(size) + matches, self.indexed_length(size))
 
 
 class JaccardJoin:
@@ -84,7 +96,8 @@ class JaccardJoin:
 
     A text with fewer words has one shingle. A null text or one without words has none and links
     with nothing. Texts of any length count whole. Rows with a null id are left out, repeated rows
-    are copies like any other, and further columns are ignored. An empty table gives no rows.
+    are copies like any other, and different texts under one id count as linked if both link at
+    all. Further columns are ignored. An empty table gives no rows.
     """
 
     def __init__(
@@ -96,6 +109,7 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
         chunk_bytes: int = 4 << 20,
+        block_shingles: int = 1 << 19,
     ):
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
@@ -104,115 +118,134 @@ class JaccardJoin:
             F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text")
         ).where("doc_id IS NOT NULL")
         self._profiles = materialize(_profiles(texts, self._rule, width, chunk_bytes))
+        self._block_shingles = block_shingles
 
-        # Each chunk has sent a set once, under its smallest id there.
-        first = F.row_number().over(Window.partitionBy("set_key").orderBy("doc_id")) == 1
-        sets = self._profiles.where("shared IS NOT NULL").withColumn("is_first", first)
-        self._sets = materialize(sets.where("is_first").withColumnRenamed("doc_id", "id"))
+        # Each chunk has described a set once, under its smallest id there.
+        self._described = self._profiles.dropna().withColumnRenamed("doc_id", "id")
+        outlines = self._described.selectExpr(
+            "id",
+            "set_key",
+            "n_indexed",
+            "slice(shared, 1, n_prefix) AS prefix",
+            "1 - size(shared) / size AS own_share",
+            f"greatest(size(shared), {_MIN_SET_WEIGHT}) AS weight",
+        )
+        first = F.min_by(F.struct("*"), "id").alias("first")
+        self._sets = materialize(outlines.groupBy("set_key").agg(first).select("first.*"))
 
     def members(self) -> DataFrame:
         """``(doc_id, n_shingles, representative_id)``: the smallest id with the very same set."""
-        keyed = self._profiles.where("set_key IS NOT NULL").select("doc_id", "size", "set_key")
-        copies = lookup(keyed, self._sets.select("set_key", "id"), ["set_key"])
-        alone = self._profiles.where("set_key IS NULL").select("doc_id", "size", "doc_id")
-        members = copies.select("doc_id", "size", "id").union(alone)
-        return members.toDF("doc_id", "n_shingles", "representative_id")
+        return self._per_document(self._sets, "representative_id")
 
     def links(self) -> DataFrame:
         """``(a, b, jaccard)`` for every two similar representatives, with ``a < b``."""
-        matches = self._matches_across(self._postings().withColumn("label", F.col("id")))
-        links = self._verified(self._candidates(matches))
-        return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard")
+        visits = self._hub_visits().withColumn("label", F.col("id"))
+        return self._join(tiles(visits, self._block_shingles), every_link=True).distinct()
 
     def components(self) -> DataFrame:
         """``(doc_id, n_shingles, component_id)``: the smallest id that links lead to.
 
-        Sets first try a few hubs of their posting lists, which connects most of any group of near
-        copies. All pairs that this leaves unconnected are then joined, so no link is missed, yet
-        a large group is never compared pair by pair.
+        At a crowded hub each set is first joined within two random blocks, which connects most of
+        any group of near copies. All pairs that this leaves unconnected are then joined, so no
+        link is missed, yet a large group is never compared pair by pair.
         """
-        postings = self._postings()
-        likeliest = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n_matches"), "a"))
-        to_hubs = self._candidates(self._matches_with_hubs(postings)).withColumn("nth", likeliest)
-        hub_links = self._verified(to_hubs.where(F.col("nth") <= _HUBS_PER_SET))
-        labels = materialize(smallest_reachable(hub_links))
-
-        labelled = lookup(postings, labels, ["id"], "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-        further_links = self._verified(self._candidates(self._matches_across(labelled)))
-        if not further_links.isEmpty():
-            labels = smallest_reachable(further_links.select("a", "b").union(labels))
-
-        members = self.members().withColumnRenamed("representative_id", "id")
-        return lookup(members, labels, ["id"], "left").select(
-            "doc_id", "n_shingles", F.coalesce("label", "id").alias("component_id")
+        visits = self._hub_visits()
+        n_blocks = F.ceil(F.sum("weight") / self._block_shingles).alias("n_blocks")
+        crowded = materialize(visits.groupBy("bucket").agg(n_blocks).where("n_blocks > 1"))
+        visits = lookup(visits, crowded, ["bucket"], "left")
+        draws = ", ".join(f"nvl(pmod(xxhash64(id, {draw}), 2 * n_blocks), 0)" for draw in (1, 2))
+        blocks = visits.selectExpr("*", f"explode(array_distinct(array({draws}))) AS block")
+        blocks = blocks.selectExpr("*", "id AS label", "block AS low_block", "block AS high_block")
+        labels = smallest_reachable(self._join(blocks, every_link=False))
+
+        if not crowded.isEmpty():
+            rest = visits.where("n_blocks > 1").join(labels, "id", "left")
+            rest = materialize(rest.withColumn("label", F.coalesce("label", "id")))
+            further = self._join(tiles(rest, self._block_shingles), every_link=False)
+            labels = smallest_reachable(further.select("a", "b").union(labels))
+        labelled = self._sets.join(labels, "id", "left").withColumn("id", F.coalesce("label", "id"))
+        return self._per_document(labelled, "component_id")
+
+    def _per_document(self, sets: DataFrame, name: str) -> DataFrame:
+        """Each document with the ``id`` that `sets` has for its set, or else its own."""
+        documents = self._profiles.select("doc_id", "size", "set_key")
+        keyed = lookup(documents.dropna(), sets.select("set_key", "id"), ["set_key"])
+        alone = documents.where("set_key IS NULL").select("doc_id", "size", "doc_id")
+        return keyed.select("doc_id", "size", "id").union(alone).toDF("doc_id", "n_shingles", name)
+
+    def _hub_visits(self) -> DataFrame:
+        """Each set with the hubs, as ``bucket``, of the prefix shingles on which it may match."""
+        postings = self._sets.selectExpr(
+            "id", "own_share", "weight", "n_indexed", "posexplode(prefix) AS (nth, shingle)"
         )
-
-    def _postings(self) -> DataFrame:
-        """A row per prefix shingle. It is indexed if a larger set may come looking for it."""
-        prefixes = self._sets.selectExpr(
-            "id",
-            "size",
-            "matches",
-            "size - size(shared) AS n_unshared",
-            "posexplode(slice(shared, 1, CAST(n_prefix AS int))) AS (nth, bucket)",
-        )
-        indexed = f"size - {self._rule.overlap_sql('2 * size')} + {self._rule.max_matches}"
-        return prefixes.selectExpr(
-            "bucket",
-            "id",
-            "struct(size, id, matches, n_unshared + nth AS place) AS posting",
-            f"n_unshared + nth < {indexed} AS is_indexed",
+        hub = "if(count(*) > 1 AND any(nth < n_indexed), min(struct(own_share, id)).id, NULL)"
+        visits = with_summary(postings, "shingle", F.expr(hub))
+        visits = visits.selectExpr("id", "summary AS bucket", "weight", "true AS is_indexed")
+        return materialize(visits.distinct())
+
+    def _join(self, placed: DataFrame, every_link: bool) -> DataFrame:
+        """Send the sets to the tiles in which they are `placed`, and join each tile."""
+        places = F.collect_list(F.struct(*_TILE, "block", "label")).alias("places")
+        sets = self._described.select("id", "size", "matches", "n_prefix", "shared")
+        sent = lookup(sets, placed.groupBy("id").agg(places), ["id"])
+        by_tile, rule = sent.select(*sets.columns, F.inline("places")).groupBy(*_TILE), self._rule
+        return by_tile.applyInArrow(
+            lambda tile: _join_tile(tile, rule, every_link), "a long, b long, jaccard double"
         )
 
-    @staticmethod
-    def _matches_with_hubs(postings: DataFrame) -> DataFrame:
-        """A list's hubs are the set with the least of its own before it, and an arbitrary one."""
-        central = F.min_by("posting", F.expr("struct(posting.place / posting.size, id)"))
-        hubs = F.array_distinct(F.array(central, F.min_by("posting", F.xxhash64("id"))))
-        lists = postings.groupBy("bucket").agg(hubs.alias("hubs"), F.count("*").alias("n"))
-        matched = lookup(postings, lists.where("n > 1").drop("n"), ["bucket"])
-        return matched.selectExpr("explode(hubs) AS a", "posting AS b").where("a.id != b.id")
-
-    @staticmethod
-    def _matches_across(labelled: DataFrame) -> DataFrame:
-        """Every two postings of one shingle that have different labels, the smaller set first."""
-        tiled, tile = tiles(labelled), ["bucket", "low_block", "high_block"]
-        low = tiled.where("block = low_block").selectExpr(*tile, "posting AS a", "label AS of_a")
-        high = tiled.where("block = high_block").selectExpr(*tile, "posting AS b", "label AS of_b")
-        once = "of_a != of_b AND (low_block < high_block OR a.id < b.id)"
-        matches = low.join(high.hint("merge"), tile).where(once)
-        return matches.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-
-    def _candidates(self, matches: DataFrame) -> DataFrame:
-        """The pairs with as many matches within their prefixes as the larger set asks for."""
-        return (
-            matches.selectExpr(
-                "*",
-                "greatest(a, b).matches AS wanted",
-                f"{self._rule.overlap_sql('a.size + b.size')} AS overlap",
-            )
-            .where("overlap <= least(a.size, b.size)")
-            .where("greatest(a.place - a.size, b.place - b.size) < wanted - overlap")
-            .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "wanted")
-            .agg(F.count("*").alias("n_matches"))
-            .where("n_matches >= wanted")
-        )
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = joined = materialize(candidates.select("a", "b"))
-        for side in "ab":
-            sets = self._sets.selectExpr(f"id AS {side}", f"struct(size, shared) AS set_{side}")
-            joined = salted_join(joined, sets, [side], counted=pairs)
-        # As a generator, the intersection is computed once instead of again in the filter.
-        overlaps = joined.selectExpr(
-            "a",
-            "b",
-            "set_a.size + set_b.size AS total",
-            "explode(array(size(array_intersect(set_a.shared, set_b.shared)))) AS overlap",
-        )
-        links = overlaps.where(f"overlap >= {self._rule.overlap_sql('total')}")
-        return materialize(links.selectExpr("a", "b", "overlap / (total - overlap) AS jaccard"))
+def _join_tile(tile: pa.Table, rule: PrefixRule, every_link: bool) -> pa.Table:
+    """The links between a tile's sets of different labels, or just enough to connect them.
+
+    In a tile of two blocks only pairs across them count. Each set looks among the smaller ones.
+    """
+    tile = tile.sort_by([("size", "descending"), ("id", "ascending")])
+    names = "id", "size", "matches", "n_prefix", "label", "block"
+    ids, sizes, matches, n_prefix, labels, blocks = (tile[name].to_numpy() for name in names)
+    sides = blocks if tile["low_block"][0] != tile["high_block"][0] else np.arange(len(tile))
+    shared = tile["shared"].combine_chunks()
+    lengths = shared.value_lengths().to_numpy()
+    bounds, prefixes = bounds_of(lengths), bounds_of(n_prefix)
+    shingles = shared.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    # A posting is a key of shingle and set, and the number of shingles from there to the set's end.
+    places, owners = ranges(bounds[:-1], n_prefix), np.repeat(np.arange(len(tile)), n_prefix)
+    postings = np.stack([shingles[places] << 32 | owners, bounds[owners + 1] - places])
+    index = postings.take(np.argsort(postings[0]), axis=1)
+    # The sets of a large group would mostly hit each other, so they get an index of the others.
+    insider, outsiders, wasted_hits = 0, index, 0
+
+    is_held, links = np.zeros(len(shingles), bool), [np.empty((4, 0), np.int64)]
+    for a in range(len(tile) - 1):
+        keys, tails = outsiders if labels[a] == labels[insider] else index
+        own_keys, own_tails = postings[:, prefixes[a] : prefixes[a + 1]]
+        starts, stops = np.searchsorted(keys, [own_keys + 1, own_keys | 0xFFFFFFFF])
+        hits = ranges(starts, stops - starts)
+        b = keys[hits] & 0xFFFFFFFF
+        is_open = labels[b] != labels[a]
+        wasted_hits += np.count_nonzero(~is_open)
+        if wasted_hits > index.shape[1]:
+            insider, wasted_hits = a, 0
+            outsiders = index.compress(labels[index[0] & 0xFFFFFFFF] != labels[a], axis=1)
+
+        reach = np.minimum(np.repeat(own_tails, stops - starts), tails[hits]) + matches[a]
+        is_match = is_open & (sides[b] != sides[a]) & (reach > rule.overlap(sizes[a] + sizes[b]))
+        b, n_matches = tally(b[is_match])
+        if len(b := b[n_matches >= matches[a]]) == 0:
+            continue
+
+        is_held[shingles[bounds[a] : bounds[a + 1]]] = True
+        in_both = is_held[shingles[ranges(bounds[b], lengths[b])]]
+        is_held[shingles[bounds[a] : bounds[a + 1]]] = False
+        overlaps, totals = np.add.reduceat(in_both, bounds_of(lengths[b])[:-1]), sizes[a] + sizes[b]
+        is_link = overlaps >= rule.overlap(totals)
+        links.append(np.stack([np.full(len(b), ids[a]), ids[b], overlaps, totals])[:, is_link])
+        if not every_link:
+            labels = np.where(np.isin(labels, labels[b[is_link]]), labels[a], labels)
+
+    a, b, overlaps, totals = np.hstack(links)
+    jaccard = overlaps / (totals - overlaps)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "jaccard": jaccard})
 
 
 def _profiles(texts: DataFrame, rule: PrefixRule, width: int, chunk_bytes: int) -> DataFrame:
@@ -245,7 +278,8 @@ def _profiles(texts: DataFrame, rule: PrefixRule, width: int, chunk_bytes: int)
     def profile(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("doc_id")
         sets = list(shingle_sets(chunk["text"].combine_chunks(), width))
-        totals = flat(replies.sort_by("range")["totals"].combine_chunks())[1].view(np.uint32)
+        steps = flat(replies.sort_by("range")["totals"].combine_chunks())[1]
+        totals = 2 ** (steps / np.float32(_STEPS_PER_DOUBLING))
         counts = totals[np.unique(counters_of(sets), return_inverse=True)[1]]
         per_set = np.split(counts, np.cumsum([len(shingles) for shingles in sets]))
         seen = set()
@@ -270,8 +304,8 @@ def _add_up(sent: pa.Table) -> pa.Table:
     bounds, tags = flat(sent["tags"].combine_chunks())
     counter = np.unique(tags.view(np.uint32), return_inverse=True)[1]
     totals = np.bincount(counter, flat(sent["counts"].combine_chunks())[1].view(np.uint32))
-    totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
-    answers = binary_array(bounds // 4, totals[counter])
+    steps = np.minimum(np.round(np.log2(totals) * _STEPS_PER_DOUBLING), 255).astype(np.uint8)
+    answers = binary_array(bounds // 4, steps[counter])
     return sent.select(["range", "sender"]).append_column("totals", answers)
 
 
@@ -288,6 +322,7 @@ def _describe(shingles: np.ndarray, counts: np.ndarray, rule: PrefixRule, seen:
     return {
         "set_key": set_key,
         "matches": matches,
+        "n_indexed": rule.indexed_length(size) - n_unshared,
         "n_prefix": rule.prefix_length(size, matches) - n_unshared,
         "shared": shingles[order[n_unshared:]].view(np.int64),
     }

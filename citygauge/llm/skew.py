@@ -1,7 +1,9 @@
 """Joins and comparisons that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ MAX_LOOKUP_BYTES = Setting("spark.citygauge.llm.maxLookupBytes", 8 << 20)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.citygauge.llm.hotKeyRows", 128)
 
+# So many links are connected within one task; more are contracted by the whole cluster.
+MAX_TASK_LINKS = Setting("spark.citygauge.llm.maxTaskLinks", 1 << 20)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` with one row per key, which is broadcast only if measured small."""
@@ -53,21 +58,33 @@ def salted_join(
     return dealt.drop(salts).join(copied.drop(salts).hint("merge"), [*keys, salt], how).drop(salt)
 
 
-def tiles(entries: DataFrame) -> DataFrame:
+def with_summary(rows: DataFrame, key: str, summary: Column) -> DataFrame:
+    """The `rows` of each `key` whose aggregate `summary` isn't null, with that as ``summary``.
+
+    Rows are dealt out by their ``id``, and a summary follows to wherever its key has rows.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(4 * partitions)))
+    per_key = dealt.groupBy(key).agg(summary.alias("summary"), F.collect_set("salt").alias("salt"))
+    copied = per_key.where("summary IS NOT NULL").withColumn("salt", F.explode("salt"))
+    return dealt.join(copied.hint("merge"), [key, "salt"]).drop("salt")
+
+
+def tiles(entries: DataFrame, size: int) -> DataFrame:
     """Deal the `entries` of buckets into tiles of bounded size in which they can be compared.
 
-    An entry has an ``id``, a ``bucket``, a ``label`` and the flag ``is_indexed``. Entries with
-    equal labels need no comparing, so a bucket is dropped if it has one label or no indexed entry.
-    The others are cut into blocks, and a tile is a pair of blocks, ``low_block <= high_block``, of
-    one bucket. A crowded bucket's commonest label gets blocks of its own, which aren't paired with
-    each other. So a huge group costs no more than its comparisons with outsiders.
+    An entry has an ``id``, a ``bucket``, a ``label``, a ``weight`` and the flag ``is_indexed``.
+    Entries with equal labels need no comparing, so a bucket is dropped if it has one label or no
+    indexed entry. The others are cut into blocks that weigh about `size`, and a tile is a pair of
+    blocks, ``low_block <= high_block``, of one bucket. A crowded bucket's commonest label gets
+    blocks of its own, which aren't paired with each other. So a huge group costs no more than its
+    comparisons with outsiders.
 
     Two entries with different labels meet once: in the tile whose blocks are their two ``block``s.
     """
-    size = HOT_KEY_ROWS.of(entries.sparkSession)
     buckets = (
         entries.groupBy("bucket", "label")
-        .agg(F.count("*").alias("n"), F.max("is_indexed").alias("is_indexed"))
+        .agg(F.sum("weight").alias("n"), F.max("is_indexed").alias("is_indexed"))
         .groupBy("bucket")
         .agg(
             F.sum("n").alias("n"),
@@ -100,9 +117,30 @@ def tiles(entries: DataFrame) -> DataFrame:
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(id, label)`` for each id in the columns ``a`` and ``b``: the least id that it reaches."""
+    links = materialize(links.select("a", "b"))
+    if links.count() <= MAX_TASK_LINKS.of(links.sparkSession):
+        return materialize(links.coalesce(1).mapInArrow(_connect, "id long, label long"))
     components = materialize(connected_components(links))
     labels = components.groupBy("component").agg(F.min("node").alias("label"))
-    return lookup(components, labels, ["component"]).selectExpr("node AS id", "label")
+    return materialize(lookup(components, labels, ["component"]).selectExpr("node AS id", "label"))
+
+
+def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the least one that the edges from `a` to `b` lead to."""
+    roots = np.arange(n_nodes)
+    while (is_open := roots[a] != roots[b]).any():
+        a, b = roots[a[is_open]], roots[b[is_open]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+    if links:
+        ids, (a, b) = np.unique(np.hstack(links), return_inverse=True)
+        yield pa.record_batch({"id": ids, "label": ids[least_connected(len(ids), a, b)]})
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
