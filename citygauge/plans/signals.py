@@ -1,6 +1,6 @@
 """Summaries and diagnostics of the measured signals themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge import sectors
@@ -133,7 +133,7 @@ def bridge_sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("location_a", "location_b", "bridge_id")
         .agg(
             F.count("*").alias("n_seconds"),
-            F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS correlation"),
+            _correlation("a", "b").alias("correlation"),
         )
         .where(f"n_seconds >= {MIN_SHARED_SECONDS}")
     )
@@ -157,9 +157,20 @@ def strain_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("location_id", "bridge_id")
         .agg(
             F.count("*").alias("n_points"),
-            F.regr_slope("y", "x").alias("slope"),
+            F.when(_varies("x"), F.regr_slope("y", "x")).alias("slope"),
             F.regr_intercept("y", "x").alias("intercept"),
-            F.expr("try_divide(pow(covar_pop(x, y), 2), var_pop(x) * var_pop(y)) AS r_squared"),
+            (_correlation("x", "y") ** 2).alias("r_squared"),
         )
         .where(f"n_points >= {MIN_SHARED_SECONDS} AND slope IS NOT NULL")
     )
+
+
+def _varies(name: str) -> Column:
+    """A variance can't tell: merging partial aggregates leaves a trace of one for equal values."""
+    return F.min(name) < F.max(name)
+
+
+def _correlation(a: str, b: str) -> Column:
+    """Pearson's coefficient, or null if either side is constant."""
+    coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when(_varies(a) & _varies(b), coefficient)
