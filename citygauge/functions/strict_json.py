@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_TEXT = rf'("{_IN_QUOTES}"\s*:)|("){_IN_QUOTES}(")'
+
 
 def parse(text: Column | str, schema: str) -> Column:
     """``from_json`` without its extensions to the JSON syntax."""
@@ -23,6 +26,21 @@ def is_whole_object(text: str) -> Column:
     return seals.eqNullSafe(expected)
 
 
+def without_texts(document: Column | str) -> Column:
+    """A well-formed document with the same structure and keys, but with all text values empty.
+
+    Read as a string, an object or array looks just like text that holds one. Here it no longer
+    does. Variants would tell too, but they refuse a whole document for one repeated key.
+    """
+    return F.regexp_replace(document, _KEY_OR_TEXT, "$1$2$3")
+
+
+def objects_among(elements: Column, textless: Column) -> Column:
+    """The JSON of the real objects in an array, given that array also `without_texts`."""
+    objects = F.zip_with(elements, textless, lambda json, bare: F.when(bare.startswith("{"), json))
+    return F.array_compact(objects)
+
+
 def as_text(variant: Column) -> Column:
     """A variant as a string, if it is one."""
     return _as_string(variant, "^STRING$")

@@ -9,7 +9,7 @@ A sensor's configuration has three items, which change independently:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,8 @@ from citygauge.schemas import SENSOR, SENSOR_FIELDS
 
 CHANGE_ORDER = ("changed_ms", "change_id")
 ITEMS = ("settings", "slots", "status")
+# The items that decide a sample's level.
+THRESHOLDS = ("settings", "slots")
 
 # The JSON keys of a node's body. In legacy the whole body is the settings object.
 SETTINGS_KEYS = {"gas": "gas_fixation", "bridge": "bridge_dynamic", "water": "sensorRangeValue"}
@@ -141,6 +143,26 @@ class Configuration:
         """The configuration that a change log describes."""
         return cls(sensor_updates(parse_changes(changes)))
 
+    def only(self, items: Sequence[str]) -> Configuration:
+        """The history as if the other items had never been set, which makes it smaller to join."""
+        others = [field for field in self.updates.schema if field.name in {*ITEMS} - {*items}]
+        if not others:
+            return self
+        cleared = {field.name: F.lit(None).cast(field.dataType) for field in others}
+        return Configuration(self.updates.dropna("all", subset=list(items)).withColumns(cleared))
+
+    def since(self, time_ms: int) -> Configuration:
+        """The history without the updates that were already superseded at `time_ms`."""
+        place, update = F.struct(*CHANGE_ORDER), F.struct(self.updates.columns)
+        lasts = F.array([F.max_by(update, F.when(F.isnotnull(item), place)) for item in ITEMS])
+        in_force = (
+            self.updates.where(f"changed_ms <= {time_ms}")
+            .groupBy(*SENSOR)
+            .agg(F.array_distinct(F.array_compact(lasts)).alias("lasts"))
+            .select(F.inline("lasts"))
+        )
+        return Configuration(in_force.union(self.updates.where(f"changed_ms > {time_ms}")))
+
     def attach(self, log: PacketLog) -> DataFrame:
         """The log's sound packets, with each item as it stood when they were polled.
 
@@ -183,9 +205,9 @@ def _unpacked(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
 
-def _member(key: str, json_type: str) -> Column:
+def _member(key: str, json_type: str, body: Column | str = "body") -> Column:
     """One member of the body, parsed on its own so that a mistyped one can't spoil the others."""
-    return strict_json.parse("body", f"{key} {json_type}")[key]
+    return strict_json.parse(body, f"{key} {json_type}")[key]
 
 
 def _settings_object() -> Column:
@@ -213,8 +235,9 @@ def _slot_list() -> Column:
 
 def _sorted_mentions() -> Column:
     """The usable mentions of the status list, sorted by sensor and then by place in the list."""
+    textless = _member(STATUS_KEY, "array<string>", strict_json.without_texts("body"))
     objects = F.transform(
-        _member(STATUS_KEY, "array<string>"),
+        strict_json.objects_among(_member(STATUS_KEY, "array<string>"), textless),
         lambda text: F.map_entries(strict_json.parse(text, "map<string, variant>")),
     )
     mentions = F.transform(

@@ -51,9 +51,17 @@ def unreadable_documents(documents: DataFrame) -> DataFrame:
 def parse_rules(documents: DataFrame) -> DataFrame:
     """One typed rule per location: the first listed in the newest document that lists any."""
     keys = {**NAME_KEYS, "range": RANGE_KEY, "frequency": FREQUENCY_KEY}
-    rule_list = f"array<struct<{', '.join(f'{key} variant' for key in keys.values())}>>"
-    locations = F.posexplode(strict_json.parse("body_json", "map<string, string>"))
-    rules = F.array_compact(strict_json.parse("listed", rule_list))
+    fields = ", ".join(f"{key} variant" for key in keys.values())
+    body = strict_json.parse("body_json", "map<string, string>")
+    bare_body = strict_json.parse(strict_json.without_texts("body_json"), "map<string, string>")
+    locations = F.arrays_zip(
+        F.map_entries(body).alias("written"), F.map_values(bare_body).alias("bare")
+    )
+    rules = strict_json.objects_among(
+        strict_json.parse("location.written.value", "array<string>"),
+        strict_json.parse("location.bare", "array<string>"),
+    )
+    first_rule = F.transform(F.slice(rules, 1, 1), lambda rule: strict_json.parse(rule, fields))
     texts = [strict_json.as_text(F.col(f"rule.{key}")).alias(name) for name, key in keys.items()]
 
     def number(text: str, pattern: str, group: int, number_type: str) -> Column:
@@ -61,10 +69,9 @@ def parse_rules(documents: DataFrame) -> DataFrame:
 
     return (
         documents.where(strict_json.is_whole_object("body_json"))
-        .select("qdoc_id", locations.alias("place", "location_id", "listed"))
-        .where("startswith(listed, '[')")
-        .withColumn("rule", F.explode(F.slice(rules, 1, 1)))
-        .groupBy("location_id")
+        .select("qdoc_id", F.posexplode(locations).alias("place", "location"))
+        .withColumn("rule", F.explode(first_rule))
+        .groupBy(F.col("location.written.key").alias("location_id"))
         .agg(F.max(F.struct("qdoc_id", "place", *texts)).alias("newest"))
         .select(
             "location_id",
