@@ -23,19 +23,26 @@ class Dimension:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        # JSON text with all its field names is a generous measure of a row's size.
-        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        as_text = F.struct("*").cast("string")
         size = self.table.agg(F.sum(F.octet_length(as_text))).collect()[0][0] or 0
         self.is_small = size <= _broadcast_limit(table.sparkSession)
 
+    def dealt(self, facts: DataFrame, series: Series) -> DataFrame:
+        """`facts` with the chunk column of `series`, if `join` shuffles by it.
+
+        The column then outlasts the join, so that windows over the series need no second shuffle.
+        """
+        is_needed = not self.is_small and series.is_cut and series.cuts.column not in facts.columns
+        return series.cuts.assign(facts) if is_needed else facts
+
     def join(
         self, facts: DataFrame, series: Series, how: str = "inner", condition: str = "true"
     ) -> DataFrame:
         """Join `facts` to the table on the keys of `series` and a further SQL `condition`."""
-        table, keys, hidden = self.table, list(series.keys), []
+        table, keys, hidden = self.table, list(series.keys), {series.cuts.column} - {*facts.columns}
         if not self.is_small and series.is_cut:
-            facts, table = series.cuts.assign(facts), series.cuts.replicate(table)
-            keys, hidden = series.groups, [series.cuts.column]
+            facts, table = self.dealt(facts, series), series.cuts.replicate(table)
+            keys = series.groups
         own_keys = {key: f"_own_{key}" for key in keys}
         table = table.withColumnsRenamed(own_keys).hint("broadcast" if self.is_small else "merge")
         matches = " AND ".join([*(f"{key} = {own}" for key, own in own_keys.items()), condition])
@@ -55,8 +62,8 @@ class History:
         self._values = [name for name in updates.columns if name not in (*keys, time, tiebreak)]
         self._updates = updates.withColumnsRenamed({time: "_from", tiebreak: "_id"})
 
-        # One version beyond the limit is enough to tell that intervals won't do, and Spark applies
-        # that limit before the shuffle.
+        # One version beyond the limit is enough to tell where intervals stop doing for a key, and
+        # Spark applies that limit before the shuffle.
         along = Window.partitionBy(self._keys).orderBy("_from", "_id")
         versions = self._updates.withColumn("_version", F.row_number().over(along))
         self._intervals = Dimension(
@@ -68,34 +75,37 @@ class History:
                 *[F.last(name, ignorenulls=True).over(along).alias(name) for name in self._values],
             )
         )
-        beyond_limit = self._intervals.table.where(f"_version > {MAX_JOINED_VERSIONS}")
-        self._is_shallow = beyond_limit.isEmpty()
+        deep = self._intervals.table.where(f"_version > {MAX_JOINED_VERSIONS}")
+        deep = deep.selectExpr(*self._keys, "_from AS _deep_from")
+        self._deep_keys = None if deep.isEmpty() else Dimension(deep)
 
     def attach(self, facts: DataFrame, series: Series) -> DataFrame:
         """Add the values as of each fact's time; an update at that very time counts.
 
-        `series` has the history's keys and is ordered by the facts' time and id.
+        `series` has the history's keys and is ordered by the facts' time and id. Facts are joined
+        to validity intervals. Only those beyond their key's `MAX_JOINED_VERSIONS` go another way.
         """
-        if self._is_shallow:
-            time = series.order[0]
-            in_force = f"_from <= {time} AND (_until IS NULL OR {time} < _until)"
-            attached = self._intervals.join(facts, series, "left", in_force)
-        else:
-            attached = self._fill_forward(facts, series)
-        return attached.select(*facts.columns, *self._values)
+        time, facts = series.order[0], self._intervals.dealt(facts, series)
+        columns = [*facts.columns, *self._values]
+        in_force = f"_from <= {time} AND (_until IS NULL OR {time} < _until)"
+        attached = self._intervals.join(facts, series, "left", in_force)
+        if self._deep_keys is None:
+            return attached.select(columns)
+        beyond = self._deep_keys.join(facts, series, "left_semi", f"_deep_from <= {time}")
+        within = attached.where(f"_version IS NULL OR _version <= {MAX_JOINED_VERSIONS}")
+        return within.select(columns).union(self._fill_forward(beyond, series).select(columns))
 
     def _fill_forward(self, facts: DataFrame, series: Series) -> DataFrame:
         """Sort facts and updates into one timeline, which takes any number of versions per key."""
         time, fact_id = series.order[:2]
-        updates = materialize(self._updates.withColumn("_is_fact", F.lit(False)))
-
-        def timeline(rows: DataFrame) -> DataFrame:
-            placed = {"_from": F.col(time), "_is_fact": F.lit(True), "_id": F.col(fact_id)}
-            return rows.withColumns(placed).unionByName(updates, allowMissingColumns=True)
-
-        merged = Series.of(timeline(series.cuts.probe), self._keys, ["_from", "_is_fact", "_id"])
+        by_key = Series.of(self._updates, self._keys, ["_from", "_id"])
+        updates = self._deep_keys.join(self._updates, by_key, "left_semi")
+        updates = materialize(updates.withColumn("_is_fact", F.lit(False)))
+        placed = {"_from": F.col(time), "_is_fact": F.lit(True), "_id": F.col(fact_id)}
+        timeline = facts.withColumns(placed).unionByName(updates, allowMissingColumns=True)
+        merged = Series.of(timeline, self._keys, ["_from", "_is_fact", "_id"])
         values = {name: F.col(name) for name in self._values}
-        return merged.latest(timeline(facts), **values).where("_is_fact")
+        return merged.latest(timeline, **values).where("_is_fact")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -174,12 +174,36 @@ def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         opens[offsets[:-1]] = batch["_opens"].to_numpy(zero_copy_only=False)
         restart = Rule(EMPTY, np.inf, np.repeat(batch["_start"].to_numpy(), sizes), opens)
         steps = _flatten(sizes, [restart, *rules])
-        fired = bytearray(int(offsets[-1]))
-        for sample, rule, low, high, value in zip(*map(memoryview, steps[1:])):
-            if low <= held < high:
-                held, fired[sample] = value, rule
-        per_row = pa.ListArray.from_arrays(offsets, np.frombuffer(fired, np.int8))
-        yield batch.append_column("fired", per_row)
+        fires = steps.low == EMPTY
+        for step, has_fired, held in eventful_steps(steps.low, steps.high, steps.value, held):
+            fires[step] = has_fired
+        fired = np.zeros(offsets[-1], np.int8)
+        np.maximum.at(fired, steps.sample[fires], steps.rule[fires].astype(np.int8))
+        yield batch.append_column("fired", pa.ListArray.from_arrays(offsets, fired))
+
+
+def eventful_steps(
+    low: np.ndarray, high: np.ndarray, value: np.ndarray, held: float
+) -> Iterator[tuple[int, bool, float]]:
+    """Run steps from `held`; yield the place, the firing and the new latch of those that matter.
+
+    Calm stretches are jumped over: steps that leave an empty latch empty, and steps that set the
+    latch whatever it holds when the next does so too. Such a step fires if `low` is `EMPTY`.
+    """
+
+    def next_place(is_wanted: np.ndarray) -> memoryview:
+        places = np.where(np.append(is_wanted, True), np.arange(len(low) + 1), len(low))
+        return memoryview(np.minimum.accumulate(places[::-1])[::-1].copy())
+
+    always = (low == EMPTY) & (high == np.inf)
+    next_filling = next_place((low == EMPTY) & (value != EMPTY))
+    next_lasting = next_place(~(always & np.append(always[1:], False)))
+    lows, highs, values, step = memoryview(low), memoryview(high), memoryview(value), 0
+    while (step := next_lasting[next_filling[step] if held == EMPTY else step]) < len(low):
+        if has_fired := lows[step] <= held < highs[step]:
+            held = values[step]
+        yield step, has_fired, held
+        step += 1
 
 
 def _summarize(

@@ -47,10 +47,12 @@ def _keeping_rules(packets: pa.RecordBatch) -> tuple[np.ndarray, list[Rule]]:
     outside = ~(inside | np.isnan(low) | np.isnan(high))
     # The kept values that v is near to. They are searched, not computed, to match the rounding of
     # a 32-bit subtraction exactly.
-    near_from = _least_float(lambda kept: v - kept < high, len(v))
-    near_until = _least_float(lambda kept: v - kept <= low, len(v))
+    near_from, near_until = np.zeros((2, len(v)), np.float32)
+    far, low, high = v[outside], low[outside], high[outside]
+    near_from[outside] = _least_float(lambda kept: far - kept < high, len(far))
+    near_until[outside] = _least_float(lambda kept: far - kept <= low, len(far))
     return samples.sizes, [
-        Rule(EMPTY, ABOVE_EMPTY, v),
+        Rule(EMPTY, ABOVE_EMPTY, v, applies=~inside),
         Rule(near_from, near_until, v, applies=outside),
         Rule(EMPTY, np.inf, v, applies=inside),
     ]
@@ -92,7 +94,7 @@ def despike_legacy(
     )
     if state is not None:
         resumed = state.selectExpr(*SENSOR, "array(memory.kept) AS entries", "memory.disturbed")
-        rows = rows.unionByName(resumed, allowMissingColumns=True)
+        rows = arrivals.extend(rows, resumed)
     rows = (
         run_latch(rows, arrivals, _KEPT_VALUE)
         .withColumn("flag_changes", F.expr(_FLAG_CHANGES))
@@ -104,7 +106,7 @@ def despike_legacy(
         .where("packet_id IS NOT NULL")
         .withColumn("first_jumps", F.expr(_FIRST_JUMPS))
         .selectExpr(
-            *[name for name in packets.columns if name != "entries"],
+            *packets.drop("entries", arrivals.cuts.column).columns,
             f"if(size(first_jumps) > 0, {_CLEANED}, {_UNCHANGED}) AS entries",
             "struct(nvl(kept, kept_before) AS kept, nvl(disturbed, disturbed_before) AS disturbed) "
             "AS memory",

@@ -17,6 +17,9 @@ QUARANTINE_FIELDS = f"{INPUT_TABLES['packets']}, reason string, bad_pos int"
 # The route table has a row per broker topic and is compiled into the plan.
 MAX_ROUTES = 1000
 
+# When busy keys are sought, a long packet counts once more for every so many samples.
+_SAMPLES_PER_PROBE_ROW = 64
+
 _VALID_TIME = f"BETWEEN 0 AND {10**13 - 1}"
 # Spark sorts NaN above infinity, so one comparison rules out both.
 _SOUND_ENTRY = f"""(
@@ -102,7 +105,9 @@ class PacketLog:
 
     def by_arrival(self, *keys: str) -> Series:
         """Packets in the order of their arrival, per value of some header columns."""
-        return Series.of(self.routed, keys, ARRIVAL)
+        weight = f"1 + greatest(size(entries.time_ms), 0) div {_SAMPLES_PER_PROBE_ROW}"
+        probe = self.routed.selectExpr(*keys, *ARRIVAL, f"explode(sequence(1, {weight}))")
+        return Series.of(probe, keys, ARRIVAL)
 
     def by_sample_time(self, *keys: str) -> Series:
         """Samples by their own time and then by arrival, per value of some header columns."""

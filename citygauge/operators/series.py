@@ -89,8 +89,9 @@ class Cuts:
 
     def replicate(self, per_key: DataFrame) -> DataFrame:
         """One copy of each row for every chunk of its key."""
-        chunks = F.expr("explode(if(_cuts IS NULL, array(0), sequence(1, size(_cuts) + 1)))")
-        return self._with_points(per_key).withColumn(self.column, chunks).drop("_cuts")
+        chunk = f"explode(sequence(1, size(_cuts) + 1)) AS {self.column}"
+        chunks = F.broadcast(self.points.table.selectExpr(*self.keys, chunk))
+        return per_key.join(chunks, self.keys, "left").fillna(0, [self.column])
 
     def _with_points(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
@@ -162,6 +163,17 @@ class Series:
         needs_chunk = self.is_cut and self.cuts.column not in rows.columns
         return materialize(self.cuts.assign(rows)) if needs_chunk else rows
 
+    def select(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Some columns of `rows`, and their chunk column if they have one."""
+        return rows.select(*columns, *{self.cuts.column}.intersection(rows.columns))
+
+    def extend(self, rows: DataFrame, more: DataFrame) -> DataFrame:
+        """`rows` and `more`, in which absent columns are null. Rows keep or get their chunks."""
+        if self.cuts.column in rows.columns:
+            shape = rows.drop(self.cuts.column).limit(0)
+            more = self.cuts.assign(shape.unionByName(more, allowMissingColumns=True))
+        return rows.unionByName(more, allowMissingColumns=True)
+
     def of_cut_keys(self, chunked: DataFrame) -> DataFrame:
         """Only the rows of keys that are cut."""
         return chunked.where(f"{self.cuts.column} > 0")

@@ -73,7 +73,7 @@ def despike_water(
         .withColumn("memory", F.expr(_last_three("memory")))
     )
     if state is not None:
-        rows = rows.unionByName(state, allowMissingColumns=True)
+        rows = arrivals.extend(rows, state)
     # Three packets that each add something to the memory hold at least three samples.
     rows = rows.withColumn("remembers", F.expr("size(memory) > 0"))
     rows = arrivals.apart_by("remembers").sliding(rows, 3, earlier=F.collect_list("memory"))
