@@ -54,10 +54,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         option, takes = command.add_argument, inspect.signature(job).parameters
-        option("--input", dest="data_dir", required=True, help="folder of the input tables")
+        option("--input", dest="data_dir", required=True, help="input folders, with commas between")
         option("--output", dest="output_dir", help="folder to write to; else rows are shown")
         if "sectors" in takes:
             option("--sectors", nargs="+", choices=sectors.ALL, default=sectors.ALL)
+        if "store_length" in takes:
+            option("--store-length", type=int, help="newest samples to keep per sensor")
+        if "load" in takes:
+            option("--no-load", dest="load", action="store_false", help="only answer the requests")
         if "pace" in takes:
             option("--restart", dest="restart_dir", help="folder that lets a later run resume")
             option("--files-per-batch", type=int, help="input files to take per micro-batch")

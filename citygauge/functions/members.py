@@ -22,6 +22,11 @@ def member_text(time_ms: str, vals: str) -> Column:
     return F.expr(f"concat_ws('_', string({time_ms}), transform({vals}, v -> {_FLOAT_TEXT}))")
 
 
+def values_text(vals: str) -> Column:
+    """A sample's values as the archive holds them, such as ``11.5,2.5E-4``."""
+    return F.expr(f"concat_ws(',', transform({vals}, v -> {_FLOAT_TEXT}))")
+
+
 def member_time(text: str) -> Column:
     """The time in a member's text, or null if its first field isn't one to eighteen digits."""
     return F.regexp_extract(text, r"^([0-9]{1,18})(_|\z)", 1).try_cast("bigint")

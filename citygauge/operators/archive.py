@@ -1,12 +1,17 @@
 """Bulk reads and writes of the wide-column archive, kept as a table of cell versions."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygauge.functions.row_keys import key_location, key_time
+from citygauge.functions.members import values_text
+from citygauge.functions.row_keys import key_location, key_time, row_key
 from citygauge.operators.columns import computed_once
 from citygauge.operators.joins import lookup
 from citygauge.operators.series import Series
+from citygauge.schemas import ARRIVAL
 from citygauge.session import materialize
 
 CELL = ("row_key", "col_family", "qualifier")
@@ -21,9 +26,13 @@ SAMPLE_CELLS = {
 
 # A range scan is joined to the archive in blocks of so many cell versions.
 SCAN_BLOCK = 64
+# Up to so many scans push their own key ranges into the file scan, and more the one around them.
+MAX_PUSHED_RANGES = 32
 
 _IS_PUT = "kind = 'PUT' AND " + " AND ".join(f"{c} IS NOT NULL" for c in (*CELL, "cell_value"))
 _IS_DELETE = "kind = 'DELETE' AND row_key IS NOT NULL"
+_ORIGIN = """CASE WHEN winner.mutation_id IS NOT NULL THEN 'put'
+    WHEN winner.arrival IS NOT NULL THEN 'loaded' ELSE 'stored' END AS origin"""
 
 # A delete or a read addresses a row, a family or one cell: a leading part of `CELL`.
 _SCOPES = {
@@ -38,14 +47,29 @@ def rejected_mutations(mutations: DataFrame) -> DataFrame:
     return mutations.where(f"NOT (({_IS_PUT}) OR ({_IS_DELETE}))").distinct()
 
 
+def cells_of(readings: DataFrame) -> DataFrame:
+    """Two cell versions, values and level, for each reading that carries its ``bridge_id``."""
+    texts = {"vals_text": values_text("vals"), "level_text": F.col("alarm_level").cast("string")}
+    cells = [F.struct(*map(F.lit, SAMPLE_CELLS[name]), text) for name, text in texts.items()]
+    return readings.select(
+        row_key("bridge_id", "location_id", "time_ms").alias("row_key"),
+        F.inline(F.array(cells)).alias("col_family", "qualifier", "cell_value"),
+        F.col("polled_ms").alias("version_ms"),
+        F.array(*ARRIVAL, "pos").alias("arrival"),
+    )
+
+
 def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """The archive after a log of puts and deletes, with the ``mutation_id`` of each put version.
 
-    Of several writes of one version the last put wins. A delete hides every version in its scope
-    up to its own ``version_ms``, wherever it stands in the log.
+    `cells` may include those of `cells_of`. Of several writes of one version the last put wins,
+    else the last reading, and ``origin`` tells which: 'put', 'loaded' or 'stored'. A delete hides
+    every version in its scope up to its own ``version_ms``, wherever it stands in the log.
     """
+    if "arrival" not in cells.columns:
+        cells = cells.withColumn("arrival", F.lit(None).cast("array<bigint>"))
     puts = mutations.where(_IS_PUT).select(*CELL_VERSION, "cell_value", "mutation_id")
-    written = puts.unionByName(cells.select(*CELL_VERSION, "cell_value"), allowMissingColumns=True)
+    written = puts.unionByName(cells, allowMissingColumns=True)
 
     surviving = written
     for scope, addresses in _SCOPES.items():
@@ -59,8 +83,8 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         )
     return (
         surviving.groupBy(*CELL_VERSION)
-        .agg(F.expr("max(struct(mutation_id, cell_value)) AS winner"))
-        .select(*CELL_VERSION, "winner.cell_value", "winner.mutation_id")
+        .agg(F.expr("max(struct(mutation_id, arrival, cell_value)) AS winner"))
+        .selectExpr(*CELL_VERSION, "winner.cell_value", "winner.mutation_id", _ORIGIN)
     )
 
 
@@ -91,11 +115,13 @@ def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
     A join on that condition would compare every request with every cell. Instead the key space is
     cut into chunks, and within each chunk the requests' end points are sorted in among the cells.
     That turns a key range into a range of row numbers, which an equi-join on blocks of numbers
-    resolves with work in proportion to the answer.
+    resolves with work in proportion to the answer. Files outside the requested keys aren't read,
+    and chunks that no request touches aren't sorted.
     """
     scans = requests.where("kind = 'SCAN' AND row_key < stop_key").selectExpr(
         "request_id", "array(row_key, stop_key) AS ends"
     )
+    cells = cells.where(_may_be_scanned(scans))
     # With the rest of the cell null, an end point sorts before all cells of its row.
     end_points = _end_points(scans).unionByName(cells.limit(0), allowMissingColumns=True)
     everything = end_points.unionByName(cells, allowMissingColumns=True)
@@ -108,11 +134,21 @@ def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("chunk", F.explode("chunk"))
     )
     stored = _in_chunks(everything.where("request_id IS NULL"), series)
+    if series.is_cut:
+        stored = stored.join(F.broadcast(parts.select("chunk").distinct()), "chunk", "left_semi")
     cells_so_far = F.count("version_ms").over(Window.partitionBy("chunk").orderBy(*series.order))
     numbered = stored.unionByName(_end_points(parts), allowMissingColumns=True)
     return _between_numbers(materialize(numbered.drop("ends").withColumn("number", cells_so_far)))
 
 
+def _may_be_scanned(scans: DataFrame) -> Column:
+    ranges = [row.ends for row in scans.take(MAX_PUSHED_RANGES + 1)]
+    if len(ranges) > MAX_PUSHED_RANGES:
+        ranges = scans.selectExpr("min(ends[0])", "max(ends[1])").collect()
+    key = F.col("row_key")
+    return reduce(or_, [(key >= start) & (key < stop) for start, stop in ranges], F.lit(False))
+
+
 def _end_points(scans: DataFrame) -> DataFrame:
     return scans.withColumn("row_key", F.explode("ends"))
 

@@ -6,13 +6,16 @@ back by then, the excursion was a spike and is repaired; otherwise it was real a
 it came. Released samples travel on in the packet that closed the window.
 """
 
+from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citygauge.operators.joins import Dimension
 from citygauge.operators.latch import ABOVE_EMPTY, EMPTY, Latch, PacketSamples, Rule, run_latch
 from citygauge.operators.packets import samples_of
 from citygauge.operators.series import Series
@@ -21,10 +24,13 @@ from citygauge.session import materialize
 
 WINDOW_MS = 2000
 
-STATE_FIELDS = f"{SENSOR_FIELDS}, polled_ms bigint, packet_id bigint, pos int, {SAMPLE_FIELDS}"
+# An open window is carried from batch to batch as just its opening sample. The other samples that
+# it holds are logged once, and are read again only when it closes, however long that takes.
+STATE_FIELDS = f"""{SENSOR_FIELDS}, polled_ms bigint, packet_id bigint, pos int, {SAMPLE_FIELDS},
+    opened_in bigint"""
 
 # A sample's role is the number of the rule that it fires. Held samples fire none.
-_PASSES, _OPENS, _CLOSES = 1, 2, 3
+_HELD, _PASSES, _OPENS, _CLOSES = 0, 1, 2, 3
 
 
 def _window_rules(packets: pa.RecordBatch) -> tuple[np.ndarray, list[Rule]]:
@@ -49,36 +55,53 @@ _WINDOWS = Latch(
 _CLOSER = f"""if(role = {_CLOSES}, struct(
     (v_before < burr_max AND v > burr_min) IS TRUE AS is_spike, burr_min, burr_max, pos, packet
 ), NULL)"""
-_OPENER = f"if(role = {_OPENS}, struct(packet_id, pos, time_ms), NULL)"
+_OPENER = f"if(role = {_OPENS}, struct(packet_id, pos, time_ms, opened_in), NULL)"
 # The closer's bounds also govern the repair. Until a window has a good value, it uses their middle.
 _IS_GOOD = "closer.burr_min < v AND v < closer.burr_max"
 _REPAIR_VALUE = f"""CASE WHEN {_IS_GOOD} THEN v
     WHEN role = {_OPENS} THEN float((closer.burr_min + closer.burr_max) / 2) END"""
 
 
+class Backlog(NamedTuple):
+    """Where a stream stands: its batch, and the samples logged as held since some earlier one."""
+
+    batch_id: int
+    since: Callable[[int], DataFrame]
+
+
 class BridgeDespiker:
     """The suspect windows of bridge packets that carry their ``settings``.
 
-    `state` is what `still_held` returned for the packets before these.
+    `state` is what `open_windows` returned for the batch before this one, and `backlog` has what
+    `newly_held` returned for all earlier ones.
     """
 
-    def __init__(self, packets: DataFrame, arrivals: Series, state: DataFrame | None = None):
+    def __init__(
+        self,
+        packets: DataFrame,
+        arrivals: Series,
+        state: DataFrame | None = None,
+        backlog: Backlog | None = None,
+    ):
+        self._state, self._backlog = state, backlog
         self._series = arrivals.then_by("pos")
         self._identity = [*arrivals.keys, *ARRIVAL, "pos"]
         packets = packets.selectExpr(
             "*", "packet_id AS release_packet_id", "polled_ms AS release_polled_ms"
         )
-        self._context = [c for c in packets.columns if c not in (*self._identity, "entries")]
+        self._context = packets.drop(*self._identity, "entries", arrivals.cuts.column).columns
         packets = packets.selectExpr("*", "0 AS pos", "settings.burr_min", "settings.burr_max")
+        packets = packets.withColumn("opened_in", F.lit(backlog and backlog.batch_id).cast("long"))
         if state is not None:
-            # Held samples are replayed under bounds that nothing meets, which reopens their window.
+            # Openers are replayed under bounds that nothing meets, which reopens their window.
             replayed = state.selectExpr(
                 *self._identity,
                 f"array(struct({', '.join(SAMPLE)})) AS entries",
                 "0D AS burr_min",
                 "0D AS burr_max",
+                "opened_in",
             )
-            packets = packets.unionByName(replayed, allowMissingColumns=True)
+            packets = self._series.extend(packets, replayed)
         decided = materialize(run_latch(packets, self._series, _WINDOWS))
         decided = decided.withColumnsRenamed({"pos": "first_pos", "fired": "role"})
         self._samples = samples_of(decided, "role").withColumn("pos", F.expr("first_pos + pos"))
@@ -117,20 +140,49 @@ class BridgeDespiker:
             F.max("closer.pos").alias("closer_pos"),
         )
 
-    def still_held(self) -> DataFrame:
-        """The samples of windows that haven't closed yet, as `STATE_FIELDS`."""
-        return self._held.where("closer IS NULL").select(*self._identity, *SAMPLE)
+    def open_windows(self) -> DataFrame:
+        """The openers of the windows that haven't closed yet, as `STATE_FIELDS`."""
+        return self._still_held(f"role = {_OPENS}")
+
+    def newly_held(self) -> DataFrame:
+        """The other samples that those windows took from these packets, in the same form."""
+        return self._still_held(f"role = {_HELD}")
+
+    def _still_held(self, condition: str) -> DataFrame:
+        waiting = self._held.where(f"closer IS NULL AND {condition}")
+        return waiting.select(*self._identity, *SAMPLE, "opener.opened_in")
 
     @cached_property
     def _held(self) -> DataFrame:
         """Every held sample with its ``opener``, its ``closer`` and the value to repair it with."""
         packet = f"if(role = {_CLOSES}, struct({', '.join(self._context)}), NULL) AS packet"
         rows = self._samples.where(f"role != {_PASSES}").selectExpr(
-            *self._identity, *SAMPLE, "v", "role", "burr_min", "burr_max", packet
+            *self._identity, *SAMPLE, "v", "role", "opened_in", "burr_min", "burr_max", packet
         )
-        rows = self._series.previous(rows, v_before=F.col("v"))
-        rows = self._series.following(rows, closer=F.expr(_CLOSER)).where(f"role != {_CLOSES}")
-        rows = self._series.latest(rows, opener=F.expr(_OPENER), last_good=F.expr(_REPAIR_VALUE))
+        series = self._series
+        if (earlier := self._released_backlog()) is not None:
+            # A backlog may dwarf the batch, so it has a say in where keys are cut.
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+            series = Series.of(rows, series.keys, series.order)
+        rows = series.previous(rows, v_before=F.col("v"))
+        rows = series.following(rows, closer=F.expr(_CLOSER)).where(f"role != {_CLOSES}")
+        rows = series.latest(rows, opener=F.expr(_OPENER), last_good=F.expr(_REPAIR_VALUE))
         repaired = f"(closer.is_spike AND NOT ({_IS_GOOD})) IS TRUE AS repaired"
-        judged = ("v", "opener", "closer", "last_good", repaired)
+        judged = ("v", "role", "opener", "closer", "last_good", repaired)
         return materialize(rows.selectExpr(*self._identity, *SAMPLE, *judged))
+
+    def _released_backlog(self) -> DataFrame | None:
+        """The logged samples of the earlier windows that these packets close, if any."""
+        if self._state is None or self._state.isEmpty():
+            return None
+        keys = list(self._series.keys)
+        closers = self._samples.where(f"role = {_CLOSES}").select(keys).distinct()
+        windows = self._state.join(closers, keys).selectExpr(*keys, "opened_in AS closing")
+        windows = Dimension(windows)
+        first_batch = windows.table.agg(F.min("closing")).first()[0]
+        if first_batch is None:
+            return None
+        logged = self._backlog.since(first_batch)
+        by_sensor = Series.of(logged, keys, self._series.order)
+        released = windows.join(logged, by_sensor, "left_semi", "opened_in = closing")
+        return released.selectExpr("*", "vals[0] AS v", f"{_HELD}Y AS role")

@@ -1,16 +1,20 @@
 """The store of each sensor's newest samples, which dashboards read."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citygauge.functions.clock import floor_to
 from citygauge.functions.members import member_text, member_time, member_values
+from citygauge.operators.joins import Dimension
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR, SENSOR_FIELDS
-from citygauge.settings import CLOCK_TOLERANCE_MS
-
-STORE_LENGTH = 1000
+from citygauge.settings import CLOCK_TOLERANCE_MS, STORE_LENGTH
 
 MEMBER_FIELDS = f"{SENSOR_FIELDS}, member_text string, score_ms bigint"
+MEMBER_LOG_FIELDS = f"{MEMBER_FIELDS}, written_ms bigint, store_length int"
 
 
 def check_clocks(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
@@ -27,35 +31,76 @@ def check_clocks(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
     )
 
 
-def members_of(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
-    """The store's members for cleaned samples whose time is plausible at `now_ms`.
+def storable(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
+    """What the store takes of the cleaned samples whose time is plausible at `now_ms`.
 
     Gas, heat and drain keep all of a sample's values, the despiked sectors only the first.
     """
-    plausible = check_clocks(samples, now_ms).where("NOT (is_ahead OR is_behind)")
-    vals = "if(sector IN ('gas', 'heat', 'drain'), vals, slice(vals, 1, 1))"
-    return plausible.select(
-        *SENSOR,
-        member_text("time_ms", vals).alias("member_text"),
-        F.col("time_ms").alias("score_ms"),
+    return (
+        check_clocks(samples, now_ms)
+        .where("NOT (is_ahead OR is_behind)")
+        .selectExpr(
+            *SENSOR,
+            "time_ms AS score_ms",
+            "if(sector IN ('gas', 'heat', 'drain'), vals, slice(vals, 1, 1)) AS vals",
+            f"{now_ms} AS written_ms",
+        )
     )
 
 
-def merge_members(stored: DataFrame, fresh: DataFrame, length: int = STORE_LENGTH) -> DataFrame:
-    """Each sensor's newest `length` members of both, with their ``rank_no``.
+class Intake:
+    """Turns `storable` samples into members for a store that started as `stored`."""
+
+    def __init__(self, stored: DataFrame, length: int | None = None):
+        self._stored = stored
+        self.length = length or STORE_LENGTH.of(stored.sparkSession)
+
+    def members(self, samples: DataFrame, readable_every_ms: int | None = None) -> DataFrame:
+        """The members that can have an effect on the store, as `MEMBER_LOG_FIELDS`.
+
+        Those have one of their sensor's newest times. For lengths up to 1000 Spark applies that
+        limit in every task before the shuffle, so most of a long history is neither moved nor
+        turned into text. To let the store be read as of each multiple of `readable_every_ms`, the
+        limit holds for each such period.
+        """
+        period = [floor_to("written_ms", readable_every_ms)] if readable_every_ms else []
+        age = F.dense_rank().over(Window.partitionBy(*SENSOR, *period).orderBy(F.desc("score_ms")))
+        kept = samples.withColumn("age", age).where(f"age <= {self.length}").drop("age")
+        if self._overrated:
+            by_time = Series.of(samples, [*SENSOR, "score_ms"], ["written_ms"])
+            kept = kept.union(self._overrated.join(samples, by_time, "left_semi"))
+        text, length = member_text("score_ms", "vals"), F.lit(self.length)
+        return kept.withColumns({"member_text": text, "store_length": length}).drop("vals")
+
+    def merged(self, samples: DataFrame) -> DataFrame:
+        """The stored sets after taking `samples`, as `merge_members` gives them."""
+        return merge_members(self._stored, self.members(samples), self.length)
+
+    @cached_property
+    def _overrated(self) -> Dimension | None:
+        """The times of stored members with a higher score. Even an old sample must correct that."""
+        own_time = member_time("member_text")
+        times = self._stored.where(own_time < F.col("score_ms"))
+        times = times.select(*SENSOR, own_time.alias("score_ms"))
+        return None if times.isEmpty() else Dimension(times.distinct())
+
+
+def merge_members(
+    stored: DataFrame, fresh: DataFrame, length: int | None = None, keys: Sequence[str] = SENSOR
+) -> DataFrame:
+    """Each set's newest `length` members of both, with their ``rank_no``.
 
-    Equal text is one member, and the fresh score wins. For lengths up to 1000 Spark applies the
-    limit in every task before the shuffle, so a busy sensor's history never meets in one place.
+    Equal text is one member, and the fresh score wins. The length defaults to the session's.
     """
-    both = stored.selectExpr(*SENSOR, "member_text", "score_ms AS stored_ms").unionByName(
-        fresh.select(*SENSOR, "member_text", "score_ms"), allowMissingColumns=True
+    both = stored.selectExpr(*keys, "member_text", "score_ms AS stored_ms").unionByName(
+        fresh.select(*keys, "member_text", "score_ms"), allowMissingColumns=True
     )
-    newest_first = Window.partitionBy(*SENSOR).orderBy(F.desc("score_ms"), F.desc("member_text"))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("score_ms"), F.desc("member_text"))
     return (
-        both.groupBy(*SENSOR, "member_text")
+        both.groupBy(*keys, "member_text")
         .agg(F.expr("coalesce(max(score_ms), max(stored_ms)) AS score_ms"))
         .withColumn("rank_no", F.row_number().over(newest_first))
-        .where(f"rank_no <= {length}")
+        .where(f"rank_no <= {length or STORE_LENGTH.of(stored.sparkSession)}")
     )
 
 

@@ -15,7 +15,7 @@ from citygauge import sectors
 from citygauge.operators import bridge_despike, legacy_despike, throttle, water_despike
 from citygauge.operators.calibration import subtract_zero
 from citygauge.operators.configuration import Configuration
-from citygauge.operators.latest_store import members_of
+from citygauge.operators.latest_store import storable
 from citygauge.operators.levels import IS_BREACH, grade_packets, grade_samples
 from citygauge.operators.packets import PacketLog, samples_of
 from citygauge.operators.routing import DESTINATIONS, route
@@ -46,9 +46,10 @@ class Outcome(NamedTuple):
 
     processed: DataFrame
     alarms: DataFrame
-    members: DataFrame
+    to_store: DataFrame
     state: State
     throttle_decisions: DataFrame | None = None
+    newly_held: DataFrame | None = None
 
 
 def raw_details(packets: DataFrame) -> DataFrame:
@@ -62,9 +63,16 @@ class Monitor:
     """Runs the packets of a log through their sectors' chains.
 
     Despiking happens on construction and is stored, so that all outputs share one pass of it.
+    Bridges that go on from a `state` also need the `backlog` of `newly_held` samples.
     """
 
-    def __init__(self, log: PacketLog, configuration: Configuration, state: State | None = None):
+    def __init__(
+        self,
+        log: PacketLog,
+        configuration: Configuration,
+        state: State | None = None,
+        backlog: bridge_despike.Backlog | None = None,
+    ):
         self._log = log
         self.packets = route(configuration.attach(log))
         carried = [*SENSOR, *ARRIVAL, "topic", *HEADER, "entries", "settings", "slots"]
@@ -72,11 +80,18 @@ class Monitor:
         def run(chain: Callable[..., Outcome], served: Sequence[str]) -> Outcome:
             # The topic test reaches a Parquet scan; the sector test passes through windows.
             mine = self.packets.where(log.routes.reads(served) & F.col("sector").isin(*served))
-            return chain(mine.select(*carried, *DESTINATIONS), log.arrivals, state or {})
-
+            mine = log.arrivals.select(mine, *carried, *DESTINATIONS)
+            return chain(mine, log.arrivals, state or {})
+
+        chains = {
+            sectors.BANDED: _band_chain,
+            ("water",): _water_chain,
+            ("bridge",): partial(_bridge_chain, backlog=backlog),
+            ("legacy",): _legacy_chain,
+        }
         needed = [
             partial(run, chain, served)
-            for served, chain in _CHAINS.items()
+            for served, chain in chains.items()
             if set(served) & set(log.sectors)
         ]
         self._outcomes = concurrently(self.packets.sparkSession, *needed)
@@ -94,9 +109,14 @@ class Monitor:
         alarms = self.alarms().select(alarm_topic, "cause", *_DETAIL)
         return _union([raw_details(self._log.sound), processed, alarms])
 
-    def members(self) -> DataFrame:
-        """The new members for the latest-samples store."""
-        return _union(outcome.members for outcome in self._outcomes)
+    def to_store(self) -> DataFrame:
+        """The samples for the latest-samples store, as `storable` gives them."""
+        return _union(outcome.to_store for outcome in self._outcomes)
+
+    def newly_held(self) -> DataFrame:
+        """The bridge samples to add to the backlog of windows that are still open."""
+        held = (outcome.newly_held for outcome in self._outcomes)
+        return _union(rows for rows in held if rows is not None)
 
     def throttle_decisions(self) -> DataFrame:
         """The bridge breaches that were due an alarm, flagged if the throttle had them ``sent``."""
@@ -131,9 +151,11 @@ def _legacy_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome
     return outcome._replace(state=_advance(state, "kept_samples", despiked, arrivals))
 
 
-def _bridge_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome:
+def _bridge_chain(
+    packets: DataFrame, arrivals: Series, state: State, backlog: bridge_despike.Backlog | None
+) -> Outcome:
     signals = packets.where("to_store").drop("slots")
-    despiker = bridge_despike.BridgeDespiker(signals, arrivals, state.get("open_windows"))
+    despiker = bridge_despike.BridgeDespiker(signals, arrivals, state.get("open_windows"), backlog)
     graded = grade_samples(despiker.cleaned())
     summaries = subtract_zero(samples_of(packets.where("to_processed AND NOT to_store")))
 
@@ -146,31 +168,24 @@ def _bridge_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome
     if "open_windows" in state:
         sent = materialize(sent)
         next_state = _advance(state, "last_alarms", sent, by_sample)
-        next_state["open_windows"] = despiker.still_held()
+        next_state["open_windows"] = despiker.open_windows()
 
     passed_on = (graded.where("to_processed"), summaries)
     return Outcome(
         processed=_union(_caused(rows, "processed") for rows in passed_on),
         alarms=_caused(sent, "threshold"),
-        members=members_of(graded, now_ms="release_polled_ms"),
+        to_store=storable(graded, now_ms="release_polled_ms"),
         state=next_state,
         throttle_decisions=decisions,
+        newly_held=despiker.newly_held(),
     )
 
 
-_CHAINS = {
-    sectors.BANDED: _band_chain,
-    ("water",): _water_chain,
-    ("bridge",): _bridge_chain,
-    ("legacy",): _legacy_chain,
-}
-
-
 def _deliver(graded: DataFrame) -> Outcome:
     return Outcome(
         processed=_caused(graded.where("to_processed"), "processed"),
         alarms=_caused(graded.where(f"to_alarm AND {IS_BREACH}"), "threshold"),
-        members=members_of(graded),
+        to_store=storable(graded),
         state={},
     )
 

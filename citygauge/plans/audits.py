@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygauge.operators.latest_store import STORE_LENGTH, merge_members
+from citygauge.operators.latest_store import Intake
 from citygauge.operators.levels import grade_packets
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.routing import IS_SIGNAL
 from citygauge.schemas import SENSOR
+from citygauge.settings import STORE_LENGTH
 from citygauge.sources.tables import Tables
 
 
@@ -63,15 +64,16 @@ def latest_store_health(spark: SparkSession, data_dir: str) -> DataFrame:
     away, or hold members dated after now, which stay on top and push real samples out.
     """
     tables = Tables(spark, data_dir)
-    fresh = Monitor(tables.packet_log(), tables.configuration()).members()
+    fresh = Monitor(tables.packet_log(), tables.configuration()).to_store()
     now_ms = tables.read("packets").agg(F.max("polled_ms")).scalar()
     return (
-        merge_members(tables.stored_members(), fresh)
+        Intake(tables.stored_members())
+        .merged(fresh)
         .withColumn("age_ms", now_ms - F.col("score_ms"))
         .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("n_members"),
-            F.expr(f"count(*) = {STORE_LENGTH} AS is_full"),
+            F.expr(f"count(*) = {STORE_LENGTH.of(spark)} AS is_full"),
             F.expr("count_if(age_ms < 0) AS n_future"),
             F.min("age_ms").alias("newest_age_ms"),
             F.max("age_ms").alias("oldest_age_ms"),

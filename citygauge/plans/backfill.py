@@ -1,6 +1,7 @@
 """Rebuilding the monitors' outputs from stored packets, after an outage or a change of code."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +24,25 @@ def city_backfill_job(
     """Replay all packets under the configuration of their time, and describe what was written.
 
     Writes ``details``, partitioned by output topic and day, ``latest_members`` and
-    ``quarantined_packets``. Each run replaces these tables as a whole.
+    ``quarantined_packets``. A run replaces what they hold for its own sectors and keeps the rest.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    log = tables.packet_log(sectors)
-    monitor = Monitor(log, tables.configuration(sectors))
-    details = monitor.details().withColumn("rtime_day", utc_day("rtime"))
-    members = updated_store(tables, sectors, monitor.members())
-    skipped_sectors = [sector for sector in ALL if sector not in sectors]
-    quarantined = log.quarantined().where(~log.routes.reads(skipped_sectors))
-
-    written, *_ = concurrently(
-        spark,
-        lambda: output.publish("details", details, ["out_topic", "rtime_day"]),
-        lambda: output.publish("latest_members", members),
-        lambda: output.publish("quarantined_packets", quarantined),
-    )
+
+    def replay(sector: str) -> tuple[DataFrame, DataFrame]:
+        log = tables.packet_log([sector])
+        monitor = Monitor(log, tables.configuration([sector]))
+        details = monitor.details().withColumn("rtime_day", utc_day("rtime"))
+        written = output.publish_part("details", sector, details, ["out_topic", "rtime_day"])
+        quarantined = log.quarantined().where(log.routes.reads([sector]))
+        output.publish_part("quarantined_packets", sector, quarantined)
+        return written, monitor.to_store()
+
+    replayed = concurrently(spark, *[partial(replay, sector) for sector in dict.fromkeys(sectors)])
+    written, samples = (reduce(DataFrame.union, parts) for parts in zip(*replayed))
+    earlier = Tables(spark, f"{output.folder},{data_dir}")
+    output.publish("latest_members", updated_store(tables, sectors, samples, earlier))
+    unrouted = tables.packet_log().quarantined().where(~tables.routes.reads(ALL))
+    output.publish_part("quarantined_packets", "unrouted", unrouted)
     return written.groupBy("sector", "out_topic", "rtime_day").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("sensor_id").alias("n_sensors"),

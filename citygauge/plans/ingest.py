@@ -7,12 +7,13 @@ from citygauge import sectors
 from citygauge.functions.clock import utc_day
 from citygauge.functions.wire import encode_detail
 from citygauge.operators.joins import lookup
-from citygauge.operators.monitoring import raw_details
+from citygauge.operators.monitoring import Monitor, raw_details
 from citygauge.operators.packets import PacketLog, content, content_digest
 from citygauge.operators.routing import DESTINATIONS, route
 from citygauge.operators.series import Series
 from citygauge.schemas import ARRIVAL, DETAIL, SENSOR
 from citygauge.session import concurrently, materialize, spread
+from citygauge.sources.services import as_messages
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
 
@@ -40,7 +41,7 @@ def packet_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     This depends only on the status in force and, for bridges, the data type. It answers the
     question why a sensor's data is missing from one of the outputs.
     """
-    packets = route(Tables(spark, data_dir).configured_packets())
+    packets = route(Tables(spark, data_dir).configured_packets(items=["status"]))
     return packets.select("packet_id", *SENSOR, "status", *DESTINATIONS)
 
 
@@ -80,6 +81,23 @@ def raw_detail_encode(
     return written.selectExpr("* EXCEPT (payload)", "lower(hex(payload)) AS payload_hex")
 
 
+def detail_records_encode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every processed and alarm detail to ``detail_records`` as the record for its topic.
+
+    A record has no room for null: null text becomes empty, and a null level -1. The key is the
+    sensor id. The result shows each payload in hex, for inspection.
+    """
+    tables = Tables(spark, data_dir)
+    details = Monitor(tables.packet_log(), tables.configuration()).details().where("cause != 'raw'")
+    records = as_messages(details, "packet_id", "pos", "cause").selectExpr(
+        "topic AS out_topic", "packet_id", "pos", "cause", "key AS record_key", "value AS payload"
+    )
+    written = Output(spark, output_dir).publish("detail_records", records, ["out_topic"])
+    return written.selectExpr("* EXCEPT (payload)", "lower(hex(payload)) AS payload_hex")
+
+
 def resent_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List packets that repeat an earlier one, however long before, with their first delivery.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citygauge import sectors
 from citygauge.functions.clock import HOUR_MS
+from citygauge.operators.configuration import THRESHOLDS
 from citygauge.operators.joins import lookup
 from citygauge.operators.levels import (
     IS_BREACH,
@@ -35,7 +36,7 @@ def slot_match(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outcome`` is 'no_slots', 'no_match', 'stopped' if an earlier sample of the packet had no
     match, or 'matched'. Only the last kind is ever graded.
     """
-    packets = match_slots(Tables(spark, data_dir).configured_packets(sectors.SLOTTED))
+    packets = match_slots(Tables(spark, data_dir).configured_packets(sectors.SLOTTED, THRESHOLDS))
     return samples_of(packets, "slot_no", "applied_slot").selectExpr(
         "packet_id",
         "pos",
@@ -55,7 +56,7 @@ def band_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     A sample gets the first level whose band holds its value, else 0. One that isn't ``classified``
     had no bounds and shows the level that it came with.
     """
-    graded = grade_packets(Tables(spark, data_dir).configured_packets(sectors.BANDED))
+    graded = grade_packets(Tables(spark, data_dir).configured_packets(sectors.BANDED, THRESHOLDS))
     return graded.select("packet_id", "pos", *SENSOR, "time_ms", "v", "classified", "alarm_level")
 
 
@@ -65,7 +66,7 @@ def ring_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     ``x`` is the value after zeroing, and the further out it lies, the graver its level. One that
     isn't ``classified`` had no bounds and shows the level that it came with.
     """
-    packets = Tables(spark, data_dir).configured_packets(sectors.RINGED)
+    packets = Tables(spark, data_dir).configured_packets(sectors.RINGED, THRESHOLDS)
     return grade_packets(packets.where(IS_SIGNAL)).selectExpr(
         "packet_id", "pos", *SENSOR, "time_ms", "v AS x", "classified", "alarm_level"
     )
@@ -174,7 +175,8 @@ def alarm_throttle_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     log = tables.packet_log(["bridge"])
-    graded = grade_packets(tables.configuration(["bridge"]).attach(log).where(IS_SIGNAL))
+    configured = tables.configuration(["bridge"], THRESHOLDS).attach(log)
+    graded = grade_packets(configured.where(IS_SIGNAL))
     intervals = F.explode(F.lit(list(SWEPT_INTERVALS_MS)).cast("array<bigint>"))
     candidates = graded.where(IS_BREACH).select(
         *SENSOR, *ARRIVAL, "pos", "rtime", "time_ms", "alarm_level", intervals.alias("interval_ms")

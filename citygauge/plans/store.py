@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge import sectors
-from citygauge.operators.latest_store import merge_members, read_members
+from citygauge.operators.latest_store import Intake, read_members
 from citygauge.operators.monitoring import Monitor
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
@@ -36,19 +36,25 @@ def latest_store_merge_cleaned(
 def latest_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every sensor's stored set back as an ordered series of times and values.
 
-    ``seq_no`` counts from the oldest member. Fields that aren't plain numbers become null.
+    ``seq_no`` counts from the oldest member. Fields that aren't plain numbers become null. Given a
+    monitor's output folder, it shows every batch that the monitor has finished.
     """
     return read_members(Tables(spark, data_dir).read("latest_members"))
 
 
-def updated_store(tables: Tables, served: Sequence[str], fresh: DataFrame) -> DataFrame:
-    """The whole store, with fresh members merged into the sets of some sectors."""
-    untouched = tables.read("latest_members").where(~F.col("sector").isin(*served))
-    merged = merge_members(tables.stored_members(served), fresh)
+def updated_store(
+    tables: Tables, served: Sequence[str], samples: DataFrame, others: Tables | None = None
+) -> DataFrame:
+    """The whole store, with `samples` merged into the sets of some sectors.
+
+    The remaining sectors' sets come from `others`, if that is given.
+    """
+    untouched = (others or tables).read("latest_members").where(~F.col("sector").isin(*served))
+    merged = Intake(tables.stored_members(served)).merged(samples)
     return merged.unionByName(untouched, allowMissingColumns=True)
 
 
 def _merge_store(tables: Tables, served: Sequence[str], output: Output) -> DataFrame:
-    fresh = Monitor(tables.packet_log(served), tables.configuration(served)).members()
+    fresh = Monitor(tables.packet_log(served), tables.configuration(served)).to_store()
     written = output.publish("latest_members", updated_store(tables, served, fresh))
     return written.where(written.sector.isin(*served))

@@ -47,4 +47,7 @@ INPUT_TABLES = {
         "col_family string, qualifier string"
     ),
     "inspections": "inspection_id bigint, sensor_id string, inspected_ms bigint, faulty boolean",
+    "sample_reviews": (
+        f"review_id bigint, {SENSOR_FIELDS}, time_ms bigint, reviewed_ms bigint, verdict string"
+    ),
 }

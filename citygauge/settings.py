@@ -24,3 +24,6 @@ MAX_BROADCAST_BYTES = Setting("spark.citygauge.maxBroadcastBytes", 64 << 20)
 
 # How far a sample's time may lie from its polling time before its clock counts as wrong.
 CLOCK_TOLERANCE_MS = Setting("spark.citygauge.clockToleranceMs", 600_000)
+
+# How many of its newest samples the store keeps for each sensor.
+STORE_LENGTH = Setting("spark.citygauge.storeLength", 1000)

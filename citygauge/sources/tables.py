@@ -1,56 +1,77 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` in one folder."""
+"""The input tables: Parquet files or folders named ``<table>.parquet``, or what jobs wrote."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge import sectors as sector_groups
-from citygauge.operators.configuration import Configuration
+from citygauge.operators.configuration import ITEMS, Configuration
 from citygauge.operators.joins import lookup
+from citygauge.operators.latest_store import MEMBER_LOG_FIELDS, merge_members
 from citygauge.operators.packets import IS_MEASURED, PacketLog, Routes, samples_of
 from citygauge.operators.quality import parse_rules
 from citygauge.schemas import INPUT_TABLES
-from citygauge.sources.versioned import VersionedTable
+from citygauge.sources.feeds import Feed, together
+from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
 
 # Jobs add to these tables, and replace the others.
 _APPENDED_TABLES = ("packets",)
 
 
 class Tables:
-    """Reads the tables of one folder under their declared schemas."""
+    """Reads tables under their declared schemas, from a folder or several separated by commas.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A table comes from the first folder that has it. If a job has written it there, that takes the
+    place of ``<name>.parquet``. So one job's output can be another's input, and a job can update
+    its own input in place.
+    """
+
+    def __init__(self, spark: SparkSession, folders: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folders = [folder.rstrip("/") for folder in str(folders).split(",")]
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands now.
-
-        If a job has written it to this folder, that takes the place of ``<name>.parquet``. So one
-        job's output can be another's input, and a job can update its own input in place.
+        """A table as it stands now, with every finished write and no half-written one."""
+        written = self._locate(name)
+        if not _exists(written):
+            return self.spark.read.schema(written.schema).parquet(f"{written.path}.parquet")
+        if name == "latest_members":
+            return _live_store(written)
+        return written.since() if name in _APPENDED_TABLES else written.newest()
+
+    def feed(self, name: str, files_per_batch: int | None = None) -> Feed:
+        """A table as a stream: its files as they landed, or a job's commits as they were made.
+
+        A commit counts as one file.
         """
-        written = VersionedTable(self.spark, f"{self.folder}/{name}", INPUT_TABLES[name])
-        if written.last_version() >= 0:
-            return written.since() if name in _APPENDED_TABLES else written.newest()
-        return self.spark.read.schema(written.schema).parquet(f"{self.folder}/{name}.parquet")
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of ``<name>.parquet`` as a stream, in the order in which they landed."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        written = self._locate(name)
+        if _exists(written):
+            return written.feed(files_per_batch)
+        reader = self.spark.readStream.schema(written.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the plain path of a single file, but takes a pattern for either.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return Feed(reader.parquet(f"{written.path}.{{parquet}}"))
 
-    def topic_stream(self, sectors: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
+    def packet_feed(self, sectors: Sequence[str], files_per_batch: int | None = None) -> Feed:
+        """The packets of some sectors."""
+        packets = self.feed("packets", files_per_batch)
+        return packets.then(methodcaller("where", self.routes.reads(sectors)))
+
+    def topic_feed(self, sectors: Sequence[str], files_per_batch: int | None = None) -> Feed:
         """The packets of some sectors, from one source per topic, each with its own offsets."""
-        sources = [
-            self.stream("packets", files_per_batch).where(F.col("topic") == topic)
-            for topic in self.routes.topics(sectors)
-        ]
-        return reduce(DataFrame.union, sources)
+        topics = [methodcaller("where", F.col("topic") == t) for t in self.routes.topics(sectors)]
+        return together(*[self.feed("packets", files_per_batch).then(own) for own in topics])
+
+    def _locate(self, name: str) -> VersionedTable:
+        for folder in self.folders:
+            written = VersionedTable(self.spark, f"{folder}/{name}", INPUT_TABLES[name])
+            if find_paths(self.spark, f"{written.path}.parquet") or _exists(written):
+                return written
+        raise FileNotFoundError(f"no table {name} in {' or '.join(self.folders)}")
 
     @cached_property
     def routes(self) -> Routes:
@@ -61,15 +82,19 @@ class Tables:
         """The stored packets of some sectors."""
         return PacketLog(self.read("packets"), self.routes, sectors)
 
-    def configuration(self, sectors: Sequence[str] = sector_groups.ALL) -> Configuration:
-        """The configuration history of some sectors."""
+    def configuration(
+        self, sectors: Sequence[str] = sector_groups.ALL, items: Sequence[str] = ITEMS
+    ) -> Configuration:
+        """The configuration history of some sectors, with only the `items` that a job needs."""
         others = [sector for sector in sector_groups.ALL if sector not in sectors]
         changes = self.read("config_changes").where(~F.col("sector").isin(others))
-        return Configuration.from_changes(changes)
+        return Configuration.from_changes(changes).only(items)
 
-    def configured_packets(self, sectors: Sequence[str] = sector_groups.ALL) -> DataFrame:
+    def configured_packets(
+        self, sectors: Sequence[str] = sector_groups.ALL, items: Sequence[str] = ITEMS
+    ) -> DataFrame:
         """The sound packets of some sectors, each with the configuration in force for it."""
-        return self.configuration(sectors).attach(self.packet_log(sectors))
+        return self.configuration(sectors, items).attach(self.packet_log(sectors))
 
     def stored_members(self, sectors: Sequence[str] = sector_groups.ALL) -> DataFrame:
         """Some sectors' part of the latest-samples store, as it stood before the packets."""
@@ -86,3 +111,14 @@ class Tables:
         rules = self.quality_rules().select("location_id", *rule_columns).dropna()
         measured = log.sound.where(IS_MEASURED)
         return samples_of(lookup(measured, rules, log.by_arrival("location_id")))
+
+
+def _exists(written: VersionedTable) -> bool:
+    return written.last_version() >= 0 or written.has_receipts()
+
+
+def _live_store(snapshots: VersionedTable) -> DataFrame:
+    """A written store with what a monitor has logged since, at the length that it keeps."""
+    log = VersionedTable(snapshots.spark, f"{snapshots.path}_changes", MEMBER_LOG_FIELDS)
+    length = log.since(snapshots.last_version()).agg(F.max("store_length")).first()[0]
+    return UpsertTable(snapshots, log, partial(merge_members, length=length)).read()

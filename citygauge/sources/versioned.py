@@ -8,15 +8,20 @@ earlier output as it was, and a micro-batch that is replayed after a restart isn
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citygauge.session import work_folder
+from citygauge.sources.feeds import Feed
 
 _COMMIT = re.compile(r"(commit=(\d+)-\w+)/_SUCCESS$")
 
+# Opening one more version of a log costs a reader about as much as this many bytes of it.
+_VERSION_BYTES = 4 << 20
+
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on whichever file system it names."""
@@ -33,16 +38,32 @@ class VersionedTable:
     """A table of numbered versions with one writer at a time.
 
     Used as a snapshot, each version replaces the one before: see `newest`. Used as a log, each
-    version adds rows: see `since`.
+    version adds rows: see `since`. A writer that makes the log `followable` also leaves a small
+    receipt for each version in ``<table>_receipts``, which is what `feed` streams.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        followable: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         commits = map(_COMMIT.search, find_paths(spark, f"{path}/commit=*/_SUCCESS"))
         self._folders = {int(commit[2]): f"{path}/{commit[1]}" for commit in commits if commit}
         self._written_here: set[int] = set()
+        self._sizes: dict[int, int] = {}
+        self._receipts, self._followable = f"{path}_receipts", followable
+        if followable:
+            file_system, folder = _locate(spark, self._receipts)
+            file_system.mkdirs(folder)
+
+    def has_receipts(self) -> bool:
+        """Whether a writer has made this a log that streams can follow, be it still empty."""
+        return bool(find_paths(self.spark, self._receipts))
 
     def last_version(self, before: float = float("inf")) -> int:
         """The greatest complete version below `before`, or -1."""
@@ -50,14 +71,29 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Store `rows` as `version`, unless that version is already complete."""
-        if version in self._folders:
-            return
+        if version not in self._folders:
+            self._commit(rows, version, partition_by)
+        if self._followable:
+            self._leave_receipt(version)
+
+    def _commit(self, rows: DataFrame, version: int, partition_by: Sequence[str]) -> None:
         folder = f"{self.path}/commit={version:010d}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*(self.schema or rows.schema).names).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._folders[version] = folder
         self._written_here.add(version)
 
+    def _leave_receipt(self, version: int) -> None:
+        file_system, receipt = _locate(self.spark, f"{self._receipts}/{version:010d}.csv")
+        if not file_system.exists(receipt):
+            # Streams skip hidden files, so the receipt appears whole.
+            _, hidden = _locate(self.spark, f"{self._receipts}/_{uuid.uuid4().hex}")
+            file = file_system.create(hidden)
+            file.writeBytes(str(version))
+            file.close()
+            if not file_system.rename(hidden, receipt):
+                raise OSError(f"could not write {receipt.toString()}")
+
     def newest(self, before: float = float("inf")) -> DataFrame:
         """The rows of the greatest version below `before`."""
         return self.versions(self.last_version(before))
@@ -79,9 +115,28 @@ class VersionedTable:
             return self.spark.range(0).select(nulls).limit(0)
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
-    def stream(self, version: int) -> DataFrame:
-        """The rows of one complete version as a stream."""
-        return self.spark.readStream.schema(self.schema).parquet(self._folders[version])
+    def feed(self, versions_per_batch: int | None = None) -> Feed:
+        """The complete versions of a followable log in order. No micro-batch splits a version."""
+
+        def fetch(receipts: DataFrame) -> DataFrame:
+            numbers = [row.version for row in receipts.collect()]
+            table = VersionedTable(self.spark, self.path, self.schema)
+            if missing := set(numbers) - set(table._folders):
+                raise FileNotFoundError(f"versions {sorted(missing)} of {self.path} are gone")
+            return table.versions(*numbers)
+
+        reader = self.spark.readStream.schema("version bigint")
+        if versions_per_batch:
+            reader = reader.option("maxFilesPerTrigger", versions_per_batch)
+        return Feed(reader.csv(self._receipts), fetch)
+
+    def sizes(self, first: int) -> list[int]:
+        """The bytes of each version from `first` on."""
+        wanted = [version for version in list(self._folders) if version >= first]
+        for version in set(wanted) - set(self._sizes):
+            file_system, folder = _locate(self.spark, self._folders[version])
+            self._sizes[version] = file_system.getContentSummary(folder).getLength()
+        return [self._sizes[version] for version in wanted]
 
     def retire(self, before: int) -> None:
         """Remove superseded versions below `before`, but only those that this object wrote."""
@@ -95,9 +150,10 @@ class VersionedTable:
 class UpsertTable:
     """A keyed table that a stream keeps up to date without rewriting it for every micro-batch.
 
-    Most batches only add their own rows to a change log. Every `compact_every` batches the log is
-    folded into a new snapshot. ``merge(stored, changes)`` says how, and must give the same result
-    whether changes are applied together or batch by batch. `initial` is the content to start from.
+    A batch only adds its own rows to a change log. The log is folded into a new snapshot once it
+    outweighs the old one, so the rewriting stays in proportion to what is added. A snapshot's
+    version is that of the first batch that it lacks. ``merge(stored, changes)`` must give the same
+    result whether changes come together or batch by batch. `initial` is the content to start from.
     """
 
     def __init__(
@@ -106,38 +162,39 @@ class UpsertTable:
         changes: VersionedTable,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         initial: DataFrame | None = None,
-        compact_every: int = 10,
+        min_log_versions: int = 10,
     ):
         self._snapshots = snapshots
         self._changes = changes
         self._merge = merge
         self._initial = initial
-        self._compact_every = compact_every
+        self._min_log_versions = min_log_versions
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying the same batch again does nothing."""
-        if batch_id % self._compact_every:
-            self._changes.write(changes, batch_id)
-            return
-        previous = self._snapshots.last_version(before=batch_id)
-        pending = self._changes.since(previous + 1, before=batch_id)
-        pending = pending.unionByName(changes.select(pending.columns))
-        self._snapshots.write(self._merge(self._snapshot(previous), pending), batch_id)
-        self._snapshots.retire(before=previous)
-        self._changes.retire(before=previous)
-
-    def read(self) -> DataFrame:
-        """The table's current content."""
-        version = self._snapshots.last_version()
-        if self._changes.last_version() <= version:
-            return self._snapshot(version)
-        merged = self._merge(self._snapshot(version), self._changes.since(version + 1))
-        return merged.select(*self._snapshots.schema.names)
-
-    def _snapshot(self, version: int) -> DataFrame:
-        if version < 0 and self._initial is not None:
-            return self._initial
-        return self._snapshots.versions(version)
+        if self._initial is not None and self._snapshots.last_version() < 0:
+            self._snapshots.write(self._initial, 0)
+        self._changes.write(changes, batch_id)
+
+        previous = self._snapshots.last_version()
+        log = [size + _VERSION_BYTES for size in self._changes.sizes(previous)]
+        if len(log) >= self._min_log_versions and sum(log) >= sum(self._snapshots.sizes(previous)):
+            self._snapshots.write(self.read(before=batch_id + 1), batch_id + 1)
+            self._snapshots.retire(before=previous)
+            self._changes.retire(before=previous)
+
+    def read(self, before: float = float("inf")) -> DataFrame:
+        """The table's current content, or that `before` the latest batch."""
+        version = self._snapshots.last_version(before + 1)
+        is_initial = version < 0 and self._initial is not None
+        content = self._initial if is_initial else self._snapshots.versions(version)
+        if self._changes.last_version(before) >= max(version, 0):
+            content = self._merge(content, self._changes.since(version, before))
+        return content.select(*self._snapshots.schema.names)
+
+    def changes_of(self, batch_id: int) -> DataFrame:
+        """What the latest batch added to the log."""
+        return self._changes.versions(batch_id)
 
 
 class Output:
@@ -153,6 +210,16 @@ class Output:
         table.write(rows, table.last_version() + 1, partition_by)
         return table.newest()
 
+    def publish_part(
+        self, name: str, part: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace one part of table `name`, leaving its other parts as they are."""
+        return self.publish(f"{name}/part-{part}", rows, partition_by)
+
     def read(self, name: str) -> DataFrame:
-        """The content that was last published as table `name`."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}").newest()
+        """The content that was last published as table `name`, or as each of its parts."""
+        path = f"{self.folder}/{name}"
+        parts = [VersionedTable(self.spark, at) for at in find_paths(self.spark, f"{path}/part-*")]
+        tables = [part for part in parts if part.last_version() >= 0]
+        contents = [table.newest() for table in tables or [VersionedTable(self.spark, path)]]
+        return reduce(DataFrame.unionByName, contents)

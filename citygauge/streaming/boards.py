@@ -1,7 +1,6 @@
 """Streams behind the control room's live boards: traffic, last values, uptime and alarm floods."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from citygauge import sectors
 from citygauge.functions.clock import MINUTE_MS, floor_to
 from citygauge.operators.packets import IS_SOUND, PacketLog
 from citygauge.operators.series import Series
-from citygauge.plans.alarms import sent_alarms
-from citygauge.schemas import ARRIVAL, SENSOR
+from citygauge.schemas import ARRIVAL, SENSOR, SENSOR_FIELDS
 from citygauge.session import concurrently, materialize
 from citygauge.settings import CLOCK_TOLERANCE_MS
+from citygauge.sources.feeds import Feed
 from citygauge.sources.tables import Tables
-from citygauge.sources.versioned import VersionedTable
+from citygauge.streaming.monitors import MonitorMemory
 from citygauge.streaming.runner import Pace, StreamRun, save_state
 
 SESSION_PAUSE_MS = 10 * MINUTE_MS
@@ -23,14 +22,41 @@ SESSION_PAUSE_MS = 10 * MINUTE_MS
 FLOOD_WINDOW = "10 minutes"
 FLOOD_SLIDE = "2 minutes"
 FLOOD_ALARMS = 10
-# How far behind the newest alarm another may arrive and still be counted.
-FLOOD_LATENESS = "1 hour"
 
+_METER_FIELDS = """topic string, minute_ms bigint, n_packets bigint, n_unsound bigint,
+    n_samples bigint, max_queue_ms bigint"""
+_READING_FIELDS = f"""{SENSOR_FIELDS}, n_readings bigint, newest struct<time_ms bigint,
+    polled_ms bigint, packet_id bigint, pos int, location_id string, vals array<float>>"""
+_ALARM_FIELDS = "terminal_id string, sensor_id string, rtime bigint, alarm_level int"
+_COUNT_FIELDS = "terminal_id string, window_ms bigint, sensor_id string, n bigint, grave bigint"
 _SESSION_FIELDS = (
     "terminal_id string, first_ms bigint, last_ms bigint, n_packets bigint, n_samples bigint"
 )
 
 
+class Board:
+    """An output table of running `totals`, keyed by its other columns.
+
+    Each batch adds its own totals to the table's log. So no key is ever closed to late rows, and
+    unlike a state store without a watermark, old keys cost a batch nothing.
+    """
+
+    def __init__(
+        self, run: StreamRun, name: str, fields: str, totals: Mapping[str, Callable[[str], Column]]
+    ):
+        self._run, self._totals = run, totals
+        self._table = run.upserted(name, fields, lambda old, new: self._add_up(old.union(new)))
+
+    def follow(self, feed: Feed) -> DataFrame:
+        """Add up a feed of rows with the table's columns, and return the table."""
+        self._run.run(feed, lambda rows, batch_id: self._table.upsert(self._add_up(rows), batch_id))
+        return self._table.read()
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        by_key = rows.groupBy(*rows.drop(*self._totals).columns)
+        return by_key.agg(*[total(name).alias(name) for name, total in self._totals.items()])
+
+
 def stream_bridge_throughput(
     spark: SparkSession,
     data_dir: str,
@@ -40,26 +66,24 @@ def stream_bridge_throughput(
 ) -> DataFrame:
     """Meter packets and samples per bridge topic and minute into ``throughput``.
 
-    There is no watermark, since no packet may be dropped as late. The state grows by just a row per
-    topic and minute.
+    There is no watermark, since no packet may be dropped as late.
     """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, restart_dir, pace)
-    packets = PacketLog(
-        tables.topic_stream(["bridge"], pace.files_per_batch), tables.routes, ["bridge"]
-    ).routed
-    keys = ["topic", "minute_ms"]
-    meters = (
-        packets.withColumn("is_sound", F.expr(f"({IS_SOUND}) IS TRUE"))
-        .withColumn("minute_ms", floor_to("polled_ms", MINUTE_MS))
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("n_packets"),
-            F.expr("count_if(NOT is_sound) AS n_unsound"),
-            F.expr("sum(if(is_sound, size(entries), 0)) AS n_samples"),
-            F.expr("max(if(is_sound, polled_ms - rtime, NULL)) AS max_queue_ms"),
+
+    def meters(packets: DataFrame) -> DataFrame:
+        routed = PacketLog(packets, tables.routes, ["bridge"]).routed
+        return routed.withColumn("is_sound", F.expr(f"({IS_SOUND}) IS TRUE")).select(
+            "topic",
+            floor_to("polled_ms", MINUTE_MS).alias("minute_ms"),
+            F.lit(1).alias("n_packets"),
+            F.expr("int(NOT is_sound) AS n_unsound"),
+            F.expr("if(is_sound, size(entries), 0) AS n_samples"),
+            F.expr("if(is_sound, polled_ms - rtime, NULL) AS max_queue_ms"),
         )
-    )
-    return _maintain(run, "throughput", meters, keys, counter="n_packets")
+
+    totals = {"n_packets": F.sum, "n_unsound": F.sum, "n_samples": F.sum, "max_queue_ms": F.max}
+    board = Board(run, "throughput", _METER_FIELDS, totals)
+    return board.follow(tables.topic_feed(["bridge"], pace.files_per_batch).then(meters))
 
 
 def stream_last_reading(
@@ -74,19 +98,20 @@ def stream_last_reading(
     A late packet never replaces a newer reading, and a clock that runs far ahead is ignored.
     """
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, restart_dir, pace)
-    log = PacketLog(tables.stream("packets", pace.files_per_batch), tables.routes, sectors.ALL)
-    newest = (
-        log.readings()
-        .where(f"time_ms - polled_ms <= {CLOCK_TOLERANCE_MS.of(spark)}")
-        .groupBy(*SENSOR)
-        .agg(
-            F.max(F.struct("time_ms", *ARRIVAL, "pos", "location_id", "vals")).alias("newest"),
-            F.count("*").alias("n_readings"),
+
+    def readings(packets: DataFrame) -> DataFrame:
+        newest = F.struct("time_ms", *ARRIVAL, "pos", "location_id", "vals")
+        return (
+            PacketLog(packets, tables.routes, sectors.ALL)
+            .readings()
+            .where(f"time_ms - polled_ms <= {CLOCK_TOLERANCE_MS.of(spark)}")
+            .select(*SENSOR, F.lit(1).alias("n_readings"), newest.alias("newest"))
         )
-    )
+
+    board = Board(run, "last_readings", _READING_FIELDS, {"n_readings": F.sum, "newest": F.max})
+    newest = board.follow(tables.feed("packets", pace.files_per_batch).then(readings))
     shown = [f"newest.{name}" for name in ("packet_id", "pos", "location_id", "time_ms", "vals")]
-    board = _maintain(run, "last_readings", newest, SENSOR, counter="n_readings")
-    return board.select(*SENSOR, *shown, "n_readings")
+    return newest.select(*SENSOR, *shown, "n_readings")
 
 
 def stream_alarm_floods(
@@ -98,33 +123,52 @@ def stream_alarm_floods(
 ) -> DataFrame:
     """Find terminals that raise more than ten alarms in a sliding ten-minute window.
 
-    The first run writes the alarms of the stored packets to ``alarms``, which is then streamed
-    in one batch. To watch a running monitor instead, pass its alarms to `watch_floods`.
+    One stream turns packets into ``alarms``. A second, `watch_floods`, catches up with that table
+    every ten seconds and at the end.
     """
-    run = StreamRun(spark, output_dir, restart_dir, pace)
-    fields = "terminal_id string, sensor_id string, rtime bigint, alarm_level int"
-    feed = VersionedTable(spark, f"{run.output_dir}/alarms", fields)
-    if feed.last_version() < 0:
-        feed.write(sent_alarms(Tables(spark, data_dir)), version=0)
-    return watch_floods(feed.stream(version=0), run)
+    tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, restart_dir, pace)
+    memory = MonitorMemory(sectors.ALL, tables, run)
+    alarms, floods = run.output("alarms", _ALARM_FIELDS, followable=True), None
+
+    def raise_alarms(packets: DataFrame, batch_id: int) -> None:
+        log = PacketLog(packets, tables.routes, sectors.ALL)
+        memory.advance(log, batch_id, lambda monitor: alarms.write(monitor.alarms(), batch_id))
+
+    def count_alarms() -> None:
+        nonlocal floods
+        counting = StreamRun(spark, run.output_dir, f"{run.restart_dir}/floods", Pace())
+        floods = watch_floods(alarms.feed(pace.files_per_batch), counting)
 
+    packets = tables.feed("packets", pace.files_per_batch)
+    memory.configuration.consume(packets, raise_alarms, report=count_alarms)
+    return floods
 
-def watch_floods(alarms: DataFrame, run: StreamRun) -> DataFrame:
-    """The flooded windows in a stream of alarms that comes in order of ``rtime``.
 
-    Counts are kept per sensor in ``alarm_counts``, so distinct sensors need no sets in the state,
-    and they are updated as alarms come, so a flood shows before its window has ended.
+def watch_floods(alarms: Feed, run: StreamRun) -> DataFrame:
+    """The flooded windows in a feed of alarms, which may come in any order and however late.
+
+    Counts are kept per sensor in ``alarm_counts``, so distinct sensors need no sets, and they are
+    updated as alarms come, so a flood shows before its window has ended.
     """
-    counts = (
-        alarms.where("terminal_id IS NOT NULL")
-        .withColumn("received", F.timestamp_millis("rtime"))
-        .withWatermark("received", FLOOD_LATENESS)
-        .groupBy("terminal_id", F.window("received", FLOOD_WINDOW, FLOOD_SLIDE), "sensor_id")
-        .agg(F.count("*").alias("n"), F.expr("count_if(alarm_level = 1) AS grave"))
-    )
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        window = F.window(F.timestamp_millis("rtime"), FLOOD_WINDOW, FLOOD_SLIDE)
+        return (
+            rows.where("terminal_id IS NOT NULL")
+            .withColumn("window", window)
+            .selectExpr(
+                "terminal_id",
+                "unix_millis(window.start) AS window_ms",
+                "sensor_id",
+                "1 AS n",
+                "int(alarm_level <=> 1) AS grave",
+            )
+        )
+
     return (
-        _maintain(run, "alarm_counts", counts, ["terminal_id", "window", "sensor_id"], counter="n")
-        .groupBy("terminal_id", F.unix_millis("window.start").alias("window_ms"))
+        Board(run, "alarm_counts", _COUNT_FIELDS, {"n": F.sum, "grave": F.sum})
+        .follow(alarms.then(windowed))
+        .groupBy("terminal_id", "window_ms")
         .agg(
             F.sum("n").alias("n_alarms"),
             F.sum("grave").alias("n_grave"),
@@ -162,7 +206,7 @@ def stream_reporting_sessions(
             lambda: save_state(ongoing, remaining, batch_id),
         )
 
-    run.run(tables.stream("packets", pace.files_per_batch), handle)
+    run.run(tables.feed("packets", pace.files_per_batch), handle)
     return closed.since().unionByName(_whole_sessions(ongoing.newest()).drop("since"))
 
 
@@ -199,19 +243,3 @@ def _session_totals() -> list[Column]:
 def _whole_sessions(parts: DataFrame) -> DataFrame:
     sessions = parts.groupBy("terminal_id", "since")
     return sessions.agg(*_session_totals(), F.count("*").alias("n_sensors"))
-
-
-def _maintain(
-    run: StreamRun, name: str, totals: DataFrame, keys: Sequence[str], counter: str
-) -> DataFrame:
-    """Mirror a streaming aggregate in output table `name`. `counter` grows with every update."""
-    table = run.upserted(name, totals.schema, partial(_newest_totals, keys, counter))
-    run.run(totals, table.upsert, output_mode="update")
-    return table.read()
-
-
-def _newest_totals(
-    keys: Sequence[str], counter: str, stored: DataFrame, changes: DataFrame
-) -> DataFrame:
-    newest = F.max_by(F.struct(*stored.columns), counter).alias("row")
-    return stored.unionByName(changes).groupBy(*keys).agg(newest).select("row.*")

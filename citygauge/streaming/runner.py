@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citygauge.session import materialize, work_folder
+from citygauge.sources.feeds import Feed
 from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
 
 REPORT_EVERY_SECONDS = 10
@@ -52,9 +53,11 @@ class StreamRun:
         part.restart_dir = f"{self.restart_dir}/{name}"
         return part
 
-    def output(self, name: str, schema: StructType | str) -> VersionedTable:
-        """A table in the output folder."""
-        return self._table(f"{self.output_dir}/{name}", schema)
+    def output(
+        self, name: str, schema: StructType | str, followable: bool = False
+    ) -> VersionedTable:
+        """A table in the output folder. If it is `followable`, other streams can read it."""
+        return self._table(f"{self.output_dir}/{name}", schema, followable)
 
     def state(self, name: str, schema: StructType | str) -> VersionedTable:
         """A table in the restart folder, for `save_state`."""
@@ -66,23 +69,26 @@ class StreamRun:
         schema: StructType | str,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         initial: DataFrame | None = None,
+        change_schema: str | None = None,
     ) -> UpsertTable:
         """A keyed table in the output folder."""
-        snapshots, changes = self.output(name, schema), self.output(f"{name}_changes", schema)
-        return UpsertTable(snapshots, changes, merge, initial)
+        changes = self.output(f"{name}_changes", change_schema or schema)
+        return UpsertTable(self.output(name, schema), changes, merge, initial)
 
     def run(
         self,
-        stream: DataFrame,
+        feed: Feed,
         handle: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
         report: Callable[[], None] = lambda: None,
     ) -> None:
         """Pass each micro-batch to `handle`; call `report` every ten seconds and at the end."""
         interval = self.pace.interval
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            handle(materialize(feed.rows(batch)), batch_id)
+
         query = (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, batch_id: handle(materialize(batch), batch_id))
+            feed.stream.writeStream.foreachBatch(take)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -94,8 +100,10 @@ class StreamRun:
             query.stop()
         report()
 
-    def _table(self, path: str, schema: StructType | str) -> VersionedTable:
-        table = VersionedTable(self.spark, path, schema)
+    def _table(
+        self, path: str, schema: StructType | str, followable: bool = False
+    ) -> VersionedTable:
+        table = VersionedTable(self.spark, path, schema, followable)
         if table.last_version() >= 0 and not self._resumes:
             raise ValueError(f"{path} belongs to another restart folder than {self.restart_dir}")
         return table

@@ -325,10 +325,16 @@ def float_text(value):
 class City:
     """The input tables of a folder, with the intermediate results that several jobs share."""
 
-    def __init__(self, folder):
-        self.folder = str(folder)
+    def __init__(self, folder, **replaced):
+        self.folder, self._replaced = str(folder), replaced
+
+    def but(self, **tables):
+        """The same city with other rows in some tables."""
+        return City(self.folder, **self._replaced | tables)
 
     def table(self, name):
+        if name in self._replaced:
+            return list(self._replaced[name])
         return [Record(row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
     @cached_property

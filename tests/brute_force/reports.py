@@ -16,6 +16,7 @@ from tests.brute_force.city import (
     RINGED,
     Record,
     f32,
+    float_text,
     graded,
     grouped,
     samples,
@@ -476,12 +477,15 @@ def ruled_readings(city, needed):
     return samples(p for p in city.ruled if p.data_type == "PV" and p[needed] is not None)
 
 
+def row_key(reading):
+    salt = hashlib.md5(reading.bridge_id.encode()).hexdigest()[:6]
+    return f"{salt}:{reading.location_id}:{LONG_MAX - reading.time_ms}"
+
+
 def archive_bulk_load(city):
     for rows in groups(ruled_readings(city, "bridge_id"), "location_id", "time_ms"):
         last = rows[-1]
-        salt = hashlib.md5(last.bridge_id.encode()).hexdigest()[:6]
-        key = f"{salt}:{last.location_id}:{LONG_MAX - last.time_ms}"
-        yield last.but(row_key=key, version_ms=last.polled_ms, n_versions=len(rows))
+        yield last.but(row_key=row_key(last), version_ms=last.polled_ms, n_versions=len(rows))
 
 
 def addresses(request, cell):
@@ -884,3 +888,47 @@ def latest_store_health(city):
             newest_age_ms=min(ages),
             oldest_age_ms=max(ages),
         )
+
+
+def archive_serving_job(city):
+    cells = [cell.but(origin="stored") for cell in city.table("archive_cells")]
+    for row in ruled_readings(city, "bridge_id"):
+        cell = Record(row_key=row_key(row), col_family="m", version_ms=row.polled_ms)
+        texts = {"vals": ",".join(map(float_text, row.vals)), "lvl": str(row.alarm_level)}
+        cells += [cell.but(qualifier=q, cell_value=v, origin="loaded") for q, v in texts.items()]
+    mutated = archive_mutation_job(city.but(archive_cells=cells))
+    served = city.but(archive_cells=[cell.but(origin=cell.origin or "put") for cell in mutated])
+    yield from (row.but(kind="GET") for row in archive_get(served))
+    yield from (row.but(kind="SCAN") for row in archive_range_scan(served))
+
+
+def detail_records_encode(city):
+    for row in (row for row in city.details if row.cause != "raw"):
+        record = wire.detail_record(row if row.alarm_level is not None else row.but(alarm_level=-1))
+        yield row.but(record_key=row.sensor_id, payload_hex=record.hex())
+
+
+def decoded_city(city):
+    """The city whose packets are its binary records."""
+    records = [record for record, *_ in groups(city.table("wire_records"), "record_id")]
+    bodies = [(record, wire.read_packet(record.payload)) for record in records]
+    return city.but(packets=[r.but(packet_id=r.record_id, **body) for r, body in bodies if body])
+
+
+def filtered_city(city):
+    """The city whose packets are its binary records, less the resent ones."""
+    return city.but(packets=list(stream_resend_filter(decoded_city(city))))
+
+
+def wire_to_alarm_job(city):
+    return [row.but(record_id=row.packet_id) for row in filtered_city(city).details]
+
+
+def live_store_serving_job(city):
+    sound = [packet.but(read_ms=packet.polled_ms // DAY * DAY + DAY) for packet in city.sound]
+    for read_ms, packets in grouped(sound, "read_ms").items():
+        earlier = city.but(packets=[p for p in city.table("packets") if p.polled_ms < read_ms])
+        sets = grouped(earlier.store, *SENSOR)
+        read = [member for sensor in grouped(packets, *SENSOR) for member in sets[sensor]]
+        for row in latest_store_read(city.but(latest_members=read)):
+            yield row.but(read_ms=read_ms)

@@ -9,6 +9,7 @@ import pytest
 from citygauge.session import build_session
 from citygauge.settings import BUSY_KEY_ROWS
 from tests.brute_force.city import City
+from tests.plans import before_storing
 from tests.town import write_town
 
 SHUFFLE_PARTITIONS = "8"
@@ -45,9 +46,19 @@ def town(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample data sets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def stored_plans():
+    """The plans of all that is checkpointed or written during a test."""
+    plans = []
+    with before_storing(plans.append):
+        yield plans
+
+
 @pytest.fixture(scope="module")
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: busy keys are cut and nothing is broadcast."""

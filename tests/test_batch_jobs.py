@@ -1,5 +1,7 @@
 """Every batch job with an exact result, against the brute-force version."""
 
+import re
+
 import pytest
 
 from citygauge.cli import jobs
@@ -9,6 +11,7 @@ from citygauge.sources.tables import Tables
 from tests.brute_force import reports
 from tests.brute_force.city import City
 from tests.compare import assert_same_rows
+from tests.plans import before_storing, final_plan
 
 JOBS = {
     name: job
@@ -17,22 +20,26 @@ JOBS = {
 }
 
 
+def refuse_slow_operators(plan):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan.toString())
+
+
 @pytest.fixture(scope="module")
 def results(spark, town, run_ahead):
     def run(job):
         result = JOBS[job](spark, town.folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        refuse_slow_operators(final_plan(result))
+        return result.toArrow()
 
-    return run_ahead(run)
+    with before_storing(refuse_slow_operators):
+        yield run_ahead(run)
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_brute_force(job, results, town):
-    rows, plan = results[job].result()
+    rows = results[job].result()
     assert rows.num_rows, "the town gives this job nothing to do"
     assert_same_rows(rows, getattr(reports, job)(town))
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
 
 
 def test_all_details_of_the_sample_data_match_brute_force(spark, data_root):

@@ -4,6 +4,7 @@ import pytest
 
 from citygauge import sectors
 from citygauge.cli import jobs
+from citygauge.operators.bridge_despike import Backlog
 from citygauge.operators.monitoring import STATE_TABLES, Monitor
 from citygauge.operators.packets import PacketLog
 from citygauge.sources.tables import Tables
@@ -18,6 +19,7 @@ JOBS = [
     "archive_get",
     "archive_mutation_job",
     "archive_range_scan",
+    "archive_serving_job",
     "breach_episodes",
     "bridge_despike",
     "bridge_sensor_correlation",
@@ -64,10 +66,12 @@ def test_state_passes_between_batches_whose_keys_are_cut(spark, town, as_if_huge
     configuration = tables.configuration()
     fields = {name: f for of_sector in STATE_TABLES.values() for name, f in of_sector.items()}
     state = {name: spark.createDataFrame([], f) for name, f in fields.items()}
-    details = []
-    for side in ("<=", ">"):
+    details, held = [], []
+    for batch_id, side in enumerate(("<=", ">")):
         packets = tables.read("packets").where(f"polled_ms {side} {MIDNIGHT + 6 * HOUR + 2000}")
-        monitor = Monitor(PacketLog(packets, tables.routes, sectors.RINGED), configuration, state)
+        log = PacketLog(packets, tables.routes, sectors.RINGED)
+        monitor = Monitor(log, configuration, state, Backlog(batch_id, held.__getitem__))
+        held.append(monitor.newly_held())
         details.append(monitor.details())
         state = {name: rows.checkpoint() for name, rows in monitor.state().items()}
         assert not any(rows.isEmpty() for rows in state.values())

@@ -1,5 +1,6 @@
 """Jobs without an exact result: error bounds, and accuracy on data with a planted answer."""
 
+import json
 import math
 import random
 import statistics
@@ -10,9 +11,9 @@ import numpy as np
 import pytest
 
 from citygauge.plans import learning, traffic, tuning
-from tests.brute_force.city import DAY, City, grouped
+from tests.brute_force.city import DAY, SETTINGS, City, Record, grouped
 from tests.brute_force.reports import moment
-from tests.town import HOUR, MIDNIGHT, ROUTES, write_table
+from tests.town import HOUR, MIDNIGHT, ROUTES, TOPICS, write_table
 
 
 def write_signals(folder, topic, signals):
@@ -161,13 +162,33 @@ def test_classifier_finds_faults_without_seeing_held_out_labels(spark, tmp_path)
     assert len({row.fault_score for row in scores(dict.fromkeys(truth, False)).values()}) == 1
 
 
-@pytest.mark.parametrize("topic", ["t.deck", "t.water"])
-def test_tuned_burr_bounds_remove_planted_spikes(spark, tmp_path, topic):
-    rng = random.Random(0)
-    values = [100 + rng.uniform(-1, 1) + 9 * (at % 100 == 50) for at in range(1000)]
-    values += [130 + rng.uniform(-1, 1) for _ in range(100)]
-    signals = [("s", MIDNIGHT + 100 * at, values[at : at + 10]) for at in range(0, len(values), 10)]
-    best = tuning.burr_bound_tuning(spark, write_signals(tmp_path, topic, signals)).first()
-    assert (best.n_spikes, best.spikes_kept) == (10, 0)
-    assert best.n_excursions == 100 and best.excursions_kept > 75
-    assert best.error < 0.3 and best.configured_error == 1
+@pytest.mark.parametrize("sector", ["bridge", "water", "legacy"])
+def test_tuned_burr_bounds_also_remove_the_spikes_that_nobody_reviewed(spark, tmp_path, sector):
+    rng, spikes = random.Random(0), range(50, 2000, 100)
+    values = [rng.gauss(100, 1) + rng.uniform(8, 40) * (at in spikes) for at in range(2000)]
+    packets = [(MIDNIGHT + 100 * at, values[at : at + 10]) for at in range(0, len(values), 10)]
+    signals = [(sensor_id, *packet) for sensor_id in ("s", "unseen") for packet in packets]
+    folder = write_signals(tmp_path, TOPICS[sector][0], signals)
+
+    def configured(sensor_id, low, high):
+        body, key = {"burrMin": low, "burrMax": high}, SETTINGS[sector][0]
+        change = Record(change_id=1, sector=sector, change_type="ADDED", changed_ms=0)
+        return change.but(node_name=sensor_id, body_json=json.dumps({key: body} if key else body))
+
+    verdicts = [(at, "spike") for at in spikes[::2]] + [(at, "real") for at in range(7, 1900, 38)]
+    verdicts = [(spikes[0], "real"), *verdicts, (spikes[0], "Real"), (spikes[1], None)]
+    review = {"sector": sector, "sensor_id": "s", "reviewed_ms": 0}
+    reviews = [
+        review | {"review_id": number, "time_ms": MIDNIGHT + 100 * at, "verdict": verdict}
+        for number, (at, verdict) in enumerate(verdicts)
+    ]
+    write_table(folder, "sample_reviews", reviews * 2)
+    write_table(folder, "config_changes", [configured("s", -500, 500)])
+    tuned = {row.sensor_id: row for row in tuning.burr_bound_tuning(spark, folder).collect()}
+
+    assert (tuned["s"].n_spike, tuned["s"].spike_kept, tuned["unseen"].n_spike) == (10, 0, 0)
+    assert tuned["s"].error < 0.1 and tuned["s"].configured_error >= 1
+    assert (tuned["s"].configured_burr_max, tuned["unseen"].configured_burr_max) == (500, None)
+    adopted = configured("unseen", tuned["unseen"].burr_min, tuned["unseen"].burr_max)
+    cleaned = grouped(City(folder, config_changes=[adopted]).cleaned, "sensor_id")["unseen"]
+    assert len(cleaned) > 1950 and sum(row.v > 106 for row in cleaned) <= 2

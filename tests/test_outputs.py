@@ -2,7 +2,6 @@
 
 import shutil
 from itertools import pairwise
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -11,13 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from citygauge.cli import jobs, main
-from citygauge.operators.latest_store import merge_members
-from citygauge.plans.archive import archive_bulk_load
+from citygauge.plans.archive import archive_serving_job
 from citygauge.plans.ingest import packet_quarantine
 from citygauge.session import shared_folder
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output, UpsertTable, VersionedTable
 from tests.brute_force import reports
+from tests.brute_force.city import json_object
 from tests.compare import assert_same_rows
 
 
@@ -36,7 +35,7 @@ def test_upsert_table_compacts_and_removes_only_its_own_versions(spark, tmp_path
 
     def reopen():
         parts = [VersionedTable(spark, str(tmp_path / n), "id bigint") for n in ("all", "log")]
-        return UpsertTable(*parts, add_up, initial=spark.range(100, 101), compact_every=2)
+        return UpsertTable(*parts, add_up, initial=spark.range(100, 101), min_log_versions=2)
 
     for batch_ids in (range(2), range(1, 8)):
         table = reopen()
@@ -44,7 +43,16 @@ def test_upsert_table_compacts_and_removes_only_its_own_versions(spark, tmp_path
             table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
     assert reopen().read().first().id == 100 + sum(range(8))
     snapshots = sorted(int(path.name[7:17]) for path in (tmp_path / "all").iterdir())
-    assert snapshots == [0, 4, 6]
+    assert snapshots == [0, 2, 6, 8]
+
+
+def test_a_large_snapshot_is_not_rewritten_for_a_small_log(spark, tmp_path):
+    parts = [VersionedTable(spark, str(tmp_path / name), "id bigint") for name in ("all", "log")]
+    initial = spark.range(2_500_000).selectExpr("xxhash64(id) AS id")
+    table = UpsertTable(*parts, type(initial).union, initial, min_log_versions=1)
+    for batch_id in range(4):
+        table.upsert(spark.range(1), batch_id)
+    assert (parts[0].last_version(), table.read().count()) == (0, 2_500_004)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -60,15 +68,80 @@ def test_every_packet_is_kept_whole_in_one_of_two_tables(spark, town, tmp_path):
     assert_same_rows(output.read("quarantined_packets"), reports.packet_quarantine(town))
 
 
-def test_archive_files_are_sorted_and_do_not_overlap(spark, town, tmp_path):
-    session = spark.newSession()
+@pytest.fixture(scope="module")
+def outputs(spark, town, tmp_path_factory, run_ahead):
+    root, session = tmp_path_factory.mktemp("outputs"), spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    archive_bulk_load(session, town.folder, str(tmp_path))
-    files = sorted(pq.read_table(path)["row_key"].to_pylist() for path in tmp_path.rglob("part-*"))
+
+    def run(job):
+        jobs()[job](session, town.folder, str(root / job))
+        return root / job
+
+    return run_ahead(run)
+
+
+@pytest.mark.parametrize(
+    "job", ["archive_bulk_load", "archive_mutation_job", "archive_serving_job"]
+)
+def test_archive_files_are_sorted_and_do_not_overlap(outputs, job):
+    def keys_in(path):
+        names = ("row_key", "col_family", "qualifier", "version_ms")
+        return [tuple(map(row.get, names)) for row in pq.read_table(path).to_pylist()]
+
+    files = sorted(map(keys_in, outputs[job].result().glob("archive_*/commit=*/part-*")))
     assert len(files) > 1
     assert all(a < b for a, b in pairwise(key for keys in files for key in keys))
 
 
+@pytest.mark.parametrize(
+    "job, folders",
+    [
+        ("alarm_feed", "alarms/commit=*/sector=*"),
+        ("raw_detail_archive", "raw_details/commit=*/out_topic=*-DR/sample_day=*"),
+        ("raw_detail_encode", "raw_records/commit=*/out_topic=*-DR"),
+        ("detail_records_encode", "detail_records/commit=*/out_topic=*"),
+        ("ten_minute_summaries", "ten_minute_summaries/commit=*/day=*"),
+    ],
+)
+def test_every_file_lies_in_its_partition(outputs, job, folders):
+    output = outputs[job].result()
+    assert len(list(output.glob(folders))) > 1
+    assert set(output.glob(f"{folders}/*.parquet")) == set(output.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job", ["config_current"])
+def test_unreadable_changes_are_set_aside(spark, town, outputs, job):
+    set_aside = Output(spark, str(outputs[job].result())).read("quarantined_changes")
+    assert_same_rows(set_aside, [change for change in town.changes if change.unreadable])
+
+
+@pytest.mark.parametrize("job", ["quality_config_load"])
+def test_unreadable_documents_are_set_aside(spark, town, outputs, job):
+    set_aside = Output(spark, str(outputs[job].result())).read("quarantined_documents")
+    documents = town.table("quality_docs")
+    assert_same_rows(set_aside, [row for row in documents if json_object(row.body_json) is None])
+
+
+@pytest.mark.parametrize("job", ["archive_mutation_job", "archive_serving_job"])
+def test_invalid_mutations_are_set_aside(spark, town, outputs, job):
+    def is_valid(row):
+        needed = {"PUT": row.values(), "DELETE": [row.row_key]}
+        return None not in needed.get(row.kind, [None])
+
+    set_aside = Output(spark, str(outputs[job].result())).read("rejected_mutations")
+    mutations = {row.mutation_id: row for row in town.table("cell_mutations")}
+    assert_same_rows(set_aside, [row for row in mutations.values() if not is_valid(row)])
+
+
+@pytest.mark.parametrize("job", ["archive_serving_job"])
+def test_archive_answers_the_same_with_or_without_loading_again(spark, town, outputs, job):
+    folder, expected = outputs[job].result(), list(reports.archive_serving_job(town))
+    assert {row.origin for row in expected} == {"stored", "loaded", "put"}
+    for load, n_versions in (False, 1), (True, 2):
+        assert_same_rows(archive_serving_job(spark, town.folder, str(folder), load), expected)
+        assert len(list(folder.glob("archive_cells/commit=*"))) == n_versions
+
+
 @pytest.mark.parametrize("name", ["archive_mutation_job", "latest_store_merge"])
 def test_updating_a_table_in_place_twice_is_the_same_as_once(spark, town, tmp_path, name):
     folder = str(shutil.copytree(town.folder, tmp_path / "data"))
@@ -85,28 +158,21 @@ def test_decoded_packets_are_the_input_of_the_next_job(spark, town, tmp_path):
     assert sorted(row.packet_id for row in landed) == sorted(decoded)
 
 
-def test_store_is_trimmed_before_the_shuffle(spark, town):
-    stored = Tables(spark, town.folder).stored_members()
-    plan = merge_members(stored, stored)._jdf.queryExecution().executedPlan().toString()
-    assert "1000, Partial" in plan
-
-
-def test_a_choice_of_sectors_reaches_the_scan(spark, town):
-    packets = Tables(spark, town.folder).packet_log(["gas"]).sound.select("packet_id")
-    scan = packets._jdf.queryExecution().executedPlan().collectLeaves().head().metadata()
-    assert "EqualTo(topic,t.gas)" in scan.apply("PushedFilters")
-    assert "monitoring" not in scan.apply("ReadSchema")
-
-
-def test_command_line_backfills_some_sectors_and_a_second_run_replaces_them(spark, town, tmp_path):
+def test_command_line_backfill_replaces_only_its_own_sectors(spark, town, tmp_path):
     folders = ["--input", town.folder, "--output", str(tmp_path)]
-    for sector in ("heat", "gas"):
-        main(["city_backfill_job", *folders, "--sectors", sector])
+    for sectors in ["gas", "heat"], ["gas"]:
+        main(["city_backfill_job", *folders, "--sectors", *sectors])
     output = Output(spark, str(tmp_path))
-    assert_same_rows(output.read("details").drop("rtime_day"), reports.gas_monitor_job(town))
-    members = output.read("latest_members").where("sector = 'gas'")
-    assert_same_rows(members, reports.of_sectors(town.store, "gas"))
-    assert list(Path(tmp_path).glob("details/commit=*/out_topic=t.gas-DR/rtime_day=*"))
+    for name, rows in {
+        "details": town.details,
+        "latest_members": town.store,
+        "quarantined_packets": reports.packet_quarantine(town),
+    }.items():
+        written = output.read(name).drop("rtime_day", "rank_no")
+        if name == "latest_members":
+            written = written.where("sector IN ('gas', 'heat')")
+        assert_same_rows(written, reports.of_sectors(rows, "gas", "heat", None))
+    assert list(tmp_path.glob("details/part-gas/commit=*/out_topic=t.gas-DR/rtime_day=*"))
 
 
 def test_command_line_saves_a_report_under_its_name(spark, town, tmp_path):

@@ -1,53 +1,48 @@
 """Streaming jobs must give the same result however the input is batched and the job is stopped."""
 
 import inspect
-import os
-import shutil
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from citygauge.cli import jobs
+from citygauge.operators.configuration import Configuration
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import VersionedTable
 from citygauge.streaming.boards import watch_floods
-from citygauge.streaming.latency import stamped
 from citygauge.streaming.monitors import SectorMonitor
 from citygauge.streaming.runner import Pace, StreamRun
 from tests.brute_force import reports
-from tests.brute_force.city import arrival
+from tests.brute_force.city import Record
 from tests.compare import assert_same_rows
-from tests.town import MIDNIGHT, write_table
+from tests.town import HOUR, MIDNIGHT, land, thirds
 
 JOBS = {
     name: job
     for name, job in jobs().items()
     if "pace" in inspect.signature(job).parameters and name in vars(reports)
 }
-del JOBS["stream_alarm_floods"]
-STREAMED_TABLE = {"wire_ingest_job": "wire_records", "stream_config_upsert": "config_changes"}
+STREAMED_TABLE = {
+    "wire_ingest_job": "wire_records",
+    "wire_to_alarm_job": "wire_records",
+    "stream_config_upsert": "config_changes",
+}
 ONE_FILE = Pace(files_per_batch=1)
 
 
-def thirds(town, table):
-    """A table's rows in three parts. Packets are parted in the middle of every sensor's signal."""
-    rows = town.table(table)
-    if table != "packets":
-        return [rows[at::3] for at in range(3)]
-    rows.sort(key=arrival)
-    moments = (MIDNIGHT - 2000, MIDNIGHT + 6 * 3_600_000 + 1000)
-    first, second = (sum(row.polled_ms < moment for row in rows) + 9 for moment in moments)
-    return [rows[:first][::-1], rows[first:second][::-1], rows[second:][::-1]]
-
-
-def land(inbox, table, rows, part):
-    landed_at = 1_700_000_000 + part
-    os.utime(write_table(inbox, table, rows, part), (landed_at, landed_at))
+def changes_in_time(town, parts):
+    """The changes in parts, each landing only with the first part of the rows that it governs."""
+    ends = [max(row.polled_ms for row in part) for part in parts[:-1]]
+    changes = [[] for _ in parts]
+    for change in town.table("config_changes"):
+        changes[sum(end < change.changed_ms for end in ends)].append(change)
+    return changes
 
 
 def fail_last_batch(folder):
     """Leave things as if the job had died during batch 1, with every other table half written."""
-    for commit in (folder / "restart/checkpoint/commits").glob("*1*"):
+    for commit in list(folder.glob("restart/**/checkpoint/commits/*1*")):
         commit.unlink()
     for marker in sorted(folder.glob("**/commit=0000000001-*/_SUCCESS"))[::2]:
         marker.unlink()
@@ -59,14 +54,17 @@ def runs(spark, town, tmp_path_factory, run_ahead):
 
     def run(job):
         folder, table = root / job, STREAMED_TABLE.get(job, "packets")
-        inbox = shutil.copytree(town.folder, folder / "in", ignore=lambda *_: [f"{table}.parquet"])
-        folders = str(inbox), str(folder / "out"), str(folder / "restart")
-        parts = thirds(town, table)
-        land(inbox, table, parts[0], 0)
-        land(inbox, table, parts[1], 1)
+        inbox = folder / "in"
+        folders = f"{inbox},{town.folder}", str(folder / "out"), str(folder / "restart")
+        parts = {table: thirds(town, table)}
+        if table != "config_changes":
+            parts["config_changes"] = changes_in_time(town, parts[table])
+        for name, part in product(parts, (0, 1)):
+            land(inbox, name, parts[name][part], part)
         JOBS[job](spark, *folders, ONE_FILE)
         fail_last_batch(folder)
-        land(inbox, table, parts[2], 2)
+        for name in parts:
+            land(inbox, name, parts[name][2], 2)
         return JOBS[job](spark, *folders, ONE_FILE).toArrow(), folders
 
     return run_ahead(run)
@@ -120,20 +118,64 @@ def test_output_of_another_restart_folder_is_refused(job, runs, spark, tmp_path)
         JOBS[job](spark, inbox, output_dir, str(tmp_path))
 
 
-def test_alarm_floods_of_the_stored_packets(spark, town):
-    floods = jobs()["stream_alarm_floods"](spark, town.folder)
-    assert_same_rows(floods, reports.stream_alarm_floods(town))
+@pytest.mark.parametrize("job", ["stream_config_upsert"])
+def test_unreadable_changes_are_set_aside_once(job, runs, spark, town):
+    _, (_, output_dir, _) = runs[job].result()
+    set_aside = VersionedTable(spark, f"{output_dir}/quarantined_changes").since()
+    assert_same_rows(set_aside, [change for change in town.changes if change.unreadable])
 
 
-def test_flood_windows_carry_over_a_restart(spark, town, tmp_path):
+@pytest.mark.parametrize("job", ["wire_to_alarm_job"])
+def test_whole_flow_keeps_quarantines_landing_table_and_store(job, runs, spark, town):
+    _, (_, output_dir, _) = runs[job].result()
+    written, decoded = Tables(spark, output_dir), reports.decoded_city(town)
+    assert_same_rows(written.read("latest_members"), reports.filtered_city(town).store)
+    assert_same_rows(written.read("packets").select("packet_id"), decoded.packets)
+    unsound = VersionedTable(spark, f"{output_dir}/quarantined_packets").since()
+    assert_same_rows(unsound.select("packet_id", "reason"), reports.packet_quarantine(decoded))
+    undecodable = [row for row in reports.wire_ingest_job(town) if not row.decoded]
+    records = VersionedTable(spark, f"{output_dir}/quarantined_records").since()
+    assert_same_rows(records, undecodable)
+
+
+@pytest.mark.parametrize("versions_per_batch", [1, None])
+def test_an_alarm_five_hours_late_still_makes_a_flood(spark, tmp_path, versions_per_batch):
     fields = "terminal_id string, sensor_id string, rtime bigint, alarm_level int"
-    alarms = sorted(town.alarms, key=lambda alarm: alarm.rtime)
-    alarms = [(a.terminal_id, a.sensor_id, a.rtime, a.alarm_level) for a in alarms]
-    for part in (alarms[: len(alarms) // 2], alarms[len(alarms) // 2 :]):
-        spark.createDataFrame(part, fields).write.mode("append").parquet(str(tmp_path / "in"))
-        stream = spark.readStream.schema(fields).parquet(str(tmp_path / "in"))
-        floods = watch_floods(stream, StreamRun(spark, str(tmp_path / "out"), None, Pace()))
-    assert_same_rows(floods, reports.stream_alarm_floods(town))
+    alarms = VersionedTable(spark, str(tmp_path / "alarms"), fields, followable=True)
+    on_time, later = ("t", "a", MIDNIGHT, 2), ("t", "a", MIDNIGHT + 5 * HOUR, 2)
+    for version, rows in enumerate([[on_time] * 10, [later], [later], [("t", "b", MIDNIGHT, 1)]]):
+        alarms.write(spark.createDataFrame(rows, fields), version)
+    run = StreamRun(spark, str(tmp_path / "out"), None, Pace())
+    floods = sorted(watch_floods(alarms.feed(versions_per_batch), run).collect())
+    assert floods == [("t", MIDNIGHT + 120_000 * step, 11, 1, 2) for step in range(-4, 1)]
+
+
+def test_a_window_that_stays_open_costs_each_batch_only_its_own_samples(spark, town, tmp_path):
+    def packet(number, time_ms, v):
+        entries = [{"time_ms": time_ms + at, "alarm_level": 0, "vals": [v]} for at in range(20)]
+        times = dict.fromkeys(["polled_ms", "rtime"], MIDNIGHT + number)
+        return model.but(packet_id=number, sensor_id="s", entries=entries, **times)
+
+    model = reports.of_sectors(town.readings, "bridge")[0].pick(*town.table("packets")[0])
+    model, far_ahead = Record(model), MIDNIGHT + 9 * HOUR
+    waiting = [packet(number, MIDNIGHT + number, float(number)) for number in (1, 2, 3)]
+    packets = [packet(0, far_ahead, 50.0), *waiting, packet(4, far_ahead + 3000, 1.0)]
+    change = Record(change_id=1, sector="bridge", node_name="s", change_type="ADDED", changed_ms=0)
+    change["body_json"] = '{"bridge_dynamic": {"burrMin": 0, "burrMax": 2.5}}'
+    land(tmp_path, "config_changes", [change], 0)
+    folders = f"{tmp_path},{town.folder}", str(tmp_path / "out"), str(tmp_path / "restart")
+
+    for number in range(4):
+        land(tmp_path, "packets", [packets[number]], number)
+    JOBS["bridge_monitor_job"](spark, *folders, ONE_FILE)
+    held = VersionedTable(spark, f"{tmp_path}/restart/state/held_samples")
+    assert [held.versions(batch).count() for batch in range(4)] == [19, 20, 20, 20]
+    assert VersionedTable(spark, f"{tmp_path}/restart/state/open_windows").newest().count() == 1
+
+    land(tmp_path, "packets", [packets[4]], 4)
+    details = JOBS["bridge_monitor_job"](spark, *folders, ONE_FILE)
+    assert details.where("out_topic LIKE '%-PRO'").count() == 99
+    assert_same_rows(details, town.but(packets=packets, config_changes=[change]).details)
 
 
 def test_latency_report_counts_exactly_and_is_ordered(spark, town, caplog):
@@ -147,13 +189,35 @@ def test_latency_report_counts_exactly_and_is_ordered(spark, town, caplog):
     assert "processing latency" in caplog.text
 
 
-def test_running_monitor_picks_up_a_change_that_lands_between_batches(spark, town, tmp_path):
-    inbox = shutil.copytree(town.folder, tmp_path / "in", ignore=shutil.ignore_patterns("config*"))
-    tables = Tables(spark, str(inbox))
-    monitor = SectorMonitor(["gas"], tables, StreamRun(spark, str(tmp_path / "out"), None, Pace()))
-    for batch_id, is_later in enumerate((False, True)):
-        changes = [c for c in town.table("config_changes") if (c.changed_ms > MIDNIGHT) == is_later]
-        write_table(inbox, "config_changes", changes, part=batch_id)
-        packets = tables.read("packets").where(f"(polled_ms > {MIDNIGHT}) = {is_later}")
-        monitor.handle(stamped(packets), batch_id)
-    assert_same_rows(monitor.details.since(), reports.gas_monitor_job(town))
+def test_changes_that_land_between_batches_are_parsed_once(spark, town, tmp_path, monkeypatch):
+    parts = thirds(town, "packets")
+    stragglers, parts[0] = parts[0][:40], parts[0][40:]
+    for part, changes in enumerate(changes_in_time(town, parts)):
+        land(tmp_path, "config_changes", changes, part)
+        land(tmp_path, "packets", parts[part], part)
+    land(tmp_path, "packets", stragglers, 3)
+    feed, from_changes, parsed = Tables.feed, Configuration.from_changes, []
+
+    def parse_and_count(changes):
+        parsed.append(changes.count())
+        return from_changes(changes)
+
+    # With one file of changes per batch, each is first seen while the job is running.
+    monkeypatch.setattr(Tables, "feed", lambda tables, name, _=None: feed(tables, name, 1))
+    monkeypatch.setattr(Configuration, "from_changes", parse_and_count)
+    alarms = JOBS["stream_live_config_alarms"](spark, f"{tmp_path},{town.folder}")
+
+    assert_same_rows(alarms, reports.stream_live_config_alarms(town))
+    banded = reports.of_sectors(town.table("config_changes"), "gas", "heat", "drain")
+    assert (len(parsed), sum(parsed)) == (3, len(banded))
+
+
+def test_superseded_updates_are_let_go(spark, town):
+    tables, moment = Tables(spark, town.folder), MIDNIGHT + 7 * HOUR
+    whole, log = tables.configuration(), tables.packet_log()
+    reduced = whole.since(moment)
+    past = reduced.updates.where(f"changed_ms <= {moment}").groupBy("sector", "sensor_id").count()
+    assert past.where("count > 3").isEmpty()
+    ids = ["packet_id", "settings_change_id", "slots_change_id", "status_change_id"]
+    later = reduced.attach(log).where(f"polled_ms >= {moment}").select(ids)
+    assert_same_rows(later, [packet for packet in town.sound if packet.polled_ms >= moment])

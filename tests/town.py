@@ -4,8 +4,10 @@ Everything here is made up for the tests, including the deliberately damaged JSO
 and times lie on coarse grids, so that they often fall exactly on a bound, a limit or each other.
 """
 
+import hashlib
 import json
 import math
+import os
 import random
 from itertools import product
 from pathlib import Path
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from citygauge.schemas import INPUT_TABLES
 from tests.brute_force import wire
-from tests.brute_force.city import BOUNDS, DAY
+from tests.brute_force.city import BOUNDS, DAY, arrival
 
 MIDNIGHT = 20_000 * DAY
 HOUR = 3_600_000
@@ -50,6 +52,30 @@ def write_table(folder, name, rows, part=None):
     return path
 
 
+def land(folder, name, rows, part):
+    """Add a file to a table, so that streams take it after those with a lower `part`."""
+    landed_at = 1_700_000_000 + part
+    os.utime(write_table(folder, name, rows, part), (landed_at, landed_at))
+
+
+def thirds(city, name):
+    """A table's rows in three parts. Packets and records are parted in the middle of every signal.
+
+    Repeats of a record come in the last part, however early the record itself came.
+    """
+    rows, repeats = city.table(name), []
+    if name == "wire_records":
+        firsts = {row.record_id: row for row in rows}
+        repeats = [row for row in rows if row is not firsts[row.record_id]]
+        rows = [row.but(packet_id=row.record_id) for row in firsts.values()]
+    elif name != "packets":
+        return [rows[at::3] for at in range(3)]
+    rows.sort(key=arrival)
+    moments = (MIDNIGHT - 2000, MIDNIGHT + 6 * HOUR + 1000)
+    first, second = (sum(row.polled_ms < moment for row in rows) + 9 for moment in moments)
+    return [rows[:first][::-1], rows[first:second][::-1], rows[second:][::-1] + repeats]
+
+
 def write_town(folder, seed=0):
     """Write all input tables to a folder, each in no particular order."""
     rng = random.Random(seed)
@@ -67,6 +93,8 @@ def write_town(folder, seed=0):
         "cell_requests": _requests(rng, cells),
         "inspections": _inspections(rng, packets),
     }
+    for name, rows in _around_a_loaded_row().items():
+        tables[name] += rows
     for name, rows in tables.items():
         rng.shuffle(rows)
         write_table(folder, name, rows)
@@ -254,7 +282,11 @@ def _changes(rng, packets):
             )
     rng.shuffle(changes)
     changes = [change | {"change_id": change_id} for change_id, change in enumerate(changes)]
-    return changes + rng.choices(changes, k=30)
+    # Text that holds JSON is no object, whereas an object may name a sensor twice.
+    lists = [r'{"status": ["{\"gas-1\": \"1\"}"]}', '{"status": [{"idle": "1", "idle": "2"}]}']
+    listing = {"sector": "gas", "node_name": "list", "change_type": "ADDED", "changed_ms": MIDNIGHT}
+    odd = [listing | {"change_id": 9000 + at, "body_json": body} for at, body in enumerate(lists)]
+    return changes + rng.choices(changes, k=30) + odd
 
 
 def _quality_docs(rng):
@@ -275,6 +307,10 @@ def _quality_docs(rng):
         listed = {f"bridge{s}#{n}": _rarely(rng, [rule(s), rule(9)], [], "x") for s, n in places}
         bodies.append(json.dumps(listed, ensure_ascii=bool(revision % 2)))
     bodies += [bodies[0][:-1], *DAMAGED_JSON]
+    plain = {"bridgeid": '[{"a": "\\"}]', "range": "0,20"}
+    odd_lists = [[plain, 7], [7, None, plain], json.dumps([plain]), [json.dumps(plain)], plain]
+    bodies += [json.dumps({f"odd#{at}": listed for at, listed in enumerate(odd_lists)})]
+    bodies += ['{"twice#0": [{"range": "1,2", "range": "3,4"}]}']
     return [{"qdoc_id": qdoc_id, "body_json": body} for qdoc_id, body in enumerate(bodies)]
 
 
@@ -314,7 +350,17 @@ def _wire_records(rng, packets):
                 "payload": _rarely(rng, whole, *damaged, chance=0.35),
             }
         )
-    return records + rng.choices(records, k=30)
+    return records + rng.choices(records, k=30) + list(_encoded(packets))
+
+
+def _encoded(packets):
+    """The packets that a record can hold, as records. Copies differ in their bytes."""
+    for packet in packets:
+        samples = [entry or {"vals": None} for entry in packet["entries"] or []]
+        values = [v for sample in samples for v in (*sample.values(), *(sample["vals"] or ()))]
+        if None not in (packet["rtime"], packet["entries"], *values):
+            payload = wire.packet_record(packet, block_length=packet["packet_id"] % 3 or None)
+            yield packet | {"record_id": 1000 + packet["packet_id"], "payload": payload}
 
 
 def _cells(rng):
@@ -367,6 +413,32 @@ def _requests(rng, cells):
     ]
 
 
+def _around_a_loaded_row():
+    """A resent bridge packet, with cells, mutations and requests under the keys of its readings."""
+    keys = [f"{hashlib.md5(b'kept').hexdigest()[:6]}:kept#0:{LONG_MAX - at}" for at in range(3)]
+    header = {"sensor_id": "kept", "topic": "t.deck", "location_id": "kept#0", "data_type": "PV"}
+    header |= {"polled_ms": MIDNIGHT, "rtime": MIDNIGHT}
+    cell = {"col_family": "m", "qualifier": "lvl", "version_ms": MIDNIGHT, "cell_value": "old"}
+
+    def packet(packet_id):
+        entries = [{"time_ms": at, "alarm_level": 0, "vals": [packet_id, 1e-5]} for at in range(3)]
+        return header | {"packet_id": packet_id, "entries": entries}
+
+    return {
+        "packets": [packet(-2), packet(-1)],
+        "quality_docs": [{"qdoc_id": -1, "body_json": '{"kept#0": [{"bridgeid": "kept"}]}'}],
+        "archive_cells": [cell | {"row_key": keys[0], "version_ms": at} for at in (5, MIDNIGHT)],
+        "cell_mutations": [
+            cell | {"mutation_id": -1, "kind": "PUT", "row_key": keys[1]},
+            cell | {"mutation_id": -2, "kind": "DELETE", "row_key": keys[2]},
+        ],
+        "cell_requests": [
+            {"request_id": -1, "kind": "GET", "row_key": keys[0]},
+            {"request_id": -2, "kind": "SCAN", "row_key": keys[2], "stop_key": keys[0] + "0"},
+        ],
+    }
+
+
 def _inspections(rng, packets):
     return [
         {
