@@ -81,9 +81,15 @@ def run_latch(rows: DataFrame, series: Series, latch: Latch) -> DataFrame:
     else:
         ordered = ordered.withColumn("_start", F.lit(EMPTY))
     ordered = ordered.sortWithinPartitions(*series.groups, *series.order)
-    schema = _extended(ordered, "fired array<tinyint>")
-    decided = ordered.mapInArrow(partial(_decide, latch), schema)
-    return decided.drop("_opens", "_start", series.cuts.column)
+    names = ["_opens", "_start", *latch.reads]
+
+    def decide(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return _decide(latch, (pa.record_batch(list(columns), names=names) for columns in batches))
+
+    # Only the columns that the rules read go to Python. A row's result depends on the rows before
+    # it, so Catalyst must not move filters past the call.
+    fired = F.arrow_udf(decide, "array<tinyint>").asNondeterministic()(*names)
+    return ordered.withColumn("fired", fired).drop("_opens", "_start", series.cuts.column)
 
 
 def _chunk_starts(rows: DataFrame, series: Series, latch: Latch) -> DataFrame:
@@ -163,7 +169,7 @@ class ChunkEffect:
         del self.edges[keep:], self.ends[keep:]
 
 
-def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     """The forward pass: try the rules on each sample of a partition's sorted chunks."""
     held = EMPTY
     for batch in batches:
@@ -179,7 +185,7 @@ def _decide(latch: Latch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             fires[step] = has_fired
         fired = np.zeros(offsets[-1], np.int8)
         np.maximum.at(fired, steps.sample[fires], steps.rule[fires].astype(np.int8))
-        yield batch.append_column("fired", pa.ListArray.from_arrays(offsets, fired))
+        yield pa.ListArray.from_arrays(offsets, fired)
 
 
 def eventful_steps(
