@@ -10,6 +10,17 @@ from pyspark.sql import SparkSession
 # NumPy's working arrays are some ten times the size of the text that they describe.
 PORTION_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 8 MB at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, and by default may be eight times that.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds, from 0, and the joined bytes of a string or binary array without nulls."""
@@ -86,6 +97,9 @@ class PerWorker[T]:
         """This worker's value."""
         slot = self._slot.value
         if not slot:
+            # Workers outlive operators, so first give back what the one before has left behind.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
             slot.append(self._build())
         return slot[0]
 

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from citygauge.llm.batches import binary_array, bounds_of, ranges, text_portions
 from citygauge.llm.skew import unused_name
@@ -107,30 +106,32 @@ def pack(
     """
     n_groups = max(math.ceil(n_documents / group_documents), 1)
     pieces = pieces.drop("sequence_id", "offset")
-    group_col = unused_name("group", pieces)
+    group_col, place_col = unused_name("group", pieces), unused_name("place", pieces)
+    longest = fit.longest_piece
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current_group, sequences = None, None
-        for batch in batches:
-            sequence_ids, offsets = [None] * len(batch), [None] * len(batch)
-            rows = zip(batch[group_col].to_pylist(), batch["length"].to_pylist())
-            for row, (group, length) in enumerate(rows):
+        for groups, lengths in batches:
+            places = []
+            for group, length in zip(groups.to_pylist(), lengths.to_pylist()):
                 if group != current_group:
                     current_group, sequences = group, OpenSequences(fit)
                 if length is not None and 0 <= length <= longest:
-                    number, offsets[row] = sequences.place(length)
-                    sequence_ids[row] = number * n_groups + group
-            batch = batch.drop_columns(group_col)
-            batch = batch.append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
-            yield batch.append_column("offset", pa.array(offsets, pa.int64()))
-
-    longest = fit.longest_piece
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+                    number, offset = sequences.place(length)
+                    places.append((number * n_groups + group, offset))
+                else:
+                    places.append((None, None))
+            yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
+
+    # A piece's place depends on those before it, so Catalyst must not move filters past the call.
+    placing = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
     return (
         pieces.withColumn(group_col, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)))
         .repartition(group_col)
         .sortWithinPartitions(group_col, F.desc("length"), "doc_id", "piece")
-        .mapInArrow(place, schema)
+        .withColumn(place_col, placing(group_col, "length"))
+        .select("*", f"{place_col}.*")
+        .drop(group_col, place_col)
     )
 
 

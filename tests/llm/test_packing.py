@@ -54,7 +54,9 @@ def test_groups_waste_little(spark):
     rng = random.Random(8)
     lengths = [min(int(rng.lognormvariate(6, 1)) + 1, 2048) for _ in range(6000)]
     pieces = frame(spark, [(own_id, 0, length) for own_id, length in enumerate(lengths)], PIECES)
-    sequences = lengths_by_sequence(pack(pieces, len(lengths), group_documents=1500).collect())
+    packed = pack(pieces, len(lengths), group_documents=1500)
+    assert set(packed.where("doc_id % 7 = 0").collect()) < set(packed.collect())
+    sequences = lengths_by_sequence(packed.collect())
     assert sorted(length for held in sequences for length in held) == sorted(lengths)
     assert max(map(sum, sequences)) <= 2048
     assert len(sequences) <= 1.01 * sum(lengths) / 2048
