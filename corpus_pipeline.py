@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygauge.llm.batches import prefer_small_batches
 from citygauge.llm.jaccard import JaccardJoin
 from citygauge.llm.language_id import UNDETERMINED, LanguageProfiles
 from citygauge.llm.packing import Fit, cut_into_pieces, pack
@@ -29,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go. A document's own ``lang`` may be null, and stays as it
     is. If all are null, nothing is known and nothing stays.
     """
-    docs, name = spread(docs), unused_name("found", docs)
+    docs, name = _for_python(docs), unused_name("found", docs)
     judged = docs.withColumn(name, LanguageProfiles.fit(docs).identify("text"))
     found = F.col(name)
     is_known = (found.language != UNDETERMINED) & (found.score >= MIN_LANGUAGE_SCORE)
@@ -39,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic by a model of the folder's ``labels``. Null texts stay."""
     model = ToxicityModel.fit(labelled_sample(docs, read_table(spark, sf_dir, "labels")))
-    return spread(docs).where(model.score("text") < TOXIC_FROM)
+    return _for_python(docs).where(model.score("text") < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret found, and bring ``n_chars`` up to date. Other rows stay as they are."""
     spans = unused_name("spans", docs)
-    scan = SecretScan(spread(docs), repository_col="doc_id", owner_col="source")
+    scan = SecretScan(_for_python(docs), repository_col="doc_id", owner_col="source")
     masked = scan.with_spans(spans).withColumn("text", redact("text", spans))
     n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).drop(spans)
@@ -73,10 +74,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text counts as empty. `citygauge.llm.packing.assemble` joins the pieces into sequences.
     """
     fit, encoder = Fit(max_tokens=2048), TextEncoder(spark, tokenizer_file(BYTE_BPE), end_id=0)
-    pieces = cut_into_pieces(spread(docs), encoder, fit.longest_piece)
+    pieces = cut_into_pieces(_for_python(docs), encoder, fit.longest_piece)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), docs.count(), fit)
 
 
+def _for_python(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return spread(docs)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("toxicity", drop_toxic),
