@@ -51,6 +51,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The URI that Spark takes a path for, so that code without its defaults finds the same."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)

@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        commits = map(_COMMIT.search, find_paths(spark, f"{path}/commit=*/_SUCCESS"))
-        self._folders = {int(commit[2]): f"{path}/{commit[1]}" for commit in commits if commit}
+        self._folders = self._complete_folders()
         self._written_here: set[int] = set()
         self._sizes: dict[int, int] = {}
         self._receipts, self._followable = f"{path}_receipts", followable
@@ -61,6 +61,11 @@ class VersionedTable:
             file_system, folder = _locate(spark, self._receipts)
             file_system.mkdirs(folder)
 
+    def _complete_folders(self, leading_digits: str = "") -> dict[int, str]:
+        markers = find_paths(self.spark, f"{self.path}/commit={leading_digits}*/_SUCCESS")
+        commits = filter(None, map(_COMMIT.search, markers))
+        return {int(commit[2]): f"{self.path}/{commit[1]}" for commit in commits}
+
     def has_receipts(self) -> bool:
         """Whether a writer has made this a log that streams can follow, be it still empty."""
         return bool(find_paths(self.spark, self._receipts))
@@ -120,10 +125,10 @@ class VersionedTable:
 
         def fetch(receipts: DataFrame) -> DataFrame:
             numbers = [row.version for row in receipts.collect()]
-            table = VersionedTable(self.spark, self.path, self.schema)
-            if missing := set(numbers) - set(table._folders):
+            self._folders |= self._complete_folders(commonprefix([f"{n:010d}" for n in numbers]))
+            if missing := set(numbers) - self._folders.keys():
                 raise FileNotFoundError(f"versions {sorted(missing)} of {self.path} are gone")
-            return table.versions(*numbers)
+            return self.versions(*numbers)
 
         reader = self.spark.readStream.schema("version bigint")
         if versions_per_batch:
