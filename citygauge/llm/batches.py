@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # NumPy's working arrays are some ten times the size of the text that they describe.
 PORTION_BYTES = 1 << 20
 
+# Longer words, such as whole paragraphs of scripts without spaces, seldom come again.
+_LONGEST_KEPT = 40
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -107,8 +110,8 @@ class PerWorker[T]:
 class WordMemo:
     """Spares a costly function of words most of its calls, since few words make up most text.
 
-    The memo stops growing at `capacity`. By then it holds the frequent words, and results never
-    depend on what it holds.
+    The memo keeps only short words and stops growing at `capacity`. By then it holds the frequent
+    ones, and results never depend on what it holds.
     """
 
     def __init__(self, compute: Callable[[list], Sequence], capacity: int = 700_000):
@@ -127,5 +130,6 @@ class WordMemo:
             computed = self._compute(new_words)
             for place, result in zip(missing, computed):
                 results[place] = result
-            self._known.update(islice(zip(new_words, computed), self._capacity - len(self._known)))
+            short = (pair for pair in zip(new_words, computed) if len(pair[0]) <= _LONGEST_KEPT)
+            self._known.update(islice(short, self._capacity - len(self._known)))
         return results, encoded.indices.to_numpy()

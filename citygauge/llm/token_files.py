@@ -13,6 +13,7 @@ Tasks write under names of their own, and the manifest is written last and lists
 tasks that succeeded. So a lost executor leaves at most some files that nothing refers to.
 """
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from citygauge.llm.batches import binary_array, bounds_of, portions, text_portio
 from citygauge.llm.frames import BLOCK, decode_blocks, encode_blocks
 from citygauge.llm.tokens import ID, TextEncoder
 from citygauge.llm.words import whole_text
-from citygauge.session import materialize
+from citygauge.session import full_uri, materialize
 
 _MAGIC = b"CGPFOR01"
 _TRAILER = "<qq8s"
@@ -48,19 +49,20 @@ def write_token_files(
 ) -> None:
     """Encode all texts and write their ids, in ascending order of document id, to a new `folder`.
 
-    The folder is a URI or absolute path that all executors reach. A file is closed soon after it
+    Executors must reach the folder through Arrow's file systems. A file is closed soon after it
     holds `file_tokens` ids; a document of any length stays in one file. A null or empty text is its
     end id alone. Rows with a null id are left out. Rows with equal ids are all stored, ordered by
     text. Other columns are ignored, and an empty table gives an empty manifest.
     """
     if not 0 < percentile <= 100:
         raise ValueError("the percentile must be above 0 and at most 100")
+    uri = full_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, tokens_before, file = TaskContext.get().partitionId(), 0, None
         for batch in batches:
             for portion in text_portions(batch["text"]):
-                file = file or _FileWriter(folder, part, tokens_before, percentile)
+                file = file or _FileWriter(uri, part, tokens_before, percentile)
                 ids, bounds = encoder(batch["text"][portion])
                 file.append(batch["doc_id"][portion].to_numpy().copy(), ids, np.diff(bounds))
                 tokens_before += len(ids)
@@ -92,11 +94,12 @@ def read_token_files(
 
     Only the files and blocks that hold those documents are read.
     """
+    uri = full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                yield from _read_file(folder, file["file"], file["first_token"], start, stop)
+                yield from _read_file(uri, file["file"], file["first_token"], start, stop)
 
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     files = files.where(f"first_token < {stop} AND first_token + n_tokens > {start}")
@@ -105,6 +108,10 @@ def read_token_files(
     return dealt.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class _FileWriter:
     """Writes blocks as they fill up, and keeps only the indexes in memory."""
 
@@ -112,7 +119,7 @@ class _FileWriter:
         self.n_tokens = 0
         self._name = f"tokens-{part:06d}-{first_token:012d}-{uuid.uuid4().hex[:12]}.pfor"
         self._part, self._first_token, self._percentile = part, first_token, percentile
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _open_folder(folder)
         file_system.create_dir(path)
         self._stream = file_system.open_output_stream(f"{path}/{self._name}")
         self._pending = np.empty(0, ID)
@@ -154,7 +161,7 @@ class _FileWriter:
 def _read_file(
     folder: str, name: str, first_token: int, start: int, stop: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     with file_system.open_input_file(f"{path}/{name}") as file:
         index_end = max(file.size() - struct.calcsize(_TRAILER), 0)
         trailer = file.read_at(file.size() - index_end, index_end)

@@ -39,11 +39,18 @@ def test_other_kinds_of_tokenizer_see_whole_texts(spark):
     assert TextEncoder(spark, path, end_id=7)(strings([text]))[0].tolist() == [*expected, 7]
 
 
-def test_a_full_memo_still_answers():
-    memo = WordMemo(lambda words: [len(word) for word in words], capacity=2)
-    for words in ["a", "bb", "a", "ccc"], ["dddd", "ccc", "a"]:
+def test_the_memo_keeps_a_bounded_number_of_short_words():
+    asked, long_word = [], "z" * 99
+
+    def lengths(words):
+        asked.append(words)
+        return [len(word) for word in words]
+
+    memo = WordMemo(lengths, capacity=2)
+    for words in [long_word, "a", "bb", "a", "ccc"], ["bb", "ccc", long_word, "a"]:
         results, places = memo.lookup(strings(words))
         assert [results[place] for place in places] == [len(word) for word in words]
+    assert asked[1] == ["ccc", long_word]
 
 
 @settings(deadline=None)
@@ -72,19 +79,20 @@ def test_files_round_trip_in_order_of_id(spark, encoder, plain_ids, tmp_path):
     rows = list(zip(rng.sample(range(-99, 99), len(texts)), texts))
     rows.append(rows[20])
     docs = frame(spark, [*rows, (None, "no id")])
-    write_token_files(docs, tmp_path.as_uri(), encoder, file_tokens=1000)
+    folder = tmp_path / "côté 1"
+    write_token_files(docs, str(folder), encoder, file_tokens=1000)
 
     rows.sort(key=lambda row: row[0])
     ids = [[*plain_ids(text), 2] for _, text in rows]
     expected = list(zip([row[0] for row in rows], accumulate(map(len, ids), initial=0), ids))
 
     def read(*span):
-        found = read_token_files(spark, str(tmp_path), *span).collect()
+        found = read_token_files(spark, f"file:{folder}", *span).collect()
         return sorted((doc_id, start, unpack(some)) for doc_id, start, some in found)
 
     assert read() == expected
     assert read(expected[30][1] - 1, expected[33][1]) == expected[30:33]
-    files = list(tmp_path.glob("*.pfor"))
+    files = list(folder.glob("*.pfor"))
     assert len(files) > 1
     assert sum(file.stat().st_size for file in files) < 2.2 * sum(map(len, ids))
 
