@@ -1,17 +1,22 @@
 """Helpers for code that works on Arrow batches inside Spark tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # NumPy's working arrays are some ten times the size of the text that they describe.
 PORTION_BYTES = 1 << 20
 
+# The odd number nearest to 2^64 divided by the golden ratio.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 # Longer words, such as whole paragraphs of scripts without spaces, seldom come again.
 _LONGEST_KEPT = 40
+_MEMO_SLOTS = 1 << 22
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -25,6 +30,13 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
+def release_memory() -> None:
+    """Give a worker's freed memory back, and let Arrow reuse NumPy's instead of hoarding more."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
+
+
 def flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds, from 0, and the joined bytes of a string or binary array without nulls."""
     values = values.cast(pa.large_binary())
@@ -77,6 +89,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes.
+
+    A stretch is read eight bytes at a time, and each limb is keyed by its distance from the end.
+    """
+    n_limbs = np.maximum((ends - starts + 7) >> 3, 1)
+    places = np.repeat(starts, n_limbs) + 8 * ranges(0, n_limbs)
+    left = (np.repeat(ends, n_limbs) - places).astype(np.uint64)
+    limbs = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)[places]
+    keyed = mix((limbs << (64 - 8 * np.minimum(left, 8))) ^ (left * GOLDEN))
+    return mix(np.add.reduceat(keyed, bounds_of(n_limbs)[:-1]))
+
+
 def portions(sizes: Sequence[int] | np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to `budget` and at most one item more."""
     bounds = run_bounds(bounds_of(sizes)[:-1] // budget).tolist()
@@ -101,8 +126,7 @@ class PerWorker[T]:
         slot = self._slot.value
         if not slot:
             # Workers outlive operators, so first give back what the one before has left behind.
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            release_memory()
             slot.append(self._build())
         return slot[0]
 
@@ -110,26 +134,41 @@ class PerWorker[T]:
 class WordMemo:
     """Spares a costly function of words most of its calls, since few words make up most text.
 
-    The memo keeps only short words and stops growing at `capacity`. By then it holds the frequent
-    ones, and results never depend on what it holds.
+    The memo keeps only short words, one to a slot, and stops growing at `capacity`. By then it
+    holds the frequent ones, and results never depend on what it holds. It consists of a few flat
+    arrays, which are smaller than a dictionary and are freed whole.
     """
 
-    def __init__(self, compute: Callable[[list], Sequence], capacity: int = 700_000):
-        self._compute = compute
-        self._capacity = capacity
-        self._known = {}
+    def __init__(
+        self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, capacity: int = 1 << 19
+    ):
+        self._compute, self._capacity = compute, capacity
+        self._words, self._results = pa.array([], pa.binary()), pa.array([], kind)
+        self._row_at = np.full(_MEMO_SLOTS, -1, np.int32)
 
-    def lookup(self, words: pa.Array) -> tuple[list, np.ndarray]:
+    def lookup(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the distinct words, and the place of each word's result among them."""
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        missing = [place for place, result in enumerate(results) if result is None]
-        if missing:
-            new_words = [distinct[place] for place in missing]
-            computed = self._compute(new_words)
-            for place, result in zip(missing, computed):
-                results[place] = result
-            short = (pair for pair in zip(new_words, computed) if len(pair[0]) <= _LONGEST_KEPT)
-            self._known.update(islice(short, self._capacity - len(self._known)))
-        return results, encoded.indices.to_numpy()
+        distinct = encoded.dictionary.cast(pa.binary())
+        bounds, data = flat(distinct)
+        slots = fingerprints(data, bounds[:-1], bounds[1:]) % _MEMO_SLOTS
+        rows = self._row_at[slots]
+        is_known = pc.equal(self._words.take(pa.array(rows, mask=rows < 0)), distinct)
+        is_known = is_known.fill_null(False).to_numpy(zero_copy_only=False)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        results = [self._results.take(rows[known])]
+        if len(new):
+            results.append(self._compute(encoded.dictionary.take(new)))
+            has_room = (rows[new] < 0) & (np.diff(bounds)[new] <= _LONGEST_KEPT)
+            kept = np.flatnonzero(has_room)[: self._capacity - len(self._words)]
+            self._keep(slots[new[kept]], distinct.take(new[kept]), results[1].take(kept))
+        places = np.empty(len(distinct), np.int64)
+        places[np.append(known, new)] = np.arange(len(distinct))
+        return pa.concat_arrays(results), places[encoded.indices.to_numpy()]
+
+    def _keep(self, slots: np.ndarray, words: pa.Array, results: pa.Array) -> None:
+        if len(slots):
+            self._row_at[slots] = len(self._words) + np.arange(len(slots))
+            self._words = pa.concat_arrays([self._words, words])
+            self._results = pa.concat_arrays([self._results, results])

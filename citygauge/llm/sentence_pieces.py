@@ -96,13 +96,12 @@ class Segmenter:
         self._pieces = Pieces(self._model)
         self._piece_texts = pa.array([*self._pieces.texts, b""], pa.large_binary())
         self._adds_space = self._model.normalize("a").startswith(SPACE_MARK)
-        self._memo = WordMemo(self._solve, capacity=500_000)
+        self._memo = WordMemo(self._solve, pa.binary())
 
     def segment(self, texts: pa.Array, n_best: int) -> Iterator[tuple[int, int, float, bytes]]:
         """The row, rank, score and ids of each text's best segmentations."""
         words, text_bounds = self._words(texts)
         solved, places = self._memo.lookup(words)
-        solved = pa.array(solved, pa.large_binary())
         standings = flat(pc.binary_slice(solved, 0, _STANDING_BYTES))[1].view(np.int64)
         scores, leads = bounds_of(standings[0::2][places]), standings[1::2][places]
         id_bounds, ids = flat(pc.binary_replace_slice(solved, 0, _STANDING_BYTES, b"").take(places))
@@ -142,12 +141,12 @@ class Segmenter:
         cuts = np.flatnonzero(is_cut)
         return binary_array(cuts, data), np.searchsorted(cuts, text_bounds)
 
-    def _solve(self, words: list[bytes]) -> list[bytes]:
-        ids, bounds, scores, leads = Lattice(self._pieces, words).best_paths()
+    def _solve(self, words: pa.Array) -> pa.Array:
+        lattice = Lattice(self._pieces, words.to_numpy(zero_copy_only=False))
+        ids, bounds, scores, leads = lattice.best_paths()
         numbers = np.column_stack([scores, leads]).ravel()
         standings = binary_array(np.arange(0, len(numbers) + 1, 2), numbers)
-        solved = pc.binary_join_element_wise(standings, binary_array(bounds, ids), b"")
-        return solved.to_numpy(zero_copy_only=False).tolist()
+        return pc.binary_join_element_wise(standings, binary_array(bounds, ids), b"")
 
 
 def _smallest(values: np.ndarray, n: int) -> np.ndarray:

@@ -15,10 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from citygauge.llm.batches import mix, ranges, run_bounds
-from citygauge.llm.words import GOLDEN
+from citygauge.llm.batches import GOLDEN, mix, ranges, run_bounds
 
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 256
 _GAP_BITS, _HASH_BITS = 3, 45
 MAX_LANDMARKS = 1 << (64 - _GAP_BITS - _HASH_BITS)
 

@@ -74,22 +74,22 @@ def _load(definition: str) -> Callable[[pa.Array], pa.Array]:
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
+    def encode_words(words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
         encodings = tokenizer.encode_batch_fast(
             calls, is_pretokenized=True, add_special_tokens=False
         )
         ids = np.concatenate([np.array(encoding.ids, ID) for encoding in encodings])
-        bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(list(map(len, words))))
-        return binary_array(bounds, ids).to_numpy(zero_copy_only=False).tolist()
+        bounds = np.searchsorted(bounds_of(token_bytes[ids]), flat(words)[0])
+        return binary_array(bounds, ids)
 
-    memo = WordMemo(encode_words)
+    memo = WordMemo(encode_words, pa.binary())
 
     def encode_by_word(texts: pa.Array) -> pa.Array:
         words, bounds = _cut_into_words(texts)
         encoded, places = memo.lookup(words)
-        return join_groups(pa.array(encoded, pa.large_binary()).take(places), bounds)
+        return join_groups(encoded.take(places), bounds)
 
     return encode_by_word
 

@@ -13,7 +13,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -29,6 +29,7 @@ from citygauge.llm.batches import (
     WordMemo,
     bounds_of,
     ranges,
+    release_memory,
     run_bounds,
     tally,
     text_portions,
@@ -75,10 +76,12 @@ class ToxicityModel:
         """
 
         def learn(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("lot")
-            kinds = rows["toxic"], pc.invert(rows["toxic"])
-            toxic, clean = (_without_copies(rows["text"].filter(kind)) for kind in kinds)
-            insults, harmless = _label_sentences(toxic, clean)
+            release_memory()
+            texts, order = rows["text"].combine_chunks(), np.argsort(rows["lot"].to_numpy())
+            is_toxic = rows["toxic"].to_numpy()[order]
+            kinds = (_without_copies(texts.take(order[kind])) for kind in (is_toxic, ~is_toxic))
+            insults, harmless = _label_sentences(*kinds)
+            release_memory()
             machine = _train(insults, harmless, kernel, n_landmarks, cost, seed)
             columns = [[machine.subsequences], [machine.weights], [machine.bias]]
             return pa.table(columns, schema=_MACHINE)
@@ -94,24 +97,24 @@ class ToxicityModel:
 
         A text that is null, empty or without letters scores 0. Equal texts score the same.
         """
-        memo = PerWorker(SparkSession.active(), lambda: WordMemo(self._token_scores))
+        memo = PerWorker(SparkSession.active(), lambda: WordMemo(self._token_scores, pa.float64()))
 
         def score_all(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
             for portion in text_portions(texts):
                 tokens, rows = _tokens(texts[portion])
                 token_scores, places = memo.get().lookup(tokens)
-                np.maximum.at(scores[portion], rows, np.array(token_scores)[places])
+                np.maximum.at(scores[portion], rows, token_scores.to_numpy()[places])
             return pa.array(scores)
 
         # Marked non-deterministic so that Catalyst doesn't repeat the call inside filters.
         return F.arrow_udf(score_all, "double").asNondeterministic()(whole_text(text))
 
-    def _token_scores(self, tokens: list[str]) -> list[float]:
+    def _token_scores(self, tokens: pa.Array) -> pa.Array:
         words, n_words = _readings(tokens)
         worst, margins = np.full(len(tokens), -np.inf), self.machine.margins(words)
         np.maximum.at(worst, np.repeat(np.arange(len(tokens)), n_words), margins)
-        return (0.5 + 0.5 * np.tanh(0.5 * _SCORE_SLOPE * worst)).tolist()
+        return pa.array(0.5 + 0.5 * np.tanh(0.5 * _SCORE_SLOPE * worst))
 
 
 def labelled_sample(
@@ -160,7 +163,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([tokens, spelled_out]), np.append(rows, rows[starts])
 
 
-def _readings(tokens: Sequence[str]) -> tuple[list[str], np.ndarray]:
+def _readings(tokens: pa.Array) -> tuple[list[str], np.ndarray]:
     """The words that tokens can be read as, and how many each has.
 
     Those are its runs of letters and all of them joined, so that punctuation hides no insult,
@@ -177,13 +180,13 @@ def _readings(tokens: Sequence[str]) -> tuple[list[str], np.ndarray]:
             for start in range(0, max(len(word) - stride, 1), stride)
         ]
 
-    readings = [read(token) for token in tokens]
+    readings = [read(token) for token in tokens.to_numpy(zero_copy_only=False)]
     return list(chain.from_iterable(readings)), np.array([len(some) for some in readings], np.int64)
 
 
-def _without_copies(texts: pa.ChunkedArray) -> pa.Array:
+def _without_copies(texts: pa.Array) -> pa.Array:
     """Drop texts whose least shingles were mostly seen before, lest their words seem telling."""
-    texts, is_new, seen = texts.combine_chunks(), [], set()
+    is_new, seen = [], set()
     for shingles in shingle_sets(texts, 5):
         sketch = shingles[:16].tolist()
         is_new.append(2 * len(seen.intersection(sketch)) <= len(sketch))
@@ -191,53 +194,60 @@ def _without_copies(texts: pa.ChunkedArray) -> pa.Array:
     return texts.filter(pa.array(is_new, pa.bool_()))
 
 
-def _word_sets(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and word, with new words added to `numbers`."""
-    pairs = [np.empty(0, np.int64)]
+def _word_sets(texts: pa.Array, numbers: dict[str, int]) -> Iterator[np.ndarray]:
+    """The distinct pairs of text and word, as two rows, for some texts at a time.
+
+    New words are added to `numbers`.
+    """
     for portion in text_portions(texts):
         tokens, rows = _tokens(texts[portion])
         tokens = tokens.dictionary_encode()
-        words, n_words = _readings(tokens.dictionary.to_numpy(zero_copy_only=False))
+        words, n_words = _readings(tokens.dictionary)
         words = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
         places = tokens.indices.to_numpy()
         read = words[ranges(bounds_of(n_words)[places], n_words[places])]
-        pairs.append(tally(np.repeat(rows + portion.start, n_words[places]) << 32 | read)[0])
-    return np.divmod(np.concatenate(pairs), 1 << 32)
+        pairs = tally(np.repeat(rows + portion.start, n_words[places]) << 32 | read)[0]
+        yield np.array(np.divmod(pairs, 1 << 32), np.int32)
 
 
 def _label_sentences(toxic: pa.Array, clean: pa.Array) -> tuple[Counter, Counter]:
     """How many toxic sentences have each telling word, and how many clean ones each other word."""
     numbers = {}
-    in_toxic, in_clean = _word_sets(toxic, numbers), _word_sets(clean, numbers)
-    if not len(in_toxic[0]) or not len(in_clean[0]):
+    kinds = [list(_word_sets(texts, numbers)) for texts in (toxic, clean)]
+    sizes = [sum(pairs.size for pairs in kind) for kind in kinds]
+    if not all(sizes):
         return Counter(), Counter()
-    is_telling = _find_telling(list(numbers), in_toxic, in_clean)
+    is_telling = _find_telling(pa.array(numbers.keys()), *kinds, share=sizes[0] / sum(sizes))
 
     def sentence_counts(texts: pa.Array, is_wanted: np.ndarray) -> Counter:
-        sentences = pc.split_pattern_regex(texts, _SENTENCE_END).flatten()
-        counts = np.bincount(_word_sets(sentences, numbers)[1], minlength=len(numbers))
-        counts = (counts[: len(is_wanted)] * is_wanted).tolist()
-        return Counter({word: count for word, count in zip(numbers, counts) if count})
+        counts = np.zeros(len(is_wanted), np.int64)
+        for portion in text_portions(texts):
+            sentences = pc.split_pattern_regex(texts[portion], _SENTENCE_END).flatten()
+            for _, found in _word_sets(sentences, numbers):
+                counts += np.bincount(found, minlength=len(counts))[: len(counts)] * is_wanted
+        return Counter({word: count for word, count in zip(numbers, counts.tolist()) if count})
 
     return sentence_counts(toxic, is_telling), sentence_counts(clean, ~is_telling)
 
 
-def _find_telling(words: list[str], in_toxic: tuple, in_clean: tuple) -> np.ndarray:
-    """Which words keep to toxic rows beyond chance, by themselves or by a stem that they share.
+def _find_telling(
+    words: pa.Array, in_toxic: list[np.ndarray], in_clean: list[np.ndarray], share: float
+) -> np.ndarray:
+    """Which words keep to toxic rows far beyond the `share` of those, alone or by their stem.
 
     Among many words some do so by luck. So weaker evidence counts only for words that account for
     several toxic rows which have no better explanation.
     """
-    share = len(in_toxic[0]) / (len(in_toxic[0]) + len(in_clean[0]))
     by_luck = math.log(len(words))
 
     def evidence_of(group: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
         """The log likelihood ratio that each word's group favours toxic rows, if it much does."""
-        counts = []
-        for rows, found in in_toxic, in_clean:
-            pairs = tally((rows << 32 | group[found])[is_counted[found]])[0]
-            counts.append(np.bincount(pairs & 0xFFFFFFFF, minlength=len(words))[group])
-        toxic, clean = counts
+        counts = np.zeros((2, len(words)), np.int64)
+        for count, kind in zip(counts, (in_toxic, in_clean)):
+            for rows, found in kind:
+                pairs = tally((rows.astype(np.int64) << 32 | group[found])[is_counted[found]])[0]
+                count += np.bincount(pairs & 0xFFFFFFFF, minlength=len(words))
+        toxic, clean = counts[:, group]
         rate = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
         log_ratio = toxic * np.log(rate / share) + clean * np.log((1 - rate) / (1 - share))
         return log_ratio * (toxic / share >= _MIN_LIFT * clean / (1 - share))
@@ -245,12 +255,12 @@ def _find_telling(words: list[str], in_toxic: tuple, in_clean: tuple) -> np.ndar
     # A word that tells by itself says nothing about others with its stem.
     evidence = own = evidence_of(np.arange(len(words)), np.ones(len(words), bool))
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(pa.array(words), 0, length).dictionary_encode()
+        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()
         shared = evidence_of(stems.indices.to_numpy(), own <= 3 * by_luck)
         evidence = np.maximum(evidence, shared * (own > 0))
 
     is_telling = evidence > by_luck + 4
-    rows, found = (column[evidence[in_toxic[1]] > by_luck / 2] for column in in_toxic)
+    rows, found = np.hstack([pairs[:, evidence[pairs[1]] > by_luck / 2] for pairs in in_toxic])
     while True:
         is_open = ~np.isin(rows, rows[is_telling[found]])
         rows, found = rows[is_open], found[is_open]

@@ -12,10 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import bounds_of, flat, mix, ranges, tally, text_portions
-
-# The odd number nearest to 2^64 divided by the golden ratio.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+from citygauge.llm.batches import GOLDEN, fingerprints, flat, mix, tally, text_portions
 
 
 def whole_text(text: Column | str) -> Column:
@@ -26,19 +23,12 @@ def whole_text(text: Column | str) -> Column:
 def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of all words in order, and the bounds of each text among them."""
     text_bounds, data = flat(pc.ascii_lower(texts))
-    data = np.append(np.insert(data, text_bounds[:-1], 0x20), np.full(8, 0x20, np.uint8))
+    data = np.insert(data, text_bounds, 0x20)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
-
-    # Words are read eight bytes at a time, and each limb is keyed by its distance from the end.
-    n_limbs = (ends - starts + 7) >> 3
-    places = np.repeat(starts, n_limbs) + 8 * ranges(0, n_limbs)
-    left = (np.repeat(ends, n_limbs) - places).astype(np.uint64)
-    limbs = np.ndarray(len(data) - 7, "<u8", data, strides=1)[places]
-    keyed = mix((limbs << (64 - 8 * np.minimum(left, 8))) ^ (left * GOLDEN))
-    fingerprints = mix(np.add.reduceat(keyed, bounds_of(n_limbs)[:-1]))
-    return fingerprints, np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+    bounds = np.searchsorted(starts, text_bounds + np.arange(len(text_bounds)))
+    return fingerprints(data, starts, ends), bounds
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

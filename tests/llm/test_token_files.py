@@ -4,6 +4,8 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,13 +45,13 @@ def test_the_memo_keeps_a_bounded_number_of_short_words():
     asked, long_word = [], "z" * 99
 
     def lengths(words):
-        asked.append(words)
-        return [len(word) for word in words]
+        asked.append(words.to_pylist())
+        return pc.binary_length(words)
 
-    memo = WordMemo(lengths, capacity=2)
+    memo = WordMemo(lengths, pa.int32(), capacity=2)
     for words in [long_word, "a", "bb", "a", "ccc"], ["bb", "ccc", long_word, "a"]:
         results, places = memo.lookup(strings(words))
-        assert [results[place] for place in places] == [len(word) for word in words]
+        assert results.take(places).to_pylist() == [len(word) for word in words]
     assert asked[1] == ["ccc", long_word]
 
 
