@@ -45,13 +45,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four best SentencePiece segmentations, and the text that each decodes to."""
     codec = SentencePieceCodec(spark, tokenizer_file(SENTENCE_PIECES))
-    return codec.encode(spread(read_table(spark, data_dir, "documents")), n_best=4).select(
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return codec.encode(docs, n_best=4, with_decoded=True).select(
         "doc_id",
         "rank",
         "score",
         _count_ids("ids").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),
-        F.crc32(codec.decode("ids").cast("binary")).alias("decoded_crc32"),
+        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"),
     )
 
 

@@ -42,7 +42,12 @@ class SentencePieceCodec:
         self._segmenter = PerWorker(spark, lambda: Segmenter(model.value))
 
     def encode(
-        self, docs: DataFrame, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text"
+        self,
+        docs: DataFrame,
+        n_best: int = 1,
+        with_decoded: bool = False,
+        id_col: str = "doc_id",
+        text_col: str = "text",
     ) -> DataFrame:
         """``(doc_id, rank, score, ids)`` for each text's `n_best` segmentations, or all if fewer.
 
@@ -50,28 +55,33 @@ class SentencePieceCodec:
         that depends on the text alone. A null or empty text has one segmentation, without ids.
         Texts of any length count whole. Every row is encoded, also a repeated one or one with a
         null id. Other columns are ignored, and an empty table gives no rows.
+
+        `with_decoded` adds ``decoded``, the `decode` of the ids, without a second Python worker.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
 
         def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            segmenter = self._segmenter.get()
             for batch in batches:
                 for portion in text_portions(batch["text"]):
-                    found = self._segmenter.get().segment(batch["text"][portion], n_best)
+                    found = segmenter.segment(batch["text"][portion], n_best)
                     rows, ranks, scores, ids = zip(*found)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"][portion].take(pa.array(rows)),
-                            "rank": pa.array(ranks, pa.int32()),
-                            "score": pa.array(scores, pa.float64()),
-                            "ids": pa.array(ids, pa.binary()),
-                        }
-                    )
+                    columns = {
+                        "doc_id": batch["doc_id"][portion].take(pa.array(rows)),
+                        "rank": pa.array(ranks, pa.int32()),
+                        "score": pa.array(scores, pa.float64()),
+                        "ids": pa.array(ids, pa.binary()),
+                    }
+                    if with_decoded:
+                        columns["decoded"] = segmenter.decode(columns["ids"]).cast(pa.string())
+                    yield pa.record_batch(columns)
 
         texts = docs.select(
             F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text")
         )
-        return texts.mapInArrow(encode_all, "doc_id long, rank int, score double, ids binary")
+        fields = "doc_id long, rank int, score double, ids binary"
+        return texts.mapInArrow(encode_all, f"{fields}, decoded string" if with_decoded else fields)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of packed `ids`, which is the encoded text as the model normalises it.

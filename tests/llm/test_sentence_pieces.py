@@ -69,10 +69,11 @@ def test_n_best_are_the_best_of_all_segmentations(model, scores, segmenter, text
 def test_round_trip_of_odd_and_long_texts(spark, codec):
     texts = dict(enumerate([*ODD_TEXTS, prose(random.Random(3), 250_000, "cc")]))
     docs = frame(spark, [*texts.items(), (4, texts[4]), (None, "no id")])
-    found = rows_of(codec.encode(docs, 3).withColumn("text", codec.decode("ids")))
+    encoded = codec.encode(docs, 3, with_decoded=True)
+    found = rows_of(encoded.withColumn("text", codec.decode("ids")))
 
     texts[None] = "no id"
-    assert all(row["text"] == (texts[row["doc_id"]] or "") for row in found)
+    assert all(row["text"] == row["decoded"] == (texts[row["doc_id"]] or "") for row in found)
     ranks = {i: sorted(row["rank"] for row in found if row["doc_id"] == i) for i in texts}
     assert (ranks[0], ranks[1], ranks[4]) == ([1], [1], [1, 1, 2, 2, 3, 3])
     assert ranks[None] == ranks[len(ODD_TEXTS)] == [1, 2, 3]
