@@ -1,6 +1,6 @@
 """Each operator applied, with production settings, to the whole tables of one folder.
 
-The folder holds ``documents``, ``labels`` and ``embeddings`` as ``<table>.parquet``. The queries
+The folder holds ``documents``, ``labels`` and ``embeddings`` as ``<table>.parquet``. Most queries
 report on bulky results, such as token ids, by counts and checksums.
 """
 
@@ -43,7 +43,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's four best SentencePiece segmentations, and the text that each decodes to."""
+    """Each document's four best SentencePiece segmentations, with a checksum of each decoded."""
     codec = SentencePieceCodec(spark, tokenizer_file(SENTENCE_PIECES))
     docs = spread(read_table(spark, data_dir, "documents"))
     return codec.encode(docs, n_best=4, with_decoded=True).select(
@@ -51,7 +51,7 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
         "rank",
         "score",
         _count_ids("ids").alias("n_pieces"),
-        F.crc32("ids").alias("ids_crc32"),
+        "ids",
         F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"),
     )
 
