@@ -50,7 +50,10 @@ class CrossPolytopeHash:
         return replace(one_table, n_tables=math.ceil(math.log(1 - recall) / math.log(missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Bucket keys by vector, table and probe. Probe 0 is the vector's own bucket."""
+        """Bucket keys by vector, table and probe. Probe 0 is the vector's own bucket.
+
+        A vector gets the same keys in any company and on any machine, since ties sort stably.
+        """
         padded = np.zeros((self.width, len(vectors)), np.float32)
         padded[: vectors.shape[1]] = vectors.T
         return np.stack([self._probe(padded, table) for table in range(self.n_tables)], axis=1)
@@ -64,13 +67,13 @@ class CrossPolytopeHash:
             rotated = columns
             for signs in random.choice(np.float32([-1, 1]), (3, self.width, 1)):
                 rotated = hadamard(rotated * signs)
-            axes = np.argsort(-np.abs(rotated.T, order="C"), axis=1)[:, : self.n_probes]
+            axes = np.argsort(-np.abs(rotated.T, order="C"), stable=True)[:, : self.n_probes]
             nearness = np.take_along_axis(rotated.T, axes, 1)
             vertices = (2 * axes + (nearness < 0)).astype(np.uint64)
             shortfall = (np.abs(nearness[:, :1]) - np.abs(nearness)) ** 2
 
             costs = (costs[:, :, None] + shortfall[:, None, :]).reshape(n_vectors, -1)
-            best = np.argsort(costs, axis=1)[:, : self.n_probes]
+            best = np.argsort(costs, stable=True)[:, : self.n_probes]
             so_far, vertex = np.divmod(best, vertices.shape[1])
             keys = np.take_along_axis(keys, so_far, 1)
             keys = mix(keys + np.take_along_axis(vertices, vertex, 1))

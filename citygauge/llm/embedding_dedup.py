@@ -8,11 +8,12 @@ within half the linking angle of a crowd's centre form a clique, since any two o
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygauge.llm.batches import ranges, run_bounds
@@ -30,6 +31,7 @@ from citygauge.session import materialize
 _FINGERPRINT = ["print_a", "print_b"]
 _COMPONENTS_AT_ONCE = 1 << 18
 _LINKS = ["id", "n_links", "root"]
+_TILE = ["bucket", "low_block", "high_block"]
 
 
 def near_duplicates(
@@ -55,10 +57,10 @@ def near_duplicates(
     """
     if not (0 < cosine < 1 and 0 < recall < 1):
         raise ValueError("cosine and recall must lie between 0 and 1")
-    rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(vector_col).cast("array<double>").alias("vector"),
-    )
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    # Floats travel as they are, at half the size, and are widened where they are compared.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     is_usable = F.coalesce(is_finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     prints = {name: F.xxhash64(F.lit(name), "vector") for name in _FINGERPRINT}
@@ -71,9 +73,13 @@ def near_duplicates(
     distinct = usable.groupBy(_FINGERPRINT).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    hashed = materialize(distinct.withColumn("buckets", _bucket_udf(hashing, dimension)("vector")))
-    labelled = _with_cliques(hashed, cosine, dimension, max_cliques)
-    links = materialize(_links_across_labels(labelled, hashing, cosine, dimension))
+    home = _bucket_udf(replace(hashing, n_tables=1, n_probes=1), dimension)("vector")[0]
+    distinct = materialize(distinct.withColumn("home", home))
+    hashed = distinct.withColumn("buckets", _bucket_udf(hashing, dimension)("vector"))
+    labelled = _with_cliques(hashed, _crowd_centres(distinct, dimension, max_cliques), cosine)
+    meetings = materialize(_meetings(labelled, n_probes))
+    meetings = salted_join(meetings, distinct.select("id", "copies", "vector"), ["id"])
+    links = materialize(_links_across_labels(meetings, hashing, cosine, dimension))
 
     edges = labelled.select("id", "label").union(links.select("id", "root")).toDF("a", "b")
     components = smallest_reachable(edges.where("a != b")).toDF("id", "component_id")
@@ -113,12 +119,11 @@ def _bucket_udf(hashing: CrossPolytopeHash, dimension: int):
     return F.arrow_udf(buckets, "array<long>")
 
 
-def _with_cliques(hashed: DataFrame, cosine: float, dimension: int, max_cliques: int) -> DataFrame:
-    """Add a ``label`` that only vectors known to link share, and their number, ``label_size``."""
-    homed = hashed.withColumn("home", F.col("buckets")[0])
-    is_crowd = F.col("count") > HOT_KEY_ROWS.of(hashed.sparkSession) / 4
+def _crowd_centres(homed: DataFrame, dimension: int, max_crowds: int) -> np.ndarray:
+    """The mean directions of the vectors in the fullest ``home`` buckets."""
+    is_crowd = F.col("count") > HOT_KEY_ROWS.of(homed.sparkSession) / 4
     crowds = homed.groupBy("home").count().where(is_crowd)
-    crowds = crowds.orderBy(F.desc("count"), "home").limit(max_cliques)
+    crowds = crowds.orderBy(F.desc("count"), "home").limit(max_crowds)
     scaled = homed.join(F.broadcast(crowds), "home").selectExpr(
         "home", "greatest(array_max(vector), -array_min(vector)) AS scale", "posexplode(vector)"
     )
@@ -126,41 +131,67 @@ def _with_cliques(hashed: DataFrame, cosine: float, dimension: int, max_cliques:
     homes, row = np.unique(means["home"].to_numpy(), return_inverse=True)
     centres = np.zeros((len(homes), dimension))
     centres[row, means["pos"].to_numpy()] = means["mean"].to_numpy()
-    centres = unit_rows(centres[centres.any(axis=1)])
+    return unit_rows(centres[centres.any(axis=1)])
+
+
+def _with_cliques(hashed: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
+    """Swap each vector for a ``label`` that only vectors known to link share.
+
+    ``label_size`` is their number.
+    """
+    kept = [name for name in hashed.columns if name != "vector"]
     if not len(centres):
-        return hashed.selectExpr("*", "id AS label", "copies AS label_size")
+        return materialize(hashed.selectExpr(*kept, "id AS label", "copies AS label_size"))
     at_half_angle = math.sqrt((1 + cosine) / 2) + 1e-9
 
     def clique_of(vectors: pa.Array) -> pa.Array:
-        is_near = _unit_matrix(vectors, dimension) @ centres.T >= at_half_angle
+        is_near = _unit_matrix(vectors, centres.shape[1]) @ centres.T >= at_half_angle
         return pa.array(is_near.argmax(axis=1), mask=~is_near.any(axis=1))
 
-    placed = materialize(hashed.withColumn("clique", F.arrow_udf(clique_of, "long")("vector")))
+    clique = F.arrow_udf(clique_of, "long")("vector")
+    placed = materialize(hashed.select(*kept, clique.alias("clique")))
     members = placed.where("clique IS NOT NULL").groupBy("clique")
     cliques = materialize(members.agg(F.min("id").alias("first"), F.sum("copies").alias("size")))
     return placed.join(F.broadcast(cliques), "clique", "left").selectExpr(
-        *hashed.columns, "coalesce(first, id) AS label", "coalesce(size, copies) AS label_size"
+        *kept, "coalesce(first, id) AS label", "coalesce(size, copies) AS label_size"
+    )
+
+
+def _meetings(labelled: DataFrame, n_probes: int) -> DataFrame:
+    """Each ``id`` and ``label`` with the tiles, and its ``block`` there, in which it has company.
+
+    Nearly all buckets hold a vector or two and are one tile. Only the crowded ones are cut up.
+    """
+    size = HOT_KEY_ROWS.of(labelled.sparkSession)
+    entries = labelled.selectExpr("id", "label", "posexplode(buckets) AS (nth, bucket)")
+    entries = entries.withColumn("is_indexed", F.col("nth") % n_probes == 0).drop("nth")
+    crowds = entries.groupBy("bucket").count().where(F.col("count") > size)
+    entries = lookup(entries, crowds, ["bucket"], "left")
+
+    bucket = Window.partitionBy("bucket")
+    is_mixed = F.min("label").over(bucket) < F.max("label").over(bucket)
+    whole = (
+        entries.where("count IS NULL")
+        .withColumn("has_company", is_mixed & F.max("is_indexed").over(bucket))
+        .where("has_company")
+        .withColumns(dict.fromkeys(["block", "low_block", "high_block"], F.lit(0)))
     )
+    crowded = materialize(entries.where("count IS NOT NULL").withColumn("weight", F.lit(1)))
+    columns = "id", "label", "block", *_TILE
+    return whole.select(*columns).union(tiles(crowded, size).select(*columns))
 
 
 def _links_across_labels(
-    labelled: DataFrame, hashing: CrossPolytopeHash, cosine: float, dimension: int
+    meetings: DataFrame, hashing: CrossPolytopeHash, cosine: float, dimension: int
 ) -> DataFrame:
     """``(id, n_links, root)`` for each tile in which a vector links with others."""
-    entries = labelled.selectExpr("id", "label", "posexplode(buckets) AS (nth, bucket)")
-    entries = entries.withColumn("is_indexed", F.col("nth") % hashing.n_probes == 0).drop("nth")
-    details = labelled.select("id", "copies", "vector", "buckets")
-    tile = ["bucket", "low_block", "high_block"]
-    tiled = tiles(entries.withColumn("weight", F.lit(1)), HOT_KEY_ROWS.of(entries.sparkSession))
-    tiled = salted_join(materialize(tiled), details, ["id"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _whole_groups(batches, tile):
-            verifier = _Verifier(rows, hashing.n_tables, cosine, dimension)
-            found = [verifier.links(slice(*ends)) for ends in pairwise(bounds.tolist())]
-            yield pa.record_batch(list(np.hstack(found)), names=_LINKS)
+        for rows, bounds in _whole_groups(batches, _TILE):
+            units = _unit_matrix(rows["vector"], dimension)
+            yield _verify_tiles(rows, units, bounds, hashing, cosine)
 
-    together = tiled.repartition(*tile).sortWithinPartitions(*tile)
+    together = meetings.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return together.mapInArrow(verify, ", ".join(f"{name} long" for name in _LINKS))
 
 
@@ -179,40 +210,42 @@ def _whole_groups(
         yield rows, np.array([0, len(rows)])
 
 
-class _Verifier:
-    """Compares the entries of the tiles in one batch."""
-
-    def __init__(self, rows: pa.RecordBatch, n_tables: int, cosine: float, dimension: int):
-        self._cosine = cosine
-        self._units = _unit_matrix(rows["vector"], dimension)
-        self._probes = rows["buckets"].flatten().to_numpy().reshape(len(rows), n_tables, -1)
-        plain = ("id", "label", "copies", "bucket", "block", "low_block", "high_block")
-        self._columns = np.stack([rows[name].to_numpy() for name in plain])
-
-    def links(self, tile: slice) -> np.ndarray:
-        """The rows id, number of links and root of the vectors that link in a tile."""
-        units = self._units[tile]
-        a, b = np.nonzero(units @ units.T >= self._cosine)
-        if (a == b).all():
-            return np.empty((3, 0), np.int64)
-        ids, labels, copies, bucket, block, low, high = self._columns[:, tile]
-        is_own_tile = block[a] + block[b] == low[0] + high[0]
-        is_due = is_own_tile & (ids[a] < ids[b]) & (labels[a] != labels[b])
-        a, b = a[is_due], b[is_due]
-        is_due = self._least_shared_bucket(self._probes[tile], a, b) == bucket[0]
+def _verify_tiles(
+    rows: pa.RecordBatch,
+    units: np.ndarray,
+    bounds: np.ndarray,
+    hashing: CrossPolytopeHash,
+    cosine: float,
+) -> pa.RecordBatch:
+    """Compare the vectors of each tile, which lies between two neighbouring `bounds`."""
+    names = "id", "label", "copies", "block", *_TILE
+    ids, labels, copies, block, bucket, low, high = (rows[name].to_numpy() for name in names)
+    near = [
+        start + np.argwhere(units[start:stop] @ units[start:stop].T >= cosine)
+        for start, stop in pairwise(bounds.tolist())
+    ]
+    a, b = np.concatenate(near).T
+    is_own_tile = block[a] + block[b] == low[a] + high[a]
+    is_due = is_own_tile & (ids[a] < ids[b]) & (labels[a] != labels[b])
+    a, b = a[is_due], b[is_due]
+
+    # Hashing the few vectors that link once more is cheaper than sending all their probes along.
+    if len(a):
+        linked, places = np.unique([a, b], return_inverse=True)
+        is_due = _least_shared_bucket(hashing.buckets(units[linked]), *places) == bucket[a]
         a, b = np.concatenate([a[is_due], b[is_due]]), np.concatenate([b[is_due], a[is_due]])
 
-        n_links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
-        roots = least_connected(len(ids), a, b)
-        return np.stack([ids, n_links, ids[roots]])[:, n_links > 0]
-
-    @staticmethod
-    def _least_shared_bucket(probes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """A pair may meet in several buckets, and counts in the one with the least key."""
-        least = np.full(len(a), np.iinfo(np.int64).max)
-        for table in probes.transpose(1, 0, 2):
-            for host, guest in (a, b), (b, a):
-                home = table[host, 0]
-                is_met = (table[guest] == home[:, None]).any(axis=1)
-                least = np.where(is_met, np.minimum(least, home), least)
-        return least
+    n_links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
+    roots = ids[least_connected(len(ids), a, b)]
+    return pa.record_batch([column[n_links > 0] for column in (ids, n_links, roots)], names=_LINKS)
+
+
+def _least_shared_bucket(probes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A pair may meet in several buckets, and counts in the one with the least key."""
+    least = np.full(len(a), np.iinfo(np.int64).max)
+    for table in probes.transpose(1, 0, 2):
+        for host, guest in (a, b), (b, a):
+            home = table[host, 0]
+            is_met = (table[guest] == home[:, None]).any(axis=1)
+            least = np.where(is_met, np.minimum(least, home), least)
+    return least

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from citygauge.llm.cross_polytope import hadamard, unit_rows
+from citygauge.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows
 from citygauge.llm.embedding_dedup import near_duplicates
 from tests.llm.corpus import frame, smallest_reachable
+from tests.plans import nodes
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -18,8 +19,8 @@ def at_cosine(rng, units, cosine):
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
-def run(spark, rows, **options):
-    found = near_duplicates(frame(spark, rows, SCHEMA), **options).collect()
+def run(spark, rows, schema=SCHEMA, **options):
+    found = near_duplicates(frame(spark, rows, schema), **options).collect()
     assert len(found) == len({row.id for row in found})
     return {own_id: (n_links, component) for own_id, n_links, component in found}
 
@@ -29,6 +30,31 @@ def test_fast_transform_is_the_hadamard_matrix():
     np.testing.assert_allclose(hadamard(np.eye(16)), np.array(signs) / 4)
 
 
+def test_buckets_depend_on_the_vector_alone():
+    units = np.vstack([np.eye(64), unit_rows(np.random.default_rng(10).normal(size=(40, 64)))])
+    hashing = CrossPolytopeHash(width=64, hashes_per_table=2, n_tables=2, n_probes=8, seed=0)
+    one_by_one = np.concatenate([hashing.buckets(unit[None]) for unit in units])
+    np.testing.assert_array_equal(hashing.buckets(units), one_by_one)
+
+
+@pytest.mark.usefixtures("as_if_skewed")
+def test_floats_travel_narrow_and_are_compared_as_doubles(spark, stored_plans):
+    rng = np.random.default_rng(13)
+    units = unit_rows(rng.normal(size=(100, 64)))
+    crowd = at_cosine(rng, np.repeat(units[:1], 40, axis=0), 0.975)
+    floats = np.vstack([units, at_cosine(rng, units, 0.95), crowd]).astype(np.float32)
+    schema = "vec_id long, embedding array<float>"
+    found = run(spark, enumerate(floats.tolist()), schema, recall=1 - 1e-9)
+
+    widened = unit_rows(floats.astype(np.float64))
+    n_links = (widened @ widened.T >= 0.95).sum(axis=1) - 1
+    assert [found[own_id][0] for own_id in range(len(floats))] == n_links.tolist()
+    steps = [node for plan in stored_plans for node in nodes(plan)]
+    shuffled = [node.schema().simpleString() for node in steps if node.nodeName() == "Exchange"]
+    assert any("array<float>" in columns for columns in shuffled)
+    assert not any("array<double>" in columns or "buckets" in columns for columns in shuffled)
+
+
 def test_recall_at_the_threshold_and_nothing_below_it(spark):
     rng = np.random.default_rng(11)
     units = unit_rows(rng.normal(size=(1000, 100)))
