@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from citygauge.llm.batches import tally, text_portions
 from citygauge.llm.gru import END, Gru, GruSettings
+from citygauge.llm.skew import salted_join
 from citygauge.llm.words import whole_text, word_fingerprints
 from citygauge.session import materialize, spread
 
@@ -168,10 +169,9 @@ class LanguageModel:
         )
         partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
-        # A word that was rare in training may be anywhere here. Adaptive execution splits it then,
-        # which it can because both sides of the join come straight from stored tables.
+        # A word that was rare in training may be everywhere here, so the join is salted.
         others = partial.select("row", F.explode("others").alias("word"))
-        joined = others.join(self.vocabulary.counts.hint("merge"), "word", "left").groupBy("row")
+        joined = salted_join(others, self.vocabulary.counts, ["word"], "left").groupBy("row")
         rest = joined.agg(
             F.count("n").alias("rest_known"), F.expr("sum(log10(coalesce(n, 0) + 0.5D)) AS rest")
         )
