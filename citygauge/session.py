@@ -64,10 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans aren't shuffled."""
+def spread(scanned: DataFrame, *ids: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. Large scans aren't shuffled.
+
+    Rows that may differ when a lost task is run again must be dealt out by their `ids`.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    return scanned.repartition(cores, *ids) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -14,12 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citygauge.session import materialize, work_folder
+from citygauge.session import materialize, spread, work_folder
 from citygauge.sources.feeds import Feed
 from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
 
 REPORT_EVERY_SECONDS = 10
 
+# Packets and records unfold into many samples, so a batch of a few files is dealt out to all cores.
+_BULKY_ROW_IDS = ("packet_id", "record_id")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -85,7 +88,9 @@ class StreamRun:
         interval = self.pace.interval
 
         def take(batch: DataFrame, batch_id: int) -> None:
-            handle(materialize(feed.rows(batch)), batch_id)
+            rows = feed.rows(batch)
+            ids = [name for name in _BULKY_ROW_IDS if name in rows.columns]
+            handle(materialize(spread(rows, *ids) if ids else rows), batch_id)
 
         query = (
             feed.stream.writeStream.foreachBatch(take)

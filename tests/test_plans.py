@@ -11,6 +11,7 @@ from citygauge.plans.store import latest_store_merge
 from citygauge.schemas import INPUT_TABLES
 from citygauge.settings import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES
 from citygauge.sources.tables import Tables
+from citygauge.streaming.monitors import gas_monitor_job
 from tests.plans import final_plan, nodes, paths_to_leaves
 
 
@@ -47,6 +48,15 @@ def test_packets_are_shuffled_once_for_the_join_and_the_despiker(spark, town, st
     assert "_chunk_" in shuffle.outputPartitioning().toString()
 
 
+def test_a_batch_of_one_file_is_dealt_out_by_packet_id(spark, town, stored_plans):
+    cores = spark.sparkContext.defaultParallelism
+    gas_monitor_job(spark, town.folder)
+    dealt = [node.outputPartitioning().toString() for node in shuffles(stored_plans[0], "entries")]
+    # The batch comes as two splits, the packets and the configuration changes.
+    expected = [f"hashpartitioning(packet_id, {cores})"] if cores > 2 else []
+    assert [re.sub(r"#\w+", "", partitioning) for partitioning in dealt] == expected
+
+
 def test_only_the_needed_items_are_measured(spark, town):
     session = session_with(spark, {MAX_BROADCAST_BYTES: 15_000})
     assert shuffles(final_plan(Tables(session, town.folder).configured_packets()), "packet_id")
