@@ -21,6 +21,7 @@ from citygauge.operators.joins import History
 from citygauge.operators.packets import PacketLog
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR, SENSOR_FIELDS
+from citygauge.session import concurrently
 
 CHANGE_ORDER = ("changed_ms", "change_id")
 ITEMS = ("settings", "slots", "status")
@@ -170,6 +171,11 @@ class Configuration:
         """
         return _unpacked(self._history.attach(log.sound, log.arrivals))
 
+    def attach_for_sequences(self, log: PacketLog) -> DataFrame:
+        """As `attach`, for rules that go along the log's arrivals: those are cut meanwhile."""
+        concurrently(self.updates.sparkSession, lambda: self._history, lambda: log.arrivals.is_cut)
+        return self.attach(log)
+
     def current(self) -> DataFrame:
         """One row per sensor, with the items that all changes leave."""
         changes = Series.of(self.updates, SENSOR, CHANGE_ORDER)

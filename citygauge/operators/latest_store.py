@@ -16,6 +16,9 @@ from citygauge.settings import CLOCK_TOLERANCE_MS, STORE_LENGTH
 MEMBER_FIELDS = f"{SENSOR_FIELDS}, member_text string, score_ms bigint"
 MEMBER_LOG_FIELDS = f"{MEMBER_FIELDS}, written_ms bigint, store_length int"
 
+# Spark sorts by a prefix of the first key and reads rows only on a tie, so the id goes first.
+_SET_KEYS = ("sensor_id", "sector")
+
 
 def check_clocks(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
     """Add each sample's ``skew_ms`` from `now_ms`, and whether it ``is_ahead`` or ``is_behind``.
@@ -64,7 +67,8 @@ class Intake:
         limit holds for each such period.
         """
         period = [floor_to("written_ms", readable_every_ms)] if readable_every_ms else []
-        age = F.dense_rank().over(Window.partitionBy(*SENSOR, *period).orderBy(F.desc("score_ms")))
+        newest_first = Window.partitionBy(*_SET_KEYS, *period).orderBy(F.desc("score_ms"))
+        age = F.dense_rank().over(newest_first)
         kept = samples.withColumn("age", age).where(f"age <= {self.length}").drop("age")
         if self._overrated:
             by_time = Series.of(samples, [*SENSOR, "score_ms"], ["written_ms"])

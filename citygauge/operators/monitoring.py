@@ -74,7 +74,9 @@ class Monitor:
         backlog: bridge_despike.Backlog | None = None,
     ):
         self._log = log
-        self.packets = route(configuration.attach(log))
+        is_despiked = set(log.sectors) & set(sectors.RINGED)
+        attach = configuration.attach_for_sequences if is_despiked else configuration.attach
+        self.packets = route(attach(log))
         carried = [*SENSOR, *ARRIVAL, "topic", *HEADER, "entries", "settings", "slots"]
 
         def run(chain: Callable[..., Outcome], served: Sequence[str]) -> Outcome:
