@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "citygauge-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": SHUFFLE_PARTITIONS,
             "spark.ui.showConsoleProgress": "false",
