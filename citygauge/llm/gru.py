@@ -1,12 +1,12 @@
 """A gated recurrent language model over token numbers, with a class-factored softmax.
 
 The cell is that of Cho et al. (2014). Tokens are numbered from frequent to rare and cut into
-classes of equal size, and the probability of a token is that of its class times its own within the
-class (Goodman, 2001). A step thus costs two softmaxes of the square root of the vocabulary.
+classes, and the probability of a token is that of its class times its own within the class
+(Goodman, 2001). Frequent tokens get small classes, so the second softmax is mostly short (Mikolov
+et al., "Extensions of recurrent neural network language model", 2011).
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -19,8 +19,15 @@ from citygauge.llm.batches import bounds_of, portions, ranges, run_bounds
 END = 0
 
 _SCORED_AT_ONCE = 1 << 14
+_SOFTMAXES_AT_ONCE = 1024
 _MIN_UPDATES = 64
 
+# Up to this size of logits, their powers and the sums of those fit 32-bit floats.
+_SAFE_LOGIT = 75
+
+# The gradient as views like the model's arrays, or None where only scores are wanted.
+Slopes = SimpleNamespace | None
+
 
 @dataclass(frozen=True)
 class GruSettings:
@@ -40,18 +47,25 @@ class GruSettings:
         """The size of the model's vocabulary."""
         return self.n_classes * self.class_size
 
+    @property
+    def class_bounds(self) -> np.ndarray:
+        """Classes grow with the square root of their tokens' ranks, the cheapest by Zipf's law."""
+        nth = np.arange(self.n_classes + 1)
+        return nth + (self.n_tokens - self.n_classes) * nth**2 // self.n_classes**2
+
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """The model's arrays. The cell has three parts: update gate, reset gate and proposal."""
+        """The model's arrays. The cell has three parts: update gate, reset gate and proposal.
+
+        The last column of an output layer is its bias.
+        """
         return {
             "embeddings": (self.n_tokens, self.embedding),
             "from_input": (3, self.embedding, self.hidden),
             "from_state": (3, self.hidden, self.hidden),
             "cell_bias": (3, 1, self.hidden),
-            "to_class": (self.n_classes, self.hidden),
-            "class_bias": (self.n_classes, 1),
-            "to_member": (self.n_classes, self.class_size, self.hidden),
-            "member_bias": (self.n_classes, self.class_size, 1),
+            "to_class": (self.n_classes, self.hidden + 1),
+            "to_member": (self.n_tokens, self.hidden + 1),
         }
 
     def views(self, vector: np.ndarray) -> SimpleNamespace:
@@ -70,9 +84,9 @@ class GruSettings:
         # The update gate starts out nearly closed, so that the state remembers.
         weights.cell_bias[0] = -1
         padded = np.pad(counts, (0, self.n_tokens - len(counts)), constant_values=1e-9)
-        by_class = padded.reshape(self.n_classes, self.class_size, 1)
-        weights.class_bias[:] = np.log(by_class.sum(axis=1) / padded.sum())
-        weights.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        by_class = np.add.reduceat(padded, self.class_bounds[:-1])
+        weights.to_class[:, -1] = np.log(by_class / padded.sum())
+        weights.to_member[:, -1] = np.log(padded / by_class.repeat(np.diff(self.class_bounds)))
         return vector
 
 
@@ -84,6 +98,11 @@ class Gru:
         self._weights = settings.views(vector)
         self._mean, self._variance = np.zeros((2, len(vector)), vector.dtype)
         self._n_updates = 0
+        bounds = settings.class_bounds
+        self._members = [slice(*ends) for ends in pairwise(bounds.tolist())]
+        self._class_sizes = np.diff(bounds)
+        self._class_of = np.arange(settings.n_classes, dtype=np.uint16).repeat(self._class_sizes)
+        self._place_in_class = ranges(0, self._class_sizes)
 
     def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document; each ends with `END`.
@@ -95,17 +114,18 @@ class Gru:
         order = np.argsort(-sizes, kind="stable")
         n_running = np.searchsorted(-sizes[order], -np.arange(sizes.max()))
         state = np.zeros((len(sizes), self.settings.hidden), self.vector.dtype)
-        totals = np.zeros(len(sizes))
+        totals, drives = np.zeros(len(sizes)), self._drives()
         for window in portions(n_running, _SCORED_AT_ONCE):
             widths = n_running[window]
             docs = order[ranges(0, widths)]
             places = bounds[docs] + np.repeat(np.arange(window.start, window.stop), widths)
-            drive = self._drive(self._weights.embeddings.take(tokens[places - 1], axis=0))
-            states = np.empty_like(drive[0])
+            inputs = tokens[places - 1]
+            states = np.empty((len(places), self.settings.hidden), state.dtype)
             for start, stop in pairwise(bounds_of(widths).tolist()):
-                state = self._step(drive[:, start:stop], state[: stop - start])[0]
+                drive = drives.take(inputs[start:stop], axis=1)
+                state = self._step(drive, state[: stop - start])[0]
                 states[start:stop] = state
-            totals += np.bincount(docs, self._predict(states, tokens[places]), len(sizes))
+            totals += np.bincount(docs, self._predict(states, tokens[places])[0], len(sizes))
         return totals
 
     def learn(self, tokens: np.ndarray) -> None:
@@ -131,47 +151,51 @@ class Gru:
         weights, (n_steps, n_lanes), hidden = self._weights, inputs.shape, self.settings.hidden
         gradient = np.zeros_like(self.vector)
         slopes = self.settings.views(gradient)
-        embedded = weights.embeddings.take(inputs.ravel(), axis=0)
-        drive = self._drive(embedded).reshape(3, n_steps, n_lanes, hidden)
-        goes_on = (inputs != END)[:, :, None].astype(state.dtype)
+        tokens, starts_anew, drives = inputs.ravel(), inputs == END, self._drives()
 
         before, after = np.empty((2, n_steps, n_lanes, hidden), state.dtype)
         inner = []
         for step in range(n_steps):
-            before[step] = state * goes_on[step]
-            state, *parts = self._step(drive[:, step], before[step])
+            before[step] = state
+            before[step, starts_anew[step]] = 0
+            state, *parts = self._step(drives.take(inputs[step], axis=1), before[step])
             after[step] = state
             inner.append(parts)
 
-        d_after = np.zeros((inputs.size, hidden), state.dtype)
-        loss = -self._predict(after.reshape(-1, hidden), targets.ravel(), slopes, d_after).mean()
+        likelihoods, d_after = self._predict(after.reshape(-1, hidden), targets.ravel(), slopes)
 
-        d_drive, d_echo, d_state = np.empty_like(drive), np.empty_like(drive), 0
+        d_embedded, d_state = np.empty((self.settings.embedding, *inputs.shape), state.dtype), 0
         backwards = np.ascontiguousarray(weights.from_state.mT)
+        all_lanes = np.ones((1, n_lanes), state.dtype)
         for step in reversed(range(n_steps)):
-            (update, reset), echo, proposal = inner[step]
+            (gates, echo, proposal), d_echo = inner[step], np.empty((3, *state.shape), state.dtype)
             d_state = d_state + d_after[step * n_lanes : (step + 1) * n_lanes]
-            d_new = d_state * update
-            d_drive[2, step] = d_new * (1 - proposal * proposal)
-            d_echo[2, step] = d_drive[2, step] * reset
-            d_echo[1, step] = d_echo[2, step] * echo * (1 - reset)
-            d_echo[0, step] = d_new * (proposal - before[step]) * (1 - update)
-            d_state = (d_state - d_new + (d_echo[:, step] @ backwards).sum(axis=0)) * goes_on[step]
-        d_drive[:2] = d_echo[:2]
-
-        d_drive = d_drive.reshape(3, -1, hidden)
-        slopes.from_state[:] = before.reshape(-1, hidden).T @ d_echo.reshape(3, -1, hidden)
-        slopes.from_input[:] = embedded.T @ d_drive
-        slopes.cell_bias[:] = np.ones((1, inputs.size), state.dtype) @ d_drive
-        d_embedded = (weights.from_input @ d_drive.mT).sum(axis=0)
+            d_new = d_state * gates[0]
+            d_proposal = d_new * (1 - proposal * proposal)
+            np.multiply(d_proposal, gates[1], out=d_echo[2])
+            np.multiply(d_echo[2], echo, out=d_echo[1])
+            np.multiply(d_new, proposal - before[step], out=d_echo[0])
+            d_echo[:2] *= 1 - gates
+            slopes.from_state += before[step].T @ d_echo
+            d_state += (d_echo @ backwards).sum(axis=0) - d_new
+            d_state[starts_anew[step]] = 0
+
+            # The drive has the echo's gradient, but for the reset gate that it doesn't pass.
+            d_drive = d_echo
+            d_drive[2] = d_proposal
+            slopes.from_input += weights.embeddings.take(inputs[step], axis=0).T @ d_drive
+            slopes.cell_bias += all_lanes @ d_drive
+            d_embedded[:, step] = (weights.from_input @ d_drive.mT).sum(axis=0)
+
         for column, slope in zip(slopes.embeddings.T, d_embedded):
-            column[:] = np.bincount(inputs.ravel(), slope, len(column))
-        return loss, gradient / inputs.size, state
+            np.add.at(column, tokens, slope.ravel())
+        return -likelihoods.mean(), gradient / inputs.size, state
 
-    def _drive(self, embedded: np.ndarray) -> np.ndarray:
-        drive = embedded @ self._weights.from_input
-        drive += self._weights.cell_bias
-        return drive
+    def _drives(self) -> np.ndarray:
+        """What each token of the vocabulary adds to the three parts of the cell."""
+        drives = self._weights.embeddings @ self._weights.from_input
+        drives += self._weights.cell_bias
+        return drives
 
     def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         echo = state @ self._weights.from_state
@@ -180,43 +204,68 @@ class Gru:
         return state + gates[0] * (proposal - state), gates, echo[2], proposal
 
     def _predict(
-        self,
-        states: np.ndarray,
-        targets: np.ndarray,
-        slopes: SimpleNamespace | None = None,
-        d_states: np.ndarray | None = None,
+        self, states: np.ndarray, targets: np.ndarray, slopes: Slopes = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The targets' log probabilities and, given `slopes` to fill, the states' gradients."""
+        order = np.argsort(self._class_of[targets], kind="stable")
+        seen = np.empty((len(order), self.settings.hidden + 1), states.dtype)
+        seen[:, :-1], seen[:, -1] = states.take(order, axis=0), 1
+        d_seen = np.empty((2, *states.shape), states.dtype)
+        of_class = self._class_softmax(seen, self._class_of[targets[order]], slopes, d_seen[0])
+        within = self._member_softmax(seen, targets[order], slopes, d_seen[1])
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return (of_class + within)[back], np.add(*d_seen).take(back, axis=0) if slopes else None
+
+    def _class_softmax(
+        self, seen: np.ndarray, classes: np.ndarray, slopes: Slopes, d_seen: np.ndarray
     ) -> np.ndarray:
-        """The targets' log probabilities. Given `slopes`, it also adds the loss's gradients."""
-        log_probabilities = np.zeros(len(targets))
-        for rows, wanted, layer in self._softmaxes(targets):
-            (matrix, bias), seen = layer(self._weights), states[rows]
-            chosen = wanted, np.arange(len(wanted))
-            logits = matrix @ seen.T
-            logits += bias
-            logits -= logits.max(axis=0)
-            chosen_logits = logits[chosen]
+        matrix, found = self._weights.to_class, []
+        may_overflow = _may_overflow(matrix)
+        for start in range(0, len(seen), _SOFTMAXES_AT_ONCE):
+            rows = slice(start, start + _SOFTMAXES_AT_ONCE)
+            logits = matrix @ seen[rows].T
+            if may_overflow:
+                logits -= logits.max(axis=0)
+            chosen = classes[rows] * np.intp(logits.shape[1]) + np.arange(logits.shape[1])
+            chosen_logits = logits.take(chosen)
             shares = np.exp(logits, out=logits)
             totals = shares.sum(axis=0)
-            log_probabilities[rows] += chosen_logits - np.log(totals)
+            found.append(chosen_logits - np.log(totals))
             if slopes:
                 shares *= 1 / totals
-                shares[chosen] -= 1
-                d_matrix, d_bias = layer(slopes)
-                d_matrix += shares @ seen
-                d_bias += shares.sum(axis=1, keepdims=True)
-                d_states[rows] += shares.T @ matrix
-        return log_probabilities
-
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple]:
-        """The rows, wanted outputs and layer of the softmax over classes, then of each class's."""
-        classes, members = np.divmod(targets, self.settings.class_size)
-        for start in range(0, len(targets), 2048):
-            rows = slice(start, start + 2048)
-            yield rows, classes[rows], lambda of: (of.to_class, of.class_bias)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        for start, stop in pairwise(run_bounds(classes[order]).tolist()):
-            rows, own = order[start:stop], classes[order[start]]
-            yield rows, members[rows], lambda of: (of.to_member[own], of.member_bias[own])
+                shares.ravel()[chosen] -= 1
+                slopes.to_class += shares @ seen[rows]
+                np.matmul(shares.T, matrix[:, :-1], out=d_seen[rows])
+        return np.concatenate(found)
+
+    def _member_softmax(
+        self, seen: np.ndarray, targets: np.ndarray, slopes: Slopes, d_seen: np.ndarray
+    ) -> np.ndarray:
+        """Targets come by class. All logits share one flat array, so only products go by class."""
+        matrix, classes = self._weights.to_member, self._class_of[targets]
+        sizes = self._class_sizes[classes]
+        bounds = bounds_of(sizes)
+        logits, blocks = np.empty(bounds[-1], seen.dtype), []
+        for start, stop in pairwise(run_bounds(classes).tolist()):
+            rows, members = slice(start, stop), self._members[classes[start]]
+            block = logits[bounds[start] : bounds[stop]].reshape(stop - start, -1)
+            np.matmul(seen[rows], matrix[members].T, out=block)
+            blocks.append((rows, members, block))
+
+        if _may_overflow(matrix):
+            logits -= np.maximum.reduceat(logits, bounds[:-1]).repeat(sizes)
+        chosen = bounds[:-1] + self._place_in_class[targets]
+        chosen_logits = logits[chosen]
+        shares = np.exp(logits, out=logits)
+        totals = np.add.reduceat(shares, bounds[:-1])
+        if slopes:
+            shares /= totals.repeat(sizes)
+            shares[chosen] -= 1
+            for rows, members, block in blocks:
+                np.matmul(block.T, seen[rows], out=slopes.to_member[members])
+                np.matmul(block, matrix[members, :-1], out=d_seen[rows])
+        return chosen_logits - np.log(totals)
 
     def _update(self, gradient: np.ndarray) -> None:
         gradient /= max(float(np.linalg.norm(gradient)) / self.settings.max_gradient_norm, 1)
@@ -225,3 +274,8 @@ class Gru:
         self._variance += 0.01 * (gradient * gradient + 1e-12 - self._variance)
         unbiased = math.sqrt(1 - 0.99**self._n_updates) / (1 - 0.9**self._n_updates)
         self.vector -= self.settings.learning_rate * unbiased * self._mean / np.sqrt(self._variance)
+
+
+def _may_overflow(layer: np.ndarray) -> bool:
+    """States lie between -1 and 1, so a layer's weights bound its logits."""
+    return (np.abs(layer) @ np.ones(layer.shape[1], layer.dtype)).max() > _SAFE_LOGIT

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import tally, text_portions
+from citygauge.llm.batches import flat, portions, tally, text_portions
 from citygauge.llm.gru import END, Gru, GruSettings
 from citygauge.llm.skew import salted_join
 from citygauge.llm.words import whole_text, word_fingerprints
@@ -32,6 +32,7 @@ _FIRST_WORD = RARE + 1
 _END_PRINT = 0
 _TOKENS_AT_ONCE = 1 << 21
 _TEXT_BYTES_AT_ONCE = 8 << 20
+_HASHED_BYTES_AT_ONCE = 128 << 10
 _AVERAGING_TASKS = 16
 _WEIGHTED = "n_tokens long, weighted binary"
 
@@ -140,15 +141,15 @@ class LanguageModel:
             # The last entries stand for the words whose counts have yet to be joined.
             is_known, log_counts = np.append(counts > 0, 0), np.append(np.log10(counts + 0.5), 0)
             for batch in batches:
-                for portion in text_portions(batch["text"], _TEXT_BYTES_AT_ONCE):
-                    prints, bounds = _token_prints(batch["text"][portion])
+                for alike in _by_length(batch):
+                    prints, bounds = _token_prints(alike["text"])
                     ranks = index.get_indexer(prints)
                     tokens, starts = _network_tokens(ranks, settings), bounds[:-1]
                     is_rare, others = tokens == RARE, np.flatnonzero(ranks < 0)
                     other_bounds = np.searchsorted(others, bounds)
                     yield pa.record_batch(
                         {
-                            "doc_id": batch["doc_id"][portion],
+                            "doc_id": alike["doc_id"],
                             "n_tokens": np.diff(bounds),
                             "n_known": np.add.reduceat(is_known[ranks], starts),
                             "n_rare": np.add.reduceat(is_rare, starts, dtype=np.int64),
@@ -187,10 +188,17 @@ class LanguageModel:
         )
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Portions of texts of similar length, since each takes as many steps as its longest text."""
+    sizes = np.diff(flat(batch["text"])[0]) + 1
+    order = np.argsort(-sizes, kind="stable")
+    return (batch.take(order[portion]) for portion in portions(sizes[order], _TEXT_BYTES_AT_ONCE))
+
+
 def _token_prints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of all tokens, end tokens included, and each text's bounds among them."""
     prints, bounds = [], [np.zeros(1, np.int64)]
-    for portion in text_portions(texts):
+    for portion in text_portions(texts, _HASHED_BYTES_AT_ONCE):
         words, word_bounds = word_fingerprints(texts[portion])
         prints.append(np.insert(words.view(np.int64), word_bounds[1:], _END_PRINT))
         bounds.append(bounds[-1][-1] + np.cumsum(np.diff(word_bounds) + 1))
@@ -212,8 +220,8 @@ def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _network_tokens(ranks: np.ndarray, settings: GruSettings) -> np.ndarray:
     """The network's numbers for places in `Vocabulary.frequent`, where -1 is a word not there."""
-    is_word = (ranks > 0) & (ranks <= settings.n_tokens - _FIRST_WORD)
-    return np.where(is_word, ranks - 1 + _FIRST_WORD, np.where(ranks == 0, END, RARE))
+    tokens = np.concatenate([[END], np.arange(_FIRST_WORD, settings.n_tokens), [RARE]])
+    return tokens[np.minimum(ranks, len(tokens) - 1)]
 
 
 def _learn_and_average(
@@ -222,7 +230,8 @@ def _learn_and_average(
     """Let each task go on from `vector`, and average the results by the tokens behind them."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, index, n_tokens = Gru(settings, vector.copy()), pd.Index(frequent.value[0]), 0
+        network, n_tokens = Gru(settings, vector.copy()), 0
+        index = pd.Index(frequent.value[0][: settings.n_tokens])
         for prints in _token_streams(batches):
             network.learn(_network_tokens(index.get_indexer(prints), settings))
             n_tokens += len(prints)
