@@ -4,6 +4,8 @@ The cell is that of Cho et al. (2014). Tokens are numbered from frequent to rare
 classes, and the probability of a token is that of its class times its own within the class
 (Goodman, 2001). Frequent tokens get small classes, so the second softmax is mostly short (Mikolov
 et al., "Extensions of recurrent neural network language model", 2011).
+
+States and their gradients have a row per unit and a column per token, which multiplies fastest.
 """
 
 import math
@@ -113,18 +115,18 @@ class Gru:
         sizes = np.diff(bounds)
         order = np.argsort(-sizes, kind="stable")
         n_running = np.searchsorted(-sizes[order], -np.arange(sizes.max()))
-        state = np.zeros((len(sizes), self.settings.hidden), self.vector.dtype)
-        totals, drives = np.zeros(len(sizes)), self._drives()
+        state = np.zeros((self.settings.hidden, len(sizes)), self.vector.dtype)
+        totals, (embeddings, from_input, from_state) = np.zeros(len(sizes)), self._cell()
         for window in portions(n_running, _SCORED_AT_ONCE):
             widths = n_running[window]
             docs = order[ranges(0, widths)]
             places = bounds[docs] + np.repeat(np.arange(window.start, window.stop), widths)
-            inputs = tokens[places - 1]
-            states = np.empty((len(places), self.settings.hidden), state.dtype)
+            embedded = embeddings.take(tokens[places - 1], axis=0)
+            states = np.ones((len(state) + 1, len(places)), state.dtype)
             for start, stop in pairwise(bounds_of(widths).tolist()):
-                drive = drives.take(inputs[start:stop], axis=1)
-                state = self._step(drive, state[: stop - start])[0]
-                states[start:stop] = state
+                state = state[:, : stop - start]
+                state = _step(from_input @ embedded[start:stop].T, from_state @ state, state)[0]
+                states[:-1, start:stop] = state
             totals += np.bincount(docs, self._predict(states, tokens[places])[0], len(sizes))
         return totals
 
@@ -138,7 +140,7 @@ class Gru:
         n_lanes = np.clip(len(tokens) // (window * _MIN_UPDATES), 1, max_lanes)
         shape = n_lanes, -(-len(tokens) // n_lanes)
         inputs, targets = np.resize(np.roll(tokens, 1), shape).T, np.resize(tokens, shape).T
-        state = np.zeros((n_lanes, self.settings.hidden), self.vector.dtype)
+        state = np.zeros((self.settings.hidden, n_lanes), self.vector.dtype)
         for at in range(0, len(targets), window):
             steps = slice(at, at + window)
             _, gradient, state = self.backpropagate(inputs[steps], targets[steps], state)
@@ -148,86 +150,83 @@ class Gru:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The mean loss over a window of steps by lanes, its gradient, and the state after it."""
-        weights, (n_steps, n_lanes), hidden = self._weights, inputs.shape, self.settings.hidden
-        gradient = np.zeros_like(self.vector)
-        slopes = self.settings.views(gradient)
-        tokens, starts_anew, drives = inputs.ravel(), inputs == END, self._drives()
-
-        before, after = np.empty((2, n_steps, n_lanes, hidden), state.dtype)
-        inner = []
-        for step in range(n_steps):
-            before[step] = state
-            before[step, starts_anew[step]] = 0
-            state, *parts = self._step(drives.take(inputs[step], axis=1), before[step])
-            after[step] = state
-            inner.append(parts)
-
-        likelihoods, d_after = self._predict(after.reshape(-1, hidden), targets.ravel(), slopes)
+        gradient, (embeddings, from_input, from_state) = np.zeros_like(self.vector), self._cell()
+        slopes, n_lanes = self.settings.views(gradient), inputs.shape[1]
+        embedded, goes_on = embeddings.take(inputs, axis=0), (inputs != END).astype(state.dtype)
+
+        states, inner = np.ones((len(state) + 1, *inputs.shape), state.dtype), []
+        for step in range(len(inputs)):
+            before = state * goes_on[step]
+            state, *parts = _step(from_input @ embedded[step].T, from_state @ before, before)
+            states[:-1, step] = state
+            inner.append((before, *parts))
+
+        states = states.reshape(-1, inputs.size)
+        likelihoods, d_after = self._predict(states, targets.ravel(), slopes)
 
         d_embedded, d_state = np.empty((self.settings.embedding, *inputs.shape), state.dtype), 0
-        backwards = np.ascontiguousarray(weights.from_state.mT)
-        all_lanes = np.ones((1, n_lanes), state.dtype)
-        for step in reversed(range(n_steps)):
-            (gates, echo, proposal), d_echo = inner[step], np.empty((3, *state.shape), state.dtype)
-            d_state = d_state + d_after[step * n_lanes : (step + 1) * n_lanes]
+        d_from_input, d_from_state = np.zeros_like(from_input), np.zeros_like(from_state)
+        d_parts = np.empty((3, *state.shape), state.dtype)
+        d_cell = d_parts.reshape(-1, n_lanes)
+        for step in reversed(range(len(inputs))):
+            before, gates, echo, proposal = inner[step]
+            d_state = d_state + d_after[:, step * n_lanes : (step + 1) * n_lanes]
             d_new = d_state * gates[0]
             d_proposal = d_new * (1 - proposal * proposal)
-            np.multiply(d_proposal, gates[1], out=d_echo[2])
-            np.multiply(d_echo[2], echo, out=d_echo[1])
-            np.multiply(d_new, proposal - before[step], out=d_echo[0])
-            d_echo[:2] *= 1 - gates
-            slopes.from_state += before[step].T @ d_echo
-            d_state += (d_echo @ backwards).sum(axis=0) - d_new
-            d_state[starts_anew[step]] = 0
-
-            # The drive has the echo's gradient, but for the reset gate that it doesn't pass.
-            d_drive = d_echo
-            d_drive[2] = d_proposal
-            slopes.from_input += weights.embeddings.take(inputs[step], axis=0).T @ d_drive
-            slopes.cell_bias += all_lanes @ d_drive
-            d_embedded[:, step] = (weights.from_input @ d_drive.mT).sum(axis=0)
-
+            np.multiply(d_proposal, gates[1], out=d_parts[2])
+            np.multiply(d_parts[2], echo, out=d_parts[1])
+            np.multiply(d_new, proposal - before, out=d_parts[0])
+            d_parts[:2] *= 1 - gates
+            d_from_state += d_cell @ before.T
+            d_state = (d_state - d_new + from_state.T @ d_cell) * goes_on[step]
+
+            # Unlike the state, the input reaches the proposal without passing the reset gate.
+            d_parts[2] = d_proposal
+            d_from_input += d_cell @ embedded[step]
+            d_embedded[:, step] = from_input[:, :-1].T @ d_cell
+
+        slopes.from_state[:] = d_from_state.reshape(3, len(state), -1).mT
+        d_from_input = d_from_input.reshape(3, len(state), -1).mT
+        slopes.from_input[:], slopes.cell_bias[:] = d_from_input[:, :-1], d_from_input[:, -1:]
+        tokens = inputs.ravel()
         for column, slope in zip(slopes.embeddings.T, d_embedded):
             np.add.at(column, tokens, slope.ravel())
         return -likelihoods.mean(), gradient / inputs.size, state
 
-    def _drives(self) -> np.ndarray:
-        """What each token of the vocabulary adds to the three parts of the cell."""
-        drives = self._weights.embeddings @ self._weights.from_input
-        drives += self._weights.cell_bias
-        return drives
-
-    def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        echo = state @ self._weights.from_state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:2] + echo[:2]))
-        proposal = np.tanh(drive[2] + gates[1] * echo[2])
-        return state + gates[0] * (proposal - state), gates, echo[2], proposal
+    def _cell(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The embeddings with a 1 for the bias, and the cell's two matrices with parts stacked."""
+        weights, n_units = self._weights, 3 * self.settings.hidden
+        embeddings = np.hstack([weights.embeddings, np.ones_like(weights.embeddings[:, :1])])
+        from_input = np.hstack([weights.from_input, weights.cell_bias]).mT.reshape(n_units, -1)
+        return embeddings, from_input, weights.from_state.mT.reshape(n_units, -1)
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slopes: Slopes = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and, given `slopes` to fill, the states' gradients."""
-        order = np.argsort(self._class_of[targets], kind="stable")
-        seen = np.empty((len(order), self.settings.hidden + 1), states.dtype)
-        seen[:, :-1], seen[:, -1] = states.take(order, axis=0), 1
-        d_seen = np.empty((2, *states.shape), states.dtype)
-        of_class = self._class_softmax(seen, self._class_of[targets[order]], slopes, d_seen[0])
-        within = self._member_softmax(seen, targets[order], slopes, d_seen[1])
+        """The targets' log probabilities and, given `slopes` to fill, the states' gradients.
+
+        `states` end with a row of ones, for the biases.
+        """
+        classes = self._class_of[targets]
+        order = np.argsort(classes, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return (of_class + within)[back], np.add(*d_seen).take(back, axis=0) if slopes else None
+        d_states, d_sorted = np.empty((2, len(states) - 1, len(targets)), states.dtype)
+        of_class = self._class_softmax(states, classes, slopes, d_states)
+        within = self._member_softmax(states.take(order, axis=1), targets[order], slopes, d_sorted)
+        return of_class + within[back], d_states + d_sorted.take(back, axis=1) if slopes else None
 
     def _class_softmax(
         self, seen: np.ndarray, classes: np.ndarray, slopes: Slopes, d_seen: np.ndarray
     ) -> np.ndarray:
         matrix, found = self._weights.to_class, []
         may_overflow = _may_overflow(matrix)
-        for start in range(0, len(seen), _SOFTMAXES_AT_ONCE):
-            rows = slice(start, start + _SOFTMAXES_AT_ONCE)
-            logits = matrix @ seen[rows].T
+        for start in range(0, len(classes), _SOFTMAXES_AT_ONCE):
+            some = slice(start, start + _SOFTMAXES_AT_ONCE)
+            logits = matrix @ seen[:, some]
             if may_overflow:
                 logits -= logits.max(axis=0)
-            chosen = classes[rows] * np.intp(logits.shape[1]) + np.arange(logits.shape[1])
+            chosen = classes[some] * np.intp(logits.shape[1]) + np.arange(logits.shape[1])
             chosen_logits = logits.take(chosen)
             shares = np.exp(logits, out=logits)
             totals = shares.sum(axis=0)
@@ -235,8 +234,8 @@ class Gru:
             if slopes:
                 shares *= 1 / totals
                 shares.ravel()[chosen] -= 1
-                slopes.to_class += shares @ seen[rows]
-                np.matmul(shares.T, matrix[:, :-1], out=d_seen[rows])
+                slopes.to_class += shares @ seen[:, some].T
+                d_seen[:, some] = matrix[:, :-1].T @ shares
         return np.concatenate(found)
 
     def _member_softmax(
@@ -248,10 +247,10 @@ class Gru:
         bounds = bounds_of(sizes)
         logits, blocks = np.empty(bounds[-1], seen.dtype), []
         for start, stop in pairwise(run_bounds(classes).tolist()):
-            rows, members = slice(start, stop), self._members[classes[start]]
+            some, members = slice(start, stop), self._members[classes[start]]
             block = logits[bounds[start] : bounds[stop]].reshape(stop - start, -1)
-            np.matmul(seen[rows], matrix[members].T, out=block)
-            blocks.append((rows, members, block))
+            np.matmul(seen[:, some].T, matrix[members].T, out=block)
+            blocks.append((some, members, block))
 
         if _may_overflow(matrix):
             logits -= np.maximum.reduceat(logits, bounds[:-1]).repeat(sizes)
@@ -262,9 +261,9 @@ class Gru:
         if slopes:
             shares /= totals.repeat(sizes)
             shares[chosen] -= 1
-            for rows, members, block in blocks:
-                np.matmul(block.T, seen[rows], out=slopes.to_member[members])
-                np.matmul(block, matrix[members, :-1], out=d_seen[rows])
+            for some, members, block in blocks:
+                np.matmul(block.T, seen[:, some].T, out=slopes.to_member[members])
+                d_seen[:, some] = np.dot(matrix[members, :-1].T, block.T)
         return chosen_logits - np.log(totals)
 
     def _update(self, gradient: np.ndarray) -> None:
@@ -276,6 +275,14 @@ class Gru:
         self.vector -= self.settings.learning_rate * unbiased * self._mean / np.sqrt(self._variance)
 
 
+def _step(drive: np.ndarray, echo: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state and what its gradient needs, from what input and state add to the cell."""
+    drive, echo = drive.reshape(3, *state.shape), echo.reshape(3, *state.shape)
+    gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:2] + echo[:2]))
+    proposal = np.tanh(drive[2] + gates[1] * echo[2])
+    return state + gates[0] * (proposal - state), gates, echo[2], proposal
+
+
 def _may_overflow(layer: np.ndarray) -> bool:
     """States lie between -1 and 1, so a layer's weights bound its logits."""
     return (np.abs(layer) @ np.ones(layer.shape[1], layer.dtype)).max() > _SAFE_LOGIT
