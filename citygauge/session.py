@@ -64,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """As `materialize`, but as Parquet: for bulky rows of which some readers need a few columns."""
+    folder = work_folder(rows.sparkSession, label)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scanned: DataFrame, *ids: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans aren't shuffled.
 
