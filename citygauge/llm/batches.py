@@ -1,6 +1,6 @@
 """Helpers for code that works on Arrow batches inside Spark tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +18,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_KEPT = 40
 _MEMO_SLOTS = 1 << 22
 
+_SUMMED_ROWS = 1 << 19
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -113,6 +115,26 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slic
     return portions(np.diff(flat(texts)[0]) + 1, budget)
 
 
+def summed(parts: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's partial counts by `keys` within bounded memory. A key may still repeat."""
+
+    def add_up(tables: list[pa.Table]) -> pa.Table:
+        values = [name for name in tables[0].column_names if name not in keys]
+        groups = pa.concat_tables(tables).group_by(keys, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in values])
+        return sums.rename_columns({f"{name}_sum": name for name in values})
+
+    waiting = []
+    for part in parts:
+        waiting.append(part)
+        if sum(map(len, waiting)) >= _SUMMED_ROWS:
+            waiting = [add_up(waiting)]
+            if 2 * len(waiting[0]) >= _SUMMED_ROWS:
+                yield from waiting.pop().to_batches(1 << 16)
+    if waiting:
+        yield from add_up(waiting).to_batches(1 << 16)
+
+
 class PerWorker[T]:
     """A value that each Python worker builds when first asked, and keeps from task to task."""
 

@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,20 @@ ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 64
 
+# How a tokenizer file spells the steps of lower-case BPE with word ends.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": _WORD_PATTERN},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORD_BY_WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, by default the one that ``TOKENIZER_DIR`` names."""
@@ -66,47 +81,89 @@ def _load(definition: str) -> Callable[[pa.Array], pa.Array]:
         encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
 
-    if not _never_merges_words(json.loads(definition)):
+    parts = json.loads(definition)
+    if _never_merges_words(parts):
+        encode_words = _byte_level_words(tokenizer)
+    elif _drops_white_space(parts):
+        encode_words = partial(_numbered_words, tokenizer)
+    else:
         return lambda texts: pa.array(encode_each(texts.to_pylist()), pa.binary())
 
+    memo = WordMemo(encode_words, pa.binary())
+
+    def encode_by_word(texts: pa.Array) -> pa.Array:
+        words, bounds = _cut_into_words(texts)
+        encoded, places = memo.lookup(words)
+        return join_groups(encoded.take(places), bounds)
+
+    return encode_by_word
+
+
+def _in_calls(words: pa.Array) -> list[list[str]]:
+    texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    return [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
+
+
+def _byte_level_words(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     # A byte-level token has one character for each byte of text that it stands for.
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode_words(words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
         encodings = tokenizer.encode_batch_fast(
-            calls, is_pretokenized=True, add_special_tokens=False
+            _in_calls(words), is_pretokenized=True, add_special_tokens=False
         )
         ids = np.concatenate([np.array(encoding.ids, ID) for encoding in encodings])
         bounds = np.searchsorted(bounds_of(token_bytes[ids]), flat(words)[0])
         return binary_array(bounds, ids)
 
-    memo = WordMemo(encode_words, pa.binary())
+    return encode_words
 
-    def encode_by_word(texts: pa.Array) -> pa.Array:
-        words, bounds = _cut_into_words(texts)
-        encoded, places = memo.lookup(words)
-        return join_groups(encoded.take(places), bounds)
 
-    return encode_by_word
+def _numbered_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word, told apart by the word numbers that the library gives its tokens."""
+    ids, sizes = [], []
+    for call in _in_calls(words):
+        encoding = tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID))
+        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(call)))
+    return binary_array(bounds_of(np.concatenate(sizes)), np.concatenate(ids))
 
 
 def _never_merges_words(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, whose tokens never span a cut of `_cut_into_words`."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    added = definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(name) for name in affixes)
-        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
-        and all(re.fullmatch(r"[\w<>|/]+", token["content"], re.ASCII) for token in added)
+        and _has_plain_added_tokens(definition)
+    )
+
+
+def _drops_white_space(definition: dict) -> bool:
+    """Whether this is BPE within the matches of `_WORD_PATTERN`, which span no such cut either."""
+    normalizers = (definition["normalizer"] or {}).get("normalizers", [definition["normalizer"]])
+    split, *later = (definition["pre_tokenizer"] or {}).get("pretokenizers") or [None]
+    return (
+        all(step is None or step in _WORD_BY_WORD_NORMALIZERS for step in normalizers)
+        and split == _WORD_SPLIT
+        and all(step["type"] == "ByteLevel" for step in later)
+        and definition["model"].get("type") == "BPE"
+        and not definition["model"].get("dropout")
+        and _has_plain_added_tokens(definition)
+    )
+
+
+def _has_plain_added_tokens(definition: dict) -> bool:
+    return all(
+        re.fullmatch(r"[\w<>|/]+", token["content"], re.ASCII)
+        and not any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+        for token in definition["added_tokens"]
     )
 
 

@@ -4,7 +4,8 @@ A word is a run of characters other than ASCII white space, with A-Z in lower ca
 words or shingles share a fingerprint with a chance of about one in 10^18.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import GOLDEN, fingerprints, flat, mix, tally, text_portions
+from citygauge.llm.batches import (
+    GOLDEN,
+    binary_array,
+    fingerprints,
+    flat,
+    mix,
+    tally,
+    text_portions,
+)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -20,6 +29,36 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+class Runs(NamedTuple):
+    """Stretches of the bytes of some texts, with A-Z in lower case, and the row that each is in."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, belongs: Callable[[np.ndarray], np.ndarray]) -> "Runs":
+        """The maximal runs of the bytes that `belongs` flags. It must not flag a space."""
+        text_bounds, data = flat(pc.ascii_lower(texts))
+        data = np.insert(data, text_bounds, 0x20)
+        is_inside = belongs(data)
+        edges = np.flatnonzero(is_inside[1:] != is_inside[:-1]) + 1
+        bounds = np.searchsorted(edges, text_bounds + np.arange(len(text_bounds)), "right") // 2
+        rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        return cls(data, edges[0::2], edges[1::2], rows)
+
+    def only(self, chosen: np.ndarray) -> "Runs":
+        """The runs that a mask chooses."""
+        return Runs(self.data, self.starts[chosen], self.ends[chosen], self.rows[chosen])
+
+    def strings(self) -> pa.Array:
+        """The text of each run."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        with_gaps = binary_array(edges, self.data)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2)).view(pa.string())
+
+
 def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of all words in order, and the bounds of each text among them."""
     text_bounds, data = flat(pc.ascii_lower(texts))

@@ -3,7 +3,7 @@
 import pytest
 from tokenizers import Tokenizer
 
-from citygauge.llm.queries import BYTE_BPE
+from citygauge.llm.queries import BYTE_BPE, WORD_BPE
 from citygauge.llm.skew import HOT_KEY_ROWS, MAX_LOOKUP_BYTES
 from citygauge.llm.tokens import tokenizer_file
 
@@ -32,3 +32,10 @@ def plain_ids():
     """The ids of a text, straight from the tokenizers library."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file(BYTE_BPE)))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="session")
+def word_ids():
+    """The ids of a text and the end id 2, straight from the tokenizer that drops white space."""
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_BPE)))
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
