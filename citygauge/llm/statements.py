@@ -58,3 +58,68 @@ SELECT doc_id, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY ALL
 """
+
+# Over a table word_counts of (word, n).
+SPELLING_VARIANTS = """
+WITH RECURSIVE words AS (
+    SELECT word, n FROM word_counts WHERE length(word) >= 5 AND n >= 3
+), shortened AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), pairs(word, near) AS (
+    SELECT a.word, b.word FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word != b.word
+    UNION SELECT a.word, b.word FROM shortened a JOIN words b ON a.rest = b.word
+    UNION SELECT b.word, a.word FROM shortened a JOIN words b ON a.rest = b.word
+), best AS (
+    SELECT pairs.word, count(*) AS n_near, max(n) AS near_n,
+           first(near ORDER BY n DESC, near) AS near
+    FROM pairs JOIN words ON near = words.word GROUP BY ALL
+), formed AS (
+    SELECT word, if(near_n >= 2 * n, near, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(near_n >= 2 * n, near_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), rooted(word, root) AS (
+    SELECT word, word FROM formed WHERE form IS NULL
+    UNION ALL
+    SELECT formed.word, root FROM formed JOIN rooted ON form = rooted.word
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN rooted USING (word)
+"""
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS nth, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), used AS (
+    SELECT nth, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM used GROUP BY ALL HAVING count(DISTINCT nth) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, in_lang, count(nth) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN used USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (n::HUGEINT + 2) // sum(n + 2) OVER own AS p,
+           1 + 1000000000 * (in_lang::HUGEINT + 2) // sum(in_lang + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS f
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(f, 0)::BIGINT AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source != b.source
+    LEFT JOIN sums ON sums.lang = a.lang AND sums.source = a.source AND sums.item = b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 10
+"""
