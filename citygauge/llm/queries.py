@@ -7,11 +7,13 @@ report on bulky results, such as token ids, by counts and checksums.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygauge.llm.divergence import Audit, source_divergence
 from citygauge.llm.embedding_dedup import near_duplicates
 from citygauge.llm.jaccard import JaccardJoin
 from citygauge.llm.language_id import LanguageProfiles
 from citygauge.llm.language_model import LanguageModel
 from citygauge.llm.maxscore import quantized, top_k
+from citygauge.llm.mixture import Mixture, pack_mixture
 from citygauge.llm.packing import Fit, cut_into_pieces, pack
 from citygauge.llm.secret_scan import BASE_KINDS, SecretScan
 from citygauge.llm.sentence_pieces import SentencePieceCodec
@@ -21,6 +23,7 @@ from citygauge.llm.toxicity import ToxicityModel, labelled_sample
 from citygauge.session import spread, work_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 
@@ -138,6 +141,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of sequences of 4,096 tokens that each hold the sources as the corpus does."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    encoder = TextEncoder(spark, tokenizer_file(WORD_BPE), end_id=2)
+    return pack_mixture(docs, encoder, Mixture(sequence_length=4096)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its ten most telling terms."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return source_divergence(docs, Audit(min_documents=10, top_terms=10))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 

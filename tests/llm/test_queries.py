@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -10,6 +10,7 @@ import pytest
 
 from citygauge.llm import queries, statements
 from tests.compare import assert_same_rows
+from tests.llm.test_mixture import as_sequences
 from tests.llm.test_secret_scan import base_spans
 
 
@@ -55,7 +56,9 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("job", ["nearest_vectors", "near_duplicate_documents"])
+@pytest.mark.parametrize(
+    "job", ["nearest_vectors", "near_duplicate_documents", "source_divergences"]
+)
 def test_matches_its_statement(database, result, job):
     assert_same_rows(result, stated(database, getattr(statements, job.upper())))
 
@@ -111,6 +114,24 @@ def test_packing_is_whole_and_tight(texts, plain_ids, result):
     assert len({row["sequence_id"] for row in rows}) <= 1.005 * n_tokens / 2048 + 1
 
 
+@pytest.mark.parametrize("job", ["mixed_pieces"])
+def test_mixed_sequences_are_whole_unpadded_and_in_proportion(texts, word_ids, result):
+    ids, rows = {doc_id: word_ids(text) for doc_id, text in texts.items()}, result.to_pylist()
+    reached = dict.fromkeys(ids, 0)
+    for row in sorted(rows, key=lambda row: row["start"]):
+        own = ids[row["doc_id"]]
+        assert (row["start"], row["doc_tokens"]) == (reached[row["doc_id"]], len(own))
+        assert row["ids_crc32"] == checksum(own[row["start"] :][: row["length"]])
+        reached[row["doc_id"]] += row["length"]
+    assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
+
+    sequences = [Counter(sources) for sources in as_sequences(rows)]
+    assert all(sequence.total() in {1 << bit for bit in range(13)} for sequence in sequences)
+    corpus = sum(sequences, Counter())
+    for sequence in sequences[1 : corpus.total() // 4096 - 1]:
+        assert all(abs(sequence[s] / 4096 - n / corpus.total()) < 0.02 for s, n in corpus.items())
+
+
 @pytest.mark.parametrize("job", ["near_duplicate_vectors"])
 def test_vector_links(database, result):
     statement = """
