@@ -110,7 +110,7 @@ class _Trie(NamedTuple):
 
     @classmethod
     def of(cls, terms: pa.Array, list_starts: np.ndarray) -> "_Trie":
-        """The trie of sorted terms: those below a node are neighbours, parted by their next byte."""
+        """The trie of sorted terms, in which those below a node are neighbours."""
         term_bounds, data = flat(terms)
         sizes, data = np.diff(term_bounds), np.append(data, np.uint8(0)).astype(np.int16)
         if sizes.max() > LONGEST_TERM:
