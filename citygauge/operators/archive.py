@@ -1,22 +1,33 @@
-"""Bulk reads and writes of the wide-column archive, kept as a table of cell versions."""
+"""Bulk reads and writes of the wide-column archive, kept as a table of entries.
 
-from functools import reduce
-from operator import or_
+An entry is a cell version or, if it has no value, the marker of a delete. Markers stay, so that a
+delete also hides what is written after it. Entries can therefore be merged in any order and any
+number of times, with the same outcome.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citygauge.functions.members import values_text
 from citygauge.functions.row_keys import key_location, key_time, row_key
 from citygauge.operators.columns import computed_once
-from citygauge.operators.joins import lookup
+from citygauge.operators.joins import Dimension, lookup
+from citygauge.operators.key_ranges import may_be_wanted, single_keys, spans
 from citygauge.operators.series import Series
-from citygauge.schemas import ARRIVAL
-from citygauge.session import materialize
+from citygauge.schemas import ARRIVAL, CELL_FIELDS
+from citygauge.session import concurrently, materialize, no_rows
 
 CELL = ("row_key", "col_family", "qualifier")
 CELL_VERSION = (*CELL, "version_ms")
 
+# An entry names the mutation or the reading that wrote it, unless it was there from the start.
+ENTRY_FIELDS = f"{CELL_FIELDS}, mutation_id bigint, arrival array<bigint>"
+CHANGE_FIELDS = """mutation_id bigint, row_key string, col_family string, qualifier string,
+    version_ms bigint, effect string, old_value string, new_value string"""
+
 # The cells of an archived sample, by the column that they become in the flat table.
 SAMPLE_CELLS = {
     "vals_text": ("m", "vals"),
@@ -26,13 +37,12 @@ SAMPLE_CELLS = {
 
 # A range scan is joined to the archive in blocks of so many cell versions.
 SCAN_BLOCK = 64
-# Up to so many scans push their own key ranges into the file scan, and more the one around them.
-MAX_PUSHED_RANGES = 32
 
 _IS_PUT = "kind = 'PUT' AND " + " AND ".join(f"{c} IS NOT NULL" for c in (*CELL, "cell_value"))
 _IS_DELETE = "kind = 'DELETE' AND row_key IS NOT NULL"
-_ORIGIN = """CASE WHEN winner.mutation_id IS NOT NULL THEN 'put'
-    WHEN winner.arrival IS NOT NULL THEN 'loaded' ELSE 'stored' END AS origin"""
+_IS_MARKER = "cell_value IS NULL"
+_ORIGIN = """CASE WHEN mutation_id IS NOT NULL THEN 'put'
+    WHEN arrival IS NOT NULL THEN 'loaded' ELSE 'stored' END AS origin"""
 
 # A delete or a read addresses a row, a family or one cell: a leading part of `CELL`.
 _SCOPES = {
@@ -40,6 +50,8 @@ _SCOPES = {
     CELL[:2]: "col_family IS NOT NULL AND qualifier IS NULL",
     CELL[:3]: "col_family IS NOT NULL AND qualifier IS NOT NULL",
 }
+_OWN_SCOPE = "if(col_family IS NULL, array(), array_compact(array(col_family, qualifier))) AS scope"
+_EVERY_SCOPE = "explode(array(array(), array(col_family), array(col_family, qualifier))) AS scope"
 
 
 def rejected_mutations(mutations: DataFrame) -> DataFrame:
@@ -47,62 +59,152 @@ def rejected_mutations(mutations: DataFrame) -> DataFrame:
     return mutations.where(f"NOT (({_IS_PUT}) OR ({_IS_DELETE}))").distinct()
 
 
-def cells_of(readings: DataFrame) -> DataFrame:
+def as_entries(cells: DataFrame) -> DataFrame:
+    """Cell versions in the form of `ENTRY_FIELDS`."""
+    shape = no_rows(cells.sparkSession, StructType.fromDDL(ENTRY_FIELDS))
+    return shape.unionByName(cells, allowMissingColumns=True)
+
+
+def mutation_entries(mutations: DataFrame) -> DataFrame:
+    """A cell version for each valid put, and a marker for each valid delete."""
+    valid = mutations.where(f"({_IS_PUT}) OR ({_IS_DELETE})").withColumns(
+        {
+            "qualifier": F.expr("if(col_family IS NULL, NULL, qualifier)"),
+            "cell_value": F.expr("if(kind = 'PUT', cell_value, NULL)"),
+        }
+    )
+    return as_entries(valid.drop("kind"))
+
+
+def reading_entries(readings: DataFrame) -> DataFrame:
     """Two cell versions, values and level, for each reading that carries its ``bridge_id``."""
     texts = {"vals_text": values_text("vals"), "level_text": F.col("alarm_level").cast("string")}
     cells = [F.struct(*map(F.lit, SAMPLE_CELLS[name]), text) for name, text in texts.items()]
-    return readings.select(
-        row_key("bridge_id", "location_id", "time_ms").alias("row_key"),
-        F.inline(F.array(cells)).alias("col_family", "qualifier", "cell_value"),
-        F.col("polled_ms").alias("version_ms"),
-        F.array(*ARRIVAL, "pos").alias("arrival"),
+    return as_entries(
+        readings.select(
+            row_key("bridge_id", "location_id", "time_ms").alias("row_key"),
+            F.inline(F.array(cells)).alias("col_family", "qualifier", "cell_value"),
+            F.col("polled_ms").alias("version_ms"),
+            F.array(*ARRIVAL, "pos").alias("arrival"),
+        )
     )
 
 
-def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
-    """The archive after a log of puts and deletes, with the ``mutation_id`` of each put version.
+def cells_among(entries: DataFrame) -> DataFrame:
+    """The cell versions of merged entries. ``origin`` is 'put', 'loaded' or 'stored'."""
+    return entries.where(f"NOT {_IS_MARKER}").selectExpr("* EXCEPT (arrival)", _ORIGIN)
+
 
-    `cells` may include those of `cells_of`. Of several writes of one version the last put wins,
-    else the last reading, and ``origin`` tells which: 'put', 'loaded' or 'stored'. A delete hides
-    every version in its scope up to its own ``version_ms``, wherever it stands in the log.
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One entry per surviving cell version, and the furthest marker of each deleted scope.
+
+    Of several writes of one version the last put wins, else the last reading. A delete hides every
+    version in its scope up to its own ``version_ms``, wherever it stands in the log.
     """
-    if "arrival" not in cells.columns:
-        cells = cells.withColumn("arrival", F.lit(None).cast("array<bigint>"))
-    puts = mutations.where(_IS_PUT).select(*CELL_VERSION, "cell_value", "mutation_id")
-    written = puts.unionByName(cells, allowMissingColumns=True)
-
-    surviving = written
-    for scope, addresses in _SCOPES.items():
-        deletes = mutations.where(f"{_IS_DELETE} AND {addresses}").groupBy(*scope)
-        horizons = deletes.agg(F.max("version_ms").alias("deleted_to"))
+    markers = entries.where(_IS_MARKER)
+
+    def horizons(scope: tuple[str, ...]) -> Dimension:
+        deletes = markers.where(_SCOPES[scope]).groupBy(*scope)
+        return Dimension(deletes.agg(F.max("version_ms").alias("deleted_to")))
+
+    surviving = written = entries.where(f"NOT {_IS_MARKER}")
+    measured = concurrently(entries.sparkSession, *[partial(horizons, scope) for scope in _SCOPES])
+    for scope, deleted in zip(_SCOPES, measured):
         series = Series.of(written, scope, CELL_VERSION[len(scope) :])
         surviving = (
-            lookup(surviving, horizons, series, "left")
+            deleted.join(surviving, series, "left")
             .where("deleted_to IS NULL OR version_ms > deleted_to")
             .select(written.columns)
         )
+    winners = surviving.groupBy(*CELL_VERSION).agg(
+        F.expr("max(struct(mutation_id, arrival, cell_value)) AS last")
+    )
+    furthest = markers.groupBy(*CELL).agg(F.expr("max(struct(version_ms, mutation_id)) AS last"))
+    cells, deletes = (rows.selectExpr("* EXCEPT (last)", "last.*") for rows in (winners, furthest))
+    return as_entries(cells).union(as_entries(deletes))
+
+
+def changes_made(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What the distinct `mutation_entries` in `fresh` do, one after the other, as `CHANGE_FIELDS`.
+
+    `stored` holds the merged entries before them. No replay is needed: a version lives from its
+    first write to the first delete that covers it, and that delete masks every later put.
+    """
+    stored = stored.where(may_be_wanted("row_key", keys_of(fresh)))
+    by_row = Series.of(stored, CELL[:1], CELL_VERSION[1:])
+    concerned = lookup(stored, fresh.select("row_key").distinct(), by_row, "left_semi")
+    # Without an id, what is stored sorts before all mutations.
+    entries = fresh.unionByName(concerned.drop("mutation_id"), allowMissingColumns=True)
+    entries = materialize(entries.drop("arrival"))
+
+    writes = entries.where(f"NOT {_IS_MARKER}")
+    deletes = _first_deletes(writes, entries.where(_IS_MARKER))
+    histories = Series.of(writes, CELL_VERSION, ["mutation_id"]).previous(
+        writes.unionByName(deletes, allowMissingColumns=True),
+        last_value=F.col("cell_value"),
+        is_masked=F.expr(f"if({_IS_MARKER}, true, NULL)"),
+    )
+    has_effect = "mutation_id IS NOT NULL AND coalesce(cell_value, last_value) IS NOT NULL"
+    return histories.where(has_effect).selectExpr(
+        "mutation_id",
+        *CELL_VERSION,
+        f"""CASE WHEN {_IS_MARKER} THEN 'removed' WHEN is_masked THEN 'masked'
+            WHEN last_value IS NULL THEN 'added' ELSE 'replaced' END AS effect""",
+        "if(is_masked, NULL, last_value) AS old_value",
+        "if(is_masked, NULL, cell_value) AS new_value",
+    )
+
+
+def _first_deletes(writes: DataFrame, markers: DataFrame) -> DataFrame:
+    """Each covered version with the ``mutation_id`` of the first delete that covers it.
+
+    Within a scope, sorted from new to old, the deletes that cover a version are those before it.
+    """
+    versions = writes.select(*CELL_VERSION).distinct().selectExpr("*", _EVERY_SCOPE)
+    earliness = "struct(mutation_id IS NULL AS is_stored, ~mutation_id AS inverted_id) AS earliness"
+    deletes = markers.selectExpr("row_key", "version_ms", _OWN_SCOPE, earliness)
+    timeline = versions.unionByName(deletes, allowMissingColumns=True)
+    timeline = timeline.withColumn("age", F.expr("~version_ms"))
+    # A delete has no family here, which puts it before the versions of its own time.
+    newest_first = Series.of(timeline, ["row_key", "scope"], ["age", *CELL[1:], "earliness"])
     return (
-        surviving.groupBy(*CELL_VERSION)
-        .agg(F.expr("max(struct(mutation_id, arrival, cell_value)) AS winner"))
-        .selectExpr(*CELL_VERSION, "winner.cell_value", "winner.mutation_id", _ORIGIN)
+        newest_first.max_before(timeline, covering=F.col("earliness"))
+        .where("earliness IS NULL AND covering IS NOT NULL")
+        .groupBy(*CELL_VERSION)
+        .agg(F.expr("~max(covering).inverted_id AS mutation_id"))
     )
 
 
+def keys_of(rows: DataFrame) -> DataFrame:
+    """The key ranges that hold just the rows' keys."""
+    return single_keys(rows, "row_key")
+
+
+def keys_to_get(requests: DataFrame) -> DataFrame:
+    """The key ranges that the GET requests want."""
+    return keys_of(requests.where("kind = 'GET'"))
+
+
+def keys_to_scan(requests: DataFrame) -> DataFrame:
+    """The key ranges that the SCAN requests want."""
+    return spans(requests.where("kind = 'SCAN'"), "row_key", "stop_key")
+
+
 def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """The newest version of each cell that a GET request addresses."""
-    gets = requests.where("kind = 'GET' AND row_key IS NOT NULL").selectExpr(
-        "request_id",
-        "row_key",
-        "if(col_family IS NULL, array(), array_compact(array(col_family, qualifier))) AS scope",
-    )
-    # Joining on the scope too means that a narrow request never meets the rest of a wide row.
-    scopes = "explode(array(array(), array(col_family), array(col_family, qualifier))) AS scope"
+    """The newest version of each cell that a GET request addresses.
+
+    The requested keys are pushed into the file scan, so sorted files yield little else.
+    """
+    gets = requests.where("kind = 'GET' AND row_key IS NOT NULL")
+    gets = gets.selectExpr("request_id", "row_key", _OWN_SCOPE)
+    cells = cells.where(may_be_wanted("row_key", keys_to_get(requests)))
     by_row = Series.of(cells, CELL[:1], CELL_VERSION[1:])
+    # Joining on the scope too means that a narrow request never meets the rest of a wide row.
     newest = (
         lookup(cells, gets.select("row_key").distinct(), by_row, "left_semi")
         .groupBy(*CELL)
         .agg(F.expr("max(struct(version_ms, cell_value)) AS newest"))
-        .selectExpr(*CELL, "newest.*", scopes)
+        .selectExpr(*CELL, "newest.*", _EVERY_SCOPE)
     )
     return gets.join(newest, ["row_key", "scope"]).select(
         "request_id", "col_family", "qualifier", "row_key", "version_ms", "cell_value"
@@ -115,13 +217,13 @@ def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
     A join on that condition would compare every request with every cell. Instead the key space is
     cut into chunks, and within each chunk the requests' end points are sorted in among the cells.
     That turns a key range into a range of row numbers, which an equi-join on blocks of numbers
-    resolves with work in proportion to the answer. Files outside the requested keys aren't read,
-    and chunks that no request touches aren't sorted.
+    resolves with work in proportion to the answer. Sorted files are skipped in the wider gaps
+    between the requests, and chunks that no request touches aren't sorted.
     """
     scans = requests.where("kind = 'SCAN' AND row_key < stop_key").selectExpr(
         "request_id", "array(row_key, stop_key) AS ends"
     )
-    cells = cells.where(_may_be_scanned(scans))
+    cells = cells.where(may_be_wanted("row_key", keys_to_scan(requests)))
     # With the rest of the cell null, an end point sorts before all cells of its row.
     end_points = _end_points(scans).unionByName(cells.limit(0), allowMissingColumns=True)
     everything = end_points.unionByName(cells, allowMissingColumns=True)
@@ -141,14 +243,6 @@ def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return _between_numbers(materialize(numbered.drop("ends").withColumn("number", cells_so_far)))
 
 
-def _may_be_scanned(scans: DataFrame) -> Column:
-    ranges = [row.ends for row in scans.take(MAX_PUSHED_RANGES + 1)]
-    if len(ranges) > MAX_PUSHED_RANGES:
-        ranges = scans.selectExpr("min(ends[0])", "max(ends[1])").collect()
-    key = F.col("row_key")
-    return reduce(or_, [(key >= start) & (key < stop) for start, stop in ranges], F.lit(False))
-
-
 def _end_points(scans: DataFrame) -> DataFrame:
     return scans.withColumn("row_key", F.explode("ends"))
 

@@ -11,13 +11,15 @@ from citygauge.functions.members import member_text, member_time, member_values
 from citygauge.operators.joins import Dimension
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR, SENSOR_FIELDS
-from citygauge.settings import CLOCK_TOLERANCE_MS, STORE_LENGTH
+from citygauge.settings import CLOCK_TOLERANCE_MS, STORE_LENGTH, store_buckets
 
 MEMBER_FIELDS = f"{SENSOR_FIELDS}, member_text string, score_ms bigint"
 MEMBER_LOG_FIELDS = f"{MEMBER_FIELDS}, written_ms bigint, store_length int"
 
 # Spark sorts by a prefix of the first key and reads rows only on a tie, so the id goes first.
-_SET_KEYS = ("sensor_id", "sector")
+SET_KEYS = ("sensor_id", "sector")
+
+_LOGGED = (*SENSOR, "member_text", "score_ms", "written_ms")
 
 
 def check_clocks(samples: DataFrame, now_ms: str = "polled_ms") -> DataFrame:
@@ -61,47 +63,76 @@ class Intake:
     def members(self, samples: DataFrame, readable_every_ms: int | None = None) -> DataFrame:
         """The members that can have an effect on the store, as `MEMBER_LOG_FIELDS`.
 
-        Those have one of their sensor's newest times. For lengths up to 1000 Spark applies that
-        limit in every task before the shuffle, so most of a long history is neither moved nor
-        turned into text. To let the store be read as of each multiple of `readable_every_ms`, the
-        limit holds for each such period.
+        This is the first phase of the top-N. Each task's share of a sensor is cut to its newest
+        distinct members, and shares are shuffled apart. So whatever the length, and even if all of
+        a sensor's samples have one time, `merge_members` gets at most the length from each share.
+        Samples that are too old are dropped before they are turned into text. To let the store be
+        read as of each multiple of `readable_every_ms`, the limit holds for each such period.
         """
-        period = [floor_to("written_ms", readable_every_ms)] if readable_every_ms else []
-        newest_first = Window.partitionBy(*_SET_KEYS, *period).orderBy(F.desc("score_ms"))
-        age = F.dense_rank().over(newest_first)
-        kept = samples.withColumn("age", age).where(f"age <= {self.length}").drop("age")
-        if self._overrated:
+        n_shares = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        period = floor_to("written_ms", readable_every_ms) if readable_every_ms else F.lit(0)
+        samples, text = samples.withColumn("period", period), member_text("score_ms", "vals")
+
+        share = Window.partitionBy(*SET_KEYS, "period", "share")
+        newest_first = share.orderBy(F.desc("score_ms"), F.desc("member_text"))
+        is_first_copy = ~F.lag("member_text").over(newest_first).eqNullSafe(F.col("member_text"))
+        kept = (
+            samples.withColumn("share", F.spark_partition_id() % n_shares)
+            .withColumn("age", F.dense_rank().over(share.orderBy(F.desc("score_ms"))))
+            .where(f"age <= {self.length}")
+            .withColumn("member_text", text)
+            .withColumns({"age": F.dense_rank().over(newest_first), "is_first": is_first_copy})
+            .where(f"age <= {self.length} AND is_first")
+            .select(*_LOGGED)
+        )
+        if overrated := self.overrated():
             by_time = Series.of(samples, [*SENSOR, "score_ms"], ["written_ms"])
-            kept = kept.union(self._overrated.join(samples, by_time, "left_semi"))
-        text, length = member_text("score_ms", "vals"), F.lit(self.length)
-        return kept.withColumns({"member_text": text, "store_length": length}).drop("vals")
+            timely = overrated.join(samples, by_time, "left_semi").withColumn("member_text", text)
+            correcting = overrated.join(timely, by_time, "left_semi", "member_text = stored_text")
+            correcting = correcting.dropDuplicates([*SENSOR, "member_text", "period"])
+            kept = kept.union(correcting.select(*_LOGGED))
+        return kept.withColumn("store_length", F.lit(self.length))
 
     def merged(self, samples: DataFrame) -> DataFrame:
         """The stored sets after taking `samples`, as `merge_members` gives them."""
         return merge_members(self._stored, self.members(samples), self.length)
 
+    def overrated(self) -> Dimension | None:
+        """The stored members with a score above their time. Even an old sample must correct that.
+
+        They are sought once, so a caller can have that done while it prepares the samples.
+        """
+        return self._overrated
+
     @cached_property
     def _overrated(self) -> Dimension | None:
-        """The times of stored members with a higher score. Even an old sample must correct that."""
         own_time = member_time("member_text")
-        times = self._stored.where(own_time < F.col("score_ms"))
-        times = times.select(*SENSOR, own_time.alias("score_ms"))
-        return None if times.isEmpty() else Dimension(times.distinct())
+        found = self._stored.where(own_time < F.col("score_ms")).select(
+            *SENSOR, own_time.alias("score_ms"), F.col("member_text").alias("stored_text")
+        )
+        return None if found.isEmpty() else Dimension(found)
+
+
+def in_buckets(members: DataFrame) -> DataFrame:
+    """`members` dealt out like the store's buckets. For a bucketed store, that is no shuffle."""
+    return members.repartition(store_buckets(members.sparkSession), *SET_KEYS)
 
 
 def merge_members(
-    stored: DataFrame, fresh: DataFrame, length: int | None = None, keys: Sequence[str] = SENSOR
+    stored: DataFrame, fresh: DataFrame, length: int | None = None, keys: Sequence[str] = SET_KEYS
 ) -> DataFrame:
     """Each set's newest `length` members of both, with their ``rank_no``.
 
-    Equal text is one member, and the fresh score wins. The length defaults to the session's.
+    Equal text is one member, and the fresh score wins. The length defaults to the session's. The
+    fresh members go to the buckets of the stored ones, where all the rest happens.
     """
-    both = stored.selectExpr(*keys, "member_text", "score_ms AS stored_ms").unionByName(
-        fresh.select(*keys, "member_text", "score_ms"), allowMissingColumns=True
-    )
+    stored = in_buckets(stored.selectExpr(*keys, "member_text", "score_ms AS stored_ms"))
+    fresh = in_buckets(fresh.select(*keys, "member_text", "score_ms"))
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("score_ms"), F.desc("member_text"))
+    # Spark finds that a union's sides are dealt out alike only if no catalog table comes first.
     return (
-        both.groupBy(*keys, "member_text")
+        fresh.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*keys, "member_text")
         .agg(F.expr("coalesce(max(score_ms), max(stored_ms)) AS score_ms"))
         .withColumn("rank_no", F.row_number().over(newest_first))
         .where(f"rank_no <= {length or STORE_LENGTH.of(stored.sparkSession)}")

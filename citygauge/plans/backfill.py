@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.functions.clock import utc_day
+from citygauge.operators.latest_store import Intake
 from citygauge.operators.monitoring import Monitor
-from citygauge.plans.store import updated_store
+from citygauge.plans.store import publish_store
 from citygauge.sectors import ALL
 from citygauge.session import concurrently
 from citygauge.sources.tables import Tables
@@ -40,7 +41,7 @@ def city_backfill_job(
     replayed = concurrently(spark, *[partial(replay, sector) for sector in dict.fromkeys(sectors)])
     written, samples = (reduce(DataFrame.union, parts) for parts in zip(*replayed))
     earlier = Tables(spark, f"{output.folder},{data_dir}")
-    output.publish("latest_members", updated_store(tables, sectors, samples, earlier))
+    publish_store(Intake(tables.stored_members(sectors)).merged(samples), sectors, earlier, output)
     unrouted = tables.packet_log().quarantined().where(~tables.routes.reads(ALL))
     output.publish_part("quarantined_packets", "unrouted", unrouted)
     return written.groupBy("sector", "out_topic", "rtime_day").agg(

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge import sectors
-from citygauge.operators.latest_store import Intake, read_members
+from citygauge.operators.latest_store import SET_KEYS, Intake, in_buckets, read_members
 from citygauge.operators.monitoring import Monitor
+from citygauge.schemas import SENSOR
+from citygauge.session import concurrently
+from citygauge.sources.bucketed import BucketedTable
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
 
@@ -42,19 +45,24 @@ def latest_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_members(Tables(spark, data_dir).read("latest_members"))
 
 
-def updated_store(
-    tables: Tables, served: Sequence[str], samples: DataFrame, others: Tables | None = None
+def publish_store(
+    merged: DataFrame, served: Sequence[str], others: Tables, output: Output
 ) -> DataFrame:
-    """The whole store, with `samples` merged into the sets of some sectors.
-
-    The remaining sectors' sets come from `others`, if that is given.
-    """
-    untouched = (others or tables).read("latest_members").where(~F.col("sector").isin(*served))
-    merged = Intake(tables.stored_members(served)).merged(samples)
-    return merged.unionByName(untouched, allowMissingColumns=True)
+    """Write the whole store, bucketed by sensor: some sectors' `merged` sets and the `others`."""
+    untouched = in_buckets(others.read("latest_members").where(~F.col("sector").isin(*served)))
+    rows = merged.unionByName(untouched, allowMissingColumns=True)
+    rows = rows.select(*SENSOR, "member_text", "score_ms", "rank_no")
+    table = BucketedTable(output.spark, f"{output.folder}/latest_members", rows.schema, SET_KEYS)
+    table.write(rows, table.last_version() + 1)
+    return table.newest()
 
 
 def _merge_store(tables: Tables, served: Sequence[str], output: Output) -> DataFrame:
-    fresh = Monitor(tables.packet_log(served), tables.configuration(served)).to_store()
-    written = output.publish("latest_members", updated_store(tables, served, fresh))
+    intake = Intake(tables.stored_members(served))
+    monitor, _ = concurrently(
+        tables.spark,
+        lambda: Monitor(tables.packet_log(served), tables.configuration(served)),
+        intake.overrated,
+    )
+    written = publish_store(intake.merged(monitor.to_store()), served, tables, output)
     return written.where(written.sector.isin(*served))

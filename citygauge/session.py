@@ -8,6 +8,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -24,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Details go to a handful of topics, so a task can write them side by side instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Let tasks trim a store before the shuffle at any length, not only up to a thousand.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
 
 
@@ -58,6 +62,12 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Catalyst knows to be empty, and so removes from the plans that use it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)

@@ -27,3 +27,14 @@ CLOCK_TOLERANCE_MS = Setting("spark.citygauge.clockToleranceMs", 600_000)
 
 # How many of its newest samples the store keeps for each sensor.
 STORE_LENGTH = Setting("spark.citygauge.storeLength", 1000)
+
+# A part of the archive with more rows is split. That is about the most that one put rewrites.
+PART_ROWS = Setting("spark.citygauge.partRows", 8_000_000)
+
+# How many buckets the store is written in. With 0 there is one per shuffle partition.
+STORE_BUCKETS = Setting("spark.citygauge.storeBuckets", 0)
+
+
+def store_buckets(spark: SparkSession) -> int:
+    """The number of buckets that `STORE_BUCKETS` comes to in a session."""
+    return STORE_BUCKETS.of(spark) or int(spark.conf.get("spark.sql.shuffle.partitions"))

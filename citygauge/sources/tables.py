@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge import sectors as sector_groups
+from citygauge.operators.archive import CELL_VERSION, ENTRY_FIELDS, as_entries, cells_among
 from citygauge.operators.configuration import ITEMS, Configuration
 from citygauge.operators.joins import lookup
-from citygauge.operators.latest_store import MEMBER_LOG_FIELDS, merge_members
+from citygauge.operators.latest_store import MEMBER_LOG_FIELDS, SET_KEYS, merge_members
 from citygauge.operators.packets import IS_MEASURED, PacketLog, Routes, samples_of
 from citygauge.operators.quality import parse_rules
 from citygauge.schemas import INPUT_TABLES
+from citygauge.sources.bucketed import BucketedTable
 from citygauge.sources.feeds import Feed, together
+from citygauge.sources.ranged import RangedTable
 from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
 
 # Jobs add to these tables, and replace the others.
@@ -36,10 +39,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A table as it stands now, with every finished write and no half-written one."""
         written = self._locate(name)
+        if archive := _ranged(written):
+            return cells_among(archive.read()).select(written.schema.names)
         if not _exists(written):
             return self.spark.read.schema(written.schema).parquet(f"{written.path}.parquet")
         if name == "latest_members":
-            return _live_store(written)
+            return _live_store(BucketedTable(self.spark, written.path, written.schema, SET_KEYS))
         return written.since() if name in _APPENDED_TABLES else written.newest()
 
     def feed(self, name: str, files_per_batch: int | None = None) -> Feed:
@@ -69,7 +74,8 @@ class Tables:
     def _locate(self, name: str) -> VersionedTable:
         for folder in self.folders:
             written = VersionedTable(self.spark, f"{folder}/{name}", INPUT_TABLES[name])
-            if find_paths(self.spark, f"{written.path}.parquet") or _exists(written):
+            is_plain = find_paths(self.spark, f"{written.path}.parquet")
+            if is_plain or _exists(written) or _ranged(written):
                 return written
         raise FileNotFoundError(f"no table {name} in {' or '.join(self.folders)}")
 
@@ -101,6 +107,11 @@ class Tables:
         members = self.read("latest_members")
         return members.where(members.sector.isin(*sectors))
 
+    def archive_entries(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The archive's entries. If a job wrote it, only those of the parts with `wanted` keys."""
+        archive = _ranged(self._locate("archive_cells"))
+        return archive.read(wanted) if archive else as_entries(self.read("archive_cells"))
+
     def quality_rules(self) -> DataFrame:
         """The quality rule of each bridge location."""
         return parse_rules(self.read("quality_docs"))
@@ -113,6 +124,17 @@ class Tables:
         return samples_of(lookup(measured, rules, log.by_arrival("location_id")))
 
 
+def archive_in(spark: SparkSession, folder: str) -> RangedTable:
+    """The archive that jobs keep in a folder, whether or not one has written it yet."""
+    return RangedTable(spark, f"{folder}/archive_cells", ENTRY_FIELDS, CELL_VERSION)
+
+
+def _ranged(written: VersionedTable) -> RangedTable | None:
+    folder, _, name = written.path.rpartition("/")
+    archive = archive_in(written.spark, folder) if name == "archive_cells" else None
+    return archive if archive and archive.exists else None
+
+
 def _exists(written: VersionedTable) -> bool:
     return written.last_version() >= 0 or written.has_receipts()
 

@@ -12,10 +12,9 @@ from functools import reduce
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citygauge.session import work_folder
+from citygauge.session import no_rows, work_folder
 from citygauge.sources.feeds import Feed
 
 _COMMIT = re.compile(r"(commit=(\d+)-\w+)/_SUCCESS$")
@@ -26,11 +25,12 @@ _VERSION_BYTES = 4 << 20
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on whichever file system it names."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -58,7 +58,7 @@ class VersionedTable:
         self._sizes: dict[int, int] = {}
         self._receipts, self._followable = f"{path}_receipts", followable
         if followable:
-            file_system, folder = _locate(spark, self._receipts)
+            file_system, folder = locate(spark, self._receipts)
             file_system.mkdirs(folder)
 
     def _complete_folders(self, leading_digits: str = "") -> dict[int, str]:
@@ -89,10 +89,10 @@ class VersionedTable:
         self._written_here.add(version)
 
     def _leave_receipt(self, version: int) -> None:
-        file_system, receipt = _locate(self.spark, f"{self._receipts}/{version:010d}.csv")
+        file_system, receipt = locate(self.spark, f"{self._receipts}/{version:010d}.csv")
         if not file_system.exists(receipt):
             # Streams skip hidden files, so the receipt appears whole.
-            _, hidden = _locate(self.spark, f"{self._receipts}/_{uuid.uuid4().hex}")
+            _, hidden = locate(self.spark, f"{self._receipts}/_{uuid.uuid4().hex}")
             file = file_system.create(hidden)
             file.writeBytes(str(version))
             file.close()
@@ -116,8 +116,7 @@ class VersionedTable:
                 raise FileNotFoundError(f"no complete version under {self.path}")
             return reader.parquet(*folders).drop("commit")
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def feed(self, versions_per_batch: int | None = None) -> Feed:
@@ -139,7 +138,7 @@ class VersionedTable:
         """The bytes of each version from `first` on."""
         wanted = [version for version in list(self._folders) if version >= first]
         for version in set(wanted) - set(self._sizes):
-            file_system, folder = _locate(self.spark, self._folders[version])
+            file_system, folder = locate(self.spark, self._folders[version])
             self._sizes[version] = file_system.getContentSummary(folder).getLength()
         return [self._sizes[version] for version in wanted]
 
@@ -147,7 +146,7 @@ class VersionedTable:
         """Remove superseded versions below `before`, but only those that this object wrote."""
         for version in sorted(self._written_here):
             if version < before:
-                file_system, folder = _locate(self.spark, self._folders.pop(version))
+                file_system, folder = locate(self.spark, self._folders.pop(version))
                 file_system.delete(folder, True)
                 self._written_here.remove(version)
 

@@ -1,6 +1,8 @@
 """Looking at physical plans, also at those that a job runs before it returns its result."""
 
+import re
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -25,20 +27,67 @@ def nodes(plan):
     return [plan, *(node for child in children for node in nodes(child))]
 
 
+def executed_nodes(rows):
+    """All nodes of the plan that has been run for a DataFrame."""
+
+    def walk(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return walk(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return walk(plan.plan())
+        children = [plan.children().apply(at) for at in range(plan.children().size())]
+        return [plan, *(node for child in children for node in walk(child))]
+
+    return walk(rows._jdf.queryExecution().executedPlan())
+
+
+def scanned(job, column):
+    """The result of `job`, and the files and rows that its scans with a `column` have read."""
+    executed, checkpoint = [], DataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda own: executed.append(own) or checkpoint(own))
+        result = job()
+    rows = result.toArrow()
+    scans = [
+        node.metrics()
+        for own in (*executed, result)
+        for node in executed_nodes(own)
+        if node.nodeName().startswith("Scan parquet") and column in node.schema().fieldNames()
+    ]
+    assert scans
+    totals = [sum(scan.apply(n).value() for scan in scans) for n in ("numFiles", "numOutputRows")]
+    return rows, *totals
+
+
 @contextmanager
 def before_storing(inspect):
     """Call `inspect` with the plan of everything that is checkpointed or written as Parquet."""
-    checkpoint, write = DataFrame.checkpoint, DataFrameWriter.parquet
 
-    def inspected_checkpoint(rows):
-        inspect(final_plan(rows))
-        return checkpoint(rows)
+    def inspected(store):
+        def inspect_then_store(owner, *arguments, **options):
+            inspect(final_plan(owner._df if isinstance(owner, DataFrameWriter) else owner))
+            return store(owner, *arguments, **options)
 
-    def inspected_write(writer, path):
-        inspect(final_plan(writer._df))
-        return write(writer, path)
+        return inspect_then_store
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "checkpoint", inspected_checkpoint)
-        patch.setattr(DataFrameWriter, "parquet", inspected_write)
+        patch.setattr(DataFrame, "checkpoint", inspected(DataFrame.checkpoint))
+        for name in "parquet", "saveAsTable":
+            patch.setattr(DataFrameWriter, name, inspected(getattr(DataFrameWriter, name)))
+        yield
+
+
+@contextmanager
+def dying_at(folder_pattern):
+    """Expect a job to fail, and make it do so just as it has written the files of some folder."""
+    write = DataFrameWriter.parquet
+
+    def write_and_die(writer, path):
+        write(writer, path)
+        if re.search(folder_pattern, path):
+            Path(path, "_SUCCESS").unlink()
+            raise OSError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_die)
         yield

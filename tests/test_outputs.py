@@ -86,9 +86,13 @@ def outputs(spark, town, tmp_path_factory, run_ahead):
 def test_archive_files_are_sorted_and_do_not_overlap(outputs, job):
     def keys_in(path):
         names = ("row_key", "col_family", "qualifier", "version_ms")
-        return [tuple(map(row.get, names)) for row in pq.read_table(path).to_pylist()]
+        rows = pq.read_table(path).to_pylist()
+        # A delete's marker has nulls, which sort first, for all that is beyond its scope.
+        return [[(row.get(name) is not None, row.get(name)) for name in names] for row in rows]
 
-    files = sorted(map(keys_in, outputs[job].result().glob("archive_*/commit=*/part-*")))
+    folders = "archive_rows/commit=*", "archive_cells/write=*/part=*"
+    paths = [path for own in folders for path in outputs[job].result().glob(f"{own}/part-*")]
+    files = sorted(map(keys_in, paths))
     assert len(files) > 1
     assert all(a < b for a, b in pairwise(key for keys in files for key in keys))
 
@@ -139,7 +143,7 @@ def test_archive_answers_the_same_with_or_without_loading_again(spark, town, out
     assert {row.origin for row in expected} == {"stored", "loaded", "put"}
     for load, n_versions in (False, 1), (True, 2):
         assert_same_rows(archive_serving_job(spark, town.folder, str(folder), load), expected)
-        assert len(list(folder.glob("archive_cells/commit=*"))) == n_versions
+        assert len(list(folder.glob("archive_cells/parts/commit=*"))) == n_versions
 
 
 @pytest.mark.parametrize("name", ["archive_mutation_job", "latest_store_merge"])
