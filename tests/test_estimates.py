@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from citygauge.plans import learning, traffic, tuning
-from tests.brute_force.city import DAY, SETTINGS, City, Record, grouped
+from tests.brute_force.city import DAY, DESPIKERS, SETTINGS, City, Record, grouped
 from tests.brute_force.reports import moment
 from tests.town import HOUR, MIDNIGHT, ROUTES, TOPICS, write_table
 
@@ -184,11 +184,49 @@ def test_tuned_burr_bounds_also_remove_the_spikes_that_nobody_reviewed(spark, tm
     ]
     write_table(folder, "sample_reviews", reviews * 2)
     write_table(folder, "config_changes", [configured("s", -500, 500)])
-    tuned = {row.sensor_id: row for row in tuning.burr_bound_tuning(spark, folder).collect()}
+    (tuned,) = tuning.burr_bound_tuning(spark, folder).collect()
 
-    assert (tuned["s"].n_spike, tuned["s"].spike_kept, tuned["unseen"].n_spike) == (10, 0, 0)
-    assert tuned["s"].error < 0.1 and tuned["s"].configured_error >= 1
-    assert (tuned["s"].configured_burr_max, tuned["unseen"].configured_burr_max) == (500, None)
-    adopted = configured("unseen", tuned["unseen"].burr_min, tuned["unseen"].burr_max)
+    assert (tuned.sensor_id, tuned.n_spikes, tuned.spikes_kept) == ("s", 10, 0)
+    assert tuned.tuned_error < 0.1 and tuned.current_error >= 1
+    adopted = configured("unseen", tuned.burr_min, tuned.burr_max)
     cleaned = grouped(City(folder, config_changes=[adopted]).cleaned, "sensor_id")["unseen"]
     assert len(cleaned) > 1950 and sum(row.v > 106 for row in cleaned) <= 2
+
+
+def test_burr_trials_equal_a_replay_and_the_best_beats_the_standard_ones(spark, town, tmp_path):
+    rng = random.Random(1)
+    taken = [sample for sample in town.samples if sample.to_store and sample.sector in DESPIKERS]
+    reviews = [
+        sample.but(review_id=nth, reviewed_ms=0, verdict="real" if 0 < sample.v < 20 else "spike")
+        for nth, sample in enumerate(rng.sample(taken, 400))
+    ]
+    write_table(tmp_path, "sample_reviews", reviews)
+    verdicts = {(row.sector, row.sensor_id, row.time_ms): row.verdict for row in reviews}
+
+    def judged(rows):
+        found = [verdicts.get((row.sector, row.sensor_id, row.time_ms)) for row in rows]
+        return found.count("spike"), found.count("real")
+
+    def trial(signal, low, high):
+        bounds = {"burr_min": low, "burr_max": high}
+        replayed = [x.but(settings=Record(x.settings or {}, **bounds)) for x in signal]
+        rows, _ = DESPIKERS[signal[0].sector](replayed)
+        kept = judged(x for x in rows if not (x.repaired or x.held or x.rule_no in (2, 5)))
+        n_spikes, n_real = judged(signal)
+        return kept[0], n_real - kept[1], kept[0] / n_spikes + (n_real - kept[1]) / n_real
+
+    signals = grouped(taken, "sector", "sensor_id")
+    tuned = tuning.burr_bound_tuning(spark, f"{tmp_path},{town.folder}").collect()
+    assert {row[:4] for row in tuned} == {
+        (*sensor, *judged(signal)) for sensor, signal in signals.items() if all(judged(signal))
+    }
+    for row in tuned:
+        signal, set_now = signals[row[:2]], town.in_force(*row[:2]).settings or Record()
+        assert trial(signal, row.burr_min, row.burr_max) == row[-3:]
+        current = set_now.burr_min, set_now.burr_max
+        assert row.current_error == (None if None in current else trial(signal, *current)[2])
+        values = [sample.v for sample in signal]
+        centre, spread = np.mean(values) * (row.sector != "water"), np.std(values)
+        rivals = [(centre - k * spread, centre + k * spread) for k in (0.5, 1, 2, 4, 8)]
+        rivals += [current] * (None not in current)
+        assert all(row.tuned_error <= trial(signal, *bounds)[2] for bounds in rivals)
