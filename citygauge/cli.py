@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     takes = inspect.signature(args.job).parameters
     options = {name: value for name, value in vars(args).items() if name in takes}
     if "pace" in takes:
-        options["pace"] = Pace(args.files_per_batch, args.interval)
+        options["pace"] = Pace(**{field.name: getattr(args, field.name) for field in fields(Pace)})
     spark = build_session(args.job.__name__)
     result = args.job(spark, **options)
     if args.output_dir is None:
@@ -62,8 +63,19 @@ def _parser() -> argparse.ArgumentParser:
             option("--store-length", type=int, help="newest samples to keep per sensor")
         if "load" in takes:
             option("--no-load", dest="load", action="store_false", help="only answer the requests")
+        if "archive_dir" in takes:
+            option("--archive", dest="archive_dir", help="folder of the archive; else the output")
+        if "cut_ms" in takes:
+            option("--cut-ms", type=int, help="polling time at which the stream takes over")
+        if "wait_ms" in takes:
+            default = takes["wait_ms"].default
+            option("--wait-ms", type=int, default=default, help="how far packets may lag behind")
         if "pace" in takes:
             option("--restart", dest="restart_dir", help="folder that lets a later run resume")
             option("--files-per-batch", type=int, help="input files to take per micro-batch")
             option("--interval", help='keep running, with a batch every so often: "5 seconds"')
+            option("--change-lateness-ms", type=int, help="let packets wait for changes so late")
+            option("--max-wait-ms", type=int, help="but no longer than this")
+            option("--end-of-input", action="store_true", help="release all that waits, for good")
+            option("--accept-disorder", action="store_true", help="only warn of input out of order")
     return parser

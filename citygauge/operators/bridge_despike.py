@@ -62,6 +62,10 @@ _REPAIR_VALUE = f"""CASE WHEN {_IS_GOOD} THEN v
     WHEN role = {_OPENS} THEN float((closer.burr_min + closer.burr_max) / 2) END"""
 
 
+def _with_roles(decided: DataFrame) -> DataFrame:
+    return samples_of(decided, "role").withColumn("pos", F.expr("first_pos + pos"))
+
+
 class Backlog(NamedTuple):
     """Where a stream stands: its batch, and the samples logged as held since some earlier one."""
 
@@ -103,16 +107,18 @@ class BridgeDespiker:
             )
             packets = self._series.extend(packets, replayed)
         decided = materialize(run_latch(packets, self._series, _WINDOWS))
-        decided = decided.withColumnsRenamed({"pos": "first_pos", "fired": "role"})
-        self._samples = samples_of(decided, "role").withColumn("pos", F.expr("first_pos + pos"))
+        self._decided = decided.withColumnsRenamed({"pos": "first_pos", "fired": "role"})
+        self._samples = _with_roles(self._decided)
 
-    def cleaned(self) -> DataFrame:
+    def cleaned(self, watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The passed and released samples, flagged if ``repaired``.
 
         ``packet_id``, ``polled_ms`` and ``pos`` stay a sample's own. All other packet columns are
         those of its release packet, named by ``release_packet_id`` and ``release_polled_ms``.
+        Computing the result sends every packet through `watch` once.
         """
-        passed = self._samples.where(f"role = {_PASSES}").selectExpr(
+        samples = _with_roles(watch(self._decided)) if watch else self._samples
+        passed = samples.where(f"role = {_PASSES}").selectExpr(
             *self._identity, *self._context, *SAMPLE, "false AS repaired"
         )
         released = self._held.where("closer IS NOT NULL").selectExpr(

@@ -16,7 +16,8 @@ from citygauge.operators.latch import ABOVE_EMPTY, EMPTY, Latch, PacketSamples,
 from citygauge.operators.series import Series
 from citygauge.schemas import SAMPLE_FIELDS, SENSOR, SENSOR_FIELDS
 
-STATE_FIELDS = f"{SENSOR_FIELDS}, memory struct<kept struct<{SAMPLE_FIELDS}>, disturbed boolean>"
+_KEPT_TYPE = f"struct<packet_id bigint, pos int, sample struct<{SAMPLE_FIELDS}>>"
+STATE_FIELDS = f"{SENSOR_FIELDS}, memory struct<kept {_KEPT_TYPE}, disturbed boolean>"
 
 # Why a sample becomes the kept one: the number of the rule that it fires.
 _FIRST, _NEAR, _INSIDE = 1, 2, 3
@@ -64,7 +65,9 @@ _KEPT_VALUE = Latch(
     highest="array_max(flatten(entries.vals))",
 )
 
-_LAST_KEPT = f"try_element_at(filter(entries, (e, i) -> fired[i] >= {_FIRST}), -1)"
+_KEPT_POS = f"array_max(transform(fired, (rule, pos) -> if(rule >= {_FIRST}, pos, NULL)))"
+_LAST_KEPT = """coalesce(kept,
+    if(kept_pos IS NULL, NULL, (packet_id, kept_pos AS pos, entries[kept_pos] AS sample)))"""
 # Samples inside the bounds leave the disturbed flag alone; all others set or clear it.
 _FLAG_CHANGES = f"""filter(
     transform(fired, (rule, pos) -> struct(pos, rule, rule != {_NEAR} AS jumps)),
@@ -75,7 +78,7 @@ _FIRST_JUMPS = """filter(flag_changes, (x, i) ->
 _CLEANED = f"""transform(
     transform(entries, (own, i) -> if(
         fired[i] < {_NEAR} AND array_contains(first_jumps, i),
-        struct(coalesce(get(entries, i - 1), kept_before, own) AS shown, true AS held),
+        struct(coalesce(get(entries, i - 1), kept_before.sample, own) AS shown, true AS held),
         struct(own AS shown, false AS held))),
     x -> struct(x.shown.time_ms, x.shown.alarm_level, x.shown.vals, x.held))"""
 _UNCHANGED = "transform(entries, e -> struct(e.time_ms, e.alarm_level, e.vals, false AS held))"
@@ -89,16 +92,16 @@ def despike_legacy(
     ``memory`` is the sensor's kept sample and flag after the packet. Its last value per sensor is
     the `state` for the next packets.
     """
-    rows = packets.selectExpr(
-        "*", "settings.burr_min", "settings.burr_max", "boolean(NULL) AS disturbed"
-    )
+    unknown = f"cast(NULL AS {_KEPT_TYPE}) AS kept", "boolean(NULL) AS disturbed"
+    rows = packets.selectExpr("*", "settings.burr_min", "settings.burr_max", *unknown)
     if state is not None:
-        resumed = state.selectExpr(*SENSOR, "array(memory.kept) AS entries", "memory.disturbed")
+        resumed = state.selectExpr(*SENSOR, "array(memory.kept.sample) AS entries", "memory.*")
         rows = arrivals.extend(rows, resumed)
     rows = (
         run_latch(rows, arrivals, _KEPT_VALUE)
         .withColumn("flag_changes", F.expr(_FLAG_CHANGES))
         .withColumn("disturbed", F.expr("nvl(try_element_at(flag_changes, -1).jumps, disturbed)"))
+        .withColumn("kept_pos", F.expr(_KEPT_POS))
         .withColumn("kept", F.expr(_LAST_KEPT))
     )
     return (

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citygauge import sectors
 from citygauge.operators import bridge_despike, legacy_despike, throttle, water_despike
@@ -20,7 +21,15 @@ from citygauge.operators.levels import IS_BREACH, grade_packets, grade_samples
 from citygauge.operators.packets import PacketLog, samples_of
 from citygauge.operators.routing import DESTINATIONS, route
 from citygauge.operators.series import Series
-from citygauge.schemas import ARRIVAL, DETAIL, HEADER, HEADER_FIELDS, SENSOR, SENSOR_FIELDS
+from citygauge.schemas import (
+    ARRIVAL,
+    DETAIL,
+    HEADER,
+    HEADER_FIELDS,
+    SAMPLE_FIELDS,
+    SENSOR,
+    SENSOR_FIELDS,
+)
 from citygauge.session import concurrently, materialize
 
 # Appended to a packet's topic to name the topics of its raw and its processed details.
@@ -38,7 +47,11 @@ STATE_TABLES = {
     "legacy": {"kept_samples": legacy_despike.STATE_FIELDS},
 }
 
+CARRIED_FIELDS = f"""packet_id bigint, pos int, {SENSOR_FIELDS}, role string, {SAMPLE_FIELDS},
+    flag_good boolean"""
+
 State = dict[str, DataFrame]
+Watch = Callable[[DataFrame], DataFrame] | None
 
 
 class Outcome(NamedTuple):
@@ -59,11 +72,36 @@ def raw_details(packets: DataFrame) -> DataFrame:
     )
 
 
+def carried_samples(state: State, held: DataFrame) -> DataFrame:
+    """Each sample in the `state` of all sectors, as `CARRIED_FIELDS`. `held` is the backlog.
+
+    By its ``role``, a sample is 'held' in an open suspect window, is the last alarm that the
+    'throttle' sent, is 'remembered' by the water despiker, or is the 'kept' one of a legacy sensor.
+    Only that has ``flag_good``, which is false while the sensor counts as disturbed.
+    """
+    openers = state["open_windows"]
+    with_them = held.join(openers, [*SENSOR, "opened_in"], "left_semi")
+    flag_good = "memory.disturbed IS NOT TRUE AS flag_good"
+    kept = state["kept_samples"].selectExpr(*SENSOR, "memory.kept.*", flag_good)
+    roles = {
+        "held": openers.unionByName(with_them),
+        "throttle": state["last_alarms"],
+        "remembered": state["remembered_samples"].selectExpr(*SENSOR, "inline(memory)"),
+        "kept": kept.select("*", "sample.*"),
+    }
+    parts = (rows.withColumn("role", F.lit(role)) for role, rows in roles.items())
+    every_role = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return every_role.select(StructType.fromDDL(CARRIED_FIELDS).names)
+
+
 class Monitor:
     """Runs the packets of a log through their sectors' chains.
 
     Despiking happens on construction and is stored, so that all outputs share one pass of it.
     Bridges that go on from a `state` also need the `backlog` of `newly_held` samples.
+
+    `watch` may attach an observation. In the last stage of computing the `details`, each packet
+    bound for the store passes through it once, with its ``read_ms`` if it was stamped.
     """
 
     def __init__(
@@ -72,18 +110,20 @@ class Monitor:
         configuration: Configuration,
         state: State | None = None,
         backlog: bridge_despike.Backlog | None = None,
+        watch: Watch = None,
     ):
         self._log = log
         is_despiked = set(log.sectors) & set(sectors.RINGED)
         attach = configuration.attach_for_sequences if is_despiked else configuration.attach
         self.packets = route(attach(log))
         carried = [*SENSOR, *ARRIVAL, "topic", *HEADER, "entries", "settings", "slots"]
+        carried += {"read_ms"}.intersection(log.received.columns)
 
         def run(chain: Callable[..., Outcome], served: Sequence[str]) -> Outcome:
             # The topic test reaches a Parquet scan; the sector test passes through windows.
             mine = self.packets.where(log.routes.reads(served) & F.col("sector").isin(*served))
             mine = log.arrivals.select(mine, *carried, *DESTINATIONS)
-            return chain(mine, log.arrivals, state or {})
+            return chain(mine, log.arrivals, state or {}, watch)
 
         chains = {
             sectors.BANDED: _band_chain,
@@ -130,15 +170,15 @@ class Monitor:
         return {name: rows for outcome in self._outcomes for name, rows in outcome.state.items()}
 
 
-def _band_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome:
-    return _deliver(grade_packets(packets.where("to_store")))
+def _band_chain(packets: DataFrame, arrivals: Series, state: State, watch: Watch) -> Outcome:
+    return _deliver(packets.where("to_store"), watch)
 
 
-def _water_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome:
+def _water_chain(packets: DataFrame, arrivals: Series, state: State, watch: Watch) -> Outcome:
     remembered = state.get("remembered_samples")
     despiked = water_despike.despike_water(packets.where("to_store"), arrivals, remembered)
     despiked = materialize(despiked)
-    outcome = _deliver(grade_packets(despiked))
+    outcome = _deliver(despiked, watch)
     from_cleaning = water_despike.cleaning_alarms(despiked).select(outcome.alarms.columns)
     return outcome._replace(
         alarms=outcome.alarms.unionByName(from_cleaning),
@@ -146,15 +186,19 @@ def _water_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome:
     )
 
 
-def _legacy_chain(packets: DataFrame, arrivals: Series, state: State) -> Outcome:
+def _legacy_chain(packets: DataFrame, arrivals: Series, state: State, watch: Watch) -> Outcome:
     despiked = legacy_despike.despike_legacy(packets, arrivals, state.get("kept_samples"))
     despiked = materialize(despiked)
-    outcome = _deliver(grade_packets(despiked))
+    outcome = _deliver(despiked, watch)
     return outcome._replace(state=_advance(state, "kept_samples", despiked, arrivals))
 
 
 def _bridge_chain(
-    packets: DataFrame, arrivals: Series, state: State, backlog: bridge_despike.Backlog | None
+    packets: DataFrame,
+    arrivals: Series,
+    state: State,
+    watch: Watch,
+    backlog: bridge_despike.Backlog | None,
 ) -> Outcome:
     signals = packets.where("to_store").drop("slots")
     despiker = bridge_despike.BridgeDespiker(signals, arrivals, state.get("open_windows"), backlog)
@@ -172,7 +216,8 @@ def _bridge_chain(
         next_state = _advance(state, "last_alarms", sent, by_sample)
         next_state["open_windows"] = despiker.open_windows()
 
-    passed_on = (graded.where("to_processed"), summaries)
+    watched = grade_samples(despiker.cleaned(watch)) if watch else graded
+    passed_on = (watched.where("to_processed"), summaries)
     return Outcome(
         processed=_union(_caused(rows, "processed") for rows in passed_on),
         alarms=_caused(sent, "threshold"),
@@ -183,9 +228,11 @@ def _bridge_chain(
     )
 
 
-def _deliver(graded: DataFrame) -> Outcome:
+def _deliver(cleaned: DataFrame, watch: Watch) -> Outcome:
+    graded = grade_packets(cleaned)
+    watched = grade_packets(watch(cleaned)) if watch else graded
     return Outcome(
-        processed=_caused(graded.where("to_processed"), "processed"),
+        processed=_caused(watched.where("to_processed"), "processed"),
         alarms=_caused(graded.where(f"to_alarm AND {IS_BREACH}"), "threshold"),
         to_store=storable(graded),
         state={},
@@ -197,11 +244,11 @@ def _caused(samples: DataFrame, cause: str) -> DataFrame:
 
 
 def _advance(state: State, name: str, rows: DataFrame, series: Series) -> State:
-    """State table `name` with each sensor's last values in `rows`; silent sensors keep theirs."""
+    """State table `name` with each sensor's last values in `rows`; other sensors keep theirs."""
     if name not in state:
         return {}
     values = [column for column in state[name].columns if column not in SENSOR]
-    rows = rows.select(*SENSOR, *series.order, *values)
+    rows = rows.select(*dict.fromkeys([*SENSOR, *series.order, *values]))
     return {name: series.final(rows.unionByName(state[name], allowMissingColumns=True), *values)}
 
 

@@ -10,7 +10,7 @@ from citygauge.schemas import SENSOR, SENSOR_FIELDS
 
 ALARM_INTERVAL_MS = 10_000
 
-STATE_FIELDS = f"{SENSOR_FIELDS}, time_ms bigint"
+STATE_FIELDS = f"{SENSOR_FIELDS}, packet_id bigint, pos int, time_ms bigint"
 
 
 def _sending_rules(candidates: pa.RecordBatch) -> tuple[np.ndarray, list[Rule]]:

@@ -19,10 +19,10 @@ BURST_LENGTH = 5
 # The verdicts, reported as rule_no.
 UNCHECKED, SMOOTH, SPIKE, STEP, RAMP, ZIGZAG = range(6)
 
-STATE_FIELDS = f"{SENSOR_FIELDS}, memory array<struct<pos int, {SAMPLE_FIELDS}>>"
+STATE_FIELDS = f"{SENSOR_FIELDS}, memory array<struct<packet_id bigint, pos int, {SAMPLE_FIELDS}>>"
 
 _IS_CHECKED = "(settings.burr_min IS NOT NULL AND settings.burr_max IS NOT NULL)"
-_NUMBERED = "transform(entries, (e, pos) -> struct(pos, e.time_ms, e.alarm_level, e.vals))"
+_NUMBERED = "transform(entries, (e, pos) -> (packet_id, pos, e.time_ms, e.alarm_level, e.vals))"
 
 
 def _out_of_range(sample: str) -> str:

@@ -16,6 +16,7 @@ from citygauge.sources.feeds import Feed
 from citygauge.sources.tables import Tables
 from citygauge.streaming.monitors import MonitorMemory
 from citygauge.streaming.runner import Pace, StreamRun, save_state
+from citygauge.streaming.state import CityOrder
 
 SESSION_PAUSE_MS = 10 * MINUTE_MS
 
@@ -193,9 +194,11 @@ def stream_reporting_sessions(
     tables, run = Tables(spark, data_dir), StreamRun(spark, output_dir, restart_dir, pace)
     closed = run.output("sessions", f"{_SESSION_FIELDS}, n_sensors bigint")
     ongoing = run.state("open_sessions", f"{_SESSION_FIELDS}, sensor_id string, since bigint")
+    order = CityOrder(run)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         packets = PacketLog(batch, tables.routes, sectors.ALL).sound
+        order.check(packets, batch_id)
         parts = materialize(_session_parts(packets, ongoing.newest(before=batch_id)))
         now_ms = parts.agg(F.max("last_ms")).scalar()
         ended = _whole_sessions(parts).where(now_ms - F.col("last_ms") > SESSION_PAUSE_MS)

@@ -7,47 +7,95 @@ missing. State between batches is such a table too: a batch reads the version be
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citygauge.session import materialize, spread, work_folder
+from citygauge.sources.bucketed import BucketedTable
 from citygauge.sources.feeds import Feed
 from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
 
+logger = logging.getLogger(__name__)
+
 REPORT_EVERY_SECONDS = 10
 
+_DISORDER_ADVICE = (
+    "Nothing of this batch was written. Start over with larger batches or with the input in order"
+    " (packet_resequence_job restores each sensor's), or go on with --accept-disorder."
+)
+
 # Packets and records unfold into many samples, so a batch of a few files is dealt out to all cores.
 _BULKY_ROW_IDS = ("packet_id", "record_id")
 
 
+class OutOfOrderError(RuntimeError):
+    """Input has landed after input that should have followed it, so results would be wrong."""
+
+
 @dataclass(frozen=True)
 class Pace:
-    """How fast a stream takes its input.
+    """How a stream takes its input.
 
     By default it takes all that is there and stops. With an `interval`, such as "5 seconds", it
     keeps running. `files_per_batch` limits the size of a micro-batch.
+
+    With `change_lateness_ms`, packets wait until they and the configuration changes have both come
+    that far past them. So a change may land late, or that much out of order, and still govern all
+    its packets. `max_wait_ms` ends the wait when the packets alone are that far on.
+
+    Rows that wait for later input outlast the run, unless `end_of_input` says that none will come.
+    A run that names no folder can't be resumed, and so always ends its input.
+
+    A job that depends on the order of its input raises `OutOfOrderError` before it writes anything
+    of a batch that breaks it. With `accept_disorder` it only warns, and takes rows as they landed.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    change_lateness_ms: int | None = None
+    max_wait_ms: int | None = None
+    end_of_input: bool = False
+    accept_disorder: bool = False
 
 
 class StreamRun:
-    """One run of a streaming job. Folders that aren't named are made in the shared work area."""
+    """One run of a streaming job. Folders that aren't named are made in the shared work area.
+
+    Batches are numbered from `first_batch`, which leaves earlier versions to work done beforehand.
+    """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None, restart_dir: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        output_dir: str | None,
+        restart_dir: str | None,
+        pace: Pace,
+        first_batch: int = 0,
     ):
         self.spark = spark
         self.pace = pace
         self.output_dir = output_dir or work_folder(spark, "stream")
         self.restart_dir = restart_dir or f"{self.output_dir}/restart"
+        self._first_batch = first_batch
+        self._is_last = pace.end_of_input or not (output_dir or restart_dir)
         self._checkpoint = f"{self.restart_dir}/checkpoint"
-        self._resumes = bool(find_paths(spark, f"{self._checkpoint}/offsets"))
+        self._resumes = bool(find_paths(spark, f"{self.restart_dir}/{{checkpoint/offsets,state}}"))
+
+    @property
+    def has_ended(self) -> bool:
+        """Whether the input is over and the rows that waited for more have been drained."""
+        return self._ending.last_version() >= 0
+
+    @cached_property
+    def _ending(self) -> VersionedTable:
+        return self.state("end_of_input", "id bigint")
 
     def within(self, name: str) -> StreamRun:
         """The same run, with its tables in subfolders, for one of several jobs that share it."""
@@ -62,7 +110,7 @@ class StreamRun:
         """A table in the output folder. If it is `followable`, other streams can read it."""
         return self._table(f"{self.output_dir}/{name}", schema, followable)
 
-    def state(self, name: str, schema: StructType | str) -> VersionedTable:
+    def state(self, name: str, schema: StructType | str | None) -> VersionedTable:
         """A table in the restart folder, for `save_state`."""
         return self._table(f"{self.restart_dir}/state/{name}", schema)
 
@@ -73,24 +121,45 @@ class StreamRun:
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         initial: DataFrame | None = None,
         change_schema: str | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> UpsertTable:
         """A keyed table in the output folder."""
+        snapshots = self.output(name, schema)
+        if bucket_by:
+            snapshots = BucketedTable(self.spark, snapshots.path, schema, bucket_by)
         changes = self.output(f"{name}_changes", change_schema or schema)
-        return UpsertTable(self.output(name, schema), changes, merge, initial)
+        return UpsertTable(snapshots, changes, merge, initial)
+
+    def out_of_order(self, finding: str) -> None:
+        """Stop the stream over input that has landed too late, or warn if the pace accepts that."""
+        if not self.pace.accept_disorder:
+            raise OutOfOrderError(f"{finding}. {_DISORDER_ADVICE}")
+        logger.warning("out of order: %s", finding)
 
     def run(
         self,
         feed: Feed,
         handle: Callable[[DataFrame, int], None],
         report: Callable[[], None] = lambda: None,
+        drain: Callable[[int], None] | None = None,
     ) -> None:
-        """Pass each micro-batch to `handle`; call `report` every ten seconds and at the end."""
-        interval = self.pace.interval
+        """Pass each micro-batch to `handle`; call `report` every ten seconds and at the end.
+
+        If the input ends with this run, `drain` gets one more batch id, and no batch may follow.
+        """
+        interval, refusals = self.pace.interval, []
 
         def take(batch: DataFrame, batch_id: int) -> None:
-            rows = feed.rows(batch)
-            ids = [name for name in _BULKY_ROW_IDS if name in rows.columns]
-            handle(materialize(spread(rows, *ids) if ids else rows), batch_id)
+            try:
+                if drain and self.has_ended:
+                    raise OutOfOrderError(f"input landed after its end in {self.restart_dir}")
+                rows = feed.rows(batch)
+                ids = [name for name in _BULKY_ROW_IDS if name in rows.columns]
+                rows = materialize(spread(rows, *ids) if ids else rows)
+                handle(rows, self._first_batch + batch_id)
+            except OutOfOrderError as refusal:
+                refusals.append(refusal)
+                raise
 
         query = (
             feed.stream.writeStream.foreachBatch(take)
@@ -101,12 +170,22 @@ class StreamRun:
         try:
             while not query.awaitTermination(REPORT_EVERY_SECONDS):
                 report()
+        except StreamingQueryException:
+            # On its way through the JVM an error would turn into mere text.
+            if refusals:
+                raise refusals[0] from None
+            raise
         finally:
             query.stop()
+        if drain and (self._is_last or self.has_ended):
+            commits = find_paths(self.spark, f"{self._checkpoint}/commits/[0-9]*")
+            n_batches = max((int(path.rpartition("/")[2]) + 1 for path in commits), default=0)
+            self._ending.write(self.spark.range(0), self._first_batch + n_batches)
+            drain(self._first_batch + n_batches)
         report()
 
     def _table(
-        self, path: str, schema: StructType | str, followable: bool = False
+        self, path: str, schema: StructType | str | None, followable: bool = False
     ) -> VersionedTable:
         table = VersionedTable(self.spark, path, schema, followable)
         if table.last_version() >= 0 and not self._resumes:

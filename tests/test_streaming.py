@@ -170,7 +170,8 @@ def test_a_window_that_stays_open_costs_each_batch_only_its_own_samples(spark, t
     JOBS["bridge_monitor_job"](spark, *folders, ONE_FILE)
     held = VersionedTable(spark, f"{tmp_path}/restart/state/held_samples")
     assert [held.versions(batch).count() for batch in range(4)] == [19, 20, 20, 20]
-    assert VersionedTable(spark, f"{tmp_path}/restart/state/open_windows").newest().count() == 1
+    (sensor,) = VersionedTable(spark, f"{tmp_path}/restart/state/sensors").newest().collect()
+    assert (sensor.open_windows.packet_id, sensor.open_windows.pos) == (0, 0)
 
     land(tmp_path, "packets", [packets[4]], 4)
     details = JOBS["bridge_monitor_job"](spark, *folders, ONE_FILE)
