@@ -1,24 +1,27 @@
 """Exact top-k search by inner product, with MaxScore pruning (Turtle and Flood, 1995).
 
-Candidates are dealt into shards and queries into blocks, both of bounded size, and a task searches
-one shard for one block. It walks the shard in windows of ascending ids. In each window, a query's
-terms whose score bounds together can't beat its k-th best score are non-essential. Only the
-postings of the other terms are traversed. The non-essential ones are then probed, the weightiest
-first, for as long as a candidate stays competitive. Spark merges the shards' results.
+Candidates are shuffled once, into a shard per core. Blocks of queries, of bounded size, are then
+broadcast and passed over them. A task walks its shard in windows of ascending ids. In each window,
+a query's terms whose score bounds together can't beat its k-th best score are non-essential. Only
+the postings of the other terms are traversed. The non-essential ones are then probed, the
+weightiest first, for as long as a candidate stays competitive. Spark merges the shards' results.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygauge.llm.batches import portions, ranges, run_bounds
+from citygauge.session import materialize
 
-# With no larger squared norm, no score or partial score can overflow 64 bits.
-MAX_SQUARED_NORM = 2.0**60
+# While no partial score can pass this, 64-bit sums are safe. Beyond it Python's integers are used.
+_SAFE_SCORE = 2.0**61
 
 _NO_SCORE = -(2**62)
 _FIRST_WINDOW, _LARGEST_WINDOW = 128, 4096
@@ -30,15 +33,22 @@ def quantized(
 ) -> DataFrame:
     """Dense vectors as ``(id, terms, weights)``: term i has the weight ``floor(scale * x[i])``.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out. A weight beyond 64
+    bits is an error.
     """
+
+    def weight(x: Column) -> Column:
+        # Catalyst may compute this before it has left out the non-finite vectors.
+        fitting = F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale))
+        return fitting.when(F.abs(x) < math.inf, F.raise_error("a value overflows a 64-bit weight"))
+
     doubles = vectors.select(
         F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
     )
     return doubles.where(F.forall("vector", lambda x: F.abs(x) < math.inf)).select(
         "id",
         F.transform("vector", lambda _, place: place).alias("terms"),
-        F.transform("vector", lambda x: F.floor(x * scale)).alias("weights"),
+        F.transform("vector", weight).alias("weights"),
     )
 
 
@@ -47,57 +57,63 @@ def top_k(
     candidates: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    shard_postings: int = 1 << 20,
+    block_postings: int = 1 << 20,
 ) -> DataFrame:
     """``(query_id, rank, id, score)`` for each query's `k` best candidates, or all if fewer.
 
     Both tables hold sparse vectors: an ``id``, distinct integer ``terms`` and their integer
     ``weights`` of any sign. Other columns are ignored. Ties go to the smaller id, and candidates
-    that share no term with a query, such as empty ones, score 0. Rows with a null anywhere, with
-    arrays of unequal length or beyond `MAX_SQUARED_NORM` take no part. Of rows with the same id
-    one counts, always the same. If either table is empty, so is the result.
+    that share no term with a query, such as empty ones, score 0. Rows with a null anywhere or with
+    arrays of unequal length take no part. Of rows with the same id one counts, always the same. If
+    either table is empty, so is the result. Weights of any size are scored exactly, and a score
+    that doesn't fit 64 bits is an error. A block has about `block_postings` terms of queries.
     """
-    queries, candidates = _usable(queries), _usable(candidates)
-    size = F.count("*"), F.coalesce(F.sum(F.size("terms") + 1), F.lit(1))
-    n_queries, query_postings = queries.agg(*size).first()
-    n_shards = math.ceil(candidates.agg(*size).first()[1] / shard_postings)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(cores / n_shards, n_queries / _QUERIES_AT_ONCE)
-    n_blocks = math.ceil(max(query_postings / shard_postings, to_fill_cores))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return rows.groupBy("shard", "block")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(_one_per_id(block), _one_per_id(shard), k + skip_own_id)
-
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    shards = dealt(candidates, "shard", n_shards, "block", n_blocks)
-    hits = blocks.cogroup(shards).applyInArrow(search, "query_id long, id long, score long")
-    if skip_own_id:
-        hits = hits.where("query_id != id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
+    spark = queries.sparkSession
+    n_shards = spark.sparkContext.defaultParallelism
+    queries, shards = materialize(_dealt(queries, n_shards)), _dealt(candidates, n_shards)
+    n_postings = queries.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
+    n_blocks = math.ceil(n_postings / block_postings)
+    if n_blocks > 1:
+        shards = materialize(shards)
+
+    results = []
+    for nth in range(n_blocks):
+        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == nth)
+        block = spark.sparkContext.broadcast(own.toArrow())
+        results.append(_search(block, shards, k, skip_own_id))
+        if n_blocks > 1:
+            results[-1] = materialize(results[-1])
+            block.destroy()
+    return reduce(DataFrame.union, results)
+
+
+def _dealt(vectors: DataFrame, n_shards: int) -> DataFrame:
+    """The usable vectors, one per id, in shards of ascending ids."""
     typed = vectors.select(
         F.col("id").cast("long"),
         F.col("terms").cast("array<long>"),
         F.col("weights").cast("array<long>"),
     )
-    squared_norm = F.aggregate("weights", F.lit(0.0), lambda total, w: total + F.pow(w, 2))
-    is_whole = "size(terms) = size(weights) AND forall(terms, term -> term IS NOT NULL)"
-    usable = typed.dropna().where(is_whole).where(squared_norm <= MAX_SQUARED_NORM)
-    return usable.withColumn("content", F.xxhash64("terms", "weights"))
-
+    is_whole = "size(terms) = size(weights) AND forall(terms || weights, x -> x IS NOT NULL)"
+    copy_no = F.row_number().over(Window.partitionBy("id").orderBy("terms", "weights"))
+    dealt = typed.dropna().where(is_whole).repartition(n_shards, "id").withColumn("nth", copy_no)
+    return dealt.where("nth = 1").drop("nth").sortWithinPartitions("id")
+
+
+def _search(block: Broadcast, shards: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.maximum(_postings(block.value)[0], _QUERY_TERMS_AT_ONCE // _QUERIES_AT_ONCE)
+        some = portions(costs, _QUERY_TERMS_AT_ONCE)
+        groups = [_Leaders(block.value[portion], k, skip_own_id) for portion in some]
+        for window in _windows(batches):
+            for group in groups:
+                group.meet(window)
+        for group in groups:
+            yield pa.record_batch(list(group.hits()), names=["query_id", "id", "score"])
 
-def _one_per_id(rows: pa.Table) -> pa.Table:
-    ids = rows["id"].to_numpy()
-    order = np.lexsort((rows["content"].to_numpy(), ids))
-    return rows.take(order[run_bounds(ids[order])[:-1]])
+    hits = shards.mapInArrow(search_shard, "query_id long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
 def _postings(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +141,7 @@ class InvertedWindow:
         self._terms = terms[order][self._starts[:-1]]
         self._highest = np.maximum(np.maximum.reduceat(self._weights, self._starts), 0)
         self._lowest = np.minimum(np.minimum.reduceat(self._weights, self._starts), 0)
+        self._largest = np.maximum(self._highest, -self._lowest.astype(float))
 
         lists = np.repeat(np.arange(len(self._sizes)), self._sizes)
         self._keys = np.append(lists * len(rows) + self._places, len(self._sizes) * len(rows))
@@ -139,15 +156,14 @@ class InvertedWindow:
 
         `terms` and `weights` have a row per query, padded with weights of zero.
         """
-        lists = np.searchsorted(self._terms, terms)
-        lists[np.append(self._terms, 0)[lists] != terms] = len(self._terms)
+        lists = self._lists_of(terms)
         bounds = np.maximum(weights * self._highest[lists], weights * self._lowest[lists])
         order = np.argsort(bounds, axis=1)
         lists, weights, bounds = (np.take_along_axis(x, order, 1) for x in (lists, weights, bounds))
 
         # reach[q, n] is at least what the n weakest terms of query q can add to a score.
         reach = np.pad(np.cumsum(bounds, axis=1, dtype=float), ((0, 0), (1, 0))) * (1 + 1e-9)
-        reach = np.minimum(reach, 2 * MAX_SQUARED_NORM).astype(np.int64)
+        reach = np.minimum(reach, _SAFE_SCORE).astype(np.int64)
         n_weak = (reach[:, 1:] <= to_beat[:, None]).sum(axis=1)
         needed = to_beat[:, None] - reach
 
@@ -166,6 +182,24 @@ class InvertedWindow:
             query, place, score = query[competitive], place[competitive], score[competitive]
         return np.concatenate(finished, axis=1)
 
+    def may_overflow(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Which queries are too large for `above` in this window."""
+        products = np.abs(weights, dtype=float) * self._largest[self._lists_of(terms)]
+        return products.sum(axis=1) >= _SAFE_SCORE * (1 - 1e-9)
+
+    def unbounded_scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One query's score for each candidate as a Python integer, with every term essential."""
+        lists, scores = self._lists_of(terms), np.zeros(len(self.ids), object)
+        postings = ranges(self._starts[lists], self._sizes[lists])
+        gains = np.repeat(weights, self._sizes[lists]).astype(object) * self._weights[postings]
+        np.add.at(scores, self._places[postings], gains)
+        return scores
+
+    def _lists_of(self, terms: np.ndarray) -> np.ndarray:
+        lists = np.searchsorted(self._terms, terms)
+        lists[np.append(self._terms, 0)[lists] != terms] = len(self._terms)
+        return lists
+
     def traverse(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Each query's score for each candidate, from the lists to which it gives a weight."""
         by_row = np.zeros((len(weights), len(self._rows)), np.int64)
@@ -173,7 +207,7 @@ class InvertedWindow:
         lists, weights = lists[query, column], weights[query, column]
         np.add.at(by_row, (query, self._row_of[lists]), weights)
         # Doubles multiply much faster, and are exact below 2^53.
-        largest = float(np.abs(by_row).sum(axis=1).max()) * (self._highest - self._lowest).max()
+        largest = np.abs(by_row, dtype=float).sum(axis=1).max() * self._largest.max()
         kind = np.float64 if largest < 2**53 else np.int64
         scores = (by_row.astype(kind) @ self._rows.astype(kind)).astype(np.int64)
 
@@ -193,20 +227,21 @@ class InvertedWindow:
         return weights
 
 
-def _windows(shard: pa.Table) -> Iterator[InvertedWindow]:
+def _windows(shard: Iterator[pa.RecordBatch]) -> Iterator[InvertedWindow]:
     """Windows start small, so that there is a score to beat before most candidates are met."""
-    start = 0
-    while start < len(shard):
-        size = min(max(start, _FIRST_WINDOW), _LARGEST_WINDOW)
-        yield InvertedWindow(shard.slice(start, size))
-        start += size
+    n_met = 0
+    for batch in shard:
+        while len(batch):
+            size = min(max(n_met, _FIRST_WINDOW), _LARGEST_WINDOW, len(batch))
+            yield InvertedWindow(pa.table(batch[:size]))
+            batch, n_met = batch[size:], n_met + size
 
 
 class _Leaders:
     """A few queries, and the best `k` candidates that each has met."""
 
-    def __init__(self, queries: pa.Table, k: int):
-        self._ids, self._k = queries["id"].to_numpy(), k
+    def __init__(self, queries: pa.Table, k: int, skip_own_id: bool):
+        self._ids, self._k, self._skip_own_id = queries["id"].to_numpy(), k, skip_own_id
         sizes, terms, weights = _postings(queries)
         self._terms, self._weights = np.zeros((2, len(sizes), max(sizes.max(), 1)), np.int64)
         cells = np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)
@@ -216,23 +251,26 @@ class _Leaders:
 
     def meet(self, window: InvertedWindow) -> None:
         """Ids ascend from window to window, so a newcomer that only ties with the k-th is out."""
-        hits = np.hstack([self._hits, window.above(self._terms, self._weights, self._to_beat)])
+        is_huge = window.may_overflow(self._terms, self._weights)
+        met = window.above(self._terms, self._weights * ~is_huge[:, None], self._to_beat)
+        parts = [self._hits, met[:, ~is_huge[met[0]] & self._is_candidate(*met[:2])]]
+        for query in np.flatnonzero(is_huge):
+            places = np.flatnonzero(self._is_candidate(query, window.ids))
+            scores = window.unbounded_scores(self._terms[query], self._weights[query])[places]
+            if (np.abs(scores) >= 2**63).any():
+                raise OverflowError(f"a score of query {self._ids[query]} overflows 64 bits")
+            found = np.full(len(places), query), window.ids[places], scores.astype(np.int64)
+            parts.append(np.stack(found))
+        hits = np.hstack(parts)
         hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
         rank = ranges(1, np.bincount(hits[0]))
         self._hits = hits[:, rank <= self._k]
         query, _, score = hits[:, rank == self._k]
-        self._to_beat[query] = score
+        self._to_beat[query] = np.maximum(score, _NO_SCORE)
+
+    def _is_candidate(self, query: int | np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return (self._ids[query] != ids) | (not self._skip_own_id)
 
     def hits(self) -> np.ndarray:
         """The rows query id, candidate id and score."""
         return np.vstack([self._ids[self._hits[0]], self._hits[1:]])
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    costs = np.maximum(_postings(block)[0], _QUERY_TERMS_AT_ONCE // _QUERIES_AT_ONCE)
-    groups = [_Leaders(block[portion], k) for portion in portions(costs, _QUERY_TERMS_AT_ONCE)]
-    for window in _windows(shard):
-        for group in groups:
-            group.meet(window)
-    hits = np.hstack([np.empty((3, 0), np.int64), *(group.hits() for group in groups)])
-    return pa.table(list(hits), names=["query_id", "id", "score"])

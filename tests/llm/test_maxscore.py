@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from citygauge.llm.maxscore import InvertedWindow, quantized, top_k
 from tests.llm.corpus import frame
@@ -34,12 +35,13 @@ def test_dense_vectors_with_ties_and_odd_rows(spark):
     vectors = dict(enumerate((rng.normal(size=(900, 12)) / 3).tolist(), -100))
     vectors |= {own_id: vectors[0] for own_id in range(300, 600)}
     vectors |= {1000: [0.0] * 12, 1020: [], 1040: [0.5, -0.5], 1060: [1e6] * 12}
+    vectors |= {1080: [2e7, *vectors[1][1:]], 1100: [0.0, -3e8]}
     unusable = [(2000, None), (2020, [None] * 12), (2040, [math.nan] * 12), (None, [1.0] * 12)]
-    unusable += [(2060, [math.inf] * 12), (2080, [1e30] * 12)]
+    unusable += [(2060, [math.inf] * 12)]
     rows = [*vectors.items(), *unusable, (20, vectors[20])]
     table = quantized(frame(spark, rows, "vec_id long, embedding array<double>"), 64)
 
-    hits = top_k(table.where("id % 20 = 0"), table, 7, skip_own_id=True, shard_postings=5000)
+    hits = top_k(table.where("id % 20 = 0"), table, 7, skip_own_id=True)
 
     sparse = {i: dict(enumerate(math.floor(64 * x) for x in xs)) for i, xs in vectors.items()}
     queries = {own_id: vector for own_id, vector in sparse.items() if own_id % 20 == 0}
@@ -57,7 +59,7 @@ def test_sparse_vectors_in_several_shards_and_blocks(spark):
     queries = {own_id: vector(rng.randint(0, 14)) for own_id in range(400)}
     broken = [(5000, [1, 2], [1]), (5001, [None], [1]), (5002, [1], None)]
     tables = sparse_frame(spark, queries), sparse_frame(spark, candidates, broken)
-    hits = top_k(*tables, 5, shard_postings=2000)
+    hits = top_k(*tables, 5, block_postings=1000)
     assert sorted(map(tuple, hits.collect())) == brute_force(queries, candidates, 5)
 
 
@@ -68,6 +70,17 @@ def test_few_or_no_rows(spark):
     assert top_k(table, table.limit(0), 9).count() == top_k(table.limit(0), table, 9).count() == 0
 
 
+def test_huge_weights_are_exact_and_only_a_real_overflow_is_an_error(spark):
+    vectors = {1: {1: 2**62, 2: 2**62}, 2: {1: 2**40, 2: -(2**40)}, 3: {1: 1}, 4: {2: -1, 3: 5}}
+    table = sparse_frame(spark, vectors)
+    hits = top_k(table, table, 9, skip_own_id=True)
+    assert sorted(map(tuple, hits.collect())) == brute_force(vectors, vectors, 9, True)
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        top_k(table, table, 9).collect()
+    with pytest.raises(Exception, match="overflows a 64-bit weight"):
+        quantized(frame(spark, [(1, [1e30])], "vec_id long, embedding array<double>"), 64).collect()
+
+
 def test_a_weak_term_is_probed_only_for_competitive_candidates(monkeypatch):
     terms = [[0, 1] if own_id % 100 == 0 else [0] for own_id in range(1000)]
     weights = [[1, 50][: len(own)] for own in terms]
