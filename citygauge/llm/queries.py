@@ -27,6 +27,9 @@ WORD_BPE = "word_bpe_49k.json"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 
+# Every document has a token, so this limit on documents never costs a sequence.
+FEWEST_SEQUENCES = Fit(max_tokens=2048, max_documents=2048)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -105,7 +108,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    docs, fit = read_table(spark, data_dir, "documents"), Fit(max_tokens=2048)
+    docs, fit = read_table(spark, data_dir, "documents"), FEWEST_SEQUENCES
     encoder = TextEncoder(spark, tokenizer_file(BYTE_BPE), end_id=0)
     pieces = cut_into_pieces(spread(docs), encoder, fit.longest_piece)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count(), fit)

@@ -114,6 +114,12 @@ def test_packing_is_whole_and_tight(texts, plain_ids, result):
     assert len({row["sequence_id"] for row in rows}) <= 1.005 * n_tokens / 2048 + 1
 
 
+def test_tiny_documents_fill_their_sequences(spark, tmp_path):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'word' AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.packed_pieces(spark, str(tmp_path)).select("sequence_id").distinct().count() == 6
+
+
 @pytest.mark.parametrize("job", ["mixed_pieces"])
 def test_mixed_sequences_are_whole_unpadded_and_in_proportion(texts, word_ids, result):
     ids, rows = {doc_id: word_ids(text) for doc_id, text in texts.items()}, result.to_pylist()
@@ -141,6 +147,17 @@ def test_vector_links(database, result):
     assert_same_rows(result.select(["vec_id", "n_links"]), stated(database, statement))
 
 
+def test_planted_vector_links_make_groups(spark, folder, tmp_path):
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    nudged = "transform(embedding, (x, i) -> float(x * (1 + 0.1 * (i % 2))))"
+    twins = vectors.where("vec_id % 10 = 3").selectExpr("vec_id + 1000000", nudged)
+    vectors.union(twins).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = queries.near_duplicate_vectors(spark, str(tmp_path)).collect()
+    assert len(rows) == vectors.count() + twins.count()
+    for own, *found in rows:
+        assert found == [own % 10 == 3, own % 1_000_000, own < 1_000_000]
+
+
 @pytest.mark.parametrize("job", ["document_likelihoods"])
 def test_likelihoods(database, result):
     rows = result.to_pylist()
