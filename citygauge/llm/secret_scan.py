@@ -151,20 +151,26 @@ class SecretScan:
 
 
 def redact(text: Column | str, spans: Column | str, mask: str = "[REDACTED]") -> Column:
-    """`text` with a `mask` in place of each stretch that `spans` cover. Null stays null."""
+    """`text` with a `mask` in place of each stretch that `spans` cover. Null stays null.
 
-    def cover(done: Column, span: Column) -> Column:
-        kept = F.substring(whole_text(text), done.end + 1, span.start - done.end)
-        is_apart = span.start >= done.end
-        parts = F.when(is_apart, F.array_append(done.parts, kept)).otherwise(done.parts)
-        return F.struct(parts.alias("parts"), F.greatest(done.end, span.end).alias("end"))
-
-    def finish(done: Column) -> Column:
-        rest = F.substr(whole_text(text), done.end + 1)
-        return F.array_join(F.array_append(done.parts, rest), mask)
+    Only texts with spans go to Python, where each is sliced once however many it has.
+    """
 
-    nothing_yet = F.expr("struct(CAST(array() AS array<string>) AS parts, 0L AS end)")
-    masked = F.when(F.size(spans) > 0, F.aggregate(spans, nothing_yet, cover, finish))
+    def mask_one(own: str, starts: list[int], ends: list[int]) -> str:
+        kept, covered = [], 0
+        for start, end in zip(starts, ends):
+            if start >= covered:
+                kept.append(own[covered:start])
+            covered = max(covered, end)
+        return mask.join([*kept, own[covered:]])
+
+    def mask_all(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        return pa.array([row[0] and mask_one(*row) for row in rows], pa.string())
+
+    spans = F.col(spans) if isinstance(spans, str) else spans
+    affected = F.when(F.size(spans) > 0, whole_text(text))
+    masked = F.arrow_udf(mask_all, "string")(affected, spans["start"], spans["end"])
     return F.coalesce(masked, text)
 
 

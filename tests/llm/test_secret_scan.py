@@ -84,5 +84,12 @@ def test_redaction_masks_overlapping_spans_once(spark):
     assert [text for _, text in masked] == [None, "clean", 'é token="#" 🙂 #', "#"]
 
 
+def test_a_hundred_thousand_spans_in_one_text_are_all_masked(spark):
+    lines = [f"{nth:032x}  file é{nth}" for nth in range(100_000)]
+    docs = scan(spark, [(1, "\n".join(lines), "r", "o")]).with_spans()
+    masked = docs.select(redact("text", "spans", "#")).first()[0]
+    assert masked.split("\n") == [f"#{line[32:]}" for line in lines]
+
+
 def test_empty_table(spark):
     assert scan(spark, []).with_spans().collect() == []
