@@ -26,6 +26,9 @@ _SEPARATOR = b"\xff"
 _NO_PIECE = -1
 _IMPOSSIBLE = -(1 << 60)
 
+# Words advance together for so many bytes. The few that are longer then go on one by one.
+_LONG_WORD = 256
+
 
 class Pieces:
     """The vocabulary of a SentencePiece model with byte fallback, as bytes with plain spaces.
@@ -108,7 +111,7 @@ class Lattice:
         # All words advance together, a byte at a time. Ties go to the longer last piece.
         self._forward, self._last_size, self._lead = np.zeros((3, self._edges.shape[1]), np.int64)
         nodes, left = self._starts[:-1], sizes
-        for step in range(1, sizes.max(initial=0) + 1):
+        for step in range(1, min(sizes.max(initial=0), _LONG_WORD) + 1):
             nodes, left = nodes[left > 0] + 1, left[left > 0] - 1
             size = np.arange(min(step, len(self._edges)), 0, -1)[:, None]
             offers = self._forward[nodes - size] + self._scores[self._edges[size - 1, nodes]]
@@ -116,34 +119,60 @@ class Lattice:
             self._forward[nodes], self._last_size[nodes] = offers[winners], size[winners[0], 0]
             offers[winners] = _IMPOSSIBLE
             self._lead[nodes] = self._forward[nodes] - offers.max(axis=0)
+        for reached, n_left in zip(nodes[left > 0].tolist(), left[left > 0].tolist()):
+            self._go_on_alone(reached + 1, reached + n_left + 1)
+
+    def _go_on_alone(self, first_node: int, stop_node: int) -> None:
+        """The forward pass over the rest of one long word, edge by edge."""
+        offsets, rows = np.nonzero(self._edges[:, first_node:stop_node].T != _NO_PIECE)
+        nodes = first_node + offsets
+        edges = map(memoryview, (nodes, rows + 1, self._scores[self._edges[rows, nodes]]))
+        self._forward[first_node:stop_node] = _IMPOSSIBLE
+        forward, last_size, lead = map(memoryview, (self._forward, self._last_size, self._lead))
+        for node, size, score in zip(*edges):
+            gain = forward[node - size] + score - forward[node]
+            if gain >= 0:
+                forward[node], last_size[node], lead[node] = forward[node] + gain, size, gain
+            elif -gain < lead[node]:
+                lead[node] = -gain
 
     def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The best ids of all words, each word's bounds among them, its score, and its lead over
         the word's second-best segmentation. No word may be empty."""
         on_path = np.zeros(len(self._forward), bool)
         nodes = self._ends
-        while len(nodes):
+        for _ in range(_LONG_WORD):
             on_path[nodes] = True
             nodes = nodes - self._last_size[nodes]
             nodes = nodes[self._last_size[nodes] > 0]
+        last_size = memoryview(self._last_size)
+        for node in nodes.tolist():
+            while last_size[node]:
+                on_path[node], node = True, node - last_size[node]
         nodes = np.flatnonzero(on_path)
         bounds = np.searchsorted(nodes, self._starts)
         ids = self._edges[self._last_size[nodes] - 1, nodes].astype(ID)
         leads = np.minimum.reduceat(self._lead[nodes], bounds[:-1])
         return ids, bounds, self._forward[self._ends], leads
 
-    def paths(self, first_word: int, stop_word: int) -> Iterator[tuple[int, list[list[int]]]]:
-        """The segmentations of some consecutive words from best to worst, by backward A* search.
+    def paths(
+        self, first_word: int, stop_word: int, n_best: int
+    ) -> Iterator[tuple[int, list[list[int]]]]:
+        """The `n_best` segmentations of some consecutive words in order, by backward A* search.
 
         Each is its loss against the best one, and the ids of each word. A partial path's loss is
-        exact because the forward score is the most that the part still missing can reach.
+        exact because the forward score is the most that the part still missing can reach. So only
+        the `n_best` first entries of the agenda can ever be needed.
         """
         bounds, sizes, ids, losses = self._incoming
         goal, tie_break = int(self._starts[first_word]) - 1, count()
         agenda = [(0, int(self._starts[stop_word]) - 1, next(tie_break), None)]
-        while agenda:
+        while agenda and n_best:
+            if len(agenda) > 16 * n_best:
+                agenda = sorted(agenda)[:n_best]
             loss, node, _, path = heapq.heappop(agenda)
             if node == goal:
+                n_best -= 1
                 yield loss, _by_word(path)
             elif bounds[node] == bounds[node + 1]:
                 heapq.heappush(agenda, (loss, node - 1, next(tie_break), (_NO_PIECE, path)))
@@ -153,13 +182,13 @@ class Lattice:
                     heapq.heappush(agenda, (loss + losses[edge], start, next(tie_break), longer))
 
     @cached_property
-    def _incoming(self) -> tuple[list[int], ...]:
+    def _incoming(self) -> tuple[memoryview, ...]:
         """The edges by end node, with what taking each costs against the node's forward score."""
         nodes, rows = np.nonzero(self._edges.T != _NO_PIECE)
         ids = self._edges[rows, nodes]
         losses = self._forward[nodes] - self._forward[nodes - rows - 1] - self._scores[ids]
         bounds = np.searchsorted(nodes, np.arange(len(self._forward) + 1))
-        return bounds.tolist(), (rows + 1).tolist(), ids.tolist(), losses.tolist()
+        return tuple(map(memoryview, (bounds, rows + 1, ids, losses)))
 
 
 def _by_word(path: tuple | None) -> list[list[int]]:

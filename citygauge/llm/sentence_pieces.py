@@ -7,7 +7,7 @@ closest. The A* search therefore runs on the lattice of just those, however long
 
 import struct
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -124,7 +124,7 @@ class Segmenter:
             between = zip([first, *(chosen + 1)], [*chosen, stop])
             parts = [b""] * (2 * len(chosen) + 1)
             parts[0::2] = [ids[id_bounds[start] : id_bounds[end]] for start, end in between]
-            for rank, (loss, word_ids) in enumerate(islice(lattice.paths(*search), n_best), 1):
+            for rank, (loss, word_ids) in enumerate(lattice.paths(*search, n_best), 1):
                 parts[1::2] = [struct.pack(f"<{len(some)}I", *some) for some in word_ids]
                 yield row, rank, (scores[stop] - scores[first] - loss) * SCORE_UNIT, b"".join(parts)
 

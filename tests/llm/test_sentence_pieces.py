@@ -66,6 +66,23 @@ def test_n_best_are_the_best_of_all_segmentations(model, scores, segmenter, text
             assert (sum(scores[piece] for piece in ids), model.decode(ids)) == (score, text)
 
 
+@pytest.mark.parametrize("letters", ["theinqu", "z", "é梦🜁ab"])
+def test_long_texts_without_spaces_are_segmented_exactly(model, scores, segmenter, letters):
+    text = "".join(random.Random(8).choices(letters, k=1500))
+    best = segmenter.segment(strings([text]), 5)
+    found = [(round(score / SCORE_UNIT), unpack(ids)) for *_, score, ids in best]
+    assert [score for score, _ in found] == best_scores(model, scores, text, 5)
+    assert len({tuple(ids) for _, ids in found}) == 5
+    for score, ids in found:
+        assert (sum(scores[piece] for piece in ids), model.decode(ids)) == (score, text)
+
+
+def test_a_million_letters_without_a_space(model, segmenter):
+    text = prose(random.Random(9), 200_000).replace(" ", "").replace(".", "")
+    found = [model.decode(unpack(ids)) for *_, ids in segmenter.segment(strings([text]), 4)]
+    assert len(text) > 990_000 and found == [text] * 4
+
+
 def test_round_trip_of_odd_and_long_texts(spark, codec):
     texts = dict(enumerate([*ODD_TEXTS, prose(random.Random(3), 250_000, "cc")]))
     docs = frame(spark, [*texts.items(), (4, texts[4]), (None, "no id")])
