@@ -10,12 +10,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from citygauge.llm.batches import mix
+from citygauge.llm.batches import mix, portions
 
 # Few coordinates allow too few different rotations, so short vectors are padded with zeros.
 _MIN_WIDTH = 64
 _BUCKETS_PER_VECTOR = 32
 _TRIAL_PAIRS = 2000
+_TRIED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,15 @@ class CrossPolytopeHash:
         n_hashes = math.ceil(math.log(max(n_vectors, 1) * _BUCKETS_PER_VECTOR, 2 * width))
         one_table = cls(width, n_hashes, 1, n_probes, seed)
 
-        first, aside = np.random.default_rng(seed).normal(size=(2, _TRIAL_PAIRS, width))
-        first = unit_rows(first)
-        aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
-        second = cosine * first + math.sqrt(1 - cosine**2) * aside
-        a, b = one_table.buckets(first)[:, 0], one_table.buckets(second)[:, 0]
-        met = ((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).mean()
-        missed = np.clip(1 - met, 1 / _TRIAL_PAIRS, 1 - 1 / _TRIAL_PAIRS)
+        random, n_met = np.random.default_rng(seed), 0
+        for some in portions([width] * _TRIAL_PAIRS, _TRIED_AT_ONCE):
+            first, aside = random.normal(size=(2, some.stop - some.start, width))
+            first = unit_rows(first)
+            aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
+            second = cosine * first + math.sqrt(1 - cosine**2) * aside
+            a, b = one_table.buckets(first)[:, 0], one_table.buckets(second)[:, 0]
+            n_met += ((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).sum()
+        missed = np.clip(_TRIAL_PAIRS - n_met, 1, _TRIAL_PAIRS - 1) / _TRIAL_PAIRS
         return replace(one_table, n_tables=math.ceil(math.log(1 - recall) / math.log(missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import ranges, run_bounds
+from citygauge.llm.batches import bounds_of, mix, ranges, run_bounds
 from citygauge.llm.cross_polytope import CrossPolytopeHash, unit_rows
 from citygauge.llm.skew import (
     HOT_KEY_ROWS,
@@ -54,6 +54,9 @@ def near_duplicates(
     nothing. Shorter vectors count as padded with zeros. Rows with a null id are left out, and of
     rows with the same id the greatest vector counts. Other columns are ignored. An empty table
     gives no rows.
+
+    The hashes are as wide as 99 % of the vectors need. A longer one is folded to that width, which
+    keeps its angles nearly, and is still verified whole.
     """
     if not (0 < cosine < 1 and 0 < recall < 1):
         raise ValueError("cosine and recall must lie between 0 and 1")
@@ -68,14 +71,15 @@ def near_duplicates(
     rows = materialize(rows.withColumns({"is_usable": is_usable, **prints}))
     usable = rows.where("is_usable")
 
-    n_vectors, dimension = usable.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    usual = "percentile_disc(0.99) WITHIN GROUP (ORDER BY size(vector))"
+    n_vectors, dimension = usable.selectExpr("count(*)", f"int(coalesce({usual}, 1))").first()
     hashing = CrossPolytopeHash.tuned(n_vectors, dimension, cosine, recall, n_probes, seed)
     distinct = usable.groupBy(_FINGERPRINT).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    home = _bucket_udf(replace(hashing, n_tables=1, n_probes=1), dimension)("vector")[0]
+    home = _bucket_udf(replace(hashing, n_tables=1, n_probes=1))("vector")[0]
     distinct = materialize(distinct.withColumn("home", home))
-    hashed = distinct.withColumn("buckets", _bucket_udf(hashing, dimension)("vector"))
+    hashed = distinct.withColumn("buckets", _bucket_udf(hashing)("vector"))
     labelled = _with_cliques(hashed, _crowd_centres(distinct, dimension, max_cliques), cosine)
     meetings = materialize(_meetings(labelled, n_probes))
     meetings = salted_join(meetings, distinct.select("id", "copies", "vector"), ["id"])
@@ -101,19 +105,38 @@ def near_duplicates(
     )
 
 
+def _unit_components(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place and the value of each component, with the vectors scaled to length 1."""
+    sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(float)
+    rows, starts = np.repeat(np.arange(len(sizes)), sizes), bounds_of(sizes)[:-1]
+    values /= np.maximum.reduceat(np.abs(values), starts)[rows]
+    values /= np.sqrt(np.add.reduceat(values * values, starts))[rows]
+    return rows, ranges(0, sizes), values
+
+
 def _unit_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)] = vectors.flatten().to_numpy()
-    return unit_rows(matrix)
+    """The first `dimension` components of the unit vectors."""
+    rows, places, values = _unit_components(vectors)
+    matrix = np.zeros((len(vectors), dimension + 1))
+    matrix[rows, np.minimum(places, dimension)] = values
+    return matrix[:, :dimension]
+
+
+def _folded(vectors: pa.Array, width: int) -> np.ndarray:
+    """The unit vectors, with the components beyond `width` added in under random signs."""
+    rows, places, values = _unit_components(vectors)
+    beyond = np.flatnonzero(places >= width)
+    values[beyond] *= np.where(mix(places[beyond].astype(np.uint64)) & 1, -1, 1)
+    cells = rows * width + places % width
+    return np.bincount(cells, values, len(vectors) * width).reshape(-1, width)
 
 
-def _bucket_udf(hashing: CrossPolytopeHash, dimension: int):
+def _bucket_udf(hashing: CrossPolytopeHash):
     step = max(_COMPONENTS_AT_ONCE // hashing.width, 1)
 
     def buckets(vectors: pa.Array) -> pa.Array:
         parts = (vectors[at : at + step] for at in range(0, len(vectors), step))
-        keys = np.concatenate([hashing.buckets(_unit_matrix(part, dimension)) for part in parts])
+        keys = np.concatenate([hashing.buckets(_folded(part, hashing.width)) for part in parts])
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys[0].size, keys.ravel())
 
     return F.arrow_udf(buckets, "array<long>")
@@ -127,7 +150,8 @@ def _crowd_centres(homed: DataFrame, dimension: int, max_crowds: int) -> np.ndar
     scaled = homed.join(F.broadcast(crowds), "home").selectExpr(
         "home", "greatest(array_max(vector), -array_min(vector)) AS scale", "posexplode(vector)"
     )
-    means = scaled.groupBy("home", "pos").agg(F.expr("avg(col / scale) AS mean")).toArrow()
+    by_place = scaled.where(F.col("pos") < dimension).groupBy("home", "pos")
+    means = by_place.agg(F.expr("avg(col / scale) AS mean")).toArrow()
     homes, row = np.unique(means["home"].to_numpy(), return_inverse=True)
     centres = np.zeros((len(homes), dimension))
     centres[row, means["pos"].to_numpy()] = means["mean"].to_numpy()
@@ -220,10 +244,11 @@ def _verify_tiles(
     """Compare the vectors of each tile, which lies between two neighbouring `bounds`."""
     names = "id", "label", "copies", "block", *_TILE
     ids, labels, copies, block, bucket, low, high = (rows[name].to_numpy() for name in names)
-    near = [
-        start + np.argwhere(units[start:stop] @ units[start:stop].T >= cosine)
-        for start, stop in pairwise(bounds.tolist())
-    ]
+    longest, near = np.maximum.reduceat(rows["vector"].value_lengths().to_numpy(), bounds[:-1]), []
+    for (start, stop), size in zip(pairwise(bounds.tolist()), longest.tolist()):
+        is_usual = size <= units.shape[1]
+        own = units[start:stop] if is_usual else _unit_matrix(rows["vector"][start:stop], size)
+        near.append(start + np.argwhere(own @ own.T >= cosine))
     a, b = np.concatenate(near).T
     is_own_tile = block[a] + block[b] == low[a] + high[a]
     is_due = is_own_tile & (ids[a] < ids[b]) & (labels[a] != labels[b])
@@ -232,7 +257,8 @@ def _verify_tiles(
     # Hashing the few vectors that link once more is cheaper than sending all their probes along.
     if len(a):
         linked, places = np.unique([a, b], return_inverse=True)
-        is_due = _least_shared_bucket(hashing.buckets(units[linked]), *places) == bucket[a]
+        probes = hashing.buckets(_folded(rows["vector"].take(linked), hashing.width))
+        is_due = _least_shared_bucket(probes, *places) == bucket[a]
         a, b = np.concatenate([a[is_due], b[is_due]]), np.concatenate([b[is_due], a[is_due]])
 
     n_links = np.bincount(a, copies[b], len(ids)).astype(np.int64)

@@ -1,10 +1,12 @@
 """Hashing finds nearly all links that comparing every pair finds, and no others."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from citygauge.llm import embedding_dedup
 from citygauge.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows
 from citygauge.llm.embedding_dedup import near_duplicates
 from tests.llm.corpus import frame, smallest_reachable
@@ -90,5 +92,21 @@ def test_crowds_chains_copies_and_odd_rows(spark):
     assert found == expected | {2000: (1, 2000), 2001: (1, 2000)}
 
 
+def test_a_few_long_vectors_link_without_widening_the_others(spark, monkeypatch):
+    rng, dimensions, tuned = np.random.default_rng(14), [], CrossPolytopeHash.tuned
+    short, long = unit_rows(rng.normal(size=(500, 64))), unit_rows(rng.normal(size=(1, 10_000)))
+    tails = [np.append(short[row], share * long) for row, share in ((0, 0.1), (1, 0.4))]
+    vectors = [*short, long[0], at_cosine(rng, long, 0.99)[0], *tails]
+
+    def recording(n_vectors, dimension, *more):
+        dimensions.append(dimension)
+        return tuned(n_vectors, dimension, *more)
+
+    monkeypatch.setattr(embedding_dedup, "CrossPolytopeHash", SimpleNamespace(tuned=recording))
+    found = run(spark, enumerate(vector.tolist() for vector in vectors))
+    linked = {own_id: group for own_id, (n_links, group) in found.items() if n_links}
+    assert (dimensions, linked) == ([64], {0: 0, 502: 0, 500: 500, 501: 500})
+
+
 def test_empty_table(spark):
     assert run(spark, []) == {}
