@@ -1,6 +1,7 @@
 """Helpers for code that works on Arrow batches inside Spark tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """`prefer_small_batches` for the actions inside, after which the session is as it was."""
+    had_limit = spark.conf.get(_BATCH_BYTES_SETTING, None) is not None
+    prefer_small_batches(spark)
+    try:
+        yield
+    finally:
+        if not had_limit:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def release_memory() -> None:
     """Give a worker's freed memory back, and let Arrow reuse NumPy's instead of hoarding more."""
     pa.default_memory_pool().release_unused()

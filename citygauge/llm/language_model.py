@@ -4,13 +4,16 @@ Tokens are the words of `words`, then one end token. Spark counts all of them. T
 most frequent ones and one token for all others, whose probability is shared out among the rare
 words by their counts. So the model is a proper distribution over an open vocabulary.
 
-Training is one pass over all documents in a few stages. In each, every task learns from its share
-by truncated backpropagation, and the results are averaged (McDonald, Hall and Mann, 2010).
+Training is one pass over all documents in a few stages. In each, every learner takes its share by
+truncated backpropagation, and the results are averaged (McDonald, Hall and Mann, 2010). A hash of
+each document decides its stage, its learner and its turn, so the input's layout doesn't matter.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import flat, portions, tally, text_portions
+from citygauge.llm.batches import flat, portions, run_bounds, small_batches, tally, text_portions
 from citygauge.llm.gru import END, Gru, GruSettings
 from citygauge.llm.skew import salted_join
 from citygauge.llm.words import whole_text, word_fingerprints
@@ -33,7 +36,8 @@ _END_PRINT = 0
 _TOKENS_AT_ONCE = 1 << 21
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _HASHED_BYTES_AT_ONCE = 128 << 10
-_AVERAGING_TASKS = 16
+# The driver adds up at most so many sums of weights, and a task about as many.
+_SUMS_AT_ONCE = 16
 _WEIGHTED = "n_tokens long, weighted binary"
 
 
@@ -105,6 +109,7 @@ class LanguageModel:
         n_frequent: int = 1 << 18,
         min_task_tokens: int = 1 << 20,
         seed: int = 0,
+        id_col: str = "doc_id",
         text_col: str = "text",
     ) -> "LanguageModel":
         """Learn from every row of `docs`. A null text counts as empty, and a repeated row again.
@@ -112,18 +117,22 @@ class LanguageModel:
         `stage_shares` are the relative numbers of documents between two averagings. A corpus is
         not split into shares of less than `min_task_tokens`, since averaging learners that each
         saw little loses much. The counts of the `n_frequent` commonest words are broadcast, and
-        those of the others joined. Without any row, the model knows no word.
+        those of the others joined. Without any row, the model knows no word. The id, if there is
+        one, only serves to deal copies of a text to different learners.
         """
-        texts = docs.select(whole_text(text_col).alias("text"))
+        drawn_by = [name for name in (id_col, text_col) if name in docs.columns]
+        texts = docs.select(F.xxhash64(*drawn_by).alias("lot"), whole_text(text_col).alias("text"))
         vocabulary = Vocabulary.count(spread(texts), max(n_frequent, settings.n_tokens))
         vector = settings.initial_vector(vocabulary.smoothed_counts(settings.n_tokens), seed)
 
-        lot, first = F.pmod(F.xxhash64("text"), F.lit(sum(stage_shares))), 0
-        n_tasks = max(vocabulary.n_tokens // min_task_tokens, 1)
-        for share in stage_shares:
-            stage = texts.where(lot.between(first, first + share - 1)).coalesce(n_tasks)
-            vector = _learn_and_average(stage, vocabulary.frequent, settings, vector)
-            first += share
+        stage_lot, first = F.pmod("lot", F.lit(sum(stage_shares))), 0
+        n_learners = max(vocabulary.n_tokens // min_task_tokens, 1)
+        texts = texts.withColumn("learner", F.pmod(F.xxhash64("lot"), F.lit(n_learners)))
+        with small_batches(docs.sparkSession):
+            for share in stage_shares:
+                stage = texts.where(stage_lot.between(first, first + share - 1))
+                vector = _average_learners(stage, n_learners, vocabulary.frequent, settings, vector)
+                first += share
         return cls(vocabulary, settings, vector)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,7 +140,8 @@ class LanguageModel:
 
         The scores are log10 probabilities, under add-a-half unigram counts and under the network.
         Known tokens occurred in training. A null or empty text is the end token alone. Every row is
-        scored, also a repeated one or one with a null id. Other columns are ignored.
+        scored, also a repeated one or one with a null id. Other columns are ignored, and an empty
+        table gives no rows.
         """
         settings, vector, frequent = self.settings, self.vector, self.vocabulary.frequent
 
@@ -206,36 +216,51 @@ def _token_prints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The token fingerprints of a task's documents, in long runs of whole documents."""
+    """The token fingerprints of some documents, in runs whose lengths don't depend on batches."""
     gathered = []
     for batch in batches:
         for portion in text_portions(batch["text"]):
             gathered.append(_token_prints(batch["text"][portion])[0])
-            if sum(map(len, gathered)) >= _TOKENS_AT_ONCE:
-                yield np.concatenate(gathered)
-                gathered = []
+            while sum(map(len, gathered)) > _TOKENS_AT_ONCE:
+                run, *gathered = np.split(np.concatenate(gathered), [_TOKENS_AT_ONCE])
+                yield run
     if gathered:
         yield np.concatenate(gathered)
 
 
+def _by_learner(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The documents of each learner in turn, from batches that are sorted by learner."""
+    parts = (
+        (batch["learner"][start].as_py(), batch[start:stop])
+        for batch in batches
+        for start, stop in pairwise(run_bounds(batch["learner"].to_numpy()).tolist())
+    )
+    return (map(itemgetter(1), own) for _, own in groupby(parts, itemgetter(0)))
+
+
 def _network_tokens(ranks: np.ndarray, settings: GruSettings) -> np.ndarray:
     """The network's numbers for places in `Vocabulary.frequent`, where -1 is a word not there."""
     tokens = np.concatenate([[END], np.arange(_FIRST_WORD, settings.n_tokens), [RARE]])
     return tokens[np.minimum(ranks, len(tokens) - 1)]
 
 
-def _learn_and_average(
-    texts: DataFrame, frequent: Broadcast, settings: GruSettings, vector: np.ndarray
+def _average_learners(
+    texts: DataFrame,
+    n_learners: int,
+    frequent: Broadcast,
+    settings: GruSettings,
+    vector: np.ndarray,
 ) -> np.ndarray:
-    """Let each task go on from `vector`, and average the results by the tokens behind them."""
+    """Let each learner go on from `vector`, and average the results by the tokens behind them."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, n_tokens = Gru(settings, vector.copy()), 0
         index = pd.Index(frequent.value[0][: settings.n_tokens])
-        for prints in _token_streams(batches):
-            network.learn(_network_tokens(index.get_indexer(prints), settings))
-            n_tokens += len(prints)
-        yield from weighted(n_tokens, network.vector.astype(np.float64) * n_tokens)
+        for own in _by_learner(batches):
+            network, n_tokens = Gru(settings, vector.copy()), 0
+            for prints in _token_streams(own):
+                network.learn(_network_tokens(index.get_indexer(prints), settings))
+                n_tokens += len(prints)
+            yield from weighted(n_tokens, network.vector.astype(np.float64) * n_tokens)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_tokens, total = 0, np.zeros(len(vector))
@@ -249,8 +274,12 @@ def _learn_and_average(
         if n_tokens:
             yield pa.record_batch({"n_tokens": [n_tokens], "weighted": [total.tobytes()]})
 
-    learned = texts.mapInArrow(learn, _WEIGHTED).repartition(_AVERAGING_TASKS)
-    sums = learned.mapInArrow(add_up, _WEIGHTED).collect()
+    dealt = texts.repartition(n_learners, "learner").sortWithinPartitions("learner", "lot")
+    sums, n_sums = dealt.mapInArrow(lambda batches: add_up(learn(batches)), _WEIGHTED), n_learners
+    while n_sums > _SUMS_AT_ONCE:
+        n_sums = math.ceil(n_sums / _SUMS_AT_ONCE)
+        sums = sums.repartition(n_sums).mapInArrow(add_up, _WEIGHTED)
+    sums = sums.collect()
     if not sums:
         return vector
     total = sum(np.frombuffer(row.weighted) for row in sums)
