@@ -5,40 +5,59 @@ so that a lost executor costs only a part of the current stage.
 """
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import prefer_small_batches
+from citygauge.llm.batches import prefer_small_batches, small_batches
 from citygauge.llm.jaccard import JaccardJoin
-from citygauge.llm.language_id import UNDETERMINED, LanguageProfiles
-from citygauge.llm.packing import Fit, cut_into_pieces, pack
-from citygauge.llm.queries import BYTE_BPE, TOXIC_FROM, read_table
+from citygauge.llm.language_id import LanguageProfiles
+from citygauge.llm.packing import cut_into_pieces, pack
+from citygauge.llm.queries import BYTE_BPE, FEWEST_SEQUENCES, TOXIC_FROM, read_table
 from citygauge.llm.secret_scan import SecretScan, redact
 from citygauge.llm.skew import column_named, lookup, unused_name
 from citygauge.llm.tokens import TextEncoder, tokenizer_file
 from citygauge.llm.toxicity import ToxicityModel, labelled_sample
 from citygauge.session import build_session, spread, work_folder
 
+logger = logging.getLogger(__name__)
+
 # Below this score a text has next to no n-gram in common with any language of the corpus.
 MIN_LANGUAGE_SCORE = 0.1
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that resemble none of the languages in the corpus's ``lang`` column.
+def keep_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the documents predicted to be in one of the `languages`, by default any that is known.
 
-    Texts that are null or have no letter go. A document's own ``lang`` may be null, and stays as it
-    is. If all are null, nothing is known and nothing stays.
+    Languages are learned from the column ``lang``, which may be null and stays as it is. Wanting
+    one that it lacks is an error. Texts that are null, empty or without a letter go. If no language
+    is known or wanted, all others stay, with a warning. Each row is judged alone on its whole text,
+    also a repeated one, and a tie goes to the language that sorts first. Other columns pass through
+    whatever their names, and an empty table stays empty.
     """
     docs, name = _for_python(docs), unused_name("found", docs)
-    judged = docs.withColumn(name, LanguageProfiles.fit(docs).identify("text"))
-    found = F.col(name)
-    is_known = (found.language != UNDETERMINED) & (found.score >= MIN_LANGUAGE_SCORE)
-    return judged.where(is_known).drop(name)
+    profiles = LanguageProfiles.fit(docs)
+    if (unknown := set(languages) - set(profiles.languages)) and not docs.isEmpty():
+        raise ValueError(f"no document is labelled {' or '.join(sorted(unknown))} to learn from")
+    if not profiles.languages:
+        logger.warning("no document has a language label, so none is judged by its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found, wanted = F.col(name), list(languages or profiles.languages)
+    is_wanted = found.language.isin(wanted) & (found.score >= MIN_LANGUAGE_SCORE)
+    return docs.withColumn(name, profiles.identify("text")).where(is_wanted).drop(name)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are toxic by a model of the folder's ``labels``. Null texts stay."""
+    """Drop documents that are toxic by a model of the folder's ``labels``.
+
+    Each row is judged alone on its whole text, also a repeated one, and a score right at the
+    threshold counts as toxic. Null and empty texts stay, and so does everything if the labels teach
+    nothing. Other columns pass through whatever their names, and an empty table stays empty.
+    """
     model = ToxicityModel.fit(labelled_sample(docs, read_table(spark, sf_dir, "labels")))
     return _for_python(docs).where(model.score("text") < TOXIC_FROM)
 
@@ -47,7 +66,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of copies and near copies.
 
     Texts without words are no copies of each other. Rows with a null id go. Of rows that share an
-    id, the one whose text sorts first stays.
+    id, the one whose text sorts first stays. Texts of any length are compared whole. Other columns
+    pass through whatever their names, and an empty table stays empty.
     """
     docs = docs.where("doc_id IS NOT NULL")
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -60,7 +80,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret found, and bring ``n_chars`` up to date. Other rows stay as they are."""
+    """Mask every secret found, and bring ``n_chars`` up to date. Other rows stay as they are.
+
+    That includes null and empty texts. Texts of any length are scanned whole, overlapping secrets
+    get one mask, and repeated rows all stay. Other columns pass through whatever their names, and
+    an empty table stays empty.
+    """
     spans = unused_name("spans", docs)
     scan = SecretScan(_for_python(docs), repository_col="doc_id", owner_col="source")
     masked = scan.with_spans(spans).withColumn("text", redact("text", spans))
@@ -71,9 +96,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids and places in sequences of 2,048 tokens.
 
-    A null text counts as empty. `citygauge.llm.packing.assemble` joins the pieces into sequences.
+    `citygauge.llm.packing.assemble` joins the pieces into sequences. A null or empty text is an end
+    id alone, and a long one is cut into pieces. Every row is packed, also a repeated one, and equal
+    lengths go in order of id. Other columns are dropped, and an empty table gives no pieces.
     """
-    fit, encoder = Fit(max_tokens=2048), TextEncoder(spark, tokenizer_file(BYTE_BPE), end_id=0)
+    fit, encoder = FEWEST_SEQUENCES, TextEncoder(spark, tokenizer_file(BYTE_BPE), end_id=0)
     pieces = cut_into_pieces(_for_python(docs), encoder, fit.longest_piece)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), docs.count(), fit)
 
@@ -84,7 +111,7 @@ def _for_python(docs: DataFrame) -> DataFrame:
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_languages),
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("secrets", redact_secrets),
@@ -92,16 +119,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, languages: Sequence[str] = ()
+) -> DataFrame:
     """Apply all stages to the ``documents`` in `sf_dir`, and return the last one's result.
 
-    Stages are written to a new `output_dir`, by default one in the shared work area.
+    Stages are written to a new `output_dir`, by default one in the shared work area. If `languages`
+    are named, only documents in those are kept.
     """
     folder = output_dir or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    options = {keep_languages: {"languages": languages}}
+    with small_batches(spark):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir, **options.get(stage, {})).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
@@ -109,5 +141,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--languages", nargs="+", default=(), help="keep only these languages")
     arguments = parser.parse_args()
-    run(build_session("corpus_pipeline"), arguments.input, arguments.output)
+    run(build_session("corpus_pipeline"), arguments.input, arguments.output, arguments.languages)
