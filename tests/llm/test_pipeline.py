@@ -51,6 +51,20 @@ def test_decisions_take_effect_and_clean_documents_stay(spark, plain_ids, tmp_pa
     assert ids == {own_id: [*plain_ids(texts[own_id]), 0] for own_id in kept}
 
 
+def test_wanted_languages_are_kept_by_prediction_and_not_by_label(spark):
+    rng, languages = random.Random(22), [*SYLLABLES] * 20
+    rows = [(n, prose(rng, 70, own), own, "s", 0) for n, own in enumerate(languages)]
+    rows += [(90, prose(rng, 70, "aa"), "bb", "s", 0), (91, prose(rng, 70, "bb"), None, "s", 0)]
+    docs = frame(spark, [*rows, (92, "12 ...", None, "s", 0)], SCHEMA)
+    kept = corpus_pipeline.keep_languages(spark, docs, "", ["bb"])
+    assert {row.doc_id for row in kept.collect()} == {*range(1, 60, 3), 91}
+
+    unlabelled = docs.selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
+    assert corpus_pipeline.keep_languages(spark, unlabelled, "").count() == len(rows)
+    with pytest.raises(ValueError, match="no document is labelled bb"):
+        corpus_pipeline.keep_languages(spark, unlabelled, "", ["bb"])
+
+
 def test_empty_table(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
