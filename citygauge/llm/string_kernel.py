@@ -1,31 +1,37 @@
-"""A support vector machine over words, with a gap-weighted subsequence kernel.
+"""A support vector machine over short stretches of text, with a gap-weighted subsequence kernel.
 
-Two words are alike if they share subsequences, and each character that a subsequence skips shrinks
-its weight (Lodhi et al., "Text classification using string kernels", 2002). So a word stays near
-itself when characters are slipped in. The kernel is normalised, and the machine works in the span
-of some landmark words (the Nyström method: Williams and Seeger, 2001).
+Two texts are alike if they share subsequences, and each character that a subsequence skips shrinks
+its weight (Lodhi et al., "Text classification using string kernels", 2002). So a text stays near
+itself when characters are slipped in. A space is a character like any other. The machine works in
+the span of some landmark texts (the Nyström method: Williams and Seeger, 2001).
+
+The kernel is normalised by the texts' lengths. That makes a margin a plain sum over a text's
+subsequences, so those of all windows of a long text follow from running sums.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from citygauge.llm.batches import GOLDEN, mix, ranges, run_bounds
+from citygauge.llm.batches import bounds_of, mix, ranges, run_bounds
+
+_TEXTS_AT_ONCE = 32
+_GAP_BITS, _HASH_BITS = 3, 22
 
-_WORDS_AT_ONCE = 256
-_GAP_BITS, _HASH_BITS = 3, 45
-MAX_LANDMARKS = 1 << (64 - _GAP_BITS - _HASH_BITS)
+# Sums along a text are in whole units of this, so a margin doesn't depend on what comes before.
+_SUM_UNIT = 2.0**-20
 
 
 class Features(NamedTuple):
-    """Sparse unit vectors: each entry is a word's weight for one subsequence."""
+    """Sparse vectors: each entry is a text's weight for the hash of one subsequence."""
 
-    word: np.ndarray
+    text: np.ndarray
     subsequence: np.ndarray
     weight: np.ndarray
 
@@ -34,62 +40,64 @@ class Features(NamedTuple):
 class SubsequenceKernel:
     """Counts subsequences of these `lengths` that skip at most `max_gaps` characters.
 
-    A word's beginning and end count as characters.
+    Subsequences are known by a hash, which one pair in four million shares.
     """
 
     lengths: tuple[int, ...] = (3, 4)
     max_gaps: int = 2
     decay: float = 0.6
 
-    def features(self, words: Sequence[str]) -> Features:
-        """The vectors whose inner products are the kernel, for up to `MAX_LANDMARKS` words."""
-        sizes = np.array([len(word) + 2 for word in words], np.int64)
-        marked = "".join(f"^{word}$" for word in words).encode("utf-32-le")
-        codes = mix(np.frombuffer(marked, "<u4").astype(np.uint64))
+    def occurrences(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each shape of subsequence its span, its gaps and its hash at every start."""
+        factors = mix(np.arange(1, max(self.lengths) + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        keyed = [codes * factor for factor in factors]
+        for length, gaps in product(self.lengths, range(self.max_gaps + 1)):
+            span = length + gaps
+            n_starts = max(len(codes) - span + 1, 0)
+            ends = keyed[0][:n_starts] + keyed[length - 1][span - 1 :]
+            for inner in combinations(range(1, span - 1), length - 2):
+                hashed = sum((own[at : at + n_starts] for own, at in zip(keyed[1:], inner)), ends)
+                yield span, gaps, hashed >> 32 - _HASH_BITS
+
+    def scale(self, sizes: np.ndarray) -> np.ndarray:
+        """What the features of texts of these sizes are multiplied by."""
+        return 0.5 / np.sqrt(sizes)
+
+    def features(self, texts: Sequence[str]) -> Features:
+        """The vectors whose inner products are the kernel."""
+        sizes = np.array([len(text) for text in texts], np.int64)
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
         room = np.repeat(sizes, sizes) - ranges(0, sizes)
-        owners = np.repeat(np.arange(len(words), dtype=np.uint64), sizes) << _HASH_BITS + _GAP_BITS
+        owners = np.repeat(np.arange(len(texts)), sizes) << _HASH_BITS
 
-        # One sort of (word, subsequence, gaps) brings a word's equal subsequences together.
+        # One sort of (text, subsequence, gaps) brings a text's equal subsequences together.
         keys = []
-        for length in self.lengths:
-            for gaps in range(self.max_gaps + 1):
-                last = length + gaps - 1
-                starts = np.flatnonzero(room > last)
-                at, tags = [codes[starts + step] for step in range(last + 1)], owners[starts] | gaps
-                for inner in combinations(range(1, last), length - 2):
-                    hashed = at[0]
-                    for step in (*inner, last):
-                        hashed = hashed * GOLDEN + at[step]
-                    keys.append(tags | (hashed >> 64 - _HASH_BITS << _GAP_BITS))
+        for span, gaps, hashed in self.occurrences(codes):
+            starts = np.flatnonzero(room >= span)
+            keys.append((owners[starts] | hashed[starts]) << _GAP_BITS | gaps)
         keys = np.sort(np.concatenate(keys))
         firsts = run_bounds(keys >> _GAP_BITS)[:-1]
         by_gaps = self.decay ** np.arange(1 << _GAP_BITS)
-        weight = np.add.reduceat(by_gaps[keys.view(np.int64) & (1 << _GAP_BITS) - 1], firsts)
-        merged = (keys[firsts] >> _GAP_BITS).view(np.int64)
-        word = merged >> _HASH_BITS
-        norms = np.sqrt(np.bincount(word, weight * weight))
-        return Features(word, merged & (1 << _HASH_BITS) - 1, weight / norms[word])
-
-    def in_blocks(self, words: Sequence[str]) -> Iterator[tuple[int, Features]]:
-        """The number and the features of a few words at a time."""
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            block = words[start : start + _WORDS_AT_ONCE]
-            yield len(block), self.features(block)
-
-    def matrix(self, words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-        """The kernel between each word and each landmark."""
+        weight = np.add.reduceat(by_gaps[keys & (1 << _GAP_BITS) - 1], firsts)
+        text, subsequence = np.divmod(keys[firsts] >> _GAP_BITS, 1 << _HASH_BITS)
+        return Features(text, subsequence, weight * self.scale(sizes)[text])
+
+    def matrix(self, texts: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
+        """The kernel between each text and each landmark."""
         marks = self.features(landmarks)
         marks = Features(*(column[np.argsort(marks.subsequence)] for column in marks))
         bounds = run_bounds(marks.subsequence)
         index, sizes = pd.Index(marks.subsequence[bounds[:-1]]), np.append(np.diff(bounds), 0)
-        blocks = []
-        for n_words, own in self.in_blocks(words):
+        matrix = np.empty((len(texts), len(landmarks)), np.float32)
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = slice(start, start + _TEXTS_AT_ONCE)
+            own = self.features(texts[some])
             found = index.get_indexer(own.subsequence)
             shared = ranges(bounds[found], sizes[found])
-            cells = np.repeat(own.word * len(landmarks), sizes[found]) + marks.word[shared]
+            cells = np.repeat(own.text * len(landmarks), sizes[found]) + marks.text[shared]
             products = np.repeat(own.weight, sizes[found]) * marks.weight[shared]
-            blocks.append(np.bincount(cells, products, n_words * len(landmarks)).astype(np.float32))
-        return np.concatenate(blocks).reshape(len(words), len(landmarks))
+            matrix[some].flat = np.bincount(cells, products, matrix[some].size)
+        return matrix
 
 
 @dataclass(frozen=True)
@@ -106,33 +114,42 @@ class KernelMachine:
         cls,
         kernel: SubsequenceKernel,
         landmarks: Sequence[str],
-        words: Sequence[str],
+        texts: Sequence[str],
         signs: np.ndarray,
         costs: np.ndarray,
     ) -> "KernelMachine":
-        """Separate `words` by their `signs`, at `costs` times the squared hinge loss."""
+        """Separate `texts` by their `signs`, at `costs` times the squared hinge loss."""
         spectrum, basis = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
         whitening = basis[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
-        points = kernel.matrix(words, landmarks) @ whitening.astype(np.float32)
+        points = kernel.matrix(texts, landmarks) @ whitening.astype(np.float32)
         points = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
         *normal, bias = _solve_svm(points, signs, costs)
 
         marks = kernel.features(landmarks)
         subsequences, place = np.unique(marks.subsequence, return_inverse=True)
-        weights = np.bincount(place, (whitening @ normal)[marks.word] * marks.weight)
+        weights = np.bincount(place, (whitening @ normal)[marks.text] * marks.weight)
         return cls(kernel, subsequences, weights, float(bias))
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """Each word's decision value: about 1 or more on one side, and -1 or less on the other."""
-        weights, sums = np.append(self.weights, 0), [np.empty(0)]
-        for n_words, own in self.kernel.in_blocks(words):
-            products = own.weight * weights[self._index.get_indexer(own.subsequence)]
-            sums.append(np.bincount(own.word, products, n_words))
-        return np.concatenate(sums) + self.bias
+    def margins(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The decision value of each window of `codes`, of which 1 and -1 bound the margin."""
+        by_shape = defaultdict(int)
+        for span, gaps, hashed in self.kernel.occurrences(codes):
+            by_shape[span, gaps] += self._table.take(hashed, mode="wrap")
+        by_span = defaultdict(int)
+        for (span, gaps), weights in by_shape.items():
+            by_span[span] += weights * np.float32(self.kernel.decay**gaps / _SUM_UNIT)
+        sums = 0
+        for span, weights in by_span.items():
+            before = bounds_of(weights.astype(np.int64))
+            past_last = np.maximum(stops - span + 1, starts)
+            sums += before.take(past_last, mode="clip") - before.take(starts, mode="clip")
+        return sums * _SUM_UNIT * self.kernel.scale(stops - starts) + self.bias
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.subsequences)
+    def _table(self) -> np.ndarray:
+        table = np.zeros(1 << _HASH_BITS, np.float32)
+        table[self.subsequences] = self.weights
+        return table
 
 
 def _solve_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -1,21 +1,21 @@
 """Toxicity scores from a subsequence string-kernel support vector machine.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult counts
-the same in a text of any length. The machine learns from labelled sentences: every word of a clean
-sentence must lie on the clean side, and the telling words of a toxic one on the other (Andrews et
-al., "Support vector machines for multiple-instance learning", 2002).
-
-Labelled rows may be whole documents. All sentences of a clean one are clean. Those of a toxic one
-are toxic if they hold a telling word, one that is rarely found outside toxic rows, and else unused.
+A sentence is covered by its windows of one to four words, and is as toxic as the worst of them. So
+an insult counts the same in a text of any length, and may be made of words that are harmless alone.
+The machine learns from labelled sentences: every window of a clean one must lie on the clean side,
+and a toxic one must have a window, its witness, on the other (Andrews et al., "Support vector
+machines for multiple-instance learning", 2002). Windows are also the landmarks.
+
+The first witnesses are the windows that are rarely found outside toxic rows. After each fit, the
+machine adds the best window of each toxic row that it already leans to, and the clean windows that
+come nearest to the boundary. Labelled rows may also be whole documents.
 """
 
 import math
-import re
 import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +24,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from citygauge.llm.batches import (
-    PerWorker,
-    WordMemo,
-    bounds_of,
-    ranges,
-    release_memory,
-    run_bounds,
-    tally,
-    text_portions,
-)
+from citygauge.llm.batches import GOLDEN, PerWorker, ranges, release_memory, tally, text_portions
+from citygauge.llm.letter_stream import LetterStream, letter_table
 from citygauge.llm.string_kernel import KernelMachine, SubsequenceKernel
 from citygauge.llm.words import shingle_sets, whole_text
 from citygauge.session import materialize
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_SENTENCE_END = r"[.!?]\s|\n"
-_LONGEST_WORD = 32
-_SHORTEST_SPELLED_OUT = 4
+WINDOW_WORDS = 4
+
+_WORDS_AT_ONCE = 4096
 _STEM_LENGTHS = (4, 5, 6, 7)
 
-# How many times more often a telling word occurs in toxic rows than in clean ones, at least.
+# How many times more often a first witness occurs in toxic rows than in clean ones, at least.
 _MIN_LIFT = 25
-_MINING_PASSES = 3
+_MINING_PASSES = 4
 _SCORE_SLOPE = 3.0
 _MACHINE = pa.schema(
     {"subsequences": pa.list_(pa.int64()), "weights": pa.list_(pa.float64()), "bias": pa.float64()}
@@ -71,7 +62,7 @@ class ToxicityModel:
         """Learn, in one task, from a bounded `sample` of sentences or documents.
 
         Its columns are ``text`` and the flag ``toxic``, as `labelled_sample` gives them. Copies and
-        near copies count once. If no word tells the two kinds apart, as when either is missing,
+        near copies count once. If nothing tells the two kinds apart, as when either is missing,
         the model finds nothing toxic.
         """
 
@@ -80,9 +71,7 @@ class ToxicityModel:
             texts, order = rows["text"].combine_chunks(), np.argsort(rows["lot"].to_numpy())
             is_toxic = rows["toxic"].to_numpy()[order]
             kinds = (_without_copies(texts.take(order[kind])) for kind in (is_toxic, ~is_toxic))
-            insults, harmless = _label_sentences(*kinds)
-            release_memory()
-            machine = _train(insults, harmless, kernel, n_landmarks, cost, seed)
+            machine = Lesson(*kinds).train(kernel, n_landmarks, cost, seed)
             columns = [[machine.subsequences], [machine.weights], [machine.bias]]
             return pa.table(columns, schema=_MACHINE)
 
@@ -97,25 +86,19 @@ class ToxicityModel:
 
         A text that is null, empty or without letters scores 0. Equal texts score the same.
         """
-        memo = PerWorker(SparkSession.active(), lambda: WordMemo(self._token_scores, pa.float64()))
+        is_letter = PerWorker(SparkSession.active(), letter_table)
 
         def score_all(texts: pa.Array) -> pa.Array:
-            scores = np.zeros(len(texts))
+            worst = np.full(len(texts), -np.inf)
             for portion in text_portions(texts):
-                tokens, rows = _tokens(texts[portion])
-                token_scores, places = memo.get().lookup(tokens)
-                np.maximum.at(scores[portion], rows, token_scores.to_numpy()[places])
-            return pa.array(scores)
+                stream = LetterStream.of(texts[portion], is_letter.get())
+                for words, margins in _window_margins(self.machine, stream, 0, len(stream.rows)):
+                    np.maximum.at(worst[portion], stream.rows[words], margins.max(axis=0))
+            return pa.array(0.5 + 0.5 * np.tanh(0.5 * _SCORE_SLOPE * worst))
 
         # Marked non-deterministic so that Catalyst doesn't repeat the call inside filters.
         return F.arrow_udf(score_all, "double").asNondeterministic()(whole_text(text))
 
-    def _token_scores(self, tokens: pa.Array) -> pa.Array:
-        words, n_words = _readings(tokens)
-        worst, margins = np.full(len(tokens), -np.inf), self.machine.margins(words)
-        np.maximum.at(worst, np.repeat(np.arange(len(tokens)), n_words), margins)
-        return pa.array(0.5 + 0.5 * np.tanh(0.5 * _SCORE_SLOPE * worst))
-
 
 def labelled_sample(
     docs: DataFrame,
@@ -148,40 +131,18 @@ def labelled_sample(
     return texts.join(F.broadcast(ids), "id").select("text", "toxic")
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What stands between spaces, in lower case, and also words that are s p e l l e d out."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    tokens = pc.ascii_trim(split.flatten(), string.punctuation)
-    rows = split.value_parent_indices().to_numpy()
-    is_single = pc.utf8_length(tokens).to_numpy() == 1
-    singles = np.flatnonzero(is_single)
-    bounds = run_bounds(singles - np.arange(len(singles)) + rows[singles])
-    is_long = np.diff(bounds) >= _SHORTEST_SPELLED_OUT
-    starts, sizes = singles[bounds[:-1][is_long]], np.diff(bounds)[is_long]
-    letters = pa.ListArray.from_arrays(bounds_of(sizes), tokens.take(ranges(starts, sizes)))
-    spelled_out = pc.binary_join(letters, pa.scalar("", tokens.type))
-    return pa.concat_arrays([tokens, spelled_out]), np.append(rows, rows[starts])
-
-
-def _readings(tokens: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The words that tokens can be read as, and how many each has.
-
-    Those are its runs of letters and all of them joined, so that punctuation hides no insult,
-    whether around it or inside. Overlong words are read in overlapping windows.
-    """
-
-    def read(token: str) -> list[str]:
-        if token.isalpha() and len(token) <= _LONGEST_WORD:
-            return [token]
-        runs, stride = _LETTERS.findall(token), _LONGEST_WORD // 2
-        return [
-            word[start : start + _LONGEST_WORD]
-            for word in dict.fromkeys([*runs, "".join(runs)] if runs else [])
-            for start in range(0, max(len(word) - stride, 1), stride)
-        ]
-
-    readings = [read(token) for token in tokens.to_numpy(zero_copy_only=False)]
-    return list(chain.from_iterable(readings)), np.array([len(some) for some in readings], np.int64)
+def _window_margins(
+    machine: KernelMachine, stream: LetterStream, first: int, stop: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some words at a time, and the margins of the windows that they start, a row per length."""
+    for start in range(first, stop, _WORDS_AT_ONCE):
+        words = np.arange(start, min(start + _WORDS_AT_ONCE, stop))
+        lasts = words + np.arange(WINDOW_WORDS)[:, None]
+        is_whole = (lasts < stop) & (stream.rows.take(lasts, mode="clip") == stream.rows[words])
+        starts, stops = stream.cuts[words], stream.cuts[np.minimum(lasts + 1, stop)] + 1
+        codes = stream.codes[starts[0] : stops[-1, -1]]
+        margins = machine.margins(codes, starts - starts[0], stops - starts[0])
+        yield words, np.where(is_whole, margins, -np.inf)
 
 
 def _without_copies(texts: pa.Array) -> pa.Array:
@@ -194,121 +155,174 @@ def _without_copies(texts: pa.Array) -> pa.Array:
     return texts.filter(pa.array(is_new, pa.bool_()))
 
 
-def _word_sets(texts: pa.Array, numbers: dict[str, int]) -> Iterator[np.ndarray]:
-    """The distinct pairs of text and word, as two rows, for some texts at a time.
-
-    New words are added to `numbers`.
-    """
-    for portion in text_portions(texts):
-        tokens, rows = _tokens(texts[portion])
-        tokens = tokens.dictionary_encode()
-        words, n_words = _readings(tokens.dictionary)
-        words = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
-        places = tokens.indices.to_numpy()
-        read = words[ranges(bounds_of(n_words)[places], n_words[places])]
-        pairs = tally(np.repeat(rows + portion.start, n_words[places]) << 32 | read)[0]
-        yield np.array(np.divmod(pairs, 1 << 32), np.int32)
-
-
-def _label_sentences(toxic: pa.Array, clean: pa.Array) -> tuple[Counter, Counter]:
-    """How many toxic sentences have each telling word, and how many clean ones each other word."""
-    numbers = {}
-    kinds = [list(_word_sets(texts, numbers)) for texts in (toxic, clean)]
-    sizes = [sum(pairs.size for pairs in kind) for kind in kinds]
-    if not all(sizes):
-        return Counter(), Counter()
-    is_telling = _find_telling(pa.array(numbers.keys()), *kinds, share=sizes[0] / sum(sizes))
-
-    def sentence_counts(texts: pa.Array, is_wanted: np.ndarray) -> Counter:
-        counts = np.zeros(len(is_wanted), np.int64)
-        for portion in text_portions(texts):
-            sentences = pc.split_pattern_regex(texts[portion], _SENTENCE_END).flatten()
-            for _, found in _word_sets(sentences, numbers):
-                counts += np.bincount(found, minlength=len(counts))[: len(counts)] * is_wanted
-        return Counter({word: count for word, count in zip(numbers, counts.tolist()) if count})
-
-    return sentence_counts(toxic, is_telling), sentence_counts(clean, ~is_telling)
-
-
-def _find_telling(
-    words: pa.Array, in_toxic: list[np.ndarray], in_clean: list[np.ndarray], share: float
-) -> np.ndarray:
-    """Which words keep to toxic rows far beyond the `share` of those, alone or by their stem.
-
-    Among many words some do so by luck. So weaker evidence counts only for words that account for
-    several toxic rows which have no better explanation.
-    """
-    by_luck = math.log(len(words))
-
-    def evidence_of(group: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
-        """The log likelihood ratio that each word's group favours toxic rows, if it much does."""
-        counts = np.zeros((2, len(words)), np.int64)
-        for count, kind in zip(counts, (in_toxic, in_clean)):
-            for rows, found in kind:
-                pairs = tally((rows.astype(np.int64) << 32 | group[found])[is_counted[found]])[0]
-                count += np.bincount(pairs & 0xFFFFFFFF, minlength=len(words))
-        toxic, clean = counts[:, group]
+class Lesson:
+    """Labelled rows as one stream of words, the toxic rows first."""
+
+    def __init__(self, toxic: pa.Array, clean: pa.Array):
+        texts, is_letter = pa.concat_arrays([toxic, clean]), letter_table()
+        portions = list(text_portions(texts))
+        parts = [LetterStream.of(texts[portion], is_letter) for portion in portions]
+        self._stream = LetterStream.joined(parts, [portion.start for portion in portions])
+        self._n_toxic_rows = len(toxic)
+        self._n_words = len(self._stream.rows)
+        self._n_toxic_words = int(np.searchsorted(self._stream.rows, len(toxic)))
+        # Labels may be wrong, so a window that touches a first witness never counts as clean.
+        self._is_witness = np.zeros(self._n_words + WINDOW_WORDS, bool)
+        self._has_witness = np.zeros(len(texts), bool)
+
+    def train(
+        self, kernel: SubsequenceKernel, n_landmarks: int, cost: float, seed: int
+    ) -> KernelMachine:
+        """Most clean windows are far from the boundary, so only those that come near are added."""
+        toxic, clean, vocabulary = self._first_examples(n_landmarks)
+        release_memory()
+        if not toxic or not clean:
+            return KernelMachine(kernel, np.empty(0, np.int64), np.empty(0), -1.0)
+        plain = [window for window, _ in toxic.most_common()]
+        n_disguises = min(2 * n_landmarks, 32 * len(plain))
+        toxic |= Counter(_disguises(toxic, n_disguises, vocabulary, seed))
+
+        landmarks = plain[: n_landmarks // 2] + list(clean)[: n_landmarks // 8]
+        for passes_left in reversed(range(_MINING_PASSES + 1)):
+            examples = {window: toxic[window] for window in sorted(toxic - clean)} | clean
+            signs = np.array([-1.0 if window in clean else 1.0 for window in examples])
+            costs = cost * (1 + np.log(list(examples.values())))
+            machine = KernelMachine.fit(kernel, landmarks, list(examples), signs, costs)
+            if passes_left:
+                hardest = self._hardest_clean(machine, 2 * n_landmarks)
+                clean, toxic = clean | hardest, toxic | self._witnesses(machine)
+                fresh = [window for window in hardest if window not in landmarks]
+                landmarks += fresh[: (n_landmarks - len(landmarks)) // passes_left]
+        return machine
+
+    def _hardest_clean(self, machine: KernelMachine, n_wanted: int) -> Counter:
+        """The distinct clean windows that reach furthest into the margin, and their counts."""
+        hardest = np.empty((4, 0))
+        rest = self._n_toxic_words, self._n_words
+        for words, margins in _window_margins(machine, self._stream, *rest):
+            spanned = self._is_witness[words + np.arange(WINDOW_WORDS)[:, None]]
+            floor = hardest[0, 0] if hardest.shape[1] == n_wanted else -1
+            extra, place = np.nonzero((margins >= floor) & ~np.logical_or.accumulate(spanned))
+            found = np.stack([margins[extra, place], words[place], extra + 1, np.ones(len(place))])
+            found = np.hstack([hardest, found])
+            # Equal windows have exactly equal margins.
+            _, firsts, kinds = np.unique(found[0], return_index=True, return_inverse=True)
+            hardest = np.vstack([found[:3, firsts], np.bincount(kinds, found[3])])[:, -n_wanted:]
+        listed = hardest[1:, ::-1].astype(np.int64).T.tolist()
+        return Counter({self._stream.window(word, n_words): n for word, n_words, n in listed})
+
+    def _witnesses(self, machine: KernelMachine) -> Counter:
+        """The best window of each toxic row, if that lies on the toxic side."""
+        best = {}
+        for words, margins in _window_margins(machine, self._stream, 0, self._n_toxic_words):
+            for extra, place in np.argwhere(margins > 0).tolist():
+                row, found = self._stream.rows[words[place]], (margins[extra, place], words[place])
+                best[row] = max(best.get(row, ()), (*found, extra + 1))
+        return Counter(self._stream.window(word, n_words) for _, word, n_words in best.values())
+
+    def _first_examples(self, n_clean: int) -> tuple[Counter, Counter, pa.Array]:
+        """The first witnesses and the commonest clean words, with their counts, and all words."""
+        encoded = self._stream.words().dictionary_encode()
+        if not 0 < self._n_toxic_words < self._n_words:
+            return Counter(), Counter(), encoded.dictionary
+        kinds, by_luck = encoded.indices.to_numpy(), math.log(len(encoded.dictionary))
+        evidence = self._word_evidence(kinds, encoded.dictionary, by_luck)
+        toxic = self._as_witnesses(np.flatnonzero((evidence > by_luck + 4)[kinds]), 1)
+        # A longer phrase says more exactly what is toxic than a part of it does.
+        for n_words in range(WINDOW_WORDS, 1, -1):
+            toxic += self._as_witnesses(self._telling_phrases(kinds, n_words), n_words)
+        is_needed = self._explaining_the_rest(kinds, evidence * (evidence > by_luck / 2))
+        toxic += self._as_witnesses(np.flatnonzero(is_needed[kinds]), 1)
+
+        is_clean = ~self._is_witness[self._n_toxic_words : self._n_words]
+        found, counts = tally(kinds[self._n_toxic_words :][is_clean])
+        common = np.argsort(-counts, kind="stable")[:n_clean]
+        words = encoded.dictionary.take(found[common]).to_pylist()
+        windows = (f"{word.decode('utf-32-le')} " for word in words)
+        return toxic, Counter(dict(zip(windows, counts[common].tolist()))), encoded.dictionary
+
+    def _as_witnesses(self, firsts: np.ndarray, n_words: int) -> Counter:
+        """Mark the windows that start at `firsts`, and count those in toxic rows."""
+        self._is_witness[ranges(firsts, np.full(len(firsts), n_words))] = True
+        firsts = firsts[firsts < self._n_toxic_words]
+        self._has_witness[self._stream.rows[firsts]] = True
+        return Counter(self._stream.window(first, n_words) for first in firsts.tolist())
+
+    def _word_evidence(self, kinds: np.ndarray, words: pa.Array, by_luck: float) -> np.ndarray:
+        """How strongly each of the distinct `words` keeps to toxic rows, alone or by its stem."""
+        rows, found = _distinct_pairs(self._stream.rows, kinds)
+        evidence = own = self._evidence(rows, found, len(words))
+        # A word that tells by itself says nothing about others with its stem.
+        is_counted = (own <= 3 * by_luck)[found]
+        for length in _STEM_LENGTHS:
+            stems = pc.binary_slice(words, 0, 4 + 4 * length).dictionary_encode().indices.to_numpy()
+            pairs = _distinct_pairs(rows[is_counted], stems[found[is_counted]])
+            evidence = np.maximum(evidence, self._evidence(*pairs, len(words))[stems] * (own > 0))
+        return evidence
+
+    def _explaining_the_rest(self, kinds: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        """Which words with some `evidence` account for several toxic rows that have no witness.
+
+        Among many words some keep to toxic rows by luck, so weak evidence counts only this way.
+        """
+        rows, found = self._stream.rows[: self._n_toxic_words], kinds[: self._n_toxic_words]
+        is_open = ~self._has_witness[rows] & (evidence > 0)[found]
+        rows, found = _distinct_pairs(rows[is_open], found[is_open])
+        is_needed = np.zeros(len(evidence), bool)
+        while True:
+            n_explained = np.bincount(found, minlength=len(evidence))
+            best = np.argmax(evidence * n_explained * (n_explained > 1))
+            if n_explained[best] < 2:
+                return is_needed
+            is_needed[best], is_open = True, ~np.isin(rows, rows[found == best])
+            rows, found = rows[is_open], found[is_open]
+
+    def _telling_phrases(self, kinds: np.ndarray, n_words: int) -> np.ndarray:
+        """Where the phrases start that keep to the toxic rows which have no witness yet."""
+        rows, n_starts = self._stream.rows, max(self._n_words - n_words + 1, 0)
+        keys = np.zeros(n_starts, np.uint64)
+        for nth in range(n_words):
+            keys *= GOLDEN
+            keys += kinds[nth : nth + n_starts].view(np.uint32)
+        is_open = (rows[:n_starts] == rows[n_words - 1 :]) & ~self._has_witness[rows[:n_starts]]
+
+        seen, counts = tally(keys[: self._n_toxic_words][is_open[: self._n_toxic_words]])
+        repeated = pa.array(seen[counts > 1])
+        phrases = pc.index_in(pa.array(keys), repeated).fill_null(-1).to_numpy()
+        firsts = np.flatnonzero(is_open & (phrases >= 0))
+        evidence = self._evidence(*_distinct_pairs(rows[firsts], phrases[firsts]), len(repeated))
+        return firsts[evidence[phrases[firsts]] > math.log(self._n_words) + 4]
+
+    def _evidence(self, rows: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.ndarray:
+        """The log likelihood ratio that each kind favours toxic rows, if it much does."""
+        is_toxic, share = rows < self._n_toxic_rows, self._n_toxic_words / self._n_words
+        toxic, clean = (np.bincount(kinds[own], minlength=n_kinds) for own in (is_toxic, ~is_toxic))
         rate = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
         log_ratio = toxic * np.log(rate / share) + clean * np.log((1 - rate) / (1 - share))
         return log_ratio * (toxic / share >= _MIN_LIFT * clean / (1 - share))
 
-    # A word that tells by itself says nothing about others with its stem.
-    evidence = own = evidence_of(np.arange(len(words)), np.ones(len(words), bool))
-    for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()
-        shared = evidence_of(stems.indices.to_numpy(), own <= 3 * by_luck)
-        evidence = np.maximum(evidence, shared * (own > 0))
-
-    is_telling = evidence > by_luck + 4
-    rows, found = np.hstack([pairs[:, evidence[pairs[1]] > by_luck / 2] for pairs in in_toxic])
-    while True:
-        is_open = ~np.isin(rows, rows[is_telling[found]])
-        rows, found = rows[is_open], found[is_open]
-        n_explained = np.bincount(found, minlength=len(words))
-        best = np.argmax(evidence * n_explained * (n_explained > 1))
-        if n_explained[best] < 2:
-            return is_telling
-        is_telling[best] = True
-
-
-def _train(
-    insults: Counter,
-    harmless: Counter,
-    kernel: SubsequenceKernel,
-    n_landmarks: int,
-    cost: float,
-    seed: int,
-) -> KernelMachine:
-    """Most harmless words are far from the boundary, so only those that come near are added."""
-    if not insults or not harmless:
-        return KernelMachine(kernel, np.empty(0, np.int64), np.empty(0), -1.0)
-    random = np.random.default_rng(seed)
-    plain = [word for word, _ in insults.most_common(4 * n_landmarks)]
-    shares = np.array([insults[word] for word in plain]) ** 0.5
-    n_disguises = min(2 * n_landmarks, 16 * len(plain))
-    drawn = random.choice(len(plain), n_disguises, p=shares / shares.sum())
-    disguised = [_slip_in(plain[nth], random) for nth in drawn]
-    positives = [word for word in dict.fromkeys(plain + disguised) if word not in harmless]
-
-    pool = np.array([word for word, _ in harmless.most_common()], object)
-    landmarks, active = plain[: n_landmarks // 2], np.arange(min(len(pool), n_landmarks))
-    nearest = active[: n_landmarks // 8]
-    for passes_left in reversed(range(_MINING_PASSES + 1)):
-        words = [*positives, *pool[active]]
-        signs = np.where(np.arange(len(words)) < len(positives), 1.0, -1.0)
-        costs = cost * (1 + np.log([insults[word] or harmless[word] or 1 for word in words]))
-        machine = KernelMachine.fit(kernel, [*landmarks, *pool[nearest]], words, signs, costs)
-        if passes_left:
-            margins = machine.margins(pool)
-            hardest = np.argsort(-margins, kind="stable")[: 2 * n_landmarks]
-            active = np.union1d(active, hardest[margins[hardest] > -1])
-            room = (n_landmarks - len(landmarks) - len(nearest)) // passes_left
-            nearest = np.append(nearest, hardest[~np.isin(hardest, nearest)][:room])
-    return machine
-
-
-def _slip_in(word: str, random: np.random.Generator) -> str:
-    """`word` with a letter doubled or a foreign one inserted, as people do to get past filters."""
-    place = random.integers(1, max(len(word), 2))
-    letter = random.choice([word[place - 1], random.choice(list(string.ascii_lowercase))])
-    return word[:place] + letter + word[place:]
+
+def _distinct_pairs(rows: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    pairs = np.stack([kinds, rows], axis=1, dtype="<i4").view("<i8").ravel()
+    pairs.sort()
+    is_new = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
+    return pairs[is_new].view("<i4").reshape(-1, 2).T[::-1]
+
+
+def _disguises(toxic: Counter, n_wanted: int, vocabulary: pa.Array, seed: int) -> set[str]:
+    """Windows with a letter doubled or a character slipped in, as people do to get past filters.
+
+    One in which that makes a word of the `vocabulary` may well be harmless, and is left out.
+    """
+    random, windows = np.random.default_rng(seed), list(toxic)
+    shares, disguised = np.sqrt(list(toxic.values())), {}
+    for nth in random.choice(len(windows), n_wanted, p=shares / shares.sum()):
+        window = windows[nth]
+        place = random.integers(2, max(len(window) - 1, 3))
+        slipped = random.choice([window[place - 1], random.choice([*string.ascii_lowercase]), " "])
+        disguise = window[:place] + slipped + window[place:]
+        made = set(disguise.split()) - set(window.split())
+        disguised[disguise] = {f" {word}".encode("utf-32-le") for word in made}
+    all_made = pa.array(set().union(*disguised.values()), pa.binary())
+    known = set(all_made.filter(pc.is_in(all_made, vocabulary)).to_pylist())
+    return {disguise for disguise, made in disguised.items() if made and made.isdisjoint(known)}
