@@ -12,8 +12,6 @@ each document decides its stage, its learner and its turn, so the input's layout
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citygauge.llm.batches import flat, portions, run_bounds, small_batches, tally, text_portions
+from citygauge.llm.batches import flat, portions, small_batches, tally, text_portions
 from citygauge.llm.gru import END, Gru, GruSettings
 from citygauge.llm.skew import salted_join
 from citygauge.llm.words import whole_text, word_fingerprints
@@ -114,11 +112,11 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every row of `docs`. A null text counts as empty, and a repeated row again.
 
-        `stage_shares` are the relative numbers of documents between two averagings. A corpus is
-        not split into shares of less than `min_task_tokens`, since averaging learners that each
-        saw little loses much. The counts of the `n_frequent` commonest words are broadcast, and
-        those of the others joined. Without any row, the model knows no word. The id, if there is
-        one, only serves to deal copies of a text to different learners.
+        `stage_shares` are the relative numbers of documents between two averagings. A stage has a
+        learner for every `min_task_tokens`, since averaging learners that each saw little loses
+        much. The counts of the `n_frequent` commonest words are broadcast, and those of the others
+        joined. Without any row, the model knows no word. The id, if there is one, only serves to
+        deal copies of a text to different learners.
         """
         drawn_by = [name for name in (id_col, text_col) if name in docs.columns]
         texts = docs.select(F.xxhash64(*drawn_by).alias("lot"), whole_text(text_col).alias("text"))
@@ -126,11 +124,11 @@ class LanguageModel:
         vector = settings.initial_vector(vocabulary.smoothed_counts(settings.n_tokens), seed)
 
         stage_lot, first = F.pmod("lot", F.lit(sum(stage_shares))), 0
-        n_learners = max(vocabulary.n_tokens // min_task_tokens, 1)
-        texts = texts.withColumn("learner", F.pmod(F.xxhash64("lot"), F.lit(n_learners)))
         with small_batches(docs.sparkSession):
             for share in stage_shares:
                 stage = texts.where(stage_lot.between(first, first + share - 1))
+                n_tokens = vocabulary.n_tokens * share // sum(stage_shares)
+                n_learners = max(n_tokens // min_task_tokens, 1)
                 vector = _average_learners(stage, n_learners, vocabulary.frequent, settings, vector)
                 first += share
         return cls(vocabulary, settings, vector)
@@ -228,16 +226,6 @@ def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(gathered)
 
 
-def _by_learner(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The documents of each learner in turn, from batches that are sorted by learner."""
-    parts = (
-        (batch["learner"][start].as_py(), batch[start:stop])
-        for batch in batches
-        for start, stop in pairwise(run_bounds(batch["learner"].to_numpy()).tolist())
-    )
-    return (map(itemgetter(1), own) for _, own in groupby(parts, itemgetter(0)))
-
-
 def _network_tokens(ranks: np.ndarray, settings: GruSettings) -> np.ndarray:
     """The network's numbers for places in `Vocabulary.frequent`, where -1 is a word not there."""
     tokens = np.concatenate([[END], np.arange(_FIRST_WORD, settings.n_tokens), [RARE]])
@@ -254,13 +242,12 @@ def _average_learners(
     """Let each learner go on from `vector`, and average the results by the tokens behind them."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, n_tokens = Gru(settings, vector.copy()), 0
         index = pd.Index(frequent.value[0][: settings.n_tokens])
-        for own in _by_learner(batches):
-            network, n_tokens = Gru(settings, vector.copy()), 0
-            for prints in _token_streams(own):
-                network.learn(_network_tokens(index.get_indexer(prints), settings))
-                n_tokens += len(prints)
-            yield from weighted(n_tokens, network.vector.astype(np.float64) * n_tokens)
+        for prints in _token_streams(batches):
+            network.learn(_network_tokens(index.get_indexer(prints), settings))
+            n_tokens += len(prints)
+        yield from weighted(n_tokens, network.vector.astype(np.float64) * n_tokens)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_tokens, total = 0, np.zeros(len(vector))
@@ -274,8 +261,9 @@ def _average_learners(
         if n_tokens:
             yield pa.record_batch({"n_tokens": [n_tokens], "weighted": [total.tobytes()]})
 
-    dealt = texts.repartition(n_learners, "learner").sortWithinPartitions("learner", "lot")
-    sums, n_sums = dealt.mapInArrow(lambda batches: add_up(learn(batches)), _WEIGHTED), n_learners
+    learner = F.pmod(F.xxhash64("lot"), F.lit(n_learners)).cast("int")
+    dealt = texts.repartitionById(n_learners, learner).sortWithinPartitions("lot")
+    sums, n_sums = dealt.mapInArrow(learn, _WEIGHTED), n_learners
     while n_sums > _SUMS_AT_ONCE:
         n_sums = math.ceil(n_sums / _SUMS_AT_ONCE)
         sums = sums.repartition(n_sums).mapInArrow(add_up, _WEIGHTED)
