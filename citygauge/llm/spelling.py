@@ -126,11 +126,11 @@ def passing_edits(words: DataFrame, bits_per_letter: float, max_filter_bytes: in
         stop = min(first + per_pass, n_blocks)
         shortest, longest = shards.lengths_in(first, stop)
         concerned = words.where(F.length("word").between(shortest, longest + 1))
-        filters = words.sparkSession.sparkContext.broadcast(_fill(concerned, shards, first, stop))
-        passes.append(_probe(concerned, filters, alphabet))
+        blocks = words.sparkSession.sparkContext.broadcast(_fill(concerned, shards, first, stop))
+        passes.append(_probe(concerned, alphabet, shards, first, blocks))
         if stop < n_blocks:
             passes[-1] = materialize(passes[-1])
-            filters.destroy()
+            blocks.destroy()
     return reduce(DataFrame.union, passes)
 
 
@@ -153,7 +153,7 @@ def _survey(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return key[is_code], letters
 
 
-def _fill(words: DataFrame, shards: Shards, first_block: int, stop_block: int) -> Filters:
+def _fill(words: DataFrame, shards: Shards, first_block: int, stop_block: int) -> np.ndarray:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, some in _spellings(batches):
             block, bits = shards.block_of(some.lengths, some.hashes), bits_of(some.hashes)
@@ -164,13 +164,16 @@ def _fill(words: DataFrame, shards: Shards, first_block: int, stop_block: int) -
     filled = marks.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
     blocks = np.zeros(stop_block - first_block, np.int64)
     blocks[filled["block"].to_numpy() - first_block] = filled["bits"].to_numpy()
-    return Filters(shards, first_block, blocks.view(np.uint64))
+    return blocks.view(np.uint64)
 
 
-def _probe(words: DataFrame, filters: Broadcast, alphabet: np.ndarray) -> DataFrame:
+def _probe(
+    words: DataFrame, alphabet: np.ndarray, shards: Shards, first_block: int, blocks: Broadcast
+) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = Filters(shards, first_block, blocks.value)
         for rows, some in _spellings(batches):
-            for passing in map(filters.value.passing, some.edits(alphabet)):
+            for passing in map(filters.passing, some.edits(alphabet)):
                 for portion in portions(passing.length + 1, _SPELLED_AT_ONCE):
                     edits = passing.only(portion)
                     edited = rows.take(some.word_at[edits.place])

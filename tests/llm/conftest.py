@@ -1,6 +1,9 @@
 """Fixtures of the corpus operators' tests."""
 
+import pickle
+
 import pytest
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from citygauge.llm.queries import BYTE_BPE, WORD_BPE
@@ -8,6 +11,18 @@ from citygauge.llm.skew import HOT_KEY_ROWS, MAX_LOOKUP_BYTES
 from citygauge.llm.tokens import tokenizer_file
 
 
+@pytest.fixture(autouse=True)
+def only_plain_broadcasts(monkeypatch):
+    """Executors have no copy of the package, and a broadcast, unlike a task, doesn't bring one."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"citygauge" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture
 def as_if_skewed(spark):
     """Make small tables take the paths of huge ones: few rows are hot, and lookups shuffle."""
