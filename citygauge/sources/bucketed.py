@@ -12,8 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from citygauge.session import locate
 from citygauge.settings import store_buckets
-from citygauge.sources.versioned import VersionedTable, locate
+from citygauge.sources.versioned import VersionedTable
 
 
 class BucketedTable(VersionedTable):

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citygauge.operators.key_ranges import single_keys
-from citygauge.session import no_rows
+from citygauge.session import find_paths, locate, no_rows
 from citygauge.settings import PART_ROWS
-from citygauge.sources.versioned import VersionedTable, find_paths, locate
+from citygauge.sources.versioned import VersionedTable
 
 # These bound the list of parts, which the driver holds and every task searches, to 8 MB of keys.
 # Once there are so many parts, they grow instead of being split.

@@ -15,10 +15,11 @@ from citygauge.operators.latest_store import MEMBER_LOG_FIELDS, SET_KEYS, merge_
 from citygauge.operators.packets import IS_MEASURED, PacketLog, Routes, samples_of
 from citygauge.operators.quality import parse_rules
 from citygauge.schemas import INPUT_TABLES
+from citygauge.session import find_paths
 from citygauge.sources.bucketed import BucketedTable
 from citygauge.sources.feeds import Feed, together
 from citygauge.sources.ranged import RangedTable
-from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
+from citygauge.sources.versioned import UpsertTable, VersionedTable
 
 # Jobs add to these tables, and replace the others.
 _APPENDED_TABLES = ("packets",)

@@ -14,7 +14,7 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citygauge.session import no_rows, work_folder
+from citygauge.session import find_paths, locate, no_rows, work_folder
 from citygauge.sources.feeds import Feed
 
 _COMMIT = re.compile(r"(commit=(\d+)-\w+)/_SUCCESS$")
@@ -23,18 +23,6 @@ _COMMIT = re.compile(r"(commit=(\d+)-\w+)/_SUCCESS$")
 _VERSION_BYTES = 4 << 20
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on whichever file system it names."""
-    file_system, path = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-
-
-def locate(spark: SparkSession, location: str):
-    """Hadoop's file system and path for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 class VersionedTable:
     """A table of numbered versions with one writer at a time.
 
@@ -174,10 +162,14 @@ class UpsertTable:
         self._initial = initial
         self._min_log_versions = min_log_versions
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Applying the same batch again does nothing."""
+    def start(self) -> None:
+        """Write the initial content, unless that has been done."""
         if self._initial is not None and self._snapshots.last_version() < 0:
             self._snapshots.write(self._initial, 0)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch. Applying the same batch again does nothing."""
+        self.start()
         self._changes.write(changes, batch_id)
 
         previous = self._snapshots.last_version()

@@ -17,10 +17,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citygauge.session import materialize, spread, work_folder
+from citygauge.session import find_paths, materialize, spread, work_folder
 from citygauge.sources.bucketed import BucketedTable
 from citygauge.sources.feeds import Feed
-from citygauge.sources.versioned import UpsertTable, VersionedTable, find_paths
+from citygauge.sources.versioned import UpsertTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 

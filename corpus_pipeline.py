@@ -106,6 +106,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _for_python(docs: DataFrame) -> DataFrame:
+    """A stage runs only when its result is written, so the setting stays until `run` resets it."""
     prefer_small_batches(docs.sparkSession)
     return spread(docs)
 
