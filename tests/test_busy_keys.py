@@ -4,13 +4,16 @@ import pytest
 
 from citygauge import sectors
 from citygauge.cli import jobs
+from citygauge.operators import archive
 from citygauge.operators.bridge_despike import Backlog
 from citygauge.operators.monitoring import STATE_TABLES, Monitor
 from citygauge.operators.packets import PacketLog
+from citygauge.operators.resequencing import WAITING_FIELDS, resequence
 from citygauge.sources.tables import Tables
-from tests.brute_force import reports
+from tests.brute_force import reports, sequences
+from tests.brute_force.city import Record
 from tests.compare import assert_same_rows
-from tests.town import HOUR, MIDNIGHT
+from tests.town import HOUR, MIDNIGHT, write_table
 
 JOBS = [
     "city_backfill_job",
@@ -77,3 +80,26 @@ def test_state_passes_between_batches_whose_keys_are_cut(spark, town, as_if_huge
         assert not any(rows.isEmpty() for rows in state.values())
     expected = reports.of_sectors(town.details, *sectors.RINGED)
     assert_same_rows(details[0].union(details[1]), expected)
+
+
+def test_resequencing_with_cut_keys_over_two_batches(spark, town, as_if_huge):
+    sound, wait_ms = Tables(spark, town.folder).packet_log().sound, 45 * HOUR
+    waiting, settled = spark.createDataFrame([], WAITING_FIELDS).limit(0), []
+    for side in "<", ">=":
+        decided = resequence(sound.where(f"packet_id {side} 900"), waiting, wait_ms).checkpoint()
+        waiting = decided.where("NOT late AND released_by IS NULL")
+        settled.append(decided.where("late OR released_by IS NOT NULL"))
+    found = settled[0].union(settled[1]).union(waiting)
+    assert_same_rows(found, sequences.resequenced(town, wait_ms))
+
+
+def test_archive_changes_with_a_busy_cell(spark, town, tmp_path, as_if_huge):
+    cell = Record(row_key="probe", col_family="m", qualifier="vals", kind="PUT", version_ms=30)
+    busy = [cell.but(mutation_id=1000 + nth, cell_value=str(nth)) for nth in range(300)]
+    busy[200] = busy[200].but(kind="DELETE", col_family=None)
+    mutations = [row for row in town.table("cell_mutations") if row.row_key != "probe"] + busy
+    write_table(tmp_path, "cell_mutations", mutations)
+    tables = Tables(spark, f"{tmp_path},{town.folder}")
+    fresh = archive.mutation_entries(tables.read("cell_mutations").distinct())
+    changes = archive.changes_made(tables.archive_entries(), fresh)
+    assert_same_rows(changes, sequences.archive_changes(town.but(cell_mutations=mutations)))
