@@ -28,7 +28,7 @@ CLOCK_TOLERANCE_MS = Setting("spark.citygauge.clockToleranceMs", 600_000)
 # How many of its newest samples the store keeps for each sensor.
 STORE_LENGTH = Setting("spark.citygauge.storeLength", 1000)
 
-# A part of the archive with more rows is split. That is about the most that one put rewrites.
+# A part of the archive is split at so many rows at the latest: about the most that a put rewrites.
 PART_ROWS = Setting("spark.citygauge.partRows", 8_000_000)
 
 # How many buckets the store is written in. With 0 there is one per shuffle partition.

@@ -6,7 +6,8 @@ writes new folders for the parts that it touches and then a new version of that
 see all of a merge or nothing of it.
 
 Parts aren't cut at fixed prefixes, because one prefix may hold a third of all rows. A part that has
-grown too large is split at sampled keys when it is next rewritten.
+grown too large is split at sampled keys when it is next rewritten. What is too large rises with
+the table, up to `PART_ROWS`, so that a small table has many parts too.
 """
 
 import uuid
@@ -28,6 +29,7 @@ from citygauge.sources.versioned import VersionedTable
 MAX_PARTS = 1 << 17
 FIRST_KEY_BYTES = 64
 
+_MIN_PIECE_ROWS = 1000
 _SAMPLED_KEYS_PER_PIECE = 32
 
 
@@ -100,7 +102,9 @@ class RangedTable:
     def _splits(self, rows: DataFrame) -> list[bytes]:
         """Keys that cut the oversized parts among `rows` into pieces of about half the limit."""
         n_rows, room = rows.count(), MAX_PARTS - len(self.parts)
-        piece_rows = max(PART_ROWS.of(self.spark) // 2, n_rows // max(room, 1), 1)
+        # A table of n parts aims at n * n rows in each.
+        aim = max(len(self.parts) ** 2, round(n_rows ** (2 / 3)), _MIN_PIECE_ROWS)
+        piece_rows = max(min(aim, PART_ROWS.of(self.spark) // 2), n_rows // max(room, 1), 1)
         if n_rows <= 2 * piece_rows:
             return []
         stride = min(_SAMPLED_KEYS_PER_PIECE, piece_rows)

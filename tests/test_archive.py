@@ -55,7 +55,7 @@ def folders(spark, tmp_path_factory):
         cells = [put(0, key_of(number), cell_value=str(number)) for number in numbers]
         write_table(root / "files", "archive_cells", cells, file)
     write_table(root / "files", "cell_mutations", [])
-    archive_mutation_job(session_with(spark, 3000), str(root / "files"), str(root / "parts"))
+    archive_mutation_job(spark, str(root / "files"), str(root / "parts"))
     return root
 
 
