@@ -1,5 +1,6 @@
 """Fixtures of the corpus operators' tests."""
 
+import io
 import pickle
 
 import pytest
@@ -11,13 +12,19 @@ from citygauge.llm.skew import HOT_KEY_ROWS, MAX_LOOKUP_BYTES
 from citygauge.llm.tokens import tokenizer_file
 
 
+class WithoutThePackage(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("citygauge"), f"executors can't import {module}.{name}"
+        return super().find_class(module, name)
+
+
 @pytest.fixture(autouse=True)
 def only_plain_broadcasts(monkeypatch):
     """Executors have no copy of the package, and a broadcast, unlike a task, doesn't bring one."""
     broadcast = SparkContext.broadcast
 
     def checked(context, value):
-        assert b"citygauge" not in pickle.dumps(value)
+        WithoutThePackage(io.BytesIO(pickle.dumps(value))).load()
         return broadcast(context, value)
 
     monkeypatch.setattr(SparkContext, "broadcast", checked)
