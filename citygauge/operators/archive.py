@@ -14,8 +14,15 @@ from pyspark.sql.types import StructType
 from citygauge.functions.members import values_text
 from citygauge.functions.row_keys import key_location, key_time, row_key
 from citygauge.operators.columns import computed_once
-from citygauge.operators.joins import Dimension, lookup
-from citygauge.operators.key_ranges import may_be_wanted, single_keys, spans
+from citygauge.operators.joins import Dimension, broadcast_limit, lookup
+from citygauge.operators.key_ranges import (
+    collected_if_few,
+    may_be_wanted,
+    may_be_within,
+    single_keys,
+    spans,
+)
+from citygauge.operators.range_join import RangeTree
 from citygauge.operators.series import Series
 from citygauge.schemas import ARRIVAL, CELL_FIELDS
 from citygauge.session import concurrently, materialize, no_rows
@@ -130,7 +137,6 @@ def changes_made(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     `stored` holds the merged entries before them. No replay is needed: a version lives from its
     first write to the first delete that covers it, and that delete masks every later put.
     """
-    stored = stored.where(may_be_wanted("row_key", keys_of(fresh)))
     by_row = Series.of(stored, CELL[:1], CELL_VERSION[1:])
     concerned = lookup(stored, fresh.select("row_key").distinct(), by_row, "left_semi")
     # Without an id, what is stored sorts before all mutations.
@@ -185,9 +191,9 @@ def keys_to_get(requests: DataFrame) -> DataFrame:
     return keys_of(requests.where("kind = 'GET'"))
 
 
-def keys_to_scan(requests: DataFrame) -> DataFrame:
-    """The key ranges that the SCAN requests want."""
-    return spans(requests.where("kind = 'SCAN'"), "row_key", "stop_key")
+def keys_to_scan(requests: DataFrame, *further: str) -> DataFrame:
+    """The key ranges that the SCAN requests want, with any `further` columns of the requests."""
+    return spans(requests.where("kind = 'SCAN'"), "row_key", "stop_key", *further)
 
 
 def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
@@ -214,11 +220,24 @@ def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
 def scan_ranges(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Every cell version from each SCAN request's ``row_key`` up to, but without, its ``stop_key``.
 
-    A join on that condition would compare every request with every cell. Instead the key space is
-    cut into chunks, and within each chunk the requests' end points are sorted in among the cells.
-    That turns a key range into a range of row numbers, which an equi-join on blocks of numbers
-    resolves with work in proportion to the answer. Sorted files are skipped in the wider gaps
-    between the requests, and chunks that no request touches aren't sorted.
+    A join on that condition would compare every request with every cell. Instead, requests that
+    are few and short enough are broadcast as a `RangeTree`, and answered by the tasks that read
+    the cells. Any others are sorted in among the cells. Either way, sorted files are skipped in the
+    wider gaps between the requests.
+    """
+    few = collected_if_few(keys_to_scan(requests, "request_id"))
+    if few is not None and (tree := RangeTree(few)).n_bytes <= broadcast_limit(cells.sparkSession):
+        cells = cells.where(may_be_within("row_key", [(start, stop) for start, stop, _ in few]))
+        return tree.join(cells.select(*CELL_VERSION, "cell_value"), "row_key", "request_id")
+    return _scan_by_sorting(cells, requests)
+
+
+def _scan_by_sorting(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer any number of scans, with work in proportion to the answer.
+
+    The key space is cut into chunks, and within each chunk the requests' end points are sorted in
+    among the cells. That turns a key range into a range of row numbers, which an equi-join on
+    blocks of numbers resolves. Chunks that no request touches aren't sorted.
     """
     scans = requests.where("kind = 'SCAN' AND row_key < stop_key").selectExpr(
         "request_id", "array(row_key, stop_key) AS ends"

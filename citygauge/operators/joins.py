@@ -25,7 +25,7 @@ class Dimension:
         self.table = materialize(table)
         as_text = F.struct("*").cast("string")
         size = self.table.agg(F.sum(F.octet_length(as_text))).collect()[0][0] or 0
-        self.is_small = size <= _broadcast_limit(table.sparkSession)
+        self.is_small = size <= broadcast_limit(table.sparkSession)
 
     def dealt(self, facts: DataFrame, series: Series) -> DataFrame:
         """`facts` with the chunk column of `series`, if `join` shuffles by it.
@@ -108,7 +108,8 @@ class History:
         return merged.latest(timeline, **values).where("_is_fact")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a session lets a join broadcast."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
     return MAX_BROADCAST_BYTES.of(spark)

@@ -6,7 +6,8 @@ every row group and page outside the filter, and its Bloom filters those that la
 """
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -28,25 +29,54 @@ def single_keys(rows: DataFrame, key: str) -> DataFrame:
     return spans(rows, key, f"concat({key}, char(0))")
 
 
-def spans(rows: DataFrame, start: str, stop: str) -> DataFrame:
-    """The rows' non-empty ranges from `start` up to, but without, `stop`."""
-    ranges = rows.selectExpr(f"binary({start}) AS start", f"binary({stop}) AS stop")
+def spans(rows: DataFrame, start: str, stop: str, *further: str) -> DataFrame:
+    """The rows' non-empty ranges from `start` up to, but without, `stop`, and `further` columns."""
+    ranges = rows.selectExpr(f"binary({start}) AS start", f"binary({stop}) AS stop", *further)
     return ranges.where("start < stop")
 
 
 def may_be_wanted(key: str, wanted: DataFrame) -> Column:
     """A test of the column `key` that holds within all the `wanted` ranges, and for little else."""
-    ranges = wanted.take(MAX_COLLECTED_RANGES + 1)
-    if len(ranges) > MAX_COLLECTED_RANGES:
-        in_order = wanted.groupBy("start").agg(F.max("stop").alias("stop")).orderBy("start")
-        ranges = in_order.mapInArrow(_cover_of_task, wanted.schema).collect()
+    return may_be_within(key, collected_cover(wanted, MAX_PUSHED_RANGES))
+
+
+def may_be_within(key: str, ranges: Iterable[KeyRange]) -> Column:
+    """As `may_be_wanted`, for ranges that are at hand. Up to `MAX_PUSHED_RANGES` it is exact."""
 
     def test(start: bytes, stop: bytes) -> str:
         low, high = (f"string(X'{end.hex()}')" for end in (start, stop))
         return f"{key} = {low}" if stop == start + b"\0" else f"{key} >= {low} AND {key} < {high}"
 
-    pushed = cover(((bytes(start), bytes(stop)) for start, stop in ranges), MAX_PUSHED_RANGES)
-    return F.expr(" OR ".join(test(*ends) for ends in pushed) or "false")
+    return F.expr(" OR ".join(test(*ends) for ends in cover(ranges, MAX_PUSHED_RANGES)) or "false")
+
+
+def collected_if_few(wanted: DataFrame) -> list[tuple] | None:
+    """The rows of `wanted`, unless there are more than `MAX_COLLECTED_RANGES`."""
+    rows = wanted.take(MAX_COLLECTED_RANGES + 1)
+    if len(rows) > MAX_COLLECTED_RANGES:
+        return None
+    return [(bytes(start), bytes(stop), *further) for start, stop, *further in rows]
+
+
+def collected_cover(wanted: DataFrame, limit: int) -> list[KeyRange]:
+    """The `cover` of any number of `wanted` ranges."""
+    if (ranges := collected_if_few(wanted)) is None:
+        in_order = wanted.groupBy("start").agg(F.max("stop").alias("stop")).orderBy("start")
+        merged = in_order.mapInArrow(partial(_cover_of_task, limit), wanted.schema).toArrow()
+        ranges = zip(merged["start"].to_pylist(), merged["stop"].to_pylist())
+    return cover(ranges, limit)
+
+
+def bisected(rows: DataFrame, first_keys: Sequence[bytes], **tests: str) -> DataFrame:
+    """Add, for each test, the number of the last of the ascending `first_keys` that passes it."""
+    listed = rows.sparkSession.createDataFrame(pa.table({"first_keys": [first_keys]})).coalesce(1)
+    rows = rows.withColumns({"_first_keys": listed.scalar()} | dict.fromkeys(tests, F.lit(0)))
+    for power in reversed(range((len(first_keys) - 1).bit_length())):
+        for name, test in tests.items():
+            further = f"{name} + {1 << power}"
+            reached = f"get(_first_keys, {further}) {test}"
+            rows = rows.withColumn(name, F.expr(f"if({reached}, {further}, {name})"))
+    return rows.drop("_first_keys")
 
 
 def cover(ranges: Iterable[KeyRange], limit: int) -> list[KeyRange]:
@@ -71,10 +101,10 @@ def _as_number(key: bytes) -> int:
     return int.from_bytes(key[:_MEASURED_BYTES].ljust(_MEASURED_BYTES, b"\0"))
 
 
-def _cover_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cover_of_task(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     so_far = []
     for batch in batches:
         more = zip(batch["start"].to_pylist(), batch["stop"].to_pylist())
-        so_far = cover([*so_far, *more], MAX_PUSHED_RANGES)
+        so_far = cover([*so_far, *more], limit)
     if so_far:
         yield pa.record_batch(list(zip(*so_far)), names=["start", "stop"])

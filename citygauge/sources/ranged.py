@@ -11,15 +11,24 @@ the table, up to `PART_ROWS`, so that a small table has many parts too.
 """
 
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citygauge.operators.key_ranges import single_keys
+from citygauge.operators.columns import computed_once
+from citygauge.operators.key_ranges import (
+    MAX_PUSHED_RANGES,
+    bisected,
+    collected_cover,
+    may_be_within,
+    single_keys,
+)
 from citygauge.session import find_paths, locate, no_rows
 from citygauge.settings import PART_ROWS
 from citygauge.sources.versioned import VersionedTable
@@ -29,6 +38,10 @@ from citygauge.sources.versioned import VersionedTable
 MAX_PARTS = 1 << 17
 FIRST_KEY_BYTES = 64
 
+# A read is divided into file scans of about so many parts, each with a key filter of its own.
+PARTS_PER_SCAN = 8
+MAX_SCANS = 64
+
 _MIN_PIECE_ROWS = 1000
 _SAMPLED_KEYS_PER_PIECE = 32
 
@@ -54,8 +67,22 @@ class RangedTable:
         return dict(sorted((bytes(first_key), folder) for first_key, folder in listed))
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the parts that `wanted` ranges meet. No other is even listed."""
-        return self._rows_of(list(self.parts) if wanted is None else self._parts_meeting(wanted))
+        """All rows, or those in and near the `wanted` ranges. No other part is even listed.
+
+        One filter can name only a few ranges, and so would let through most of every part that
+        scattered keys meet. Several scans, each filtered for its own parts, skip by the page.
+        """
+        if wanted is None:
+            return self._rows_of(list(self.parts))
+        met = self._parts_meeting(wanted)
+        n_scans = min(len(met) // PARTS_PER_SCAN + 1, MAX_SCANS)
+        scans = [self._rows_of([])]
+        for own in batched(collected_cover(wanted, n_scans * MAX_PUSHED_RANGES), MAX_PUSHED_RANGES):
+            (start, _), (_, stop) = own[0], own[-1]
+            parts = met[bisect_right(met, start) - 1 : bisect_left(met, stop)]
+            scans.append(self._rows_of(parts).where(may_be_within(self._key, own)))
+        # A caller's coarser filter on the key would only lengthen those of the scans.
+        return computed_once(reduce(DataFrame.union, scans), **{self._key: F.col(self._key)})
 
     def merge(self, incoming: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the parts that have `incoming` keys with the `fold` of their rows and the new.
@@ -70,9 +97,10 @@ class RangedTable:
         after = dict(sorted((before | dict.fromkeys([*touched, *self._splits(rows)])).items()))
         after |= self._write(fold(rows), list(after))
 
-        listed = pa.table([list(after), pa.array(after.values(), pa.string())], ["key", "folder"])
+        columns = [list(after), pa.array(after.values(), pa.string())]
+        listed = self.spark.createDataFrame(pa.table(columns, self._lists.schema.names))
         version = self._lists.last_version() + 1
-        self._lists.write(self._local(listed).toDF(*self._lists.schema.names), version)
+        self._lists.write(listed.coalesce(1), version)
         self.parts = after
 
         # Readers that began before this merge may still need the folders that it has replaced.
@@ -92,7 +120,7 @@ class RangedTable:
         first_keys = list(self.parts)
         if len(first_keys) == 1:
             return first_keys
-        ends = self._placed(wanted, first_keys, low="<= start", high="< stop")
+        ends = bisected(wanted, first_keys, low="<= start", high="< stop")
         met, reached = [], 0
         for low, high in sorted(ends.groupBy("low").agg(F.max("high")).collect()):
             met += first_keys[max(low, reached) : high + 1]
@@ -109,7 +137,7 @@ class RangedTable:
             return []
         stride = min(_SAMPLED_KEYS_PER_PIECE, piece_rows)
         keys = rows.selectExpr(f"substring(binary({self._key}), 1, {FIRST_KEY_BYTES}) AS key")
-        sampled = self._placed(keys.sample(stride / piece_rows, 0), list(self.parts), part="<= key")
+        sampled = bisected(keys.sample(stride / piece_rows, 0), list(self.parts), part="<= key")
         in_part = Window.partitionBy("part")
         nth, n = F.row_number().over(in_part.orderBy("key")), F.count("*").over(in_part)
         is_split = (n > 2 * stride) & (nth % stride == 0) & (2 * (n - nth) >= stride)
@@ -119,7 +147,7 @@ class RangedTable:
     def _write(self, rows: DataFrame, first_keys: list[bytes]) -> dict[bytes, str]:
         """Write `rows` in order, and return the folders by first key. Tasks share a large part."""
         attempt = f"write={uuid.uuid4().hex[:12]}"
-        placed = self._placed(rows, first_keys, part=f"<= binary({self._key})")
+        placed = bisected(rows, first_keys, part=f"<= binary({self._key})")
         (
             placed.orderBy("part", *self._order)
             .write.partitionBy("part")
@@ -132,17 +160,3 @@ class RangedTable:
         folders = {first_keys[number]: f"{attempt}/part={number}" for number in numbers}
         self._written_here.update(folders.values())
         return folders
-
-    def _placed(self, rows: DataFrame, first_keys: list[bytes], **tests: str) -> DataFrame:
-        """Add, by bisection, the number of the last part whose first key passes each test."""
-        listed = self._local(pa.table({"first_keys": [first_keys]})).scalar()
-        rows = rows.withColumns({"_first_keys": listed} | dict.fromkeys(tests, F.lit(0)))
-        for power in reversed(range((len(first_keys) - 1).bit_length())):
-            for name, test in tests.items():
-                further = f"{name} + {1 << power}"
-                reached = f"get(_first_keys, {further}) {test}"
-                rows = rows.withColumn(name, F.expr(f"if({reached}, {further}, {name})"))
-        return rows.drop("_first_keys")
-
-    def _local(self, table: pa.Table) -> DataFrame:
-        return self.spark.createDataFrame(table).coalesce(1)

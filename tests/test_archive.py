@@ -1,5 +1,6 @@
 """The archive reads and rewrites only the ranges of keys that a request or a mutation touches."""
 
+import random
 import shutil
 from functools import partial
 from pathlib import Path
@@ -10,20 +11,22 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from citygauge.operators import archive, key_ranges
+from citygauge.operators.range_join import FAN_OUT, nodes_covering
 from citygauge.plans.archive import (
     archive_get,
     archive_mutation_job,
     archive_range_scan,
     archive_serving_job,
 )
-from citygauge.settings import PART_ROWS
+from citygauge.schemas import INPUT_TABLES
+from citygauge.settings import MAX_BROADCAST_BYTES, PART_ROWS
 from citygauge.sources.tables import Tables, archive_in
 from citygauge.sources.versioned import VersionedTable
 from citygauge.streaming.archive import archive_change_feed_job
 from citygauge.streaming.runner import OutOfOrderError, Pace
 from tests.brute_force import reports, sequences
 from tests.compare import assert_same_rows
-from tests.plans import dying_at, scanned
+from tests.plans import dying_at, final_plan, nodes, scanned
 from tests.town import land, write_table
 
 N_ROWS = 60_000
@@ -79,6 +82,14 @@ def test_a_cover_is_short_and_leaves_the_widest_gaps_open(ends, limit):
     assert gaps(short) == gaps(union)[: limit - 1]
 
 
+@given(st.integers(0, 5000), st.integers(0, 5000))
+def test_a_few_nodes_cover_each_leaf_of_a_range_once(first, stop):
+    widths = [(FAN_OUT**level, place) for level, place in nodes_covering(first, stop)]
+    leaves = [place * width + nth for width, place in widths for nth in range(width)]
+    assert sorted(leaves) == list(range(first, stop))
+    assert len(widths) <= 2 * (FAN_OUT - 1) * len(dict(widths))
+
+
 def test_parts_are_bounded_also_within_a_busy_bridge(spark, folders):
     table = archive_in(spark, folders / "parts")
     sizes = [pq.read_table(f"{table.path}/{folder}").num_rows for folder in table.parts.values()]
@@ -116,6 +127,53 @@ def test_clustered_scans_skip_what_lies_between(
     assert n_rows == 4000 if layout == "files" else n_files <= 8
 
 
+def test_scattered_requests_read_only_their_own_pages(spark, folders, tmp_path):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "100")
+    archive_mutation_job(session, str(folders / "files"), str(tmp_path))
+    numbers = range(50, N_ROWS, 600)
+    for kind, job in ("GET", archive_get), ("SCAN", archive_range_scan):
+        asked = [dict(request_id=at, row_key=key_of(at), stop_key=key_of(at + 1)) for at in numbers]
+        write_table(tmp_path / kind, "cell_requests", [own | {"kind": kind} for own in asked])
+        inputs = f"{tmp_path / kind},{tmp_path}"
+        answers, _, n_rows = scanned(partial(job, spark, inputs), "cell_value")
+        expected = [dict(request_id=at, cell_value=str(at)) for at in numbers]
+        assert_same_rows(answers.select(["request_id", "cell_value"]), expected)
+        assert n_rows <= 100 * len(numbers)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 100])
+def test_scans_move_the_cells_only_if_too_many_to_broadcast(spark, stored_plans, broadcast_bytes):
+    session, rng = spark.newSession(), random.Random(5)
+    session.conf.set(MAX_BROADCAST_BYTES.name, str(broadcast_bytes))
+    letters = "\0a~\xe9\uffee\U0001f309"
+    keys = ["".join(rng.choices(letters, k=rng.randint(0, 5))) for _ in range(900)]
+    cells = [(key, "m", "vals", version, "") for version, key in enumerate(keys[:300])]
+    ends = [*zip(keys[200:], keys[201:]), *[("", "\U0010ffff")] * 2, (None, "a"), ("a", None)]
+    scans = [(nth, "SCAN", start, stop, None, None) for nth, (start, stop) in enumerate(ends)]
+    answers = archive.scan_ranges(
+        session.createDataFrame(cells, INPUT_TABLES["archive_cells"]),
+        session.createDataFrame(scans, INPUT_TABLES["cell_requests"]),
+    )
+    steps = [node.nodeName() for node in nodes(final_plan(answers))]
+    assert bool(stored_plans) == ("Exchange" in steps) == (broadcast_bytes == 100)
+
+    found = answers.select("request_id", "version_ms").toArrow().to_pydict().values()
+    assert sorted(zip(*found)) == [
+        (nth, version)
+        for nth, (start, stop) in enumerate(ends[:-2])
+        for version, key in enumerate(keys[:300])
+        if start <= key < stop
+    ]
+
+
+@pytest.mark.parametrize("layout", ["files", "parts"])
+def test_no_requests_give_no_answers(spark, folders, tmp_path, layout):
+    write_table(tmp_path, "cell_requests", [])
+    for job in archive_get, archive_range_scan:
+        assert job(spark, f"{tmp_path},{folders / layout}").collect() == []
+
+
 def test_one_put_rewrites_one_part_and_a_stopped_run_none(spark, own_copy, tmp_path):
     write_table(tmp_path, "cell_mutations", [put(1, key_of(7777))])
     before = archive_in(spark, own_copy).parts

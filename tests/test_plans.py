@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from citygauge.operators.archive import scan_ranges
 from citygauge.operators.joins import History
 from citygauge.operators.series import Series
@@ -78,11 +80,14 @@ def test_one_deep_history_leaves_the_other_keys_alone(spark):
     assert "LeftSemi" in shuffle.toString()
 
 
-def test_a_narrow_scan_reads_and_sorts_only_its_own_keys(spark, town, stored_plans):
+@pytest.mark.parametrize("limit", [-1, 1 << 20], ids=["sorted", "broadcast"])
+def test_a_narrow_scan_reads_only_its_own_keys(spark, town, stored_plans, limit):
+    session = session_with(spark, {MAX_BROADCAST_BYTES: limit})
     request = (1, "SCAN", "00ab1f:B#2", "00ab1f:B#3", None, None)
-    requests = spark.createDataFrame([request], INPUT_TABLES["cell_requests"])
-    scan_ranges(Tables(spark, town.folder).read("archive_cells"), requests)
-    scans = [node for node in nodes(stored_plans[-1]) if node.nodeName().startswith("Scan parquet")]
+    requests = session.createDataFrame([request], INPUT_TABLES["cell_requests"])
+    answers = scan_ranges(Tables(session, town.folder).read("archive_cells"), requests)
+    reading = stored_plans[-1] if limit < 0 else final_plan(answers)
+    scans = [node for node in nodes(reading) if node.nodeName().startswith("Scan parquet")]
     bounds = "GreaterThanOrEqual(row_key,00ab1f:B#2), LessThan(row_key,00ab1f:B#3)"
     assert scans and all(bounds in scan.metadata().apply("PushedFilters") for scan in scans)
 
