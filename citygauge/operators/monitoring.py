@@ -5,7 +5,7 @@ remember between two runs goes in as `state` and comes out of `Monitor.state`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,11 +55,14 @@ Watch = Callable[[DataFrame], DataFrame] | None
 
 
 class Outcome(NamedTuple):
-    """What one chain makes of its packets. `state` is empty unless a state went in."""
+    """What one chain makes of its packets. `state` is empty unless a state went in.
 
-    processed: DataFrame
-    alarms: DataFrame
-    to_store: DataFrame
+    The three outputs take long to plan, so each is planned only for a job that asks for it.
+    """
+
+    processed: Callable[[], DataFrame]
+    alarms: Callable[[], DataFrame]
+    to_store: Callable[[], DataFrame]
     state: State
     throttle_decisions: DataFrame | None = None
     newly_held: DataFrame | None = None
@@ -140,11 +143,11 @@ class Monitor:
 
     def alarms(self) -> DataFrame:
         """The samples that raise an alarm, with their ``cause``."""
-        return _union(outcome.alarms for outcome in self._outcomes)
+        return _union(outcome.alarms() for outcome in self._outcomes)
 
     def details(self) -> DataFrame:
         """The raw, processed and alarm details, as `DETAIL_FIELDS`."""
-        processed = _union(outcome.processed for outcome in self._outcomes).selectExpr(
+        processed = _union(outcome.processed() for outcome in self._outcomes).selectExpr(
             f"concat(topic, '{PROCESSED_SUFFIX}') AS out_topic", "cause", *_DETAIL
         )
         alarm_topic = self._log.routes.alarm_topic().alias("out_topic")
@@ -153,7 +156,7 @@ class Monitor:
 
     def to_store(self) -> DataFrame:
         """The samples for the latest-samples store, as `storable` gives them."""
-        return _union(outcome.to_store for outcome in self._outcomes)
+        return _union(outcome.to_store() for outcome in self._outcomes)
 
     def newly_held(self) -> DataFrame:
         """The bridge samples to add to the backlog of windows that are still open."""
@@ -179,11 +182,13 @@ def _water_chain(packets: DataFrame, arrivals: Series, state: State, watch: Watc
     despiked = water_despike.despike_water(packets.where("to_store"), arrivals, remembered)
     despiked = materialize(despiked)
     outcome = _deliver(despiked, watch)
-    from_cleaning = water_despike.cleaning_alarms(despiked).select(outcome.alarms.columns)
-    return outcome._replace(
-        alarms=outcome.alarms.unionByName(from_cleaning),
-        state=_advance(state, "remembered_samples", despiked, arrivals),
-    )
+
+    def alarms() -> DataFrame:
+        breaches = outcome.alarms()
+        return breaches.union(water_despike.cleaning_alarms(despiked).select(breaches.columns))
+
+    next_state = _advance(state, "remembered_samples", despiked, arrivals)
+    return outcome._replace(alarms=alarms, state=next_state)
 
 
 def _legacy_chain(packets: DataFrame, arrivals: Series, state: State, watch: Watch) -> Outcome:
@@ -202,8 +207,8 @@ def _bridge_chain(
 ) -> Outcome:
     signals = packets.where("to_store").drop("slots")
     despiker = bridge_despike.BridgeDespiker(signals, arrivals, state.get("open_windows"), backlog)
-    graded = grade_samples(despiker.cleaned())
-    summaries = subtract_zero(samples_of(packets.where("to_processed AND NOT to_store")))
+    cleaned = despiker.cleaned()
+    graded = grade_samples(cleaned)
 
     by_sample = arrivals.then_by("pos")
     candidates = graded.where(f"to_alarm AND {IS_BREACH}").selectExpr(
@@ -216,12 +221,16 @@ def _bridge_chain(
         next_state = _advance(state, "last_alarms", sent, by_sample)
         next_state["open_windows"] = despiker.open_windows()
 
-    watched = grade_samples(despiker.cleaned(watch)) if watch else graded
-    passed_on = (watched.where("to_processed"), summaries)
+    def processed() -> DataFrame:
+        watched = grade_samples(despiker.cleaned(watch)) if watch else graded
+        summaries = subtract_zero(samples_of(packets.where("to_processed AND NOT to_store")))
+        passed_on = (watched.where("to_processed"), summaries)
+        return _union(_caused(rows, "processed") for rows in passed_on)
+
     return Outcome(
-        processed=_union(_caused(rows, "processed") for rows in passed_on),
-        alarms=_caused(sent, "threshold"),
-        to_store=storable(graded, now_ms="release_polled_ms"),
+        processed=cache(processed),
+        alarms=lambda: _caused(sent, "threshold"),
+        to_store=lambda: storable(subtract_zero(cleaned), now_ms="release_polled_ms"),
         state=next_state,
         throttle_decisions=decisions,
         newly_held=despiker.newly_held(),
@@ -229,12 +238,17 @@ def _bridge_chain(
 
 
 def _deliver(cleaned: DataFrame, watch: Watch) -> Outcome:
-    graded = grade_packets(cleaned)
-    watched = grade_packets(watch(cleaned)) if watch else graded
+    graded = cache(partial(grade_packets, cleaned))
+
+    def processed() -> DataFrame:
+        watched = grade_packets(watch(cleaned)) if watch else graded()
+        return _caused(watched.where("to_processed"), "processed")
+
+    # The store keeps no levels, and Catalyst can't prune the generators in which grading happens.
     return Outcome(
-        processed=_caused(watched.where("to_processed"), "processed"),
-        alarms=_caused(graded.where(f"to_alarm AND {IS_BREACH}"), "threshold"),
-        to_store=storable(graded),
+        processed=cache(processed),
+        alarms=lambda: _caused(graded().where(f"to_alarm AND {IS_BREACH}"), "threshold"),
+        to_store=lambda: storable(subtract_zero(samples_of(cleaned))),
         state={},
     )
 

@@ -59,9 +59,11 @@ def publish_store(
 
 def _merge_store(tables: Tables, served: Sequence[str], output: Output) -> DataFrame:
     intake = Intake(tables.stored_members(served))
+    # The store takes no thresholds, and only despiking and zeroing read the settings.
+    items = ["settings", "status"] if set(served) & set(sectors.RINGED) else ["status"]
     monitor, _ = concurrently(
         tables.spark,
-        lambda: Monitor(tables.packet_log(served), tables.configuration(served)),
+        lambda: Monitor(tables.packet_log(served), tables.configuration(served, items)),
         intake.overrated,
     )
     written = publish_store(intake.merged(monitor.to_store()), served, tables, output)

@@ -3,13 +3,13 @@
 import pytest
 
 from citygauge.operators.latest_store import MEMBER_FIELDS, Intake
-from citygauge.plans.store import latest_store_merge
+from citygauge.plans.store import latest_store_merge, latest_store_merge_cleaned
 from citygauge.settings import STORE_BUCKETS
 from citygauge.sources.tables import Tables
 from citygauge.streaming.monitors import gas_monitor_job
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
-from tests.plans import executed_nodes, final_plan, paths_to_leaves
+from tests.plans import executed_nodes, final_plan, nodes, paths_to_leaves
 
 N_SAMPLES, N_TASKS = 200_000, 8
 
@@ -52,6 +52,14 @@ def test_no_task_gets_much_of_a_busy_sensor(spark, time_ms, value, newest):
     assert moved == N_TASKS * len(ranked)
 
 
+@pytest.mark.parametrize("merge", [latest_store_merge, latest_store_merge_cleaned])
+def test_samples_reach_the_store_without_being_graded(spark, town, stored_plans, merge):
+    merge(spark, town.folder)
+    steps = [node for node in nodes(stored_plans[-1]) if node.nodeName() in ("Project", "Generate")]
+    columns = {name for step in steps for name in step.schema().fieldNames()}
+    assert "member_text" in columns and not columns & {"slots", "slot_no", "_bounds"}
+
+
 def test_a_written_store_is_merged_without_being_shuffled(spark, town, tmp_path, stored_plans):
     output = str(tmp_path / "keeper's store")
     latest_store_merge(spark, town.folder, output)
