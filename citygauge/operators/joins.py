@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citygauge.operators.key_ranges import may_be_wanted, single_keys
 from citygauge.operators.series import Series
 from citygauge.session import materialize
 from citygauge.settings import MAX_BROADCAST_BYTES
@@ -48,6 +49,11 @@ class Dimension:
         matches = " AND ".join([*(f"{key} = {own}" for key, own in own_keys.items()), condition])
         return facts.join(table, F.expr(matches), how).drop(*own_keys.values(), *hidden)
 
+    def pick_from(self, facts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """The `facts` with the table's `keys`. The last key is text, and reaches their scan."""
+        likely = facts.where(may_be_wanted(keys[-1], single_keys(self.table, keys[-1])))
+        return self.join(likely, Series.of(likely, keys, order), "left_semi")
+
 
 def lookup(facts: DataFrame, table: DataFrame, series: Series, how: str = "inner") -> DataFrame:
     """Join `facts` to a `table` that is used just once, with at most a row per key of `series`."""
