@@ -6,10 +6,12 @@ from citygauge.operators.latest_store import MEMBER_FIELDS, Intake
 from citygauge.plans.store import latest_store_merge, latest_store_merge_cleaned
 from citygauge.settings import STORE_BUCKETS
 from citygauge.sources.tables import Tables
+from citygauge.streaming.flows import live_store_serving_job
 from citygauge.streaming.monitors import gas_monitor_job
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
 from tests.plans import executed_nodes, final_plan, nodes, paths_to_leaves
+from tests.town import write_table
 
 N_SAMPLES, N_TASKS = 200_000, 8
 
@@ -75,6 +77,15 @@ def test_a_written_store_is_merged_without_being_shuffled(spark, town, tmp_path,
     assert len(dealt_anew.inputFiles()) == 3
 
 
+def test_a_batch_in_which_no_read_is_due_leaves_the_store_unread(
+    spark, town, tmp_path, stored_plans
+):
+    write_table(tmp_path, "packets", town.sound[:1])
+    live_store_serving_job(spark, f"{tmp_path},{town.folder}")
+    (answering,) = [plan for plan in stored_plans if "seq_no" in plan.schema().fieldNames()]
+    assert not any(node.nodeName().startswith("Scan parquet") for node in nodes(answering))
+
+
 def test_a_monitors_store_is_read_without_shuffling_its_snapshot(spark, town, tmp_path):
     gas_monitor_job(spark, town.folder, str(tmp_path))
     members = Tables(spark, str(tmp_path)).read("latest_members")
