@@ -15,7 +15,7 @@ from citygauge.llm.language_model import LanguageModel
 from citygauge.llm.maxscore import quantized, top_k
 from citygauge.llm.mixture import Mixture, pack_mixture
 from citygauge.llm.packing import Fit, cut_into_pieces, pack
-from citygauge.llm.secret_scan import BASE_KINDS, SecretScan
+from citygauge.llm.secret_scan import BASE_KINDS, KINDS, SecretScan
 from citygauge.llm.sentence_pieces import SentencePieceCodec
 from citygauge.llm.token_files import read_token_files, write_token_files
 from citygauge.llm.tokens import ID, TextEncoder, tokenizer_file
@@ -84,18 +84,26 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of each document, taking a document as a repository and its source as owner."""
+    """The secrets of each document, taking a document as a repository and its source as owner.
+
+    A span of a base kind is its whole match, so that of an assignment begins with the name.
+    """
     docs = spread(read_table(spark, data_dir, "documents"))
     scanned = SecretScan(docs, repository_col="doc_id", owner_col="source").with_spans()
+    base = [kind.name for kind in BASE_KINDS]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("spans", lambda span: span[field].isin(*values))
 
+    def placed(span: Column) -> Column:
+        start = F.when(span.kind.isin(base), span.match_start).otherwise(span.start)
+        kind_no = F.array_position(F.lit([kind.name for kind in KINDS]), span.kind)
+        text = F.concat_ws(":", span.kind, start, span.end)
+        return F.struct(start.alias("start"), kind_no.alias("kind_no"), text.alias("text"))
+
     def listed(spans: Column | str) -> Column:
-        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["text"], ",")
 
-    base = [kind.name for kind in BASE_KINDS]
     return scanned.select(
         "doc_id",
         *[F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base],

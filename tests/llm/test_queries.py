@@ -97,12 +97,31 @@ def test_stored_tokens_are_the_tokenizers(texts, plain_ids, result):
 def test_secret_digests(texts, result):
     assert len(result) == len(texts)
     for row in result.to_pylist():
-        spans = [":".join(map(str, span)) for span in base_spans(texts[row["doc_id"]])]
+        matches = base_spans(texts[row["doc_id"]], whole_matches=True)
+        spans = [":".join(map(str, span)) for span in matches]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    listed = {
+        "🙂 Token = 'abcdef'": "assign:2:17",
+        f"secret:{'0a' * 12}": "assign:0:31,hex:7:31",
+        f"AKIA{'Z' * 16}TOKEN=abcdef": "access:0:25,assign:20:32",
+        "token=short": "",
+        None: "",
+    }
+    rows = [(doc_id, text, "web") for doc_id, text in enumerate(listed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == list(listed.values())
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed.values()]
+    assert [row.base_sha256 for row in found] == digests
+
+
 @pytest.mark.parametrize("job", ["packed_pieces"])
 def test_packing_is_whole_and_tight(texts, plain_ids, result):
     ids, rows = {i: [*plain_ids(text), 0] for i, text in texts.items()}, result.to_pylist()

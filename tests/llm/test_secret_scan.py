@@ -16,7 +16,7 @@ OWN, COPIED, FORKED = (f"ghp_{letter}7Kq2Zr9Lm4Xv8Tb1Nc6Wd3" for letter in "abc"
 HEX = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     names = "password|passwd|secret|token|api_?key"
     kinds = [
         ("assign", rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -24,7 +24,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "", re.A | (re.I if kind == "assign" else 0))
         if len(match[group]) >= shortest
