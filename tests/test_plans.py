@@ -97,3 +97,18 @@ def test_a_choice_of_sectors_reaches_the_scan(spark, town):
     scan = final_plan(packets).collectLeaves().head().metadata()
     assert "EqualTo(topic,t.gas)" in scan.apply("PushedFilters")
     assert "monitoring" not in scan.apply("ReadSchema")
+
+
+def test_the_search_among_many_cuts_is_short_enough_to_be_compiled(spark):
+    session = session_with(spark, {BUSY_KEY_ROWS: 2})
+    session.conf.set("spark.sql.shuffle.partitions", 1000)
+    order = [f"key{nth}" for nth in range(5)]
+    rows = session.range(20_000).selectExpr(*[f"nullif(string(id), '7') AS {key}" for key in order])
+    rows = rows.checkpoint()
+    placed = Series.of(rows, [], order).cuts.assign(rows)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert len(placed.collect()) == 20_000
+    stages = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    code_sizes = stages.codegenStringSeq(final_plan(placed))
+    longest = max(code_sizes.apply(at)._3().maxMethodCodeSize() for at in range(code_sizes.size()))
+    assert 0 < longest <= 8000
