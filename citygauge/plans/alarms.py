@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citygauge.functions.clock import HOUR_MS, MINUTE_MS, floor_to, utc_day
 from citygauge.operators.components import connected_components
-from citygauge.operators.joins import lookup
+from citygauge.operators.joins import lookup, sieve
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.series import Series
 from citygauge.schemas import SENSOR
@@ -105,6 +105,9 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sums_around(points: DataFrame, readings: DataFrame) -> DataFrame:
     """Count and sum of the readings in a point's minute: ``head`` before it, ``tail`` from it."""
+    minutes = points.withColumn("minute_ms", floor_to("at_ms", CONTEXT_MS))
+    near_a_point = sieve(minutes, ["sensor_id", "minute_ms"])
+    readings = near_a_point(readings.withColumn("minute_ms", floor_to("time_ms", CONTEXT_MS)))
     per_time = readings.groupBy("sensor_id", F.col("time_ms").alias("at_ms"))
     per_time = per_time.agg(F.count("*").alias("n"), F.sum("v").alias("total"))
     # A window partition has at most two rows per millisecond. Points have no `n`, and sort first.

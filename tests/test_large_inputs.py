@@ -1,8 +1,13 @@
 """Jobs move and sort no more than they must once their input outgrows broadcasts and tasks."""
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from citygauge.operators.joins import sieve
+from citygauge.plans.alarms import alarm_context
 from citygauge.plans.tuning import burr_bound_tuning
 from citygauge.settings import MAX_BROADCAST_BYTES
+from citygauge.sources.tables import Tables
+from tests.brute_force import reports
 from tests.compare import assert_same_rows
 from tests.plans import executed_nodes
 from tests.test_plans import session_with
@@ -46,3 +51,15 @@ def test_trials_are_sifted_before_they_meet_many_verdicts(spark, town, tmp_path)
     assert_same_rows(tuned, [expected | {"n_spikes": 17, "n_real": 133}])
     joins = [node.simpleString(9) for node in executed_nodes(tuned) if "Join" in node.nodeName()]
     assert any("_word" in join and "LeftSemi" in join for join in joins)
+
+
+def test_readings_far_from_any_alarm_are_not_moved(spark, town, monkeypatch):
+    computed, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(
+        DataFrame, "checkpoint", lambda rows: computed.append(rows) or checkpoint(rows)
+    )
+    context = alarm_context(spark, town.folder)
+    assert_same_rows(context, reports.alarm_context(town))
+    (sums,) = [rows for rows in computed if "head" in rows.columns]
+    times = Tables(spark, town.folder).packet_log().readings().select("sensor_id", "time_ms")
+    assert 0 < n_moved(sums, "time_ms") < times.distinct().count()
