@@ -64,11 +64,12 @@ def latest_store_health(spark: SparkSession, data_dir: str) -> DataFrame:
     away, or hold members dated after now, which stay on top and push real samples out.
     """
     tables = Tables(spark, data_dir)
-    fresh = Monitor(tables.packet_log(), tables.configuration()).to_store()
+    log = tables.packet_log()
+    fresh = Monitor(log, tables.configuration()).to_store()
     now_ms = tables.read("packets").agg(F.max("polled_ms")).scalar()
     return (
         Intake(tables.stored_members())
-        .merged(fresh)
+        .merged(fresh, log.arrivals.n_tasks)
         .withColumn("age_ms", now_ms - F.col("score_ms"))
         .groupBy(*SENSOR)
         .agg(

@@ -41,7 +41,10 @@ def city_backfill_job(
     replayed = concurrently(spark, *[partial(replay, sector) for sector in dict.fromkeys(sectors)])
     written, samples = (reduce(DataFrame.union, parts) for parts in zip(*replayed))
     earlier = Tables(spark, f"{output.folder},{data_dir}")
-    publish_store(Intake(tables.stored_members(sectors)).merged(samples), sectors, earlier, output)
+    intake = Intake(tables.stored_members(sectors))
+    n_tasks = tables.packet_log(sectors).arrivals.n_tasks
+    merged = intake.merged(samples, n_tasks)
+    publish_store(merged, sectors, earlier, output, intake.n_buckets(n_tasks))
     unrouted = tables.packet_log().quarantined().where(~tables.routes.reads(ALL))
     output.publish_part("quarantined_packets", "unrouted", unrouted)
     return written.groupBy("sector", "out_topic", "rtime_day").agg(

@@ -46,25 +46,28 @@ def latest_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_store(
-    merged: DataFrame, served: Sequence[str], others: Tables, output: Output
+    merged: DataFrame, served: Sequence[str], others: Tables, output: Output, n_buckets: int
 ) -> DataFrame:
     """Write the whole store, bucketed by sensor: some sectors' `merged` sets and the `others`."""
-    untouched = in_buckets(others.read("latest_members").where(~F.col("sector").isin(*served)))
-    rows = merged.unionByName(untouched, allowMissingColumns=True)
+    untouched = others.read("latest_members").where(~F.col("sector").isin(*served))
+    rows = merged.unionByName(in_buckets(untouched, n_buckets), allowMissingColumns=True)
     rows = rows.select(*SENSOR, "member_text", "score_ms", "rank_no")
-    table = BucketedTable(output.spark, f"{output.folder}/latest_members", rows.schema, SET_KEYS)
+    path = f"{output.folder}/latest_members"
+    table = BucketedTable(output.spark, path, rows.schema, SET_KEYS, n_buckets)
     table.write(rows, table.last_version() + 1)
     return table.newest()
 
 
 def _merge_store(tables: Tables, served: Sequence[str], output: Output) -> DataFrame:
-    intake = Intake(tables.stored_members(served))
+    intake, log = Intake(tables.stored_members(served)), tables.packet_log(served)
     # The store takes no thresholds, and only despiking and zeroing read the settings.
     items = ["settings", "status"] if set(served) & set(sectors.RINGED) else ["status"]
-    monitor, _ = concurrently(
+    monitor, n_buckets, _ = concurrently(
         tables.spark,
-        lambda: Monitor(tables.packet_log(served), tables.configuration(served, items)),
+        lambda: Monitor(log, tables.configuration(served, items)),
+        lambda: intake.n_buckets(log.arrivals.n_tasks),
         intake.overrated,
     )
-    written = publish_store(intake.merged(monitor.to_store()), served, tables, output)
+    merged = intake.merged(monitor.to_store(), log.arrivals.n_tasks)
+    written = publish_store(merged, served, tables, output, n_buckets)
     return written.where(written.sector.isin(*served))

@@ -2,17 +2,34 @@
 
 from pyspark.sql.classic.dataframe import DataFrame
 
-from citygauge.operators.joins import sieve
+from citygauge.operators.joins import lookup, sieve
+from citygauge.operators.series import Series
 from citygauge.plans.alarms import alarm_context
+from citygauge.plans.audits import latest_store_health
+from citygauge.plans.store import latest_store_merge
 from citygauge.plans.tuning import burr_bound_tuning
-from citygauge.settings import MAX_BROADCAST_BYTES
+from citygauge.settings import MAX_BROADCAST_BYTES, TASK_ROWS
 from citygauge.sources.tables import Tables
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
-from tests.plans import executed_nodes
-from tests.test_plans import session_with
+from tests.plans import executed_nodes, final_plan
+from tests.test_plans import session_with, shuffles
 from tests.town import write_table
 
+FEW_PARTITIONS = 2
+
+
+def with_small_tasks(spark, settings=None):
+    session = session_with(spark, {TASK_ROWS: 400, **(settings or {})})
+    session.conf.set("spark.sql.shuffle.partitions", FEW_PARTITIONS)
+    return session
+
+
+def widths(rows, column):
+    """The number of tasks after each shuffle of a column."""
+    exchanges = shuffles(final_plan(rows), column)
+    return [node.outputPartitioning().numPartitions() for node in exchanges]
+
 
 def n_moved(rows, *columns):
     """The rows that went through shuffles with all of `columns` when a DataFrame was computed."""
@@ -63,3 +80,24 @@ def test_readings_far_from_any_alarm_are_not_moved(spark, town, monkeypatch):
     (sums,) = [rows for rows in computed if "head" in rows.columns]
     times = Tables(spark, town.folder).packet_log().readings().select("sensor_id", "time_ms")
     assert 0 < n_moved(sums, "time_ms") < times.distinct().count()
+
+
+def test_many_samples_are_merged_in_more_tasks(spark, town):
+    health = latest_store_health(with_small_tasks(spark, {MAX_BROADCAST_BYTES: -1}), town.folder)
+    assert_same_rows(health, reports.latest_store_health(town))
+    assert min(widths(health, "share") + widths(health, "stored_ms")) > FEW_PARTITIONS
+
+
+def test_a_large_store_is_written_in_more_buckets(spark, town):
+    merged = latest_store_merge(with_small_tasks(spark), town.folder)
+    assert_same_rows(merged, reports.latest_store_merge(town))
+    assert len(merged.inputFiles()) > FEW_PARTITIONS
+
+
+def test_many_facts_are_joined_in_more_tasks_with_one_shuffle(spark):
+    session = with_small_tasks(spark, {MAX_BROADCAST_BYTES: -1})
+    facts = session.range(4000).selectExpr("id % 1000 AS key", "id AS fact")
+    table = session.range(100).selectExpr("id % 1000 AS key")
+    for how, n_rows in {"inner": 400, "left_semi": 400, "left_anti": 3600}.items():
+        joined = lookup(facts, table, Series.of(facts, ["key"], ["fact"]), how)
+        assert (len(joined.collect()), widths(joined, "fact")) == (n_rows, [10])
