@@ -51,18 +51,17 @@ def ten_minute_summaries(
 def regular_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the gas, heat and drain series on a ten-minute grid, holding a value for up to an hour.
 
-    Only the newest reading before each grid point can ever be shown. It is offered to the hour's
-    worth of points from there on, and each point takes its newest offer.
+    A reading fills the points from its own time until the sensor's next reading or the end of its
+    hour, so one sort of the readings gives every point once.
     """
-    readings = Tables(spark, data_dir).packet_log(sectors.BANDED).readings()
-    next_point = floor_to(f"time_ms + {GRID_MS - 1}", GRID_MS).alias("grid_ms")
-    reach = f"sequence(grid_ms, grid_ms + {MAX_HOLD_MS - GRID_MS}, {GRID_MS})"
+    log = Tables(spark, data_dir).packet_log(sectors.BANDED)
     return (
-        readings.groupBy("sensor_id", next_point)
-        .agg(F.max(F.struct("time_ms", *ARRIVAL, "pos", "v")).alias("newest"))
-        .selectExpr("sensor_id", f"explode({reach}) AS grid_ms", "newest.time_ms", "newest.v")
-        .groupBy("sensor_id", "grid_ms")
-        .agg(F.max_by("v", "time_ms").alias("v"), F.expr("grid_ms - max(time_ms) AS age_ms"))
+        last_per_time(log.readings(), log.by_sample_time("sensor_id"), "v")
+        .withColumn("first_ms", floor_to(f"time_ms + {GRID_MS - 1}", GRID_MS))
+        .withColumn("last_ms", F.expr(f"least(next_ms, time_ms + {MAX_HOLD_MS}) - 1"))
+        .where("first_ms <= last_ms")
+        .withColumn("grid_ms", F.expr(f"explode(sequence(first_ms, last_ms, {GRID_MS}))"))
+        .selectExpr("sensor_id", "grid_ms", "v", "grid_ms - time_ms AS age_ms")
     )
 
 

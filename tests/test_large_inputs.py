@@ -6,6 +6,7 @@ from citygauge.operators.joins import lookup, sieve
 from citygauge.operators.series import Series
 from citygauge.plans.alarms import alarm_context
 from citygauge.plans.audits import latest_store_health
+from citygauge.plans.signals import regular_grid_fill
 from citygauge.plans.store import latest_store_merge
 from citygauge.plans.tuning import burr_bound_tuning
 from citygauge.settings import MAX_BROADCAST_BYTES, TASK_ROWS
@@ -101,3 +102,10 @@ def test_many_facts_are_joined_in_more_tasks_with_one_shuffle(spark):
     for how, n_rows in {"inner": 400, "left_semi": 400, "left_anti": 3600}.items():
         joined = lookup(facts, table, Series.of(facts, ["key"], ["fact"]), how)
         assert (len(joined.collect()), widths(joined, "fact")) == (n_rows, [10])
+
+
+def test_the_grid_is_filled_in_more_tasks_and_its_points_are_not_moved(spark, town):
+    filled = regular_grid_fill(with_small_tasks(spark), town.folder)
+    assert_same_rows(filled, reports.regular_grid_fill(town))
+    assert not shuffles(final_plan(filled), "grid_ms")
+    assert min(widths(filled, "v")) > FEW_PARTITIONS
