@@ -9,8 +9,9 @@ from citygauge.plans.audits import latest_store_health
 from citygauge.plans.signals import regular_grid_fill
 from citygauge.plans.store import latest_store_merge
 from citygauge.plans.tuning import burr_bound_tuning
-from citygauge.settings import MAX_BROADCAST_BYTES, TASK_ROWS
+from citygauge.settings import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
 from citygauge.sources.tables import Tables
+from citygauge.streaming.ingest import stream_resend_filter
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
 from tests.plans import executed_nodes, final_plan
@@ -26,6 +27,23 @@ def with_small_tasks(spark, settings=None):
     return session
 
 
+def write_readings(folder, values):
+    """A packet per value from one gas sensor, measured a millisecond and polled a minute apart."""
+    header = {"sensor_id": "s", "topic": "t", "rtime": 0, "data_type": "PV"}
+    packets = [
+        {
+            **header,
+            "packet_id": at,
+            "polled_ms": 60_000 * at,
+            "entries": [{"time_ms": at, "alarm_level": 0, "vals": [v]}],
+        }
+        for at, v in enumerate(values)
+    ]
+    write_table(folder, "packets", packets)
+    write_table(folder, "topic_routes", [{"topic": "t", "sector": "gas", "alarm_topic": "a"}])
+    return packets
+
+
 def widths(rows, column):
     """The number of tasks after each shuffle of a column."""
     exchanges = shuffles(final_plan(rows), column)
@@ -109,3 +127,15 @@ def test_the_grid_is_filled_in_more_tasks_and_its_points_are_not_moved(spark, to
     assert_same_rows(filled, reports.regular_grid_fill(town))
     assert not shuffles(final_plan(filled), "grid_ms")
     assert min(widths(filled, "v")) > FEW_PARTITIONS
+
+
+def test_resent_packets_are_found_without_sorting_their_samples(spark, tmp_path, stored_plans):
+    packets = write_readings(tmp_path, range(2000))
+    flood = [packet | {"entries": packets[0]["entries"]} for packet in packets]
+    repeated = packets[-1]
+    write_table(tmp_path, "packets", [*flood[:500], *flood[510:1000], *packets[1000:], repeated])
+    kept = stream_resend_filter(with_small_tasks(spark, {BUSY_KEY_ROWS: 2}), str(tmp_path))
+    assert sorted(kept.toArrow()["packet_id"].to_pylist()) == [0, 510, *range(1000, 2000)]
+    moved = [node for plan in stored_plans for node in shuffles(plan, "digest")]
+    assert not any("entries" in node.schema().catalogString() for node in moved)
+    assert max(node.outputPartitioning().numPartitions() for node in moved) > FEW_PARTITIONS
