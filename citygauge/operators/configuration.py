@@ -169,11 +169,16 @@ class Configuration:
 
         ``<item>_change_id`` names the change that set it.
         """
-        return _unpacked(self._history.attach(log.sound, log.arrivals))
+        history = self._history.among(F.col("sector").isin(*log.sectors))
+        return _unpacked(history.attach(log.sound, log.arrivals))
+
+    def prepare_sequences(self, log: PacketLog) -> None:
+        """Build the history and cut the log's arrivals side by side, for rules that need both."""
+        concurrently(self.updates.sparkSession, lambda: self._history, lambda: log.arrivals.is_cut)
 
     def attach_for_sequences(self, log: PacketLog) -> DataFrame:
         """As `attach`, for rules that go along the log's arrivals: those are cut meanwhile."""
-        concurrently(self.updates.sparkSession, lambda: self._history, lambda: log.arrivals.is_cut)
+        self.prepare_sequences(log)
         return self.attach(log)
 
     def current(self) -> DataFrame:

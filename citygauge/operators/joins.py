@@ -5,9 +5,12 @@ Otherwise the join shuffles, with the facts of large keys spread over chunks and
 rows copied to each.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge.operators.key_ranges import may_be_wanted, single_keys
@@ -31,6 +34,12 @@ class Dimension:
         size = self.table.agg(F.sum(F.octet_length(as_text))).collect()[0][0] or 0
         self.is_small = size <= broadcast_limit(table.sparkSession)
 
+    def where(self, test: Column) -> Dimension:
+        """The rows that pass a `test`, joined in the same way as the whole table."""
+        part = copy(self)
+        part.table = self.table.where(test)
+        return part
+
     def dealt(self, facts: DataFrame, series: Series) -> DataFrame:
         """`facts` with the chunk column of `series`, if `join` shuffles by it.
 
@@ -112,21 +121,30 @@ class History:
         deep = deep.selectExpr(*self._keys, "_from AS _deep_from")
         self._deep_keys = None if deep.isEmpty() else Dimension(deep)
 
+    def among(self, test: Column) -> History:
+        """The history of the keys that pass a `test`. Long ones of other keys cost it nothing."""
+        part = copy(self)
+        part._updates, part._intervals = self._updates.where(test), self._intervals.where(test)
+        if self._deep_keys is not None:
+            deep = self._deep_keys.where(test)
+            part._deep_keys = None if deep.table.isEmpty() else deep
+        return part
+
     def attach(self, facts: DataFrame, series: Series) -> DataFrame:
         """Add the values as of each fact's time; an update at that very time counts.
 
         `series` has the history's keys and is ordered by the facts' time and id. Facts are joined
         to validity intervals. Only those beyond their key's `MAX_JOINED_VERSIONS` go another way.
         """
-        time, facts = series.order[0], self._intervals.dealt(facts, series)
-        columns = [*facts.columns, *self._values]
+        time, dealt = series.order[0], self._intervals.dealt(facts, series)
         in_force = f"_from <= {time} AND (_until IS NULL OR {time} < _until)"
-        attached = self._intervals.join(facts, series, "left", in_force)
+        attached = self._intervals.join(dealt, series, "left", in_force)
         if self._deep_keys is None:
-            return attached.select(columns)
-        beyond = self._deep_keys.join(facts, series, "left_semi", f"_deep_from <= {time}")
+            return attached.select(*dealt.columns, *self._values)
+        # A union isn't dealt out by chunk. Without that column, ordered steps store it just once.
+        columns = [*facts.columns, *self._values]
         within = attached.where(f"_version IS NULL OR _version <= {MAX_JOINED_VERSIONS}")
-        return within.select(columns).union(self._fill_forward(beyond, series).select(columns))
+        return within.select(columns).union(self._fill_forward(facts, series).select(columns))
 
     def _fill_forward(self, facts: DataFrame, series: Series) -> DataFrame:
         """Sort facts and updates into one timeline, which takes any number of versions per key."""
@@ -135,10 +153,16 @@ class History:
         updates = self._deep_keys.join(self._updates, by_key, "left_semi")
         updates = materialize(updates.withColumn("_is_fact", F.lit(False)))
         placed = {"_from": F.col(time), "_is_fact": F.lit(True), "_id": F.col(fact_id)}
-        timeline = facts.withColumns(placed).unionByName(updates, allowMissingColumns=True)
-        merged = Series.of(timeline, self._keys, ["_from", "_is_fact", "_id"])
+
+        def timeline(rows: DataFrame) -> DataFrame:
+            beyond = self._deep_keys.join(rows, series, "left_semi", f"_deep_from <= {time}")
+            return beyond.withColumns(placed).unionByName(updates, allowMissingColumns=True)
+
+        probe = timeline(series.cuts.probe.withColumn("_size", F.expr(series.cuts.size)))
+        probe = materialize(probe.select(*self._keys, *placed, "_size"))
+        merged = Series.of(probe, self._keys, list(placed), "nvl(_size, 1)")
         values = {name: F.col(name) for name in self._values}
-        return merged.latest(timeline, **values).where("_is_fact")
+        return merged.latest(timeline(facts), **values).where("_is_fact")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ remember between two runs goes in as `state` and comes out of `Monitor.state`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -115,18 +115,17 @@ class Monitor:
         backlog: bridge_despike.Backlog | None = None,
         watch: Watch = None,
     ):
-        self._log = log
-        is_despiked = set(log.sectors) & set(sectors.RINGED)
-        attach = configuration.attach_for_sequences if is_despiked else configuration.attach
-        self.packets = route(attach(log))
+        self._log, self._configuration = log, configuration
+        if set(log.sectors) & set(sectors.RINGED):
+            configuration.prepare_sequences(log)
         carried = [*SENSOR, *ARRIVAL, "topic", *HEADER, "entries", "settings", "slots"]
         carried += {"read_ms"}.intersection(log.received.columns)
 
         def run(chain: Callable[..., Outcome], served: Sequence[str]) -> Outcome:
-            # The topic test reaches a Parquet scan; the sector test passes through windows.
-            mine = self.packets.where(log.routes.reads(served) & F.col("sector").isin(*served))
-            mine = log.arrivals.select(mine, *carried, *DESTINATIONS)
-            return chain(mine, log.arrivals, state or {}, watch)
+            # A chain pays for busy sensors and long histories only if its own sectors have some.
+            own = log.of_sectors(served)
+            mine = own.arrivals.select(route(configuration.attach(own)), *carried, *DESTINATIONS)
+            return chain(mine, own.arrivals, state or {}, watch)
 
         chains = {
             sectors.BANDED: _band_chain,
@@ -139,7 +138,12 @@ class Monitor:
             for served, chain in chains.items()
             if set(served) & set(log.sectors)
         ]
-        self._outcomes = concurrently(self.packets.sparkSession, *needed)
+        self._outcomes = concurrently(log.received.sparkSession, *needed)
+
+    @cached_property
+    def packets(self) -> DataFrame:
+        """The sound packets with their configuration and their `DESTINATIONS`."""
+        return route(self._configuration.attach(self._log))
 
     def alarms(self) -> DataFrame:
         """The samples that raise an alarm, with their ``cause``."""

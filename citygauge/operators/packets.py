@@ -104,6 +104,15 @@ class PacketLog:
         """Each sensor's packets in the order of their arrival."""
         return self.by_arrival(*SENSOR)
 
+    def of_sectors(self, sectors: Sequence[str]) -> PacketLog:
+        """The part of the log that some sectors see. Busy sensors aren't sought again for it."""
+        own = [sector for sector in self.sectors if sector in sectors]
+        if len(own) == len(self.sectors):
+            return self
+        part = PacketLog(self.received, self.routes, own)
+        part.arrivals = self.arrivals.among(F.col("sector").isin(own))
+        return part
+
     def by_arrival(self, *keys: str) -> Series:
         """Packets in the order of their arrival, per value of some header columns."""
         weight = f"int(1 + {_N_SAMPLES} div {_SAMPLES_PER_PROBE_ROW})"

@@ -4,7 +4,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from citygauge.operators.joins import lookup, sieve
 from citygauge.operators.series import Series
-from citygauge.plans.alarms import alarm_context
+from citygauge.plans.alarms import alarm_context, sent_alarms
 from citygauge.plans.audits import latest_store_health
 from citygauge.plans.signals import regular_grid_fill
 from citygauge.plans.store import latest_store_merge
@@ -14,7 +14,7 @@ from citygauge.sources.tables import Tables
 from citygauge.streaming.ingest import stream_resend_filter
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
-from tests.plans import executed_nodes, final_plan
+from tests.plans import executed_nodes, final_plan, nodes
 from tests.test_plans import session_with, shuffles
 from tests.town import write_table
 
@@ -139,3 +139,16 @@ def test_resent_packets_are_found_without_sorting_their_samples(spark, tmp_path,
     moved = [node for plan in stored_plans for node in shuffles(plan, "digest")]
     assert not any("entries" in node.schema().catalogString() for node in moved)
     assert max(node.outputPartitioning().numPartitions() for node in moved) > FEW_PARTITIONS
+
+
+def test_a_busy_sensor_costs_the_other_sectors_no_further_scan(spark, town, tmp_path, stored_plans):
+    write_readings(tmp_path, range(500))
+    topics = {"t": "gas", "w": "water", "b": "bridge", "l": "legacy"}
+    routes = [{"topic": topic, "sector": own, "alarm_topic": "a"} for topic, own in topics.items()]
+    write_table(tmp_path, "topic_routes", routes)
+    session = session_with(spark, {BUSY_KEY_ROWS: 2, MAX_BROADCAST_BYTES: -1})
+    write_table(tmp_path, "config_changes", town.table("config_changes")[:100])
+    alarms = sent_alarms(Tables(session, str(tmp_path)))
+    steps = [node for plan in (*stored_plans, final_plan(alarms)) for node in nodes(plan)]
+    scans = [node for node in steps if node.nodeName().startswith("Scan parquet")]
+    assert sum("vals" in scan.metadata().apply("ReadSchema") for scan in scans) == 4
