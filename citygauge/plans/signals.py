@@ -1,6 +1,6 @@
 """Summaries and diagnostics of the measured signals themselves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygauge import sectors
@@ -73,9 +73,9 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = Tables(spark, data_dir).packet_log()
     series = log.by_sample_time("sensor_id")
-    return (
+    runs = (
         series.runs(last_per_time(log.readings(), series, "v"), F.col("v"))
-        .groupBy("sensor_id", "run_no")
+        .groupBy(*series.groups, "run_no")
         .agg(
             F.min("time_ms").alias("first_ms"),
             F.max("time_ms").alias("last_ms"),
@@ -83,9 +83,21 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("v").alias("v"),
             F.expr("any(next_ms IS NULL) AS ongoing"),
         )
-        .where(f"n_readings >= {MIN_STUCK_READINGS}")
-        .drop("run_no")
     )
+    is_long = F.col("n_readings") >= MIN_STUCK_READINGS
+    if series.is_cut:
+        # Only a chunk's first and last run can go on in another, so no other short one is moved.
+        chunk, run_no = Window.partitionBy(series.groups), F.col("run_no")
+        at_edge = run_no.isin(F.min(run_no).over(chunk), F.max(run_no).over(chunk))
+        pieces = runs.withColumn("matters", is_long | at_edge).where("matters")
+        runs = pieces.groupBy("sensor_id", "run_no").agg(
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            F.sum("n_readings").alias("n_readings"),
+            F.min("v").alias("v"),
+            F.bool_or("ongoing").alias("ongoing"),
+        )
+    return runs.where(is_long).drop("run_no")
 
 
 def rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from citygauge.operators.joins import lookup, sieve
 from citygauge.operators.series import Series
 from citygauge.plans.alarms import alarm_context, sent_alarms
 from citygauge.plans.audits import latest_store_health
-from citygauge.plans.signals import regular_grid_fill
+from citygauge.plans.signals import regular_grid_fill, stuck_sensor_runs
 from citygauge.plans.store import latest_store_merge
 from citygauge.plans.tuning import burr_bound_tuning
 from citygauge.settings import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
@@ -152,3 +152,12 @@ def test_a_busy_sensor_costs_the_other_sectors_no_further_scan(spark, town, tmp_
     steps = [node for plan in (*stored_plans, final_plan(alarms)) for node in nodes(plan)]
     scans = [node for node in steps if node.nodeName().startswith("Scan parquet")]
     assert sum("vals" in scan.metadata().apply("ReadSchema") for scan in scans) == 4
+
+
+def test_short_runs_are_dropped_before_they_are_moved(spark, tmp_path):
+    values = [*range(2000), *[-1] * 1000, *range(2000)]
+    write_readings(tmp_path, values)
+    runs = stuck_sensor_runs(with_small_tasks(spark, {BUSY_KEY_ROWS: 2}), str(tmp_path))
+    stuck = {"first_ms": 2000, "last_ms": 2999, "n_readings": 1000, "v": -1.0, "ongoing": False}
+    assert_same_rows(runs, [stuck | {"sensor_id": "s"}])
+    assert 0 < n_moved(runs, "run_no") < len(values) / 10
