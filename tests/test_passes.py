@@ -1,5 +1,9 @@
 """The monitoring jobs read, sort and store their samples no more often than they must."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from citygauge.sources.versioned import Output
 from citygauge.streaming.flows import live_store_serving_job
 from tests.plans import nodes
 
@@ -13,3 +17,24 @@ def test_serving_sorts_each_set_once(spark, town, stored_plans):
     (answering,) = [plan for plan in stored_plans if "seq_no" in plan.schema().fieldNames()]
     (sort,) = steps_named("Sort", answering)
     assert sort.sortOrder().head().toString().startswith("sensor_id")
+
+
+@pytest.mark.parametrize("chosen, while_writing", [(None, "16"), ("0", "0")])
+def test_partitions_are_written_side_by_side_unless_the_session_says_otherwise(
+    spark, tmp_path, monkeypatch, chosen, while_writing
+):
+    setting, session = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.append(session.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = session.range(400).selectExpr("id", "concat('t', id % 20) AS topic")
+    written = Output(session, str(tmp_path)).publish("rows", rows, ["topic"])
+    assert sorted(written.collect()) == sorted(rows.collect())
+    assert seen == [while_writing] and session.conf.get(setting, None) == chosen
