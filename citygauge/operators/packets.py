@@ -21,7 +21,8 @@ MAX_ROUTES = 1000
 _SAMPLES_PER_PROBE_ROW = 64
 _N_SAMPLES = "greatest(size(entries.time_ms), 0)"
 
-_VALID_TIME = f"BETWEEN 0 AND {10**13 - 1}"
+_LAST_TIME_MS = 10**13 - 1
+_VALID_TIME = f"BETWEEN 0 AND {_LAST_TIME_MS}"
 # Spark sorts NaN above infinity, so one comparison rules out both.
 _SOUND_ENTRY = f"""(
     entry.time_ms {_VALID_TIME}
@@ -29,6 +30,16 @@ _SOUND_ENTRY = f"""(
     AND size(entry.vals) > 0
     AND forall(entry.vals, v -> abs(v) < float('inf'))
 ) IS TRUE"""
+# The same for all entries. A lambda would take the filter out of generated code, and then a scan
+# copies every packet of every sector before it looks at the topic. The nulls are found by searches,
+# which give null instead of false if they have met one.
+_SOUND_ENTRIES = f"""(
+    array_min(entries.time_ms) >= 0 AND array_max(entries.time_ms) <= {_LAST_TIME_MS}
+    AND NOT array_contains(entries.time_ms, -1L)
+    AND NOT array_contains(array_remove(entries.alarm_level, 0), 0)
+    AND NOT array_contains(entries.vals, cast(array() AS array<float>))
+    AND NOT arrays_overlap(flatten(entries.vals), array(float('nan'), float('inf'), float('-inf')))
+) IS TRUE"""
 
 # What a packet needs in order to be processed, by the reason given when it is the first to fail.
 _REQUIREMENTS = {
@@ -36,7 +47,7 @@ _REQUIREMENTS = {
     "no_sensor": "sensor_id IS NOT NULL",
     "bad_rtime": f"rtime {_VALID_TIME}",
     "no_samples": "size(entries) > 0",
-    "bad_sample": f"forall(entries, entry -> {_SOUND_ENTRY})",
+    "bad_sample": _SOUND_ENTRIES,
 }
 IS_SOUND = " AND ".join(_REQUIREMENTS.values())
 IS_MEASURED = "data_type = 'PV'"

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from citygauge.operators.packets import PacketLog, Route, Routes
+from citygauge.schemas import SAMPLE_FIELDS
 from citygauge.sources.versioned import Output
 from citygauge.streaming.flows import live_store_serving_job
-from tests.plans import nodes
+from tests.plans import final_plan, nodes
 
 
 def steps_named(name, *plans):
@@ -38,3 +40,22 @@ def test_partitions_are_written_side_by_side_unless_the_session_says_otherwise(
     written = Output(session, str(tmp_path)).publish("rows", rows, ["topic"])
     assert sorted(written.collect()) == sorted(rows.collect())
     assert seen == [while_writing] and session.conf.get(setting, None) == chosen
+
+
+def test_packets_are_checked_in_generated_code(spark):
+    # Made-up samples, most of them damaged on purpose.
+    inf, good = float("inf"), (5, 0, [1.0])
+    sound = [good, (0, -1, [-0.0, 3e38]), (10**13 - 1, 3, [-3e38])]
+    unsound = [None, (5, None, [1.0]), *[(at, 0, [1.0]) for at in (None, -1, -2, 10**13)]]
+    unsound += [(5, 0, vals) for vals in (None, [], [None], [1.0, None])]
+    unsound += [(5, 0, [*[1.0] * n, v]) for v in (inf, -inf, float("nan"), None) for n in (0, 5)]
+    lists = [own for entry in sound + unsound for own in ([entry], [good, entry], [entry, good])]
+    fields = f"packet_id long, entries array<struct<{SAMPLE_FIELDS}>>"
+    packets = spark.createDataFrame(list(enumerate([*lists, [], None])), fields)
+    packets = packets.selectExpr("*", "'t' AS topic", "'s' AS sensor_id", "0L AS rtime")
+    log = PacketLog(packets, Routes([Route("t", "gas", "a")]), ["gas"])
+
+    assert sorted(row.packet_id for row in log.sound.collect()) == [*range(3 * len(sound))]
+    set_aside = [row.bad_pos for row in log.quarantined().orderBy("packet_id").collect()]
+    assert set_aside == [*[0, 1, 0] * len(unsound), None, None]
+    assert "*(1) Filter" in final_plan(log.sound).toString()
