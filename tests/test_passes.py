@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog, Route, Routes
 from citygauge.schemas import SAMPLE_FIELDS
+from citygauge.settings import BUSY_KEY_ROWS
+from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
 from citygauge.streaming.flows import live_store_serving_job
 from tests.plans import final_plan, nodes
+from tests.test_plans import session_with
 
 
 def steps_named(name, *plans):
@@ -59,3 +63,13 @@ def test_packets_are_checked_in_generated_code(spark):
     set_aside = [row.bad_pos for row in log.quarantined().orderBy("packet_id").collect()]
     assert set_aside == [*[0, 1, 0] * len(unsound), None, None]
     assert "*(1) Filter" in final_plan(log.sound).toString()
+
+
+def test_a_busy_bridge_is_not_graded_for_the_store(spark, town, stored_plans):
+    session = session_with(spark, {BUSY_KEY_ROWS: 2})
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    tables = Tables(session, town.folder)
+    log = tables.packet_log(["bridge"])
+    Monitor(log, tables.configuration(["bridge"])).to_store()
+    assert log.arrivals.is_cut
+    assert not any("interval_ms" in plan.schema().fieldNames() for plan in stored_plans)
