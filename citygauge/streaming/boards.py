@@ -12,7 +12,7 @@ from citygauge.operators.series import Series
 from citygauge.schemas import ARRIVAL, SENSOR, SENSOR_FIELDS
 from citygauge.session import concurrently, materialize
 from citygauge.settings import CLOCK_TOLERANCE_MS
-from citygauge.sources.feeds import Feed
+from citygauge.sources.feeds import Feed, Step
 from citygauge.sources.tables import Tables
 from citygauge.streaming.monitors import MonitorMemory
 from citygauge.streaming.runner import Pace, StreamRun, save_state
@@ -48,9 +48,16 @@ class Board:
         self._run, self._totals = run, totals
         self._table = run.upserted(name, fields, lambda old, new: self._add_up(old.union(new)))
 
-    def follow(self, feed: Feed) -> DataFrame:
-        """Add up a feed of rows with the table's columns, and return the table."""
-        self._run.run(feed, lambda rows, batch_id: self._table.upsert(self._add_up(rows), batch_id))
+    def follow(self, feed: Feed, unfold: Step = lambda rows: rows) -> DataFrame:
+        """Add up a feed of rows with the table's columns, and return the table.
+
+        Each batch is stored first, so a step that multiplies the rows is best given as `unfold`.
+        """
+
+        def add(rows: DataFrame, batch_id: int) -> None:
+            self._table.upsert(self._add_up(unfold(rows)), batch_id)
+
+        self._run.run(feed, add)
         return self._table.read()
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
@@ -168,7 +175,7 @@ def watch_floods(alarms: Feed, run: StreamRun) -> DataFrame:
 
     return (
         Board(run, "alarm_counts", _COUNT_FIELDS, {"n": F.sum, "grave": F.sum})
-        .follow(alarms.then(windowed))
+        .follow(alarms, unfold=windowed)
         .groupBy("terminal_id", "window_ms")
         .agg(
             F.sum("n").alias("n_alarms"),

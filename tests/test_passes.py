@@ -7,9 +7,12 @@ from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog, Route, Routes
 from citygauge.schemas import SAMPLE_FIELDS
 from citygauge.settings import BUSY_KEY_ROWS
+from citygauge.sources.feeds import Feed
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
+from citygauge.streaming.boards import watch_floods
 from citygauge.streaming.flows import live_store_serving_job
+from citygauge.streaming.runner import Pace, StreamRun
 from tests.plans import final_plan, nodes
 from tests.test_plans import session_with
 
@@ -73,3 +76,15 @@ def test_a_busy_bridge_is_not_graded_for_the_store(spark, town, stored_plans):
     Monitor(log, tables.configuration(["bridge"])).to_store()
     assert log.arrivals.is_cut
     assert not any("interval_ms" in plan.schema().fieldNames() for plan in stored_plans)
+
+
+def test_alarms_are_not_stored_once_per_window(spark, tmp_path, stored_plans):
+    alarms = spark.range(11).selectExpr(
+        "'t' AS terminal_id", "string(id % 2) AS sensor_id", "600000 + id AS rtime", "1 alarm_level"
+    )
+    alarms.write.parquet(str(tmp_path / "alarms"))
+    feed = Feed(spark.readStream.schema(alarms.schema).parquet(str(tmp_path / "alarms")))
+    floods = watch_floods(feed, StreamRun(spark, None, None, Pace()))
+    assert sorted(floods.collect()) == [("t", 120_000 * nth, 11, 11, 2) for nth in range(1, 6)]
+    (counts,) = [plan for plan in stored_plans if "window_ms" in plan.schema().fieldNames()]
+    assert steps_named("HashAggregate", counts)
