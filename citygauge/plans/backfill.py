@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from citygauge.functions.clock import utc_day
 from citygauge.operators.latest_store import Intake
 from citygauge.operators.monitoring import Monitor
+from citygauge.operators.packets import PacketLog
 from citygauge.plans.store import publish_store
-from citygauge.sectors import ALL
-from citygauge.session import concurrently
+from citygauge.sectors import ALL, BANDED
+from citygauge.session import concurrently, materialize
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
 
@@ -28,24 +29,33 @@ def city_backfill_job(
     ``quarantined_packets``. A run replaces what they hold for its own sectors and keeps the rest.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    city = tables.packet_log(list(dict.fromkeys(sectors)))
+    others = [sector for sector in ALL if sector not in sectors]
+    unsound, n_tasks = concurrently(
+        spark,
+        lambda: materialize(city.quarantined().where(~city.routes.reads(others))),
+        lambda: city.arrivals.n_tasks,
+    )
 
     def replay(sector: str) -> tuple[DataFrame, DataFrame]:
         log = tables.packet_log([sector])
+        if sector in BANDED:
+            # No despiker stores these packets, so each output would scan the whole city for them.
+            log = PacketLog(materialize(log.sound), log.routes, [sector])
         monitor = Monitor(log, tables.configuration([sector]))
         details = monitor.details().withColumn("rtime_day", utc_day("rtime"))
         written = output.publish_part("details", sector, details, ["out_topic", "rtime_day"])
-        quarantined = log.quarantined().where(log.routes.reads([sector]))
+        quarantined = unsound.where(log.routes.reads([sector]))
         output.publish_part("quarantined_packets", sector, quarantined)
         return written, monitor.to_store()
 
-    replayed = concurrently(spark, *[partial(replay, sector) for sector in dict.fromkeys(sectors)])
+    replayed = concurrently(spark, *[partial(replay, sector) for sector in city.sectors])
     written, samples = (reduce(DataFrame.union, parts) for parts in zip(*replayed))
     earlier = Tables(spark, f"{output.folder},{data_dir}")
     intake = Intake(tables.stored_members(sectors))
-    n_tasks = tables.packet_log(sectors).arrivals.n_tasks
     merged = intake.merged(samples, n_tasks)
     publish_store(merged, sectors, earlier, output, intake.n_buckets(n_tasks))
-    unrouted = tables.packet_log().quarantined().where(~tables.routes.reads(ALL))
+    unrouted = unsound.where(~tables.routes.reads(ALL))
     output.publish_part("quarantined_packets", "unrouted", unrouted)
     return written.groupBy("sector", "out_topic", "rtime_day").agg(
         F.count("*").alias("n_rows"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog, Route, Routes
+from citygauge.plans.backfill import city_backfill_job
 from citygauge.schemas import SAMPLE_FIELDS
 from citygauge.settings import BUSY_KEY_ROWS
 from citygauge.sources.feeds import Feed
@@ -21,6 +22,11 @@ def steps_named(name, *plans):
     return [node for plan in plans for node in nodes(plan) if node.nodeName().split()[0] == name]
 
 
+def scans_of(column, *plans):
+    scans = [scan for scan in steps_named("Scan", *plans) if "parquet" in scan.nodeName()]
+    return [scan for scan in scans if column in scan.metadata().apply("ReadSchema")]
+
+
 def test_serving_sorts_each_set_once(spark, town, stored_plans):
     live_store_serving_job(spark, town.folder)
     (answering,) = [plan for plan in stored_plans if "seq_no" in plan.schema().fieldNames()]
@@ -88,3 +94,8 @@ def test_alarms_are_not_stored_once_per_window(spark, tmp_path, stored_plans):
     assert sorted(floods.collect()) == [("t", 120_000 * nth, 11, 11, 2) for nth in range(1, 6)]
     (counts,) = [plan for plan in stored_plans if "window_ms" in plan.schema().fieldNames()]
     assert steps_named("HashAggregate", counts)
+
+
+def test_a_backfill_scans_once_per_banded_sector_and_once_to_set_aside(spark, town, stored_plans):
+    city_backfill_job(spark, town.folder, sectors=["gas", "heat"])
+    assert len(scans_of("vals", *stored_plans)) == 3
