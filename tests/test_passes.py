@@ -99,3 +99,13 @@ def test_alarms_are_not_stored_once_per_window(spark, tmp_path, stored_plans):
 def test_a_backfill_scans_once_per_banded_sector_and_once_to_set_aside(spark, town, stored_plans):
     city_backfill_job(spark, town.folder, sectors=["gas", "heat"])
     assert len(scans_of("vals", *stored_plans)) == 3
+
+
+def test_processed_and_alarm_details_come_from_one_pass(spark, town):
+    tables = Tables(spark, town.folder)
+    monitor = Monitor(tables.packet_log(["gas"]), tables.configuration(["gas"]))
+    judged = monitor.details().where("cause != 'raw'")
+    assert len(scans_of("vals", final_plan(judged))) == 1
+    alarms = sorted(monitor.alarms().select("packet_id", "pos").collect())
+    raised = judged.where("cause = 'threshold'").select("packet_id", "pos")
+    assert alarms and sorted(raised.collect()) == alarms
