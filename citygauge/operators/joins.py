@@ -40,6 +40,12 @@ class Dimension:
         part.table = self.table.where(test)
         return part
 
+    def without(self, keys: DataFrame) -> Dimension:
+        """As `where`, for the rows that have none of some `keys`, which must be few."""
+        part = copy(self)
+        part.table = self.table.join(F.broadcast(keys), keys.columns, "left_anti")
+        return part
+
     def dealt(self, facts: DataFrame, series: Series) -> DataFrame:
         """`facts` with the chunk column of `series`, if `join` shuffles by it.
 
@@ -134,24 +140,57 @@ class History:
         """Add the values as of each fact's time; an update at that very time counts.
 
         `series` has the history's keys and is ordered by the facts' time and id. Facts are joined
-        to validity intervals. Only those beyond their key's `MAX_JOINED_VERSIONS` go another way.
+        to validity intervals. Only keys with more than `MAX_JOINED_VERSIONS` go another way.
         """
-        time, dealt = series.order[0], self._intervals.dealt(facts, series)
-        in_force = f"_from <= {time} AND (_until IS NULL OR {time} < _until)"
-        attached = self._intervals.join(dealt, series, "left", in_force)
         if self._deep_keys is None:
-            return attached.select(*dealt.columns, *self._values)
+            return self._in_force(self._intervals, facts, series).drop("_version")
+        by_key = Series.of(self._updates, self._keys, ["_from", "_id"])
+        updates = Dimension(self._deep_keys.join(self._updates, by_key, "left_semi"))
+        if updates.is_small and series.is_cut:
+            return self._search(updates.table, facts, series)
         # A union isn't dealt out by chunk. Without that column, ordered steps store it just once.
         columns = [*facts.columns, *self._values]
+        attached = self._in_force(self._intervals, facts, series)
         within = attached.where(f"_version IS NULL OR _version <= {MAX_JOINED_VERSIONS}")
-        return within.select(columns).union(self._fill_forward(facts, series).select(columns))
+        beyond = self._fill_forward(updates.table, facts, series)
+        return within.select(columns).union(beyond.select(columns))
+
+    def _in_force(self, intervals: Dimension, facts: DataFrame, series: Series) -> DataFrame:
+        time, dealt = series.order[0], intervals.dealt(facts, series)
+        in_force = f"_from <= {time} AND (_until IS NULL OR {time} < _until)"
+        attached = intervals.join(dealt, series, "left", in_force)
+        return attached.select(*dealt.columns, *self._values, "_version")
 
-    def _fill_forward(self, facts: DataFrame, series: Series) -> DataFrame:
+    def _search(self, updates: DataFrame, facts: DataFrame, series: Series) -> DataFrame:
+        """Find the versions of long histories by halving, if their `updates` can be broadcast.
+
+        The facts are read once. They lose their chunk column, so that ordered steps store them
+        instead of repeating these joins for what the chunks hand on.
+        """
+        along = Window.partitionBy(self._keys).orderBy("_from", "_id")
+        values = [F.last(name, ignorenulls=True).over(along).alias(name) for name in self._values]
+        numbered = F.row_number().over(along).alias("_nth"), F.struct(values).alias("_found")
+        versions = materialize(updates.select(*self._keys, "_from", *numbered))
+        starts = versions.groupBy(self._keys).agg(F.expr("sort_array(collect_list(_from)) _starts"))
+
+        rows = facts.join(F.broadcast(starts), self._keys, "left").withColumn("_nth", F.lit(0))
+        for power in reversed(range(versions.agg(F.max("_nth")).first()[0].bit_length())):
+            further = f"_nth + {1 << power}"
+            reached = f"get(_starts, {further} - 1) <= {series.order[0]}"
+            rows = rows.withColumn("_nth", F.expr(f"if({reached}, {further}, _nth)"))
+
+        short = self._intervals.without(self._deep_keys.table.select(self._keys))
+        rows = self._in_force(short, rows.select(*facts.columns, "_nth"), series)
+        return (
+            rows.join(F.broadcast(versions.drop("_from")), [*self._keys, "_nth"], "left")
+            .withColumns({name: F.coalesce(f"_found.{name}", name) for name in self._values})
+            .select(*facts.columns, *self._values)
+        )
+
+    def _fill_forward(self, updates: DataFrame, facts: DataFrame, series: Series) -> DataFrame:
         """Sort facts and updates into one timeline, which takes any number of versions per key."""
         time, fact_id = series.order[:2]
-        by_key = Series.of(self._updates, self._keys, ["_from", "_id"])
-        updates = self._deep_keys.join(self._updates, by_key, "left_semi")
-        updates = materialize(updates.withColumn("_is_fact", F.lit(False)))
+        updates = updates.withColumn("_is_fact", F.lit(False))
         placed = {"_from": F.col(time), "_is_fact": F.lit(True), "_id": F.col(fact_id)}
 
         def timeline(rows: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from citygauge.operators.joins import History
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog, Route, Routes
+from citygauge.operators.series import Series
 from citygauge.plans.backfill import city_backfill_job
 from citygauge.schemas import SAMPLE_FIELDS
-from citygauge.settings import BUSY_KEY_ROWS
+from citygauge.settings import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES
 from citygauge.sources.feeds import Feed
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
@@ -109,3 +111,28 @@ def test_processed_and_alarm_details_come_from_one_pass(spark, town):
     alarms = sorted(monitor.alarms().select("packet_id", "pos").collect())
     raised = judged.where("cause = 'threshold'").select("packet_id", "pos")
     assert alarms and sorted(raised.collect()) == alarms
+
+
+@pytest.mark.parametrize("limit", [20_000, 1 << 20], ids=["sorted", "broadcast"])
+def test_a_busy_key_with_a_long_history_is_read_once(spark, limit):
+    session = session_with(spark, {BUSY_KEY_ROWS: 2, MAX_BROADCAST_BYTES: limit})
+    updates = session.range(3256).selectExpr(
+        "if(id < 256, 0, id) AS key",
+        "10 + id % 256 div 2 AS since",
+        "id AS n",
+        "id AS a",
+        "if(id % 3 = 2, id, NULL) AS b",
+    )
+    facts = session.range(1000).selectExpr("if(id < 900, 0, id) AS key", "id % 150 AS at", "id")
+    facts = facts.checkpoint()
+    history = History(updates, ["key"], "since", "n")
+    attached = history.attach(facts, Series.of(facts, ["key"], ["at", "id"]))
+
+    found, changes = attached.collect(), [tuple(row) for row in updates.collect()]
+    assert sorted(row.id for row in found) == [*range(1000)]
+    for key, at, a, b in ((row.key, row.at, row.a, row.b) for row in found):
+        made = [change for change in changes if change[0] == key and change[1] <= at]
+        assert a == max((change[3] for change in made), default=None)
+        assert b == max((change[4] for change in made if change[4]), default=None)
+    scans = steps_named("Scan", final_plan(attached))
+    assert sum("at" in scan.schema().fieldNames() for scan in scans) == 1
