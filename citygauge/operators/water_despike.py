@@ -110,5 +110,10 @@ def cleaning_alarms(despiked: DataFrame) -> DataFrame:
     alarms = f"""concat(
         transform(filter(received, x -> {_out_of_range("x")}), x -> {alarm("x.pos", "x", "range")}),
         transform({burst_positions}, p -> {alarm("p", "received[p - 2]", "burst")}))"""
-    alarmed = despiked.where(_IS_CHECKED).withColumn("entries", F.expr(alarms))
+    # Lambdas are interpreted sample by sample, so calm packets are dropped before they run.
+    n_ramps = f"size(entries) - size(array_remove(entries.rule_no, {RAMP}))"
+    may_alarm = f"""{n_ramps} >= {BURST_LENGTH}
+        OR get(array_min(received.vals), 0) < settings.range_min
+        OR get(array_max(received.vals), 0) > settings.range_max"""
+    alarmed = despiked.where(_IS_CHECKED).where(may_alarm).withColumn("entries", F.expr(alarms))
     return samples_of(alarmed.drop("received", "memory"))

@@ -7,6 +7,7 @@ from citygauge.operators.joins import History
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog, Route, Routes
 from citygauge.operators.series import Series
+from citygauge.operators.water_despike import cleaning_alarms, despike_water
 from citygauge.plans.backfill import city_backfill_job
 from citygauge.schemas import SAMPLE_FIELDS
 from citygauge.settings import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES
@@ -16,7 +17,7 @@ from citygauge.sources.versioned import Output
 from citygauge.streaming.boards import watch_floods
 from citygauge.streaming.flows import live_store_serving_job
 from citygauge.streaming.runner import Pace, StreamRun
-from tests.plans import final_plan, nodes
+from tests.plans import executed_nodes, final_plan, nodes
 from tests.test_plans import session_with
 
 
@@ -136,3 +137,20 @@ def test_a_busy_key_with_a_long_history_is_read_once(spark, limit):
         assert b == max((change[4] for change in made if change[4]), default=None)
     scans = steps_named("Scan", final_plan(attached))
     assert sum("at" in scan.schema().fieldNames() for scan in scans) == 1
+
+
+def test_calm_water_packets_are_not_searched_for_alarms(spark):
+    signals = [[5] * 9] * 20 + [[5, -1, 5], [5, 101], [10 * step for step in range(8)]]
+    packets = spark.createDataFrame(list(enumerate(signals)), "packet_id long, vs array<int>")
+    packets = packets.selectExpr(
+        "packet_id",
+        "string(packet_id) AS sensor_id",
+        "transform(vs, v -> (0L AS time_ms, 0 AS alarm_level, array(float(v), 500F) AS vals)) "
+        "AS entries",
+        "(-1D AS burr_min, 1D AS burr_max, 0D AS range_min, 100D AS range_max) AS settings",
+    )
+    despiked = despike_water(packets, Series.of(packets, ["sensor_id"], ["packet_id"])).checkpoint()
+    alarms = cleaning_alarms(despiked).select("packet_id", "pos", "cause")
+    assert sorted(alarms.collect()) == [(20, 1, "range"), (21, 1, "range"), (22, 7, "burst")]
+    (unfolding,) = [node for node in executed_nodes(alarms) if node.nodeName() == "Generate"]
+    assert unfolding.metrics().apply("numOutputRows").value() == 3
