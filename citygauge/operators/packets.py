@@ -124,6 +124,11 @@ class PacketLog:
         part.arrivals = self.arrivals.among(F.col("sector").isin(own))
         return part
 
+    def without(self, *texts: str) -> PacketLog:
+        """The log with some header texts null, so that they are neither read nor moved."""
+        blanks = {name: F.lit(None).cast("string") for name in texts}
+        return PacketLog(self.received.withColumns(blanks), self.routes, self.sectors)
+
     def by_arrival(self, *keys: str) -> Series:
         """Packets in the order of their arrival, per value of some header columns."""
         weight = f"int(1 + {_N_SAMPLES} div {_SAMPLES_PER_PROBE_ROW})"

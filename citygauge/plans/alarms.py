@@ -1,5 +1,7 @@
 """The alarms that the monitors send, replayed in batch, and reports on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ CONTEXT_MS = MINUTE_MS
 SENSOR_LINK_MS = HOUR_MS
 SITE_LINK_MS = MINUTE_MS
 
+_PLACES = ("location_id", "terminal_id")
 _ALARM_KINDS = {
     "n_level1": "cause = 'threshold' AND alarm_level = 1",
     "n_level2": "cause = 'threshold' AND alarm_level = 2",
@@ -29,14 +32,18 @@ _ALARM_KINDS = {
 }
 
 
-def sent_alarms(tables: Tables) -> DataFrame:
-    """Every alarm of every sector, after status gates, cleaning, zeroing and throttling."""
-    alarms = Monitor(tables.packet_log(), tables.configuration()).alarms()
+def sent_alarms(tables: Tables, places: Sequence[str] = _PLACES) -> DataFrame:
+    """Every alarm of every sector, after status gates, cleaning, zeroing and throttling.
+
+    Of ``location_id`` and ``terminal_id`` it has those named in `places`.
+    """
+    unwanted = [name for name in _PLACES if name not in places]
+    log = tables.packet_log().without("sensor_no", "sensor_type", "monitoring", *unwanted)
+    alarms = Monitor(log, tables.configuration()).alarms()
     return alarms.selectExpr(
         *ALARM_KEY,
         *SENSOR,
-        "location_id",
-        "terminal_id",
+        *places,
         "rtime",
         "time_ms",
         "alarm_level",
@@ -60,7 +67,8 @@ def alarm_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A null ``alarm_day`` marks a sector's total, and a null ``sector`` the city's. Only threshold
     alarms are counted by level. Of equally noisy sensors the least id is shown.
     """
-    alarms = sent_alarms(Tables(spark, data_dir)).withColumn("alarm_day", utc_day("time_ms"))
+    alarms = sent_alarms(Tables(spark, data_dir), places=())
+    alarms = alarms.withColumn("alarm_day", utc_day("time_ms"))
     finest = ["sensor_id", "sector", "alarm_day"]
     per_sensor = alarms.groupingSets([finest, finest[:2], finest[:1]], *finest).agg(
         F.count("*").alias("n"),
@@ -131,7 +139,7 @@ def alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     Linked alarms are never paired up. Each sensor's alarms are folded into sessions, an alarm ties
     its session to that of the site's previous alarm, and the incidents are the connected parts.
     """
-    alarms = sent_alarms(Tables(spark, data_dir)).selectExpr(
+    alarms = sent_alarms(Tables(spark, data_dir), places=["location_id"]).selectExpr(
         *ALARM_KEY, *SENSOR, "time_ms", "substring_index(location_id, '#', 1) AS site"
     )
     return group_incidents(materialize(alarms))

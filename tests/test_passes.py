@@ -8,6 +8,7 @@ from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog, Route, Routes
 from citygauge.operators.series import Series
 from citygauge.operators.water_despike import cleaning_alarms, despike_water
+from citygauge.plans.alarms import alarm_daily_rollup
 from citygauge.plans.backfill import city_backfill_job
 from citygauge.schemas import SAMPLE_FIELDS
 from citygauge.settings import BUSY_KEY_ROWS, MAX_BROADCAST_BYTES
@@ -154,3 +155,9 @@ def test_calm_water_packets_are_not_searched_for_alarms(spark):
     assert sorted(alarms.collect()) == [(20, 1, "range"), (21, 1, "range"), (22, 7, "burst")]
     (unfolding,) = [node for node in executed_nodes(alarms) if node.nodeName() == "Generate"]
     assert unfolding.metrics().apply("numOutputRows").value() == 3
+
+
+def test_a_rollup_reads_no_header_text_that_it_does_not_show(spark, town, stored_plans):
+    plans = [final_plan(alarm_daily_rollup(spark, town.folder)), *stored_plans]
+    assert scans_of("vals", *plans)
+    assert not any(scans_of(name, *plans) for name in ("location_id", "terminal_id", "monitoring"))
