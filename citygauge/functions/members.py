Sort samples once on their way into the store

Symptom: monitor_handover_job holds most in the tasks that pick each sensor's newest samples, so those are the first to spill.
Evidence: They kept two sorted copies at once, by time and by time and text: 38 MB a task on 0.01 GB, 134 MB on 0.08 GB.
Fix: One window orders by time and the values' text and also finds the copies. The limit still applies before the shuffle; values of too old samples are now spelled out too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4944 -> 4237 s, shuffle 5.64 -> 5.70 GB, spill 0.30 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 52 -> 38 s, peak JVM execution memory of a task 1174 -> 621 MB; at 6 GB of input CPU 19493 -> 18735 s, shuffle 36.24 -> 36.17 GB, spill 1.83 -> 0.91 GB, read 38.37 -> 38.37 GB, longest task 68 -> 74 s, peak JVM execution memory of a task 1577 -> 1544 MB; with hot keys, at 1 GB of input CPU 5451 -> 5449 s, shuffle 6.62 -> 6.66 GB, spill 0.26 -> 0.00 GB, read 8.07 -> 8.07 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 1074 -> 940 MB.

@@ -11,15 +11,29 @@ _SPELLINGS = """flatten(transform(sequence(1, 8), digits ->
     transform(array(double(v), v * (1 + pow(2, -26))), aim ->
         regexp_replace(format_string(concat('%.', digits, 'E'), aim), 'E[+]?(-?)0*', 'E$1'))))"""
 _IS_BETTER = "try_cast(text AS float) = v AND (abs(v) > 1 OR length(text) < length(string(v)))"
+_IS_EVERYDAY = "{v} = 0 OR (abs({v}) >= 1e-3 AND abs({v}) < 1e7)"
 _FLOAT_TEXT = f"""if(
-    v = 0 OR (abs(v) >= 1e-3 AND abs(v) < 1e7),
+    {_IS_EVERYDAY.format(v="v")},
     string(v),
     coalesce(get(filter({_SPELLINGS}, text -> {_IS_BETTER}), 0), string(v)))"""
 
 
 def member_text(time_ms: str, vals: str) -> Column:
     """A sample as store text, such as ``1741562520000_11.5_2.5E-4``."""
-    return F.expr(f"concat_ws('_', string({time_ms}), transform({vals}, v -> {_FLOAT_TEXT}))")
+    return with_time(time_ms, member_tail(vals))
+
+
+def member_tail(vals: str) -> Column:
+    """What follows the time in `member_text`. Members of one time compare as their tails do."""
+    # A lambda is interpreted, and most samples have one everyday value that needs none.
+    first, every = f"get({vals}, 0)", f"concat_ws('_', transform({vals}, v -> {_FLOAT_TEXT}))"
+    is_simple = f"size({vals}) = 1 AND ({_IS_EVERYDAY.format(v=first)})"
+    return F.expr(f"if({is_simple}, string({first}), {every})")
+
+
+def with_time(time_ms: str, tail: Column) -> Column:
+    """The `member_text` of a time and a `member_tail`, which is empty if there are no values."""
+    return F.concat_ws("_", F.expr(f"string({time_ms})"), F.nullif(tail, F.lit("")))
 
 
 def values_text(vals: str) -> Column:

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygauge.functions.clock import floor_to
-from citygauge.functions.members import member_text, member_time, member_values
+from citygauge.functions.members import (
+    member_tail,
+    member_text,
+    member_time,
+    member_values,
+    with_time,
+)
 from citygauge.operators.joins import Dimension
 from citygauge.operators.series import Series, widened
 from citygauge.schemas import SENSOR, SENSOR_FIELDS
@@ -74,8 +80,8 @@ class Intake:
         This is the first phase of the top-N. Each task's share of a sensor is cut to its newest
         distinct members, and shares are shuffled apart. So whatever the length, and even if all of
         a sensor's samples have one time, `merge_members` gets at most the length from each share.
-        Samples that are too old are dropped before they are turned into text. To let the store be
-        read as of each multiple of `readable_every_ms`, the limit holds for each such period.
+        A task sorts its samples once, with only their values as text. To let the store be read as
+        of each multiple of `readable_every_ms`, the limit holds for each such period.
 
         Samples that need more tasks than there are shuffle partitions are dealt to those `n_tasks`
         first, and the shares are cut there.
@@ -84,17 +90,17 @@ class Intake:
         period = floor_to("written_ms", readable_every_ms) if readable_every_ms else F.lit(0)
         samples, text = samples.withColumn("period", period), member_text("score_ms", "vals")
 
-        share = Window.partitionBy(*SET_KEYS, "period", "share")
-        newest_first = share.orderBy(F.desc("score_ms"), F.desc("member_text"))
-        is_first_copy = ~F.lag("member_text").over(newest_first).eqNullSafe(F.col("member_text"))
+        share = Window.partitionBy(*SET_KEYS, *(["period"] if readable_every_ms else []), "share")
+        newest_first = share.orderBy(F.desc("score_ms"), F.desc("tail"))
+        # Spark applies the limit before the shuffle only if the window has nothing but ranks.
+        is_first_copy = F.rank().over(newest_first) == F.row_number().over(newest_first)
         shared = samples.withColumn("share", F.spark_partition_id() % n_shares)
         kept = (
             widened(shared, n_tasks, *SET_KEYS, "share")
-            .withColumn("age", F.dense_rank().over(share.orderBy(F.desc("score_ms"))))
-            .where(f"age <= {self.length}")
-            .withColumn("member_text", text)
+            .withColumn("tail", member_tail("vals"))
             .withColumns({"age": F.dense_rank().over(newest_first), "is_first": is_first_copy})
             .where(f"age <= {self.length} AND is_first")
+            .withColumn("member_text", with_time("score_ms", F.col("tail")))
             .select(*_LOGGED)
         )
         if overrated := self.overrated():
