@@ -6,13 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygauge.functions.clock import utc_day
+from citygauge.functions.clock import DAY_MS, utc_day
 from citygauge.operators.latest_store import Intake
 from citygauge.operators.monitoring import Monitor
 from citygauge.operators.packets import PacketLog
 from citygauge.plans.store import publish_store
-from citygauge.sectors import ALL, BANDED
-from citygauge.session import concurrently, materialize
+from citygauge.sectors import ALL, BANDED, RINGED
+from citygauge.session import concurrently, materialize, open_files
 from citygauge.sources.tables import Tables
 from citygauge.sources.versioned import Output
 
@@ -31,10 +31,11 @@ def city_backfill_job(
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     city = tables.packet_log(list(dict.fromkeys(sectors)))
     others = [sector for sector in ALL if sector not in sectors]
-    unsound, n_tasks = concurrently(
+    unsound, n_tasks, scattered = concurrently(
         spark,
         lambda: materialize(city.quarantined().where(~city.routes.reads(others))),
         lambda: city.arrivals.n_tasks,
+        lambda: _scattered_sectors(city),
     )
 
     def replay(sector: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +43,8 @@ def city_backfill_job(
         if sector in BANDED:
             # No despiker stores these packets, so each output would scan the whole city for them.
             log = PacketLog(materialize(log.sound), log.routes, [sector])
-        monitor = Monitor(log, tables.configuration([sector]))
+        regroup = partial(_by_topic_and_day, log) if sector in scattered else None
+        monitor = Monitor(log, tables.configuration([sector]), watch=regroup)
         details = monitor.details().withColumn("rtime_day", utc_day("rtime"))
         written = output.publish_part("details", sector, details, ["out_topic", "rtime_day"])
         quarantined = unsound.where(log.routes.reads([sector]))
@@ -64,3 +66,20 @@ def city_backfill_job(
         F.min("time_ms").alias("first_ms"),
         F.max("time_ms").alias("last_ms"),
     )
+
+
+def _scattered_sectors(log: PacketLog) -> set[str]:
+    """The despiked sectors whose details may go to more folders than a task keeps files open.
+
+    A despiker deals packets out by sensor, so each of its tasks meets every topic and day. A task
+    that runs out of open files sorts all its remaining details, each with a copy of its header.
+    """
+    topic_days = F.count_distinct("topic", F.expr(f"rtime div {DAY_MS}"))
+    counts = log.routed.where(log.routes.reads(RINGED)).groupBy("sector").agg(topic_days)
+    # Each topic and day may have both processed and alarm details.
+    return {sector for sector, n in counts.collect() if 2 * n >= open_files(counts.sparkSession)}
+
+
+def _by_topic_and_day(log: PacketLog, despiked: DataFrame) -> DataFrame:
+    """A log's `despiked` packets in even tasks with few topics and days each."""
+    return despiked.repartitionByRange(log.arrivals.n_tasks, "topic", "rtime", "packet_id")

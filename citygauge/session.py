@@ -99,6 +99,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def open_files(spark: SparkSession) -> int:
+    """At how many open files a task of `writing_unsorted` falls back on sorting."""
+    return int(spark.conf.get(OPEN_FILES_SETTING, DEFAULT_SETTINGS[OPEN_FILES_SETTING]))
+
+
 @contextmanager
 def writing_unsorted(spark: SparkSession) -> Iterator[None]:
     """Meanwhile, tasks write a table's partitions side by side instead of sorting all their rows.
